@@ -19,15 +19,10 @@ def data_lines(content: Column) -> Column:
     return F.array_remove(F.split(after_header, r"\r?\n"), "")
 
 
-def line_fields(line: Column) -> Column:
-    """A data line as a struct of ten texts; null unless it has exactly ten fields."""
-    return F.transform(
-        F.array(F.split(line, ",")),
-        lambda fields: F.when(
-            F.size(fields) == len(TICK_COLUMNS),
-            F.struct(*(F.get(fields, at).alias(name) for at, name in enumerate(TICK_COLUMNS))),
-        ),
-    )[0]
+def tick_texts(fields: Column) -> Column:
+    """The fields of a data line as a struct of ten texts; null unless there are exactly ten."""
+    texts = (F.get(fields, index).alias(name) for index, name in enumerate(TICK_COLUMNS))
+    return F.when(F.size(fields) == len(TICK_COLUMNS), F.struct(*texts))
 
 
 def _field_text(name: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.names import path_run
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.responses import accepted, concat_pages, refused
 from tickloom.operators.skew import Groups
@@ -13,6 +14,10 @@ from tickloom.sources.archive import file_fault, parse_snapshots, read_archive_f
 from tickloom.workspace import cached
 
 HISTORY = f"run_ts timestamp_ntz, symbol string, row_pos bigint, trade_date date, {TICK}"
+QUARANTINE = (
+    "file_path string, row_pos bigint, bad_column string, reject_reason string, raw string, "
+    "trade_date date"
+)
 
 
 def best_copies(ticks: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def load_archive(
     """Load an archive folder, or a table of its files, into ``<target>/history``.
 
     The table is divided by trading day, and a load replaces the days that it brings, so give it all
-    files of those days. Files and lines that this load refuses go to ``<target>/quarantine``.
+    files of those days. Refused files and lines go to ``<target>/quarantine``.
     """
     files = read_archive_folder(spark, archive) if isinstance(archive, str) else archive
     refused_files = files.select("file_path", file_fault().alias("reject_reason")).dropna()
@@ -43,9 +48,15 @@ def load_archive(
         dated = history.withColumn("trade_date", calendar.trade_date(F.col("run_ts")))
         replace_partitions(dated, f"{target}/history", "trade_date", "symbol", "run_ts", "row_pos")
         quarantine = concat_pages(refused(lines, "file_path", "row_pos"), refused_files)
-        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+        day = calendar.trade_date(path_run(F.col("file_path")))
+        replace_partitions(quarantine.withColumn("trade_date", day), f"{target}/quarantine", "trade_date")
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     """The table that :func:`load_archive` wrote."""
     return read_partitioned(spark, f"{target}/history", HISTORY)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """What :func:`load_archive` refused. ``row_pos`` is null where it refused a whole file."""
+    return read_partitioned(spark, f"{target}/quarantine", QUARANTINE)

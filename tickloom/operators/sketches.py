@@ -13,6 +13,9 @@ HLL_PRECISION = 14
 # A quantile is off by at most one part in this many of its group.
 QUANTILE_ACCURACY = 2000
 
+# A double keeps 15 decimal digits, two of which are cents.
+_LARGEST_EXACT_VALUE = 10**13
+
 
 def run_summaries(dated: DataFrame) -> DataFrame:
     """Per run: its valid rows and HyperLogLog sketches of its trades and symbols."""
@@ -38,18 +41,30 @@ def _quantiles(value: Column, **levels: float) -> list[Column]:
 
 
 def trade_value_quantiles(rows: DataFrame) -> DataFrame:
-    """Each symbol's typical and extreme trade values, over its distinct valid prints."""
+    """Each symbol's typical and extreme trade values, each the value of one of its valid prints.
+
+    The sketch holds doubles. The rare values that these cannot hold to the cent are looked up again.
+    """
+    levels = {"value_p50": 0.5, "value_p90": 0.9, "value_p99": 0.99}
     value = prices.trade_value(F.col("p"), F.col("v"))
-    return (
-        rows.where(is_valid_print())
-        .select("trade_id", "symbol", "p", "v")
-        .distinct()
+    prints = rows.where(is_valid_print()).select("trade_id", "symbol", "p", "v")
+    huge = (
+        prints.where(value >= _LARGEST_EXACT_VALUE)
+        .groupBy("symbol", value.cast("double").alias("rounded"))
+        .agg(F.min(value).alias("exact"))
+    )
+    result = (
+        prints.distinct()
         .groupBy("symbol")
-        .agg(
-            F.count("*").alias("n_trades"),
-            *_quantiles(value, value_p50=0.5, value_p90=0.9, value_p99=0.99),
-        )
+        .agg(F.count("*").alias("n_trades"), *_quantiles(value.cast("double"), **levels))
     )
+    for name in levels:
+        result = (
+            result.join(huge.withColumnRenamed("rounded", name), ["symbol", name], "left")
+            .withColumn(name, F.coalesce("exact", F.col(name).cast("decimal(20,2)")))
+            .drop("exact")
+        )
+    return result.select("symbol", "n_trades", *levels)
 
 
 def latency_quantiles(responses: DataFrame) -> DataFrame:

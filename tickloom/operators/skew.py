@@ -7,6 +7,8 @@ groups into pieces; all other rows take the plain route. Results are the same ei
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,9 +110,12 @@ class Groups:
             return walk(rows, self.keys)
 
         slice_keys = [*self.keys, "_slice"]
-        sliced = self._flag_hot(rows).withColumn("_slice", F.when(F.isnotnull("_salts"), slice_by))
+        # Spark would infer this filter for only one of the two uses below, and could then no longer
+        # share the shuffles that lead up to them.
+        keyed = rows.where(reduce(and_, map(F.isnotnull, self.keys)))
+        sliced = self._flag_hot(keyed).withColumn("_slice", F.when(F.isnotnull("_salts"), slice_by))
         totals = {**sums, number: F.lit(1)} if number else sums
-        carried = self._carry(sliced.where(F.isnotnull("_salts")), order_by, totals, previous)
+        carried = self._carry(sliced.where(F.isnotnull("_slice")), order_by, totals, previous)
         carry = F.col("_carry")
         return (
             walk(sliced.drop("_salts"), slice_keys)

@@ -2,7 +2,8 @@
 
 Every run repeats the day so far, may lose trades and may fill holes. Snapshots are therefore
 united, never summed and never replaced by the latest. Functions here take *dated* ticks, as
-:func:`dated_ticks` returns them, or the distinct *trades* among those.
+:func:`dated_ticks` returns them, or the distinct *trades* among those. Some also take the
+:class:`Groups` of their input, for callers that can measure them on a cheaper frame.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +46,6 @@ def trade_runs(dated: DataFrame) -> DataFrame:
 def sequence_trades(trades: DataFrame, days: Groups | None = None, **previous: Column) -> DataFrame:
     """Add ``seq``, each trade's place in its symbol's day, oldest first and from 1.
 
-    :param days: the sizes of the symbol-days, if a cheaper frame than ``trades`` can tell them.
     :param previous: values to bring over from the trade before.
     """
     return (days or Groups.measure(trades, DAY_KEY)).scan(
@@ -76,7 +76,7 @@ def infer_missing_trades(trades: DataFrame, days: Groups | None = None) -> DataF
     return candidates.where(F.col("volume") > 0)
 
 
-def diff_snapshots(dated: DataFrame) -> DataFrame:
+def diff_snapshots(dated: DataFrame, snapshots: Groups | None = None) -> DataFrame:
     """How many copies of each tick a run kept, added or lost against the day's previous snapshot."""
     day_runs = Window.partitionBy(*DAY_KEY).orderBy("run_ts")
     run_ts, before, now = F.col("run_ts"), F.col("before"), F.col("now")
@@ -98,7 +98,7 @@ def diff_snapshots(dated: DataFrame) -> DataFrame:
         comparison(F.col("earlier"), run_ts, True), comparison(run_ts, F.col("later"), False)
     )
     counts = (
-        Groups.measure(dated, SNAPSHOT_KEY)
+        (snapshots or Groups.measure(dated, SNAPSHOT_KEY))
         .join(dated, neighbours, salt_by=["row_pos"])
         .select(*TRADE_KEY, F.inline(roles))
         .where(F.isnotnull("prev_run_ts") & run_ts.isNotNull())
@@ -185,7 +185,7 @@ def tape_growth_by_run(dated: DataFrame) -> DataFrame:
     return runs.withColumn("n_known", F.sum("n_new").over(day_so_far))
 
 
-def late_trades(dated: DataFrame) -> DataFrame:
+def late_trades(dated: DataFrame, days: Groups | None = None) -> DataFrame:
     """Trades that first appeared behind the newest trade of an earlier run.
 
     A loader that takes only trades past a time high-water mark would miss exactly these.
@@ -204,7 +204,7 @@ def late_trades(dated: DataFrame) -> DataFrame:
         lambda mark: (mark["run_ts"] < F.col("first_seen")) & (mark["reached"] > F.col("second")),
     )
     return (
-        Groups.measure(dated, DAY_KEY)
+        (days or Groups.measure(dated, DAY_KEY))
         .join(trades, marks, salt_by=TICK_COLUMNS)
         .where(F.size(passed) > 0)
         .select(

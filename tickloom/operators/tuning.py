@@ -1,4 +1,4 @@
-"""Two remedies for steps whose cost per row is high, such as parsing."""
+"""Remedies for steps whose cost per row is high, such as parsing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows) else rows
 
 
+def deal(rows: DataFrame, *by: str) -> DataFrame:
+    """Hash rows over all tasks, and keep Spark from merging those that get few bytes."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns whose expressions Spark will not copy into later filters and projections."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))

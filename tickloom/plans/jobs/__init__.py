@@ -21,38 +21,28 @@ from tickloom.streaming.replay import Replay, time_spans
 from tickloom.workspace import scratch_path, unique_name
 
 
-def _replay_databases(spark: SparkSession, root: str) -> RunDatabases:
-    """Databases under a new prefix, since those of the real runs may already exist."""
-    return RunDatabases(spark, f"{root}/databases", prefix=f"{unique_name('replay')}_")
+def _replayed_ingest(spark: SparkSession, log: DataFrame, root: str) -> ingest.Ingest:
+    """An ingest whose databases get a new prefix, since those of the real runs may exist."""
+    databases = RunDatabases(spark, f"{root}/databases", prefix=f"{unique_name('replay')}_")
+    return ingest.Ingest(TradeService.replaying(log), databases, IngestRecords(spark, root))
 
 
 def watchlist_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the trades of all watched symbols into one database per run."""
-    tables, root = Tables(spark, data_dir), scratch_path(spark, "watchlist_ingest")
-    databases = _replay_databases(spark, root)
-    ingest.ingest_watchlists(
-        of_runs(tables.watchlists, tables.responses),
-        TradeService.replaying(tables.responses),
-        databases,
-        IngestRecords(spark, root),
-    )
-    return databases.read()
+    tables = Tables(spark, data_dir)
+    job = _replayed_ingest(spark, tables.responses, scratch_path(spark, "watchlist_ingest"))
+    job.from_watchlists(of_runs(tables.watchlists, tables.responses))
+    return job.databases.read()
 
 
 def daily_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the trades of the symbol file into a table, CSV files and an object store."""
     tables, root = Tables(spark, data_dir), scratch_path(spark, "daily_ingest")
-    databases, csv_folder, store = _replay_databases(spark, root), f"{root}/csv", f"{root}/store"
-    ingest.ingest_symbol_file(
-        of_runs(tables.lines, tables.responses),
-        TradeService.replaying(tables.responses),
-        databases,
-        csv_folder,
-        store,
-        IngestRecords(spark, root),
-    )
+    job, csv_folder, store = _replayed_ingest(spark, tables.responses, root), f"{root}/csv", f"{root}/store"
+    job.from_symbol_file(of_runs(tables.lines, tables.responses), csv_folder, store)
+
     key, text = names.object_key(F.col("run_ts"), F.col("symbol")), F.col("data").cast("string")
-    stored = databases.read().groupBy(*SNAPSHOT_KEY).agg(key.alias("key"), F.count("*").alias("table_rows"))
+    stored = job.databases.read().groupBy(*SNAPSHOT_KEY).agg(key.alias("key"), F.count("*").alias("table_rows"))
     files = read_objects(stored, csv_folder).select("key", csv_text.record_count(text).alias("file_rows"))
     uploads = read_objects(stored, store).select("key", text.alias("content"))
     return (

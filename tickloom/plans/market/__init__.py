@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import market
-from tickloom.operators.skew import Groups
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.tables import Tables
 
@@ -21,7 +20,7 @@ def intraday_flow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol's daily volume spreads over price levels and sides."""
     tables = Tables(spark, data_dir)
-    return market.volume_by_price(tables.trades, Groups.measure(tables.dated_ticks, DAY_KEY))
+    return market.volume_by_price(tables.trades, tables.tick_groups(*DAY_KEY))
 
 
 def top_turnover_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

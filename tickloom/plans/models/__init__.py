@@ -6,7 +6,6 @@ from tickloom.jobs import reports
 from tickloom.learning import day_trades, large_trades, liquidity, trade_side, unusual_days
 from tickloom.learning.holdout import latest_days
 from tickloom.operators import sketches
-from tickloom.operators.skew import Groups
 from tickloom.sources.tables import Tables
 from tickloom.workspace import scratch_path
 
@@ -31,8 +30,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_large_trade_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value from which the service flagged a trade as large, day by day."""
     tables = Tables(spark, data_dir)
-    days = Groups.measure(tables.dated_ticks, ["trade_date"])
-    return large_trades.learn_threshold(tables.trades, days)
+    return large_trades.learn_threshold(tables.trades, tables.tick_groups("trade_date"))
 
 
 def learn_trade_side(spark: SparkSession, data_dir: str) -> DataFrame:

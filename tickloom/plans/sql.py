@@ -4,7 +4,7 @@ import re
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 def _used(text: str) -> list[str]:
@@ -25,13 +25,17 @@ def stated_queries() -> dict[str, Path]:
     return {path.stem: path for path in files}
 
 
-def duckdb_sql(query: str) -> str:
-    """A query's statement, preceded by the shared terms that its ``-- uses:`` line names."""
-    text = stated_queries()[query].read_text(encoding="utf-8")
+def with_terms(statement: str) -> str:
+    """A statement, preceded by the shared terms that its ``-- uses:`` line names."""
     terms: dict[str, str] = {}
-    for name in _used(text):
+    for name in _used(statement):
         _define(name, terms)
     if not terms:
-        return text
+        return statement
     definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in terms.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{text})"
+    return _USES.sub("", f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)")
+
+
+def duckdb_sql(query: str) -> str:
+    """The complete statement of a named query."""
+    return with_terms(stated_queries()[query].read_text(encoding="utf-8"))

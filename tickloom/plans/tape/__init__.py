@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import tick_timestamp
 from tickloom.operators import retention, tape
-from tickloom.operators.skew import Groups
-from tickloom.schemas import DAY_KEY, TICK_COLUMNS
+from tickloom.schemas import DAY_KEY, SNAPSHOT_KEY, TICK_COLUMNS
 from tickloom.sources.tables import Tables
 
 
@@ -17,13 +16,14 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks added, lost and kept between successive snapshots of a symbol's day."""
-    return tape.diff_snapshots(Tables(spark, data_dir).dated_ticks)
+    tables = Tables(spark, data_dir)
+    return tape.diff_snapshots(tables.dated_ticks, tables.tick_groups(*SNAPSHOT_KEY))
 
 
 def sequence_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's trades of a day, numbered oldest first without relying on file order."""
     tables = Tables(spark, data_dir)
-    ordered = tape.sequence_trades(tables.trades, Groups.measure(tables.dated_ticks, DAY_KEY))
+    ordered = tape.sequence_trades(tables.trades, tables.tick_groups(*DAY_KEY))
     event_ts = tick_timestamp(F.col("trade_date"), F.col("t"))
     return ordered.select(*DAY_KEY, "seq", event_ts.alias("event_ts"), *TICK_COLUMNS)
 
@@ -31,7 +31,7 @@ def sequence_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_missing_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side, volume, time span and last price of the trades that no run caught."""
     tables = Tables(spark, data_dir)
-    return tape.infer_missing_trades(tables.trades, Groups.measure(tables.dated_ticks, DAY_KEY))
+    return tape.infer_missing_trades(tables.trades, tables.tick_groups(*DAY_KEY))
 
 
 def tape_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def tape_growth_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that filled a hole later, which loading by a time high-water mark would miss."""
-    return tape.late_trades(Tables(spark, data_dir).dated_ticks)
+    tables = Tables(spark, data_dir)
+    return tape.late_trades(tables.dated_ticks, tables.tick_groups(*DAY_KEY))
 
 
 def session_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ from tickloom.functions.names import path_run, path_symbol
 from tickloom.functions.numbers import or_zero
 from tickloom.functions.ticks import PLAIN_NUMBER
 from tickloom.operators.responses import accepted, conform_ticks
-from tickloom.operators.tuning import evaluate_once, spread
+from tickloom.operators.tuning import deal, evaluate_once
 from tickloom.schemas import SNAPSHOT_KEY, TICK_COLUMNS
 
+_LINES_PER_CHUNK = 4096
+
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``, at any depth, with its path relative to ``root``."""
@@ -48,10 +50,32 @@ def under(files: DataFrame, folder: str) -> DataFrame:
     return inside.select(F.substr(path, F.lit(len(folder) + 2)).alias("file_path"), "content")
 
 
-def _conform_lines(lines: DataFrame) -> DataFrame:
-    texts = evaluate_once(lines, texts=csv_text.line_fields(F.col("raw")))
-    ticks = conform_ticks(texts, PLAIN_NUMBER)
-    return ticks.withColumn("raw", F.when(F.isnotnull("fault"), F.col("raw")))
+def _conform_lines(files: DataFrame, lines: Column) -> DataFrame:
+    """Turn each file's array of ``lines`` into conformed ticks; a file without any keeps one row.
+
+    Lines are dealt out in chunks first, so that a very long file is typed by many tasks.
+    """
+    carried = [name for name in files.columns if name != "content"]
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(_LINES_PER_CHUNK))
+    chunks = (
+        evaluate_once(files, lines=lines)
+        .select(*carried, "lines", F.explode(starts).alias("start"))
+        .withColumn("lines", F.slice("lines", F.col("start") + 1, _LINES_PER_CHUNK))
+    )
+    numbered = (
+        deal(chunks, "file_path", "start")
+        .select(*carried, "start", F.posexplode_outer("lines").alias("index", "raw"))
+        .select(*carried, (F.col("start") + F.col("index")).cast("bigint").alias("row_pos"), "raw")
+    )
+    texts = evaluate_once(numbered, fields=F.split("raw", ","))
+    ticks = conform_ticks(texts.withColumn("texts", csv_text.tick_texts(F.col("fields"))), PLAIN_NUMBER)
+    miscounted = F.struct(F.lit(None).alias("bad_column"), F.lit("field_count").alias("reject_reason"))
+    return ticks.withColumns(
+        {
+            "fault": F.when(F.size("fields") == len(TICK_COLUMNS), F.col("fault")).otherwise(miscounted),
+            "raw": F.when(F.isnotnull("fault"), F.col("raw")),
+        }
+    ).drop("fields")
 
 
 def parse_snapshots(files: DataFrame, *carried: str) -> DataFrame:
@@ -60,31 +84,25 @@ def parse_snapshots(files: DataFrame, *carried: str) -> DataFrame:
     ``row_pos`` numbers a file's data lines, and ``raw`` holds the text of an invalid one.
     """
     path = F.col("file_path")
-    readable = spread(files.select(path, "content", *carried)).where(file_fault().isNull())
-    lines = evaluate_once(readable, run_ts=path_run(path), symbol=path_symbol(path)).select(
-        path,
-        *carried,
-        *SNAPSHOT_KEY,
-        F.posexplode(csv_text.data_lines(F.col("content"))).alias("row_pos", "raw"),
-    )
-    return _conform_lines(lines.withColumn("row_pos", F.col("row_pos").cast("bigint")))
+    readable = files.select(path, "content", *carried).where(file_fault().isNull())
+    named = readable.withColumns({"run_ts": path_run(path), "symbol": path_symbol(path)})
+    return _conform_lines(named, csv_text.data_lines(F.col("content"))).where(F.isnotnull("row_pos"))
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """A verdict for every file: stray, empty, bad_header, no_rows, damaged or ok."""
-    judged = evaluate_once(
-        spread(files.select("file_path", "content")),
-        refusal=file_fault(),
-        n_bytes=F.octet_length("content").cast("bigint"),
+    judged = files.select(
+        "file_path",
+        "content",
+        file_fault().alias("refusal"),
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
     )
     readable, n_lines, n_valid = F.isnull("refusal"), F.col("n_lines"), F.col("n_valid")
-    file_columns = ("file_path", "refusal", "n_bytes")
-    lines = F.when(readable, csv_text.data_lines(F.col("content")))
     counted = (
-        _conform_lines(judged.select(*file_columns, F.explode_outer(lines).alias("raw")))
-        .groupBy(*file_columns)
+        _conform_lines(judged, F.when(readable, csv_text.data_lines(F.col("content"))))
+        .groupBy("file_path", "refusal", "n_bytes")
         .agg(
-            F.when(readable, F.count_if(F.isnull("fault")) + F.count("raw")).alias("n_lines"),
+            F.when(readable, F.count("row_pos")).alias("n_lines"),
             F.when(readable, F.count_if(F.isnull("fault"))).alias("n_valid"),
         )
     )
