@@ -3,14 +3,13 @@
 Values come from short lists, so that rows collide in every way that an ordering or a key allows.
 """
 
-import json
 from datetime import timedelta
 from random import Random
 
 from tests.support import HEADER, SESSIONS, at, page_body, tick, watchlist_body
 
-# Before the calendar, at an open and a close, at night, on a holiday, in the hour that the session's
-# time zone skips, and after the last session.
+# Before the calendar, at an open and a close, at night, on a holiday, in the hour that the
+# session's time zone skips, and after the last session.
 RUNS = [
     at(1, "12:00"),
     at(3, "08:59:59"),
@@ -31,7 +30,9 @@ ODD_CODES = [None, "", " ", " AAA", "aaa", "Z" * 21, "AAA\n", "\N{NO-BREAK SPACE
 TIMES = ["00:00:00", "09:14:59", "09:15:00", "09:15:00", "11:29:59", "12:00:00", "23:59:59"]
 BROKEN_TIMES = [None, "", "9:15:00", "24:00:00", "09:60:00", "09:15:00\n", "09:15"]
 ODD_VALUES = [None, "", "N/A", "1,200", "1e3", " 5", "12.345", "-0.005", "300.0", "0", "TRUE"]
-ODD_JSON = [*ODD_VALUES, 2.675, 100.5, -1, 99999999.995, 2147483648, 180318200.0, True, [1], {"p": 1}]
+ODD_JSON = [
+    *ODD_VALUES, 2.675, 100.5, -1, 99999999.995, 2147483648, 180318200.0, True, [1], {"p": 1}
+]
 BROKEN_BODIES = [
     None,
     "",
@@ -140,7 +141,9 @@ def _content(rng, trades):
         if rng.random() < 0.3:
             fields[rng.randrange(10)] = rng.choice(ODD_VALUES[1:])
         lines += [",".join(fields), *rng.choices([[], [""], [HEADER], ["1,2"]], [12, 1, 1, 1])[0]]
-    header = rng.choices([HEADER, f"\N{BYTE ORDER MARK}{HEADER}", f"{HEADER},x", ""], [8, 1, 1, 1])[0]
+    header = rng.choices(
+        [HEADER, f"\N{BYTE ORDER MARK}{HEADER}", f"{HEADER},x", ""], [8, 1, 1, 1]
+    )[0]
     ending = rng.choice(["\n", "\r\n"])
     return ending.join([header, *lines]) + rng.choice([ending, ""])
 
@@ -175,11 +178,12 @@ def _watchlists(rng):
     ids = iter(rng.sample(range(1000), 1000))
     for run_ts in RUNS:
         for account in rng.sample(range(4), 3):
+            signed_in = run_ts != RUNS[2] and rng.random() < 0.9
             yield {
                 "response_id": next(ids),
                 "run_ts": run_ts,
                 "account_id": account,
-                "status": 200 if run_ts != RUNS[2] and rng.random() < 0.9 else rng.choice([401, None]),
+                "status": 200 if signed_in else rng.choice([401, None]),
                 "body": watchlist_body(_codes(rng)) if rng.random() < 0.75 else rng.choice(odd),
             }
 

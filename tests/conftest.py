@@ -1,5 +1,6 @@
 """One Spark session and the data sets for all tests."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -20,19 +21,16 @@ cloudpickle.register_pickle_by_value(tests)
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "tickloom-tests",
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(home / "shared"),
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            # Far from the exchange and with daylight saving, which must change no result.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-        },
-    )
+    options = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(home / "shared"),
+        # Far from the exchange and with daylight saving, which must change no result.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.driver.memory": "4g",
+    }
+    # Started from here, the Python workers cannot import the library, just as on a cluster.
+    with contextlib.chdir(home):
+        session = build_session("tickloom-tests", "local[4]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -147,7 +147,9 @@ def assert_matches_sql(result, query, data_dir):
     found = values(result)
     assert len(found) == len(expected) > 0
     for row, wanted in zip(found, sorted(expected, key=_nulls_first), strict=True):
-        assert row == tuple(pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in wanted)
+        assert row == tuple(
+            pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in wanted
+        )
 
 
 def plan_of(result):

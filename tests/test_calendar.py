@@ -42,7 +42,8 @@ def test_a_run_shows_the_latest_session_that_had_opened(spark, calendar):
 
 def test_without_a_calendar_the_day_rolls_over_at_the_open(spark):
     dated = assign_trade_date(runs(spark))
-    assert values(dated, "run_ts", "trade_date") == [(run, date(2025, 3, day)) for run, _, day in DATINGS]
+    found = values(dated, "run_ts", "trade_date")
+    assert found == [(run, date(2025, 3, day)) for run, _, day in DATINGS]
 
 
 def test_an_empty_calendar_dates_nothing(spark):

@@ -29,7 +29,8 @@ def test_a_watchlist_ingest_also_loads_a_sql_database(spark, tmp_path, monkeypat
     prefix = unique_name("test")
     run(
         *("ingest-watchlist", *SERVICE, "--target", tmp_path, "--run-time", "2025-03-03 10:00:00"),
-        *("--watchlist-url", "https://lists.example/watchlist", "--account-token-env", "ACCOUNT_TOKEN"),
+        *("--watchlist-url", "https://lists.example/watchlist"),
+        *("--account-token-env", "ACCOUNT_TOKEN"),
         *("--database-prefix", prefix, "--jdbc-url-env", "DATABASE"),
     )
     ticks = spark.table(f"{prefix}etl_ingest_time_2025_03_03_10_00_00.ticks")
@@ -43,13 +44,16 @@ def test_a_file_ingest_writes_files_and_objects(spark, tmp_path, symbol_file):
         *("--csv-folder", tmp_path / "disk", "--store", tmp_path / "store"),
     )
     for folder in ("disk", "store"):
-        lengths = sorted(len(path.read_text().splitlines()) for path in (tmp_path / folder).glob("*/*"))
+        lengths = sorted(
+            len(path.read_text().splitlines()) for path in (tmp_path / folder).glob("*/*")
+        )
         assert lengths == [3, 102]
 
 
 def test_one_poll_reaches_table_and_history(spark, tmp_path, symbol_file):
     table = unique_name("test")
-    run("poll", *SERVICE, "--target", tmp_path, "--symbol-file", symbol_file, "--table", table, "--once")
+    targets = ("--target", tmp_path, "--table", table)
+    run("poll", *SERVICE, *targets, "--symbol-file", symbol_file, "--once")
     assert spark.table(table).count() == read_runs(spark, str(tmp_path / "history")).count() == 103
 
 

@@ -23,8 +23,9 @@ def data_dir(request):
 
 
 def assert_near_quantile(found, ordered, level):
-    n = len(ordered)
-    assert found in ordered[max(math.floor((level - 0.005) * n), 1) - 1 : math.ceil((level + 0.005) * n)]
+    lowest = max(math.floor((level - 0.005) * len(ordered)), 1)
+    highest = math.ceil((level + 0.005) * len(ordered))
+    assert found in ordered[lowest - 1 : highest]
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
@@ -40,7 +41,10 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_value_quantiles_are_observed_values_near_their_rank(spark, data_dir):
-    _, exact = duck(data_dir, "-- uses: prints\nSELECT symbol, list(value ORDER BY value) FROM prints GROUP BY ALL")
+    _, exact = duck(
+        data_dir,
+        "-- uses: prints\nSELECT symbol, list(value ORDER BY value) FROM prints GROUP BY ALL",
+    )
     found = values(models.approx_trade_value_quantiles(spark, data_dir))
     for (symbol, n, *quantiles), truth in zip(found, sorted(exact), strict=True):
         assert (symbol, n) == (truth[0], len(truth[1]))
@@ -61,7 +65,9 @@ def test_latency_quantiles_are_observed_values_near_their_rank(spark, data_dir):
             assert_near_quantile(quantile, truth[2], level)
 
 
-def test_the_side_model_keeps_up_with_the_simple_rule_without_seeing_the_side(spark, medium_dir, tmp_path):
+def test_the_side_model_keeps_up_with_the_simple_rule_without_seeing_the_side(
+    spark, medium_dir, tmp_path
+):
     tables = Tables(spark, medium_dir)
     held_out = latest_days(tables.dated_ticks)
     predicted = trade_side.train_and_score(tables.trades, held_out, str(tmp_path))
@@ -75,23 +81,31 @@ def test_the_side_model_keeps_up_with_the_simple_rule_without_seeing_the_side(sp
     model = np.mean([row.predicted_side == row.a for row in sided])
     rule = np.mean([("SD" if (row.pcp or 0) < 0 else "BU") == row.a for row in sided])
     assert len(sided) >= 1000 and model >= rule - 0.03
-    assert values(spark.read.parquet(str(tmp_path / "report"))) == [pytest.approx((len(sided), model, rule))]
+    found = values(spark.read.parquet(str(tmp_path / "report")))
+    assert found == [pytest.approx((len(sided), model, rule))]
 
     saved = trade_side.LogisticRegressionModel.load(str(tmp_path / "model"))
     blind = predicted.select("p", "v", "cp", "pcp", "t")
-    assert values(trade_side.predict(blind, saved), "buy_probability") == values(predicted, "buy_probability")
+    found = values(trade_side.predict(blind, saved), "buy_probability")
+    assert found == values(predicted, "buy_probability")
 
 
-@pytest.mark.parametrize(("training_side", "sides"), [(None, ["BU", "SD", "BU"]), ("SD", ["SD"] * 3)])
+@pytest.mark.parametrize(
+    ("training_side", "sides"), [(None, ["BU", "SD", "BU"]), ("SD", ["SD"] * 3)]
+)
 def test_the_side_model_copes_with_no_or_one_sided_training(spark, tmp_path, training_side, sides):
     rows = [{"symbol": "AAA", "trade_date": at(3).date(), **tick(a=training_side)}]
-    rows += [{"symbol": "AAA", "trade_date": at(4).date(), **tick(pcp=step)} for step in (None, -1, 1)]
+    rows += [
+        {"symbol": "AAA", "trade_date": at(4).date(), **tick(pcp=step)} for step in (None, -1, 1)
+    ]
     trades = frame(spark, rows, TRADES)
     predicted = trade_side.train_and_score(trades, latest_days(trades, 1), str(tmp_path))
     assert [side for _, side in values(predicted, "pcp", "predicted_side")] == sides
 
 
-def test_the_forecast_keeps_up_with_doubling_and_ignores_held_out_afternoons(spark, medium_dir, tmp_path):
+def test_the_forecast_keeps_up_with_doubling_and_ignores_held_out_afternoons(
+    spark, medium_dir, tmp_path
+):
     tables = Tables(spark, medium_dir)
     forecast = day_trades.train_and_forecast(tables.dated_ticks, tables.calendar, str(tmp_path))
     _, cases = duck(
@@ -107,7 +121,8 @@ def test_the_forecast_keeps_up_with_doubling_and_ignores_held_out_afternoons(spa
     morning, day, predicted = np.array([row[2:] for row in rows]).T
     model, rule = (np.abs(np.log(guess / day)).mean() for guess in (predicted, 2 * morning))
     assert (predicted >= morning).all() and len(rows) >= 100 and model <= 1.1 * rule
-    assert values(spark.read.parquet(str(tmp_path / "report"))) == [pytest.approx((len(rows), model, rule))]
+    found = values(spark.read.parquet(str(tmp_path / "report")))
+    assert found == [pytest.approx((len(rows), model, rule))]
 
     counts = day_trades.forecast_cases(tables.dated_ticks, tables.calendar)
     held_out = latest_days(counts)
@@ -147,10 +162,16 @@ def test_symbols_lie_nearest_to_their_own_tier(spark, data_dir, tmp_path):
     assert np.array(written)[:, 1:] == pytest.approx(centres)
 
 
-@pytest.mark.parametrize(("sizes", "tiers"), [((), []), ((2, 2), [0, 0]), ((1, 1, 5, 9), [0, 0, 1, 2])])
+@pytest.mark.parametrize(
+    ("sizes", "tiers"), [((), []), ((2, 2), [0, 0]), ((1, 1, 5, 9), [0, 0, 1, 2])]
+)
 def test_few_distinct_profiles_give_fewer_tiers(spark, tmp_path, sizes, tiers):
     day = at(3).date()
-    rows = [{"symbol": f"S{n}", "trade_date": day, **trade} for n, size in enumerate(sizes) for trade in buys(size)]
+    rows = [
+        {"symbol": f"S{n}", "trade_date": day, **trade}
+        for n, size in enumerate(sizes)
+        for trade in buys(size)
+    ]
     found = liquidity.liquidity_tiers(frame(spark, rows, TRADES), str(tmp_path / "centres"))
     assert [tier for _, tier in values(found, "symbol", "tier")] == tiers
 

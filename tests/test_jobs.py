@@ -61,7 +61,9 @@ def stored(spark, run_ts, trades):
 
 
 def one_page(spark, run_ts, data):
-    return frame(spark, [attempt(run_ts.hour, "page", page_body(data), run_ts=run_ts)], API_RESPONSES)
+    return frame(
+        spark, [attempt(run_ts.hour, "page", page_body(data), run_ts=run_ts)], API_RESPONSES
+    )
 
 
 def test_the_watchlist_ingest_stores_one_run_and_refuses_to_repeat_it(spark, tmp_path, job):
@@ -70,7 +72,8 @@ def test_the_watchlist_ingest_stores_one_run_and_refuses_to_repeat_it(spark, tmp
     ticks = job.databases.read()
     assert values(ticks.groupBy("run_ts", "symbol").count()) == [(RUN, "N130", 130), (RUN, "N2", 2)]
     assert values(ticks.where("row_pos IN (0, 129)"), "t") == ["09:00:00", "09:00:01", "09:02:09"]
-    assert [state for _, state in values(job.records.events(), "logged_at", "state")] == ["Starting", "Running"]
+    found = [state for _, state in values(job.records.events(), "logged_at", "state")]
+    assert found == ["Starting", "Running"]
     assert values(job.records.summaries(), "run_ts", "probe_errors", "page_errors") == [(RUN, 0, 0)]
 
     landed = file_states(tmp_path / "landing")
@@ -95,7 +98,8 @@ def test_the_daily_ingest_fails_with_its_sink_and_doubles_nothing_when_rerun(spa
     assert values(monitoring.run_state(job.records.events()), "state") == ["Stopped"]
 
     trial.from_symbol_file(lines, str(disk), str(store), RUN)
-    assert values(monitoring.run_state(job.records.events()), "state", "n_stops") == [("Running", 1)]
+    found = values(monitoring.run_state(job.records.events()), "state", "n_stops")
+    assert found == [("Running", 1)]
     assert values(job.databases.read().groupBy("symbol").count()) == [("N1", 1), ("N3", 3)]
     assert sorted(path.name for path in (store / LABEL).iterdir()) == ["data_N1.csv", "data_N3.csv"]
     for uploaded in (store / LABEL).iterdir():
@@ -103,7 +107,8 @@ def test_the_daily_ingest_fails_with_its_sink_and_doubles_nothing_when_rerun(spa
 
 
 def test_a_poll_that_fails_between_sinks_is_replayed_without_doubling(spark, tmp_path):
-    table, history = TickTable(spark, unique_name("test"), str(tmp_path / "table")), str(tmp_path / "history")
+    table = TickTable(spark, unique_name("test"), str(tmp_path / "table"))
+    history = str(tmp_path / "history")
     records = IngestRecords(spark, str(tmp_path))
 
     def drain(second_sink):
@@ -122,7 +127,8 @@ def test_a_poll_that_fails_between_sinks_is_replayed_without_doubling(spark, tmp
 
     for sink in (table.read(), read_runs(spark, history)):
         assert values(sink.groupBy("run_ts").count()) == [(RUN, 2), (at(3, "11:00"), 3)]
-    assert values(records.quarantine(), "pos", "bad_column", "reject_reason") == [(2, "v", "bad_value")]
+    found = values(records.quarantine(), "pos", "bad_column", "reject_reason")
+    assert found == [(2, "v", "bad_value")]
 
 
 def test_resuming_fetches_only_what_has_no_answer(spark, tmp_path):
@@ -141,7 +147,8 @@ def test_resuming_fetches_only_what_has_no_answer(spark, tmp_path):
     finished = ingest.resume_runs(listed, stopped, SERVICE, str(tmp_path / "landing"), RUN)
     added = values(finished.where("attempt_id > 3"), "symbol", "stage", "page")
     assert added == [("N150", "page", 1), ("N2", "page", 0), ("N2", "probe", 0)]
-    assert values(responses.rows_per_symbol(finished), "n_rows", "outcome") == [(2, "crawled"), (150, "crawled")]
+    found = values(responses.rows_per_symbol(finished), "n_rows", "outcome")
+    assert found == [(2, "crawled"), (150, "crawled")]
 
 
 def test_an_archive_folder_loads_the_best_copies_once(spark, tmp_path, calendar):
@@ -163,7 +170,8 @@ def test_an_archive_folder_loads_the_best_copies_once(spark, tmp_path, calendar)
         archive_load.load_archive(spark, str(tmp_path / "archive"), calendar, str(target))
 
     history = archive_load.read_history(spark, str(target))
-    assert values(history, "trade_date", "row_pos", "v") == [(None, 0, 3), (RUN.date(), 0, 1), (RUN.date(), 1, 2)]
+    found = values(history, "trade_date", "row_pos", "v")
+    assert found == [(None, 0, 3), (RUN.date(), 0, 1), (RUN.date(), 1, 2)]
     assert (target / "history" / "trade_date=2025-03-03").is_dir()
     assert values(archive_load.read_quarantine(spark, str(target)), "reject_reason", "raw") == [
         ("bad_header", None),
@@ -176,19 +184,25 @@ def test_an_archive_folder_loads_the_best_copies_once(spark, tmp_path, calendar)
 def test_rebuilding_one_day_of_the_tape_leaves_the_others(spark, tmp_path, calendar):
     no_files, day = frame(spark, [], schemas.SNAPSHOT_FILES), buys(3)
     ticks = stored(spark, RUN, [*day[:2], tick(p=0)]).union(stored(spark, at(1, "10:00"), day[:1]))
-    tape.build_tape(no_files, ticks, one_page(spark, NEXT_DAY, [tick(hl="n/a"), day[0]]), calendar, str(tmp_path))
+    log = one_page(spark, NEXT_DAY, [tick(hl="n/a"), day[0]])
+    tape.build_tape(no_files, ticks, log, calendar, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     reasons = values(quarantine, "bad_column", "reject_reason")
     assert reasons == [(None, "undated"), ("hl", "bad_type"), ("p", "bad_value")]
 
     first_day = file_states(tmp_path / "tape" / "trade_date=2025-03-03")
-    tape.build_tape(no_files, ticks.limit(0), one_page(spark, NEXT_DAY, day), calendar, str(tmp_path))
+    tape.build_tape(
+        no_files, ticks.limit(0), one_page(spark, NEXT_DAY, day), calendar, str(tmp_path)
+    )
     assert file_states(tmp_path / "tape" / "trade_date=2025-03-03") == first_day
-    built = tape.read_tape(spark, str(tmp_path)).groupBy("trade_date").agg({"seq": "max", "*": "count"})
+    days = tape.read_tape(spark, str(tmp_path)).groupBy("trade_date")
+    built = days.agg({"seq": "max", "*": "count"})
     assert values(built) == [(RUN.date(), 2, 2), (NEXT_DAY.date(), 3, 3)]
 
 
-def test_a_merge_inserts_and_updates_but_deletes_nothing_and_spares_other_days(spark, tmp_path, calendar):
+def test_a_merge_inserts_and_updates_but_deletes_nothing_and_spares_other_days(
+    spark, tmp_path, calendar
+):
     ledger, day, later = tape.TradeLedger(spark, str(tmp_path), calendar), buys(3), at(4, "11:00")
     started = ledger.merge(stored(spark, RUN, day[:1]).union(stored(spark, NEXT_DAY, day[:2])))
     first_day = file_states(tmp_path / "trades" / "trade_date=2025-03-03")
@@ -225,7 +239,9 @@ def test_reporting_a_run_again_replaces_its_row(spark, tmp_path):
     listed = frame(spark, [], "run_ts timestamp_ntz, symbol string")
 
     def report(state, *runs):
-        rows = [{"log_id": run.day, "run_ts": run, "logged_at": run, "state": state} for run in runs]
+        rows = [
+            {"log_id": run.day, "run_ts": run, "logged_at": run, "state": state} for run in runs
+        ]
         events = frame(spark, rows, schemas.RUN_EVENTS)
         reports.write_run_report(listed, frame(spark, [], API_RESPONSES), events, str(tmp_path))
 

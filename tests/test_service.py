@@ -1,4 +1,4 @@
-"""Fetching through a transport. No test opens a connection; all tokens are made up for the tests."""
+"""Fetching through a transport. No connection is opened; all tokens are made up for the tests."""
 
 import pickle
 import time
@@ -51,7 +51,8 @@ def test_collect_pages_through_every_symbol_and_survives_a_dead_one(spark, tmp_p
         ("N100", 100, 100, "crawled"),
         ("N250", 250, 250, "crawled"),
     ]
-    assert values(dead_letters(log), "symbol", "stage", "try_no", "status") == [("DOWN", "probe", 2, 503)]
+    found = values(dead_letters(log), "symbol", "stage", "try_no", "status")
+    assert found == [("DOWN", "probe", 2, 503)]
     assert len(set(values(log, "attempt_id"))) == log.count() == 10
 
 
@@ -61,14 +62,16 @@ def test_an_exception_is_logged_and_retried_after_a_growing_wait(spark, tmp_path
 
     service = TradeService(EXAMPLE_URL, unreachable, max_tries=3, backoff_seconds=0.05)
     log = service.fetch(probes(spark, "AAA"), str(tmp_path)).orderBy("attempt_id").collect()
-    assert [(row.try_no, row.outcome) for row in log] == [(1, "retry"), (2, "retry"), (3, "gave_up")]
+    found = [(row.try_no, row.outcome) for row in log]
+    assert found == [(1, "retry"), (2, "retry"), (3, "gave_up")]
     assert {(row.status, row.error) for row in log} == {(None, "TimeoutError: no route")}
     assert log[2].started_at - log[1].finished_at >= timedelta(seconds=0.1)
 
 
 def test_headers_reach_the_transport_but_not_the_log(spark, tmp_path):
     def guarded(url, headers):
-        return exchange(url, headers) if headers == {"Authorization": "Bearer made-up"} else (401, "")
+        signed_in = headers == {"Authorization": "Bearer made-up"}
+        return exchange(url, headers) if signed_in else (401, "")
 
     service = TradeService(EXAMPLE_URL, guarded, {"Authorization": "Bearer made-up"})
     log = service.fetch(probes(spark, "N1"), str(tmp_path))
@@ -174,5 +177,7 @@ def test_http_reuses_a_sound_connection_and_drops_a_broken_one():
     with pytest.raises(TimeoutError):
         http.send(request)
     assert http.send(request).final
-    assert http.notes == ["open https h", "GET /p?q=1", "GET /p?q=1", "close", "open https h", "GET /p?q=1"]
+    assert http.notes == [
+        "open https h", "GET /p?q=1", "GET /p?q=1", "close", "open https h", "GET /p?q=1"
+    ]
     assert pickle.loads(pickle.dumps(http)).notes == http.notes

@@ -36,7 +36,9 @@ def sizes_of(ticks):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_writing_a_run_again_leaves_other_folders_untouched(spark, tmp_path, file_format):
     root = str(tmp_path)
-    write_runs(stored(spark, EARLY, AAA=2).union(stored(spark, LATE, AAA=3, BBB=1)), root, file_format)
+    write_runs(
+        stored(spark, EARLY, AAA=2).union(stored(spark, LATE, AAA=3, BBB=1)), root, file_format
+    )
     before = file_states(tmp_path / EARLY_FOLDER)
     write_runs(stored(spark, LATE, AAA=4), root, file_format)
     assert file_states(tmp_path / EARLY_FOLDER) == before
@@ -73,10 +75,13 @@ def test_each_run_has_its_own_database_and_a_taken_name_is_refused(spark, tmp_pa
 
 def test_a_tick_table_replaces_single_runs_and_outlives_its_catalog_entry(spark, tmp_path):
     table = TickTable(spark, unique_name("test"), str(tmp_path))
-    for ticks in (stored(spark, EARLY, AAA=2), stored(spark, LATE, BBB=9), stored(spark, LATE, AAA=3)):
+    for ticks in (
+        stored(spark, EARLY, AAA=2), stored(spark, LATE, BBB=9), stored(spark, LATE, AAA=3)
+    ):
         table.write(ticks)
     reopened = TickTable(spark, unique_name("test"), str(tmp_path))
-    assert sizes_of(table.read()) == sizes_of(reopened.read()) == [(EARLY, "AAA", 2), (LATE, "AAA", 3)]
+    for handle in (table, reopened):
+        assert sizes_of(handle.read()) == [(EARLY, "AAA", 2), (LATE, "AAA", 3)]
 
 
 def test_a_csv_file_in_many_parts_reads_back_in_order(spark, tmp_path):
@@ -107,7 +112,8 @@ def test_publishing_replaces_its_keys_and_touches_no_other_object(spark, tmp_pat
     for name in ("data_AAA.csv", "data_BBB.csv"):
         (run / name).write_text("old")
     before = file_states(run)
-    local = [{"file_path": f"{EARLY_LABEL}/{name}", "content": "new"} for name in ("data_AAA.csv", "notes")]
+    names = ("data_AAA.csv", "notes")
+    local = [{"file_path": f"{EARLY_LABEL}/{name}", "content": "new"} for name in names]
     for _ in range(2):
         files.publish_snapshots(frame(spark, local, SNAPSHOT_FILES), str(tmp_path))
     assert file_states(run).keys() == before.keys()
@@ -155,7 +161,8 @@ def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, monkeypatch
 def test_each_symbol_can_have_its_own_sql_table(spark):
     database = SqlDatabase.of_session(spark)
     database.replace_symbol_tables(stored(spark, EARLY, AAA=2, B2=1))
-    assert [database.read_table(spark, table).count() for table in ("data_AAA", "data_B2")] == [2, 1]
+    found = [database.read_table(spark, table).count() for table in ("data_AAA", "data_B2")]
+    assert found == [2, 1]
     with pytest.raises(ValueError, match="unsafe symbol"):
         database.replace_symbol_tables(stored(spark, EARLY, **{"A; DROP": 1}))
 

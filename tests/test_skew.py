@@ -17,7 +17,12 @@ def skewed_rows():
     rng = Random(1)
     sizes = {"hot": 300, "warm": 40, "cold": 5, "single": 1}
     return [
-        {"key": key, "at": at, "amount": rng.randrange(-5, 6), "note": rng.choice([None] * 9 + [str(at)])}
+        {
+            "key": key,
+            "at": at,
+            "amount": rng.randrange(-5, 6),
+            "note": rng.choice([None] * 9 + [str(at)]),
+        }
         for key, size in sizes.items()
         for at in sorted(rng.sample(range(-200, 200), size))
     ]
@@ -87,7 +92,9 @@ def test_a_salted_join_spreads_a_hot_key_over_all_tasks(spark, hot_groups, setti
     rows = frame(spark, skewed_rows(), ROWS)
     lookup = rows.select("key").distinct().hint("merge")
     joined = Groups.measure(rows, ["key"]).join(rows, lookup, ["at"])
-    tasks = {task for key, task in values(joined.select("key", F.spark_partition_id())) if key == "hot"}
+    tasks = {
+        task for key, task in values(joined.select("key", F.spark_partition_id())) if key == "hot"
+    }
     assert len(tasks) == 4
 
 
@@ -99,7 +106,9 @@ def test_spark_can_split_a_join_with_an_aggregated_lookup(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(50_000).withColumn("key", F.when(F.col("id") < 500, F.col("id")).otherwise(0))
+    rows = spark.range(50_000).withColumn(
+        "key", F.when(F.col("id") < 500, F.col("id")).otherwise(0)
+    )
     joined = adaptive_join(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)

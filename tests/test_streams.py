@@ -69,7 +69,12 @@ def test_trades_are_emitted_once_up_to_a_day_late_and_then_forgotten(spark, tmp_
     first = snapshot(RUN, "AAA", [old, known]) + snapshot(at(4, "10:00"), "AAA", [known])
     assert len(feed.deliver(first)) == 3
     emitted = feed.deliver(snapshot(at(3, "16:00"), "AAA", [old, known, hole]), "event_ts", "ba")
-    assert emitted == [(at(3, "09:29:59"), 100), (at(3, "09:30"), 100), (at(3, "09:30"), 200), (at(4, "09:30"), 100)]
+    assert emitted == [
+        (at(3, "09:29:59"), 100),
+        (at(3, "09:30"), 100),
+        (at(3, "09:30"), 200),
+        (at(4, "09:30"), 100),
+    ]
     assert feed.query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
@@ -103,7 +108,9 @@ def test_a_late_print_corrects_its_bar_and_a_repeated_one_does_not(spark, tmp_pa
     feed.upsert(trades.minute_bars(feed.stream), "symbol", "bar_start")
     first = trade(1, at(9, "02:30:30"), 5)
     feed.deliver([first, trade(2, at(10, "02:30:09"), 6)])
-    bars = feed.deliver([first, trade(3, at(9, "02:30:10"), 7)], "bar_start", "open_p", "close_p", "volume")
+    bars = feed.deliver(
+        [first, trade(3, at(9, "02:30:10"), 7)], "bar_start", "open_p", "close_p", "volume"
+    )
     assert bars == [(at(9, "02:30"), 7, 5, 20), (at(10, "02:30"), 6, 6, 10)]
 
 
@@ -113,26 +120,33 @@ def test_error_rates_count_a_very_late_attempt_and_a_replayed_trigger_once(spark
     failed = attempt(1, "page", None, status=None, error="timeout")
     feed.deliver([failed, attempt(2, "probe", "{}", finished_at=at(31))])
     feed.forget_last_commit()
-    rates = feed.deliver([failed, attempt(3, "page", "{}")], "window_start", "n_attempts", "error_rate")
+    rates = feed.deliver(
+        [failed, attempt(3, "page", "{}")], "window_start", "n_attempts", "error_rate"
+    )
     assert rates[:2] == [(RUN - timedelta(seconds=30), 2, 0.5), (RUN, 2, 0.5)]
 
 
 def test_a_late_report_never_overwrites_a_newer_state(spark, tmp_path):
     def report(second, state):
-        return {"log_id": second, "run_ts": RUN, "logged_at": RUN.replace(second=second), "state": state}
+        return {
+            "log_id": second, "run_ts": RUN, "logged_at": RUN.replace(second=second), "state": state
+        }
 
     feed = Feed(spark, tmp_path, RUN_EVENTS)
     feed.upsert(monitoring.run_board(feed.stream), "run_ts")
-    assert feed.deliver([report(5, "Running"), report(9, None)], "state", "ever_stopped") == [("Running", False)]
+    found = feed.deliver([report(5, "Running"), report(9, None)], "state", "ever_stopped")
+    assert found == [("Running", False)]
     assert feed.deliver([report(1, "Stopped")], "state", "ever_stopped") == [("Running", True)]
 
 
 def test_progress_follows_pages_that_precede_their_probe_and_earlier_answers(spark, tmp_path):
-    feed, tracker = Feed(spark, tmp_path, API_RESPONSES), monitoring.SnapshotTracker(spark, str(tmp_path))
+    feed = Feed(spark, tmp_path, API_RESPONSES)
+    tracker = monitoring.SnapshotTracker(spark, str(tmp_path))
     feed.start, feed.read = partial(tracker.start, feed.stream), tracker.progress.read
     pages = [attempt(10 + page, "page", page_body([]), page=page) for page in (0, 1, 5)]
     columns = ("pages_planned", "pages_answered", "completed_at")
     assert feed.deliver(pages, *columns) == []
     assert feed.deliver([attempt(3, "probe", page_body([], 200))], *columns) == [(3, 2, None)]
-    assert feed.deliver([attempt(2, "probe", page_body([], 199))], *columns) == [(2, 2, pages[1]["finished_at"])]
+    found = feed.deliver([attempt(2, "probe", page_body([], 199))], *columns)
+    assert found == [(2, 2, pages[1]["finished_at"])]
     assert feed.deliver([attempt(1, "probe", page_body([], 0))], *columns) == []

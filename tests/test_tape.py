@@ -39,7 +39,9 @@ days = st.lists(
 
 def test_a_trade_that_a_later_run_loses_stays(spark, calendar):
     first, second, third = buys(3)
-    ticks = stored(spark, {MORNING: [first], EVENING: [first, second, third], NIGHT: [first, third]})
+    ticks = stored(
+        spark, {MORNING: [first], EVENING: [first, second, third], NIGHT: [first, third]}
+    )
     merged = tape.merge_snapshots(tape.dated_ticks(ticks, calendar))
     assert values(merged, "t", "first_seen", "last_seen", "n_rows") == [
         ("09:00:00", MORNING, NIGHT, 3),

@@ -104,13 +104,18 @@ def test_a_quoted_line_feed_ends_no_record(spark):
 
 def test_a_long_file_keeps_its_line_order_across_chunks(spark):
     lines = [f"1.0,{n + 1},,,,,,,,09:00:00" for n in range(9000)]
-    files = frame(spark, [{"file_path": PATH, "content": "\n\n".join([HEADER, *lines])}], SNAPSHOT_FILES)
-    assert values(archive.parse_snapshots(files), "row_pos", "v") == [(n, n + 1) for n in range(9000)]
+    files = frame(
+        spark, [{"file_path": PATH, "content": "\n\n".join([HEADER, *lines])}], SNAPSHOT_FILES
+    )
+    found = values(archive.parse_snapshots(files), "row_pos", "v")
+    assert found == [(n, n + 1) for n in range(9000)]
 
 
 def amounts(digits, low=None):
     limit = 10**digits - 1
-    return st.integers(-limit if low is None else low, limit).map(lambda cents: Decimal(cents) / 100)
+    return st.integers(-limit if low is None else low, limit).map(
+        lambda cents: Decimal(cents) / 100
+    )
 
 
 valid_ticks = st.fixed_dictionaries(
@@ -130,7 +135,9 @@ valid_ticks = st.fixed_dictionaries(
 @given(st.lists(valid_ticks, min_size=10, max_size=40))
 def test_writing_and_reading_csv_gives_the_same_ticks(spark, ticks):
     lines = [row[0] for row in frame(spark, ticks, TICK).select(csv_text.tick_line()).collect()]
-    files = frame(spark, [{"file_path": PATH, "content": f"{HEADER}\n{''.join(lines)}"}], SNAPSHOT_FILES)
+    files = frame(
+        spark, [{"file_path": PATH, "content": f"{HEADER}\n{''.join(lines)}"}], SNAPSHOT_FILES
+    )
     parsed = responses.accepted(archive.parse_snapshots(files))
     expected = [(pos, *(one[name] for name in TICK_COLUMNS)) for pos, one in enumerate(ticks)]
     assert values(parsed, "row_pos", *TICK_COLUMNS) == expected

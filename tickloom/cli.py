@@ -65,7 +65,8 @@ def _ingest(spark: SparkSession, args: Args) -> ingest.Ingest:
         one_table = partial(database.replace_table, table=args.jdbc_table)
         sinks.append(one_table if args.jdbc_table else database.replace_symbol_tables)
     databases = RunDatabases(spark, f"{args.target}/databases", args.database_prefix)
-    return ingest.Ingest(_service(args), databases, IngestRecords(spark, args.target), sinks, args.first)
+    records = IngestRecords(spark, args.target)
+    return ingest.Ingest(_service(args), databases, records, sinks, args.first)
 
 
 def ingest_watchlist(spark: SparkSession, args: Args) -> None:
@@ -172,7 +173,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     _add_run_time(parser, "the run's stamp in exchange time; now by default")
     parser.add_argument("--first", type=int, help="make a trial run with this many symbols")
     parser.add_argument("--database-prefix", default="", help="text before each database name")
-    parser.add_argument("--jdbc-url-env", help="environment variable with a JDBC URL to load as well")
+    parser.add_argument("--jdbc-url-env", help="environment variable with a JDBC URL to also load")
     parser.add_argument("--jdbc-table", help="one table for all symbols instead of data_<symbol>")
 
 
@@ -199,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(ingest_file)
     options.add_argument("--symbol-file", required=True, help="text with one symbol per line")
     options.add_argument("--csv-folder", required=True)
-    options.add_argument("--store", required=True, help="folder or bucket address, such as s3://...")
+    options.add_argument("--store", required=True, help="folder or bucket, such as s3://bucket")
     _add_ingest_options(options)
 
     options = command(poll)

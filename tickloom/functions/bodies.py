@@ -1,12 +1,16 @@
-"""Strict reading of the service's JSON bodies with declared schemas."""
+"""Strict reading of a reply's ``status`` and JSON ``body`` columns with declared schemas."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.schemas import TICK_COLUMNS
+from tickloom.schemas import NUMBER_COLUMNS, TICK_COLUMNS
 
+# Plain decimal text, or the form 1.803182E8 that Spark gives to a large number it reads as text.
+_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]+)?|[1-9]\.[0-9]+E-?[0-9]{1,3})\z"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,47 +43,70 @@ def json_object(text: Column, schema: str) -> Column:
     )
 
 
-def announced_total(body: Column) -> Column:
+def announced_total() -> Column:
     """The body's ``total`` if it is a JSON integer, else null."""
-    return json_object(body, "total bigint")["total"]
+    return json_object(F.col("body"), "total bigint")["total"]
 
 
-def probe_total(status: Column, body: Column) -> Column:
+@cache
+def probe_total() -> Column:
     """The number of trades that a good probe reply announces. A failure is null, never zero."""
-    total = _let(announced_total(body), lambda value: F.when(value >= 0, value))
-    return F.when(status == 200, total)
+    total = _let(announced_total(), lambda value: F.when(value >= 0, value))
+    return F.when(F.col("status") == 200, total)
 
 
-def page_elements(body: Column) -> Column:
+def _data(element: str) -> Column:
+    return json_object(F.col("body"), f"data array<{element}>")["data"]
+
+
+def _tick_type(number: str) -> str:
+    fields = (f"{name} {number if name in NUMBER_COLUMNS else 'string'}" for name in TICK_COLUMNS)
+    return f"struct<{', '.join(fields)}>"
+
+
+def _read_numbers(texts: Column) -> Column:
+    def value(name: str) -> Column:
+        text = texts[name]
+        if name not in NUMBER_COLUMNS:
+            return text
+        return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(text != "", math.nan)
+
+    return F.struct(*(value(name).alias(name) for name in TICK_COLUMNS))
+
+
+@cache
+def page_elements() -> Column:
     """The JSON text of each element of the body's ``data`` array; null without such an array."""
-    return json_object(body, "data array<string>")["data"]
+    return _data("string")
 
 
-def page_ticks(body: Column, fields: Sequence[str] = TICK_COLUMNS) -> Column:
-    """The body's ``data`` array as structs of texts; null without such an array.
+@cache
+def page_ticks() -> Column:
+    """The body's ``data`` array as structs of doubles and texts; null without such an array.
 
-    An element that is no object becomes null. It also defeats the one-pass reader, so only pages
-    that hold one are read again, element by element.
+    What should be a number and is none becomes NaN, and an element that is no object has only
+    nulls. A page goes to a slower reader only if the faster one fails on it: first for a number
+    that came as something else, then for an element that is no object.
     """
-    tick = "struct<" + ", ".join(f"{name} string" for name in fields) + ">"
-    return F.coalesce(
-        json_object(body, f"data array<{tick}>")["data"],
-        F.transform(
-            json_object(body, "data array<variant>")["data"],
-            lambda element: F.try_variant_get(element, "$", tick),
-        ),
-    )
+    as_texts = _tick_type("string")
+    one_by_one = F.transform(_data("variant"), lambda one: F.try_variant_get(one, "$", as_texts))
+    texts = F.coalesce(_data(as_texts), one_by_one)
+    return F.coalesce(_data(_tick_type("double")), F.transform(texts, _read_numbers))
 
 
-def is_good_page(status: Column, body: Column) -> Column:
+@cache
+def is_good_page() -> Column:
     """Whether a reply has status 200 and a well-formed body with a ``data`` array."""
-    return F.when(status == 200, page_ticks(body, ["t"])).isNotNull()
+    # Skipping over objects is much cheaper than copying their text.
+    has_array = _data("struct<t string>").isNotNull() | page_elements().isNotNull()
+    return F.col("status").eqNullSafe(200) & has_array
 
 
-def watchlist_codes(body: Column) -> Column:
+@cache
+def watchlist_codes() -> Column:
     """The stock codes of a watchlist's first category, unchanged; null without such an array."""
-    first_category = F.get(json_object(body, "category array<string>")["category"], 0)
-    return json_object(first_category, "ListStockCode array<string>")["ListStockCode"]
+    categories = json_object(F.col("body"), "category array<string>")["category"]
+    return json_object(F.get(categories, 0), "ListStockCode array<string>")["ListStockCode"]
 
 
 def json_type(variant_schema: Column) -> Column:

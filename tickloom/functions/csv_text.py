@@ -45,4 +45,5 @@ def tick_line() -> Column:
 
 def record_count(content: Column) -> Column:
     """The records after the header of a written file. A quoted line feed ends no record."""
-    return (F.regexp_count(F.regexp_replace(content, '"[^"]*"', ""), F.lit("\n")) - 1).cast("bigint")
+    unquoted = F.regexp_replace(content, '"[^"]*"', "")
+    return (F.regexp_count(unquoted, F.lit("\n")) - 1).cast("bigint")

@@ -1,75 +1,101 @@
-"""Typing, validity and order of the ten tick columns."""
+"""Typing, validity and order of the ten tick columns.
+
+Functions without arguments work on columns of fixed names. The large ones are built only once,
+because every step of building an expression is a call into the JVM.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import is_proper_time
-from tickloom.schemas import TICK_COLUMNS, TICK_TYPES
+from tickloom.schemas import NUMBER_COLUMNS, TICK_COLUMNS, TICK_TYPES
 
 PLAIN_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
-# Spark's JSON reader hands large and tiny fractional numbers over in the form 1.803182E8.
-JSON_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]+)?|[1-9]\.[0-9]+E-?[0-9]{1,3})\z"
 
 
-def typed_value(name: str, text: Column, number_pattern: str) -> Column:
-    """The text in the type of tick column ``name``; null if it is empty or does not fit."""
+def _typed_value(name: str, sent: Column, numbers_as_text: bool) -> Column:
     kind = TICK_TYPES[name]
     if kind == "string":
-        return F.when(text != "", text)
+        return F.when(sent != "", sent)
     if kind == "boolean":
-        return F.when(F.lower(text).isin("true", "false"), text.try_cast(kind))
-    number = F.when(text.rlike(number_pattern), text)
+        return F.when(F.lower(sent).isin("true", "false"), sent.try_cast(kind))
+    number = F.when(sent.rlike(PLAIN_NUMBER), sent) if numbers_as_text else sent
     if kind == "int":
-        return F.when(number.try_cast("double") % 1 == 0, text.try_cast("double").try_cast(kind))
+        return F.when(number.try_cast("double") % 1 == 0, sent.try_cast("double").try_cast(kind))
     return number.try_cast(kind)
 
 
+@cache
+def typed_tick(numbers_as_text: bool) -> Column:
+    """The struct column ``sent`` in the declared types; an empty or unfitting value is null."""
+    sent = F.col("sent")
+    typed = (_typed_value(name, sent[name], numbers_as_text).alias(name) for name in TICK_COLUMNS)
+    return F.struct(*typed)
+
+
 def _required_values() -> dict[str, Column]:
     return {"p": F.col("p") > 0, "v": F.col("v") > 0, "t": is_proper_time(F.col("t"))}
 
 
+@cache
 def is_valid_tick() -> Column:
     """Whether typed tick columns hold a positive price and size and a proper time."""
     price, size, time = _required_values().values()
     return price & size & time
 
 
-def first_fault(texts: Column) -> Column:
-    """``(bad_column, reject_reason)`` for the first failing tick column; null for a valid tick.
-
-    Compares the struct ``texts`` with the typed tick columns of the same row.
-    """
+def fault(bad_column: str | None, reason: str) -> Column:
+    """Why a tick is refused."""
+    column = F.lit(bad_column).cast("string").alias("bad_column")
+    return F.struct(column, F.lit(reason).alias("reject_reason"))
 
-    def fault(name: str, reason: str) -> Column:
-        return F.expr(f"named_struct('bad_column', '{name}', 'reject_reason', '{reason}')")
 
-    required = _required_values()
-    checks = []
+def _first_fault(was_sent: dict[str, Column]) -> Column:
+    required, checks = _required_values(), []
     for name in TICK_COLUMNS:
-        untyped = F.isnull(name)
-        checks.append((untyped & (texts[name] != ""), fault(name, "bad_type")))
+        if name in was_sent:
+            checks.append(F.when(F.isnull(name) & was_sent[name], fault(name, "bad_type")))
         if name in required:
-            checks.append((untyped, fault(name, "missing")))
-            checks.append((~required[name], fault(name, "bad_value")))
-    return F.coalesce(*(F.when(failed, verdict) for failed, verdict in checks))
+            checks.append(F.when(F.isnull(name), fault(name, "missing")))
+            checks.append(F.when(~required[name], fault(name, "bad_value")))
+    return F.coalesce(*checks)
+
+
+@cache
+def typing_fault(numbers_as_text: bool) -> Column:
+    """The fault of the first tick column that fails against the struct ``sent``; else null."""
+    sent = F.col("sent")
+    doubles = () if numbers_as_text else NUMBER_COLUMNS
+    return _first_fault(
+        {n: sent[n].isNotNull() if n in doubles else sent[n] != "" for n in TICK_COLUMNS}
+    )
+
+
+@cache
+def value_fault() -> Column:
+    """The fault of the first failing column of an already typed tick; else null."""
+    return _first_fault({})
 
 
-def _nulls_last(key: Column) -> list[Column]:
+def _nulls_last(key: Column) -> tuple[Column, ...]:
     """Two ascending keys that sort like ``key`` with nulls last, also inside a struct."""
-    return [F.isnull(key), key]
+    return F.isnull(key), key
 
 
-def _order_up_to_price() -> list[Column]:
-    return [F.col("t"), *_nulls_last(F.col("ba") + F.col("sa")), F.isnull("a"), F.col("p")]
+def _order_up_to_price() -> tuple[Column, ...]:
+    return F.col("t"), *_nulls_last(F.col("ba") + F.col("sa")), F.isnull("a"), F.col("p")
 
 
-def tape_order() -> list[Column]:
+@cache
+def tape_order() -> tuple[Column, ...]:
     """Ascending sort keys that put a symbol's valid trades of one day oldest first.
 
     Within a second the running totals give the order. An auction trade adds to neither total, so
     it follows the trade whose totals it repeats. The other columns only make the order total.
     """
-    keys = [*_order_up_to_price(), F.col("v")]
+    keys = (*_order_up_to_price(), F.col("v"))
     for name in ("pcp", "cp", "rcp", "a", "ba", "sa", "hl"):
         keys += _nulls_last(F.col(name))
     return keys
@@ -80,6 +106,7 @@ def tape_position() -> Column:
     return F.struct(*tape_order())
 
 
+@cache
 def price_position() -> Column:
     """As much of :func:`tape_position` as decides the price, which is its last field ``p``."""
     return F.struct(*_order_up_to_price())

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.names import path_run
 from tickloom.operators.calendar import TradingCalendar
-from tickloom.operators.responses import accepted, concat_pages, refused
+from tickloom.operators.responses import accepted, refused, stack
 from tickloom.operators.skew import Groups
 from tickloom.operators.snapshots import renumber
 from tickloom.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, TICK
 from tickloom.sinks.partitioned import read_partitioned, replace_partitions
 from tickloom.sources.archive import file_fault, parse_snapshots, read_archive_folder
-from tickloom.workspace import cached
+from tickloom.workspace import cached, side_by_side
 
 HISTORY = f"run_ts timestamp_ntz, symbol string, row_pos bigint, trade_date date, {TICK}"
 QUARANTINE = (
@@ -44,12 +44,18 @@ def load_archive(
     files = read_archive_folder(spark, archive) if isinstance(archive, str) else archive
     refused_files = files.select("file_path", file_fault().alias("reject_reason")).dropna()
     with cached(parse_snapshots(files)) as lines:
-        history = best_copies(accepted(lines))
-        dated = history.withColumn("trade_date", calendar.trade_date(F.col("run_ts")))
-        replace_partitions(dated, f"{target}/history", "trade_date", "symbol", "run_ts", "row_pos")
-        quarantine = concat_pages(refused(lines, "file_path", "row_pos"), refused_files)
-        day = calendar.trade_date(path_run(F.col("file_path")))
-        replace_partitions(quarantine.withColumn("trade_date", day), f"{target}/quarantine", "trade_date")
+        history = best_copies(accepted(lines)).withColumn(
+            "trade_date", calendar.trade_date(F.col("run_ts"))
+        )
+        quarantine = stack(refused(lines, "file_path", "row_pos"), refused_files).withColumn(
+            "trade_date", calendar.trade_date(path_run(F.col("file_path")))
+        )
+        order = ("symbol", "run_ts", "row_pos")
+        side_by_side(
+            spark,
+            lambda: replace_partitions(history, f"{target}/history", "trade_date", *order),
+            lambda: replace_partitions(quarantine, f"{target}/quarantine", "trade_date"),
+        )
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:

@@ -13,7 +13,9 @@ RUN_REPORT = (
 RUN_SKETCHES = "run_ts timestamp_ntz, trade_date date, n_rows bigint, trades binary, symbols binary"
 
 
-def write_run_report(listed: DataFrame, responses: DataFrame, events: DataFrame, target: str) -> None:
+def write_run_report(
+    listed: DataFrame, responses: DataFrame, events: DataFrame, target: str
+) -> None:
     """Report on the runs in ``responses`` and ``events``, replacing their earlier rows."""
     write_runs(monitoring.run_report(listed, responses, events), target)
 

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import folders
-from tickloom.functions.ticks import first_fault, is_valid_tick
+from tickloom.functions.ticks import is_valid_tick, value_fault
 from tickloom.functions.times import exchange_now, local_time
 from tickloom.operators import tape
 from tickloom.operators.calendar import TradingCalendar
-from tickloom.operators.responses import answered_ticks, concat_pages
-from tickloom.operators.skew import Groups
-from tickloom.schemas import DAY_KEY, SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADE_KEY, TRADES
+from tickloom.operators.responses import answered_ticks, stack
+from tickloom.schemas import SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADE_KEY, TRADES
 from tickloom.sinks.partitioned import read_partitioned, replace_partitions, write_runs
 from tickloom.sources.archive import parse_snapshots
-from tickloom.workspace import cached
+from tickloom.workspace import cached, side_by_side
 
 _SEEN = "first_seen timestamp_ntz, last_seen timestamp_ntz"
 TAPE = f"symbol string, trade_date date, seq bigint, {TICK}, {_SEEN}, n_runs bigint"
@@ -34,11 +33,11 @@ def _usable(ticks: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 def _unusable(ticks: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """The invalid or undated ones of stored or conformed ticks, with the reason."""
-    texts = F.struct(*(F.col(name).cast("string").alias(name) for name in TICK_COLUMNS))
+    as_json = F.to_json(F.struct(*TICK_COLUMNS))
     if _is_conformed(ticks):
-        valid, fault, raw = F.isnull("fault"), F.col("fault"), F.coalesce("raw", F.to_json(texts))
+        valid, fault, raw = F.isnull("fault"), F.col("fault"), F.coalesce("raw", as_json)
     else:
-        valid, fault, raw = is_valid_tick(), first_fault(texts), F.to_json(texts)
+        valid, fault, raw = is_valid_tick(), value_fault(), as_json
     usable = valid & calendar.is_dated(F.col("run_ts"))
     return (
         ticks.where(~usable.eqNullSafe(True))
@@ -63,19 +62,22 @@ def build_tape(
     hold. Invalid and undated ticks go to ``<target>/quarantine``.
     """
     columns = (*SNAPSHOT_COLUMNS, "fault", "raw")
-    texts = parse_snapshots(files).select(*columns).union(answered_ticks(responses).select(*columns))
-    with cached(texts) as parsed:
-        dated = _usable(parsed, calendar).union(_usable(ticks, calendar))
-        trades = tape.trade_runs(dated).select(
-            *TRADE_KEY,
-            F.array_min("runs").alias("first_seen"),
-            F.array_max("runs").alias("last_seen"),
-            F.size("runs").cast("bigint").alias("n_runs"),
-        )
-        ordered = tape.sequence_trades(trades, Groups.measure(dated, DAY_KEY))
-        replace_partitions(ordered, f"{target}/tape", "trade_date", "symbol", "seq")
+    from_files, from_pages = parse_snapshots(files), answered_ticks(responses)
+    parsed = from_files.select(*columns).union(from_pages.select(*columns))
+    trades = tape.trade_runs(_usable(parsed, calendar).union(_usable(ticks, calendar))).select(
+        *TRADE_KEY,
+        F.array_min("runs").alias("first_seen"),
+        F.array_max("runs").alias("last_seen"),
+        F.size("runs").cast("bigint").alias("n_runs"),
+    )
+    with cached(parsed), cached(trades):
+        ordered = tape.sequence_trades(trades)
         quarantine = _unusable(parsed, calendar).union(_unusable(ticks, calendar))
-        write_runs(quarantine, f"{target}/quarantine")
+        side_by_side(
+            ticks.sparkSession,
+            lambda: replace_partitions(ordered, f"{target}/tape", "trade_date", "symbol", "seq"),
+            lambda: write_runs(quarantine, f"{target}/quarantine"),
+        )
 
 
 def read_tape(spark: SparkSession, target: str) -> DataFrame:
@@ -86,9 +88,9 @@ def read_tape(spark: SparkSession, target: str) -> DataFrame:
 class TradeLedger:
     """A plain Parquet table of trades, divided by trading day, into which new runs are merged.
 
-    A merge inserts unknown trades, widens ``first_seen`` and ``last_seen`` of known ones and deletes
-    none, so the order of runs and repeats of a run do not matter. It rewrites only the days that it
-    touches. One writer at a time.
+    A merge inserts unknown trades, widens ``first_seen`` and ``last_seen`` of known ones and
+    deletes none, so the order of runs and repeats of a run do not matter. It rewrites only the days
+    that it touches. One writer at a time.
 
     Replacing a folder is not atomic, so a merge first commits the new days to a journal. If it is
     stopped later, the next merge takes that journal as further input and nothing is lost.
@@ -128,25 +130,30 @@ class TradeLedger:
         dated = _usable(ticks, self._calendar)
         sightings = dated.select(
             *TRADE_KEY,
-            *(F.col("run_ts").alias(name) for name in ("first_seen", "last_seen")),
-            *(F.lit(None).cast("timestamp_ntz").alias(name) for name in ("inserted_at", "updated_at")),
+            F.col("run_ts").alias("first_seen"),
+            F.col("run_ts").alias("last_seen"),
+            F.lit(None).cast("timestamp_ntz").alias("inserted_at"),
+            F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+        )
+        side_by_side(
+            self._spark,
+            lambda: self._merge_into_table(sightings, local_time(now)),
+            lambda: write_runs(_unusable(ticks, self._calendar), self._quarantine),
         )
-        if folders.exists(self._spark, self._table):
-            self._merge_into_table(sightings, local_time(now))
-        else:
-            self._publish(self._combine(sightings, local_time(now)))
-        write_runs(_unusable(ticks, self._calendar), self._quarantine)
         return now
 
     def _merge_into_table(self, sightings: DataFrame, now: Column) -> None:
         spark, read = self._spark, self._spark.read.schema(LEDGER).parquet
+        if not folders.exists(spark, self._table):
+            self._publish(self._combine(sightings, now))
+            return
         absorbed = set(folders.marked(spark, self._journal, self._ABSORBED))
         stopped = [
             f"{self._journal}/{name}"
             for name in folders.marked(spark, self._journal)
             if name not in absorbed
         ]
-        incoming = concat_pages(sightings, *map(read, stopped))
+        incoming = stack(sightings, *map(read, stopped))
         # There are no more of these than the calendar has sessions.
         days = [row.trade_date for row in incoming.select("trade_date").distinct().collect()]
         if not days:

@@ -30,18 +30,18 @@ def forecast_cases(dated: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 
 def with_features(cases: DataFrame, held_out: Column) -> DataFrame:
-    """Add ``features`` from the day's morning and the symbol's earlier days that are not held out."""
+    """Add ``features`` from the day's morning and the symbol's earlier training days."""
     morning = F.col("morning_trades")
-    earlier = (
-        Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    history = Window.partitionBy("symbol").orderBy("trade_date")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     past_rest = F.when(~held_out, F.col("day_trades") - morning)
     # This morning counts as one more past afternoon, which gives a new symbol the simple rule.
     usual_rest = (F.coalesce(F.sum(past_rest).over(earlier), F.lit(0)) + morning) / (
         F.count(past_rest).over(earlier) + 1
     )
     features = F.array(F.log(morning), 1 / morning, F.log1p(usual_rest / morning))
-    return cases.withColumn("features", features).withColumn("features", array_to_vector("features"))
+    described = cases.withColumn("features", features)
+    return described.withColumn("features", array_to_vector("features"))
 
 
 def train(cases: DataFrame) -> LinearRegressionModel | None:

@@ -38,14 +38,9 @@ def score_days(trades: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
     signals = _signals()
     # A symbol has one row per session here, however busy it is.
     history = Window.partitionBy("symbol")
-    departures = materialize(
-        daily_bars(trades).select(
-            *DAY_KEY,
-            F.count("*").over(history).alias("n_days"),
-            *((value - F.median(value).over(history)).alias(name) for name, value in signals.items()),
-        ),
-        "departures",
-    )
+    from_habit = {name: value - F.median(value).over(history) for name, value in signals.items()}
+    days = daily_bars(trades).withColumns({"n_days": F.count("*").over(history), **from_habit})
+    departures = materialize(days.select(*DAY_KEY, "n_days", *signals), "departures")
     n_days = F.col("n_days")
     market = (
         departures.where(n_days > 1)
@@ -58,9 +53,13 @@ def score_days(trades: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
         spread = (own * n_days + (market[name] or 0.0) * PRIOR_DAYS) / (n_days + PRIOR_DAYS)
         return F.col(name) / F.greatest(spread * _MAD_TO_DEVIATION, F.lit(_SMALLEST_SPREAD))
 
-    scored = departures.select(*DAY_KEY, n_days, *(z_score(name).alias(f"{name}_z") for name in signals))
+    z_scores = (z_score(name).alias(f"{name}_z") for name in signals)
+    scored = departures.select(*DAY_KEY, n_days, *z_scores)
     strongest = F.greatest(
-        *(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("signal")) for name in signals)
+        *(
+            F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("signal"))
+            for name in signals
+        )
     )
     return scored.select(
         "*",

@@ -117,7 +117,9 @@ def auction_summary(trades: DataFrame) -> DataFrame:
     day_volume = F.sum("volume").over(Window.partitionBy(*DAY_KEY))
     return (
         trades.groupBy(*DAY_KEY, auction.alias("auction"))
-        .agg(F.count("*").alias("n_trades"), F.sum("v").alias("volume"), last_price().alias("price"))
+        .agg(
+            F.count("*").alias("n_trades"), F.sum("v").alias("volume"), last_price().alias("price")
+        )
         .withColumn("day_share", F.col("volume") / day_volume)
         .where(F.isnotnull("auction"))
     )

@@ -25,7 +25,8 @@ def _prints_by_day(rows: DataFrame, *columns: str) -> tuple[DataFrame, Groups]:
         times.epoch_micros(F.col("traded_at")).alias("at"),
         *columns,
     )
-    return dated.distinct(), Groups.measure(dated, DAY_KEY)
+    days = Groups.measure(dated, DAY_KEY)
+    return days.together(dated).distinct(), days
 
 
 def _clock_second() -> Column:
@@ -36,7 +37,10 @@ def price_step(rows: DataFrame) -> DataFrame:
     """``pcp``: each print's price minus that of the print before; 0 for the day's first."""
     prints, days = _prints_by_day(rows, "p")
     walked = days.scan(
-        prints, order_by=["at", "trade_id"], slice_by=_clock_second(), previous={"before": F.col("p")}
+        prints,
+        order_by=["at", "trade_id"],
+        slice_by=_clock_second(),
+        previous={"before": F.col("p")},
     )
     step = F.coalesce(F.col("p") - F.col("before"), F.lit(0)).cast("decimal(10,2)")
     return walked.select("trade_id", *DAY_KEY, "p", step.alias("pcp"))
@@ -47,7 +51,8 @@ def running_side_volume(rows: DataFrame) -> DataFrame:
     prints, days = _prints_by_day(rows, "v", "a")
     sums = {"ba": prices.side_volume(BUY), "sa": prices.side_volume(SELL)}
     walked = days.scan(prints, order_by=["at", "trade_id"], slice_by=_clock_second(), sums=sums)
-    return walked.select("trade_id", *DAY_KEY, *(F.col(name).cast("decimal(18,2)") for name in sums))
+    totals = (F.col(name).cast("decimal(18,2)") for name in sums)
+    return walked.select("trade_id", *DAY_KEY, *totals)
 
 
 def change_vs_reference(rows: DataFrame) -> DataFrame:
@@ -90,7 +95,8 @@ def trailing_vwap(rows: DataFrame, seconds: int = HORIZON_SECONDS) -> DataFrame:
     prints, days = _prints_by_day(rows, "p", "v")
     sign = F.col("sign")
     delay = F.when(sign < 0, seconds * times.MICROS_PER_SECOND).otherwise(0)
-    moves = prints.withColumn("sign", F.explode(F.lit([1, -1]))).withColumn("at", F.col("at") + delay)
+    signed = prints.withColumn("sign", F.explode(F.lit([1, -1])))
+    moves = signed.withColumn("at", F.col("at") + delay)
     shares = sign * F.col("v")
     walked = days.scan(
         moves,
@@ -131,6 +137,7 @@ def large_trade_impact(
         return F.max(F.when(role == of_role, F.col(name)))
 
     move = F.col("price_after") - F.col("price_before")
+    impact = F.when(F.col("a") == SELL, -move).otherwise(move).cast("decimal(10,2)")
     return (
         walked.where(large)
         .groupBy("trade_id", *DAY_KEY, "a")
@@ -139,6 +146,6 @@ def large_trade_impact(
             reading(horizon, "last_price").alias("price_after"),
             (reading(horizon, "volume") - reading(start, "volume")).alias("volume_after"),
         )
-        .withColumn("impact", F.when(F.col("a") == SELL, -move).otherwise(move).cast("decimal(10,2)"))
+        .withColumn("impact", impact)
         .drop("trade_date")
     )

@@ -8,11 +8,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickloom.functions import bodies
-from tickloom.functions.numbers import div, or_zero
-from tickloom.functions.ticks import JSON_NUMBER, first_fault, typed_value
-from tickloom.operators.tuning import evaluate_once, spread
+from tickloom.functions.numbers import div, or_zero, sum_where
+from tickloom.functions.ticks import typed_tick, typing_fault
+from tickloom.operators.tuning import evaluate_once, expand_once, spread
 from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, SNAPSHOT_KEY, TICK_COLUMNS
 
 PAGE_SIZE = 100
@@ -36,7 +37,7 @@ def probe_answers(responses: DataFrame) -> DataFrame:
     probes = responses.where(F.col("stage") == PROBE).select(
         *SNAPSHOT_KEY, "attempt_id", "status", "body"
     )
-    parsed = evaluate_once(spread(probes), total=bodies.probe_total(F.col("status"), F.col("body")))
+    parsed = evaluate_once(spread(probes), total=bodies.probe_total())
     good_attempt = F.when(F.isnotnull("total"), F.col("attempt_id"))
     return parsed.groupBy(*SNAPSHOT_KEY).agg(F.min_by("total", good_attempt).alias("total"))
 
@@ -49,7 +50,7 @@ def page_answers(responses: DataFrame) -> DataFrame:
     attempt = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("attempt_id"))
     answers = (
         ok_attempts(responses, PAGE)
-        .where(bodies.is_good_page(F.col("status"), F.col("body")))
+        .where(bodies.is_good_page())
         .withColumn("attempt", attempt)
         .where(F.col("attempt") == 1)
     )
@@ -91,15 +92,15 @@ def probe_requests(symbols: DataFrame) -> DataFrame:
     return symbols.select(*SNAPSHOT_KEY, F.lit(PROBE).alias("stage"), F.lit(0).alias("page"))
 
 
-def conform_ticks(raw: DataFrame, number_pattern: str) -> DataFrame:
-    """Replace the struct ``texts`` by the ten typed tick columns and a ``fault``.
+def conform_ticks(raw: DataFrame) -> DataFrame:
+    """Replace the struct ``sent``, of texts or doubles, by ten typed tick columns and a ``fault``.
 
     A value that does not fit is null in its own column only. ``fault`` is null for a valid tick and
     otherwise names the first failing column and the reason.
     """
-    texts = F.col("texts")
-    typed = {name: typed_value(name, texts[name], number_pattern) for name in TICK_COLUMNS}
-    return evaluate_once(raw, **typed).withColumn("fault", first_fault(texts)).drop("texts")
+    numbers_as_text = raw.schema["sent"].dataType["p"].dataType == StringType()
+    typed = expand_once(raw, typed_tick(numbers_as_text))
+    return typed.withColumn("fault", typing_fault(numbers_as_text)).drop("sent")
 
 
 def accepted(ticks: DataFrame) -> DataFrame:
@@ -118,10 +119,10 @@ def flatten_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     ``pos`` is the place in the page and ``row_pos`` that in the snapshot. ``raw`` holds the JSON
     text of an invalid element.
     """
-    elements = pages.select("*", F.posexplode(bodies.page_ticks(F.col("body"))).alias("pos", "texts"))
-    element_text = F.coalesce(F.get(bodies.page_elements(F.col("body")), "pos"), F.lit("null"))
+    elements = pages.select("*", F.posexplode(bodies.page_ticks()).alias("pos", "sent"))
+    element_text = F.coalesce(F.get(bodies.page_elements(), "pos"), F.lit("null"))
     return (
-        conform_ticks(elements, JSON_NUMBER)
+        conform_ticks(elements)
         .withColumns(
             {
                 "row_pos": F.col("page").cast("bigint") * page_size + F.col("pos"),
@@ -137,25 +138,29 @@ def answered_ticks(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     return flatten_pages(page_answers(responses), page_size)
 
 
-def concat_pages(*frames: DataFrame) -> DataFrame:
+def stack(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; repeats stay and a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def valid_rows_per_page(responses: DataFrame) -> DataFrame:
-    """``n_rows``, the valid ticks of each page answer. Only counts are shuffled, never bodies."""
-    attempts = spread(ok_attempts(responses, PAGE).select(*PAGE_KEY, "attempt_id", "body"))
+def _good_pages_by_tick(replies: DataFrame) -> DataFrame:
+    """Conformed ticks for counting. Every page has one ``opener`` row, invalid if it is empty."""
     elements = (
-        evaluate_once(attempts, ticks=bodies.page_ticks(F.col("body")))
+        evaluate_once(replies, ticks=bodies.page_ticks())
         .where(F.isnotnull("ticks"))
-        .select(*PAGE_KEY, "attempt_id", F.posexplode_outer("ticks").alias("pos", "texts"))
+        .select("*", F.posexplode_outer("ticks").alias("pos", "sent"))
     )
-    # A repeated log row is counted once per copy, and each copy has one first element.
-    copies = F.count_if(F.coalesce("pos", F.lit(0)) == 0)
+    return conform_ticks(elements).withColumn("opener", or_zero("pos") == 0)
+
+
+def valid_rows_per_page(responses: DataFrame) -> DataFrame:
+    """``n_rows``, the valid ticks of each page answer. Only counts are shuffled, never bodies."""
+    attempts = spread(ok_attempts(responses, PAGE).select(*PAGE_KEY, "attempt_id", "body"))
+    # A repeated log row is counted once for each of its copies.
     return (
-        conform_ticks(elements, JSON_NUMBER)
+        _good_pages_by_tick(attempts)
         .groupBy(*PAGE_KEY, "attempt_id")
-        .agg(div(F.count_if(F.isnull("fault")), copies).alias("n_rows"))
+        .agg(div(F.count_if(F.isnull("fault")), F.count_if("opener")).alias("n_rows"))
         .groupBy(*PAGE_KEY)
         .agg(F.min_by("n_rows", "attempt_id").alias("n_rows"))
     )
@@ -172,7 +177,7 @@ def rows_per_symbol(responses: DataFrame) -> DataFrame:
     )
     probes = probe_answers(responses).withColumn("probed", F.lit(True))
     return (
-        concat_pages(probes, valid_rows_per_page(responses))
+        stack(probes, valid_rows_per_page(responses))
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.max(total).alias("total"),
@@ -184,26 +189,32 @@ def rows_per_symbol(responses: DataFrame) -> DataFrame:
     )
 
 
-def open_requests(listed: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The requests that listed symbols still lack an answer to, and how they have fared so far."""
-    status, body, is_probe = F.col("status"), F.col("body"), F.col("stage") == PROBE
+def judge_attempts(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by a probe's ``total`` and by ``good``: whether the reply is usable."""
+    stage = F.col("stage")
     judged = evaluate_once(
-        spread(responses.select(*REQUEST_KEY, "attempt_id", "status", "body")),
-        total=F.when(is_probe, bodies.probe_total(status, body)),
-        good_page=F.when(~is_probe, bodies.is_good_page(status, body)),
-    )
-    # Both uses below need every column of this frame, so they share one pass over the bodies.
-    attempts = judged.drop("body").distinct()
-    announced = F.isnotnull("total")
-    history = attempts.groupBy(*REQUEST_KEY).agg(
-        F.count("*").alias("attempts"),
-        F.max_by(status, "attempt_id").alias("last_status"),
-        F.count_if(announced | F.col("good_page")).alias("answers"),
+        responses,
+        total=F.when(stage == PROBE, bodies.probe_total()),
+        good=(stage == PAGE) & bodies.is_good_page(),
     )
-    totals = attempts.groupBy(*SNAPSHOT_KEY).agg(
-        F.min_by("total", F.when(announced, F.col("attempt_id"))).alias("total")
+    return judged.withColumn("good", F.col("good") | F.isnotnull("total")).drop("body")
+
+
+def open_requests(listed: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The requests that listed symbols still lack an answer to, and how they have fared so far."""
+    replies = spread(responses.select(*REQUEST_KEY, "attempt_id", "status", "body"))
+    history = (
+        judge_attempts(replies)
+        .distinct()
+        .groupBy(*REQUEST_KEY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("status", "attempt_id").alias("last_status"),
+            F.count_if("good").alias("answers"),
+        )
     )
-    pages = plan_pages(totals.join(listed, list(SNAPSHOT_KEY), "left_semi"), page_size)
+    totals = probe_answers(responses).join(listed, list(SNAPSHOT_KEY), "left_semi")
+    pages = plan_pages(totals, page_size)
     return (
         probe_requests(listed)
         .union(pages.select(*REQUEST_KEY))
@@ -215,26 +226,28 @@ def open_requests(listed: DataFrame, responses: DataFrame, page_size: int = PAGE
 
 def page_drift(responses: DataFrame) -> DataFrame:
     """For each multi-page snapshot, how trades that arrived during the fetch shifted its pages."""
-    answers = page_answers(responses)
-    totals = evaluate_once(answers, total=bodies.announced_total(F.col("body")))
-    pages = (
-        totals.groupBy(*SNAPSHOT_KEY)
-        .agg(F.count("*").alias("n_pages"), (F.max("total") - F.min("total")).alias("total_drift"))
-        .where(F.col("n_pages") > 1)
-    )
-    ticks = (
-        accepted(flatten_pages(answers))
-        .groupBy(*SNAPSHOT_KEY, *TICK_COLUMNS)
-        .agg(F.count("*").alias("copies"), (F.min("page") < F.max("page")).alias("moved"))
+    answers = evaluate_once(page_answers(responses), total=bodies.announced_total())
+    valid = F.col("valid")
+    return (
+        _good_pages_by_tick(answers)
+        .groupBy(*SNAPSHOT_KEY, *TICK_COLUMNS, F.isnull("fault").alias("valid"))
+        .agg(
+            F.count_if("opener").alias("pages"),
+            F.min("total").alias("least"),
+            F.max("total").alias("greatest"),
+            F.count("*").alias("copies"),
+            (F.min("page") < F.max("page")).alias("moved"),
+        )
         .groupBy(*SNAPSHOT_KEY)
         .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_distinct"),
-            F.count_if("moved").alias("n_on_several_pages"),
+            F.sum("pages").alias("n_pages"),
+            (F.max("greatest") - F.min("least")).alias("total_drift"),
+            sum_where(valid, F.col("copies")).alias("n_rows"),
+            F.count_if(valid).alias("n_distinct"),
+            F.count_if(valid & F.col("moved")).alias("n_on_several_pages"),
         )
+        .where(F.col("n_pages") > 1)
     )
-    counts = map(or_zero, ("n_rows", "n_distinct", "n_on_several_pages"))
-    return pages.join(ticks, list(SNAPSHOT_KEY), "left").select(*pages.columns, *counts)
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -242,7 +255,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     element, members = F.col("element"), F.col("members")
     objects = (
         page_answers(responses)
-        .select("run_ts", F.explode(bodies.page_elements(F.col("body"))).alias("element"))
+        .select("run_ts", F.explode(bodies.page_elements()).alias("element"))
         .where(element.startswith("{"))
     )
     # Nearly all ticks share a few shapes, so count shapes before splitting them into fields.
@@ -264,7 +277,8 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         .groupBy("run_ts", "field", bodies.json_type(F.get("kinds", "index")).alias("json_type"))
         .agg(F.sum("n_ticks").alias("n_ticks"))
     )
-    n_objects = F.sum(F.when(F.isnull("field"), F.col("n_ticks"))).over(Window.partitionBy("run_ts"))
+    own_count = F.when(F.isnull("field"), F.col("n_ticks"))
+    n_objects = F.sum(own_count).over(Window.partitionBy("run_ts"))
     n_present = F.sum("n_ticks").over(Window.partitionBy("run_ts", "field"))
     return (
         counts.withColumn("n_absent", n_objects - n_present)

@@ -43,7 +43,7 @@ def _quantiles(value: Column, **levels: float) -> list[Column]:
 def trade_value_quantiles(rows: DataFrame) -> DataFrame:
     """Each symbol's typical and extreme trade values, each the value of one of its valid prints.
 
-    The sketch holds doubles. The rare values that these cannot hold to the cent are looked up again.
+    The sketch holds doubles. The rare values that lose cents in them are looked up again.
     """
     levels = {"value_p50": 0.5, "value_p90": 0.9, "value_p99": 0.99}
     value = prices.trade_value(F.col("p"), F.col("v"))

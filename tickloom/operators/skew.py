@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Groups:
     hot: DataFrame | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> "Groups":
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Self:
         """Count ``rows``, or sum their ``weight``, per key. This runs one small Spark job.
 
         The sizes steer only where work runs, so ``rows`` may be any cheap stand-in for the data
@@ -74,6 +75,10 @@ class Groups:
         """Slices for :meth:`scan` from a position that stands for about ``rows_each`` rows."""
         return div(position, max(1, self.hot_rows // (8 * rows_each)))
 
+    def together(self, rows: DataFrame) -> DataFrame:
+        """If no group is hot, shuffle by group now, so that the following steps need not."""
+        return rows.repartition(*self.keys) if self.hot is None else rows
+
     def scan(
         self,
         rows: DataFrame,

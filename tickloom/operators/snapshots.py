@@ -42,14 +42,15 @@ def renumber(ticks: DataFrame, groups: Groups) -> DataFrame:
     )
 
 
-def _without_repeats(ticks: DataFrame) -> DataFrame:
-    valid = ticks.where(is_valid_tick())
+def _without_repeats(ticks: DataFrame, snapshots: Groups) -> DataFrame:
+    valid = snapshots.together(ticks.where(is_valid_tick()))
     return valid.groupBy(*SNAPSHOT_KEY, *TICK_COLUMNS).agg(F.min("row_pos").alias("row_pos"))
 
 
 def newest_first(ticks: DataFrame) -> DataFrame:
     """Each snapshot without invalid and repeated ticks, renumbered in arrival order."""
-    cleaned = renumber(_without_repeats(ticks), Groups.measure(ticks, SNAPSHOT_KEY))
+    snapshots = Groups.measure(ticks, SNAPSHOT_KEY)
+    cleaned = renumber(_without_repeats(ticks, snapshots), snapshots)
     return cleaned.select(*SNAPSHOT_KEY, "row_pos", "stored_pos", *TICK_COLUMNS)
 
 
@@ -65,7 +66,7 @@ def find_gaps(ticks: DataFrame) -> DataFrame:
     snapshots = Groups.measure(ticks, SNAPSHOT_KEY)
     age, before = F.bitwise_not("row_pos"), F.col("before")
     walked = snapshots.scan(
-        _without_repeats(ticks),
+        _without_repeats(ticks, snapshots),
         order_by=[age],
         slice_by=snapshots.blocks(age),
         previous={"before": F.struct("p", "ba", "sa")},
@@ -95,12 +96,13 @@ def audit_tick_rules(ticks: DataFrame) -> DataFrame:
     distinct = walked.groupBy(*SNAPSHOT_KEY, *TICK_COLUMNS, "valid").agg(
         F.count("*").alias("copies"), F.count_if(t > F.col("t_above")).alias("unordered")
     )
+    due_rcp = prices.relative_change(cp, p - cp)
     counts = {
         "n_rows": F.sum(copies),
         "n_invalid": sum_where(~valid, copies),
         "n_repeats": sum_where(valid, copies - 1),
         "n_odd_side": sum_where(valid & ~a.isin(BUY, SELL), copies),
-        "n_bad_rcp": sum_where(valid & (F.col("rcp") != prices.relative_change(cp, p - cp)), copies),
+        "n_bad_rcp": sum_where(valid & (F.col("rcp") != due_rcp), copies),
         "n_bad_hl": sum_where(valid & (F.col("hl") != prices.is_large_trade(p, v, a)), copies),
         "n_unordered": sum_where(valid, F.col("unordered")),
     }
@@ -108,27 +110,35 @@ def audit_tick_rules(ticks: DataFrame) -> DataFrame:
         distinct.groupBy(*SNAPSHOT_KEY, F.when(valid, p - cp).alias("ref_price"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy(*SNAPSHOT_KEY)
-        .agg(*(F.sum(name).alias(name) for name in counts), F.count("ref_price").alias("n_ref_prices"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count("ref_price").alias("n_ref_prices"),
+        )
     )
 
 
+def _has_holes(ticks: DataFrame) -> bool:
+    """Whether the positions of any snapshot are other than 0, 1, 2 and so on."""
+    holes = (F.min("row_pos") != 0) | (F.max("row_pos") != F.count("*") - 1)
+    return not ticks.groupBy(*SNAPSHOT_KEY).agg(holes.alias("holes")).where("holes").isEmpty()
+
+
 def unchanged_snapshots(ticks: DataFrame) -> DataFrame:
     """Whether each snapshot equals the symbol's previous one, and since which run it has.
 
     Snapshots are compared by length and a 128-bit digest of their ticks in order, so no snapshot
-    is ever gathered in one place.
+    is gathered in one place. If positions have no holes, as an ingest writes them, no tick is
+    shuffled at all.
     """
     halves = ("low", "high")
     hashed = ticks.select(
         *SNAPSHOT_KEY, "row_pos", *(tick_hash(F.lit(half)).alias(half) for half in halves)
     )
-    digests = (
-        renumber(hashed, Groups.measure(ticks, SNAPSHOT_KEY))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.bit_xor(F.xxhash64("row_pos", half)).alias(half) for half in halves),
-        )
+    if _has_holes(ticks):
+        hashed = renumber(hashed, Groups.measure(ticks, SNAPSHOT_KEY))
+    digests = hashed.groupBy(*SNAPSHOT_KEY).agg(
+        F.count("*").alias("n_rows"),
+        *(F.bit_xor(F.xxhash64("row_pos", half)).alias(half) for half in halves),
     )
     # A symbol has one row per run here, however busy it is.
     history = Window.partitionBy("symbol").orderBy("run_ts")

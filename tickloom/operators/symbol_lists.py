@@ -13,7 +13,7 @@ from tickloom.functions.numbers import div, div_up, or_zero, sum_where
 from tickloom.functions.symbols import is_blank, is_safe_symbol, strip
 from tickloom.functions.times import epoch_seconds
 from tickloom.operators.skew import Groups, adaptive_join
-from tickloom.operators.tuning import evaluate_once
+from tickloom.operators.tuning import evaluate_once, spread
 from tickloom.schemas import SNAPSHOT_KEY, TICK_COLUMNS
 
 BATCH_SIZE = 50
@@ -27,8 +27,8 @@ _TYPICAL_WATCHLIST_CODES = 20
 
 def watchlist_readings(watchlists: DataFrame) -> DataFrame:
     """The responses that state a watchlist, possibly an empty one, as the array ``codes``."""
-    answered = watchlists.where(F.col("status") == 200)
-    parsed = evaluate_once(answered, codes=watchlist_codes(F.col("body")))
+    answered = spread(watchlists.where(F.col("status") == 200))
+    parsed = evaluate_once(answered, codes=watchlist_codes())
     return parsed.where(F.isnotnull("codes")).drop("status", "body")
 
 
@@ -91,7 +91,8 @@ def listed_symbols(run_entries: DataFrame) -> DataFrame:
 
 def _first_occurrences(run_entries: DataFrame) -> DataFrame:
     safe = run_entries.where(is_safe_symbol(F.col("symbol")))
-    return safe.groupBy(*SNAPSHOT_KEY).agg(F.min("origin").alias("origin"))
+    # Spark sorts for this aggregate, and sorts fastest when the more varied key leads.
+    return safe.groupBy("symbol", "run_ts").agg(F.min("origin").alias("origin"))
 
 
 def assign_batches(

@@ -77,7 +77,7 @@ def infer_missing_trades(trades: DataFrame, days: Groups | None = None) -> DataF
 
 
 def diff_snapshots(dated: DataFrame, snapshots: Groups | None = None) -> DataFrame:
-    """How many copies of each tick a run kept, added or lost against the day's previous snapshot."""
+    """How many copies of each tick a run kept, added or lost since the day's last snapshot."""
     day_runs = Window.partitionBy(*DAY_KEY).orderBy("run_ts")
     run_ts, before, now = F.col("run_ts"), F.col("before"), F.col("now")
     neighbours = (
@@ -91,7 +91,8 @@ def diff_snapshots(dated: DataFrame, snapshots: Groups | None = None) -> DataFra
     )
 
     def comparison(old: Column, new: Column, is_new: bool) -> Column:
-        return F.struct(old.alias("prev_run_ts"), new.alias("run_ts"), F.lit(is_new).alias("is_new"))
+        runs = (old.alias("prev_run_ts"), new.alias("run_ts"))
+        return F.struct(*runs, F.lit(is_new).alias("is_new"))
 
     # A row takes part in two comparisons: as the new side of one and the old side of the next.
     roles = F.array(
@@ -106,7 +107,10 @@ def diff_snapshots(dated: DataFrame, snapshots: Groups | None = None) -> DataFra
         .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("now"))
     )
     changes = {"kept": F.least(before, now), "added": now - before, "lost": before - now}
-    labelled = (F.struct(F.lit(name).alias("change"), n.alias("copies")) for name, n in changes.items())
+    labelled = (
+        F.struct(F.lit(name).alias("change"), copies.alias("copies"))
+        for name, copies in changes.items()
+    )
     return (
         counts.select("*", F.inline(F.array(*labelled)))
         .where(F.col("copies") > 0)
@@ -225,7 +229,8 @@ def session_coverage_gaps(ticks: DataFrame, calendar: TradingCalendar) -> DataFr
         .groupBy("symbol", calendar.session_at(run_ts).alias("session"))
         .agg(calendar.is_after_close(F.max(run_ts)).alias("covered"))
     )
-    earlier = Window.partitionBy("symbol").orderBy(session).rowsBetween(Window.unboundedPreceding, -1)
+    history = Window.partitionBy("symbol").orderBy(session)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     # A stretch starts after one covered session and ends before the next.
     stretches = (
         seen.withColumn("last_covered", F.max(F.when(covered, session)).over(earlier))

@@ -29,7 +29,11 @@ def deal(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
 
 
+def expand_once(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add a struct's fields as columns that Spark will not compute again for a later filter."""
+    return rows.select("*", F.inline(F.array(struct)))
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns whose expressions Spark will not copy into later filters and projections."""
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    """:func:`expand_once` for named columns."""
+    return expand_once(rows, F.struct(*(column.alias(name) for name, column in columns.items())))

@@ -5,14 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import csv_text, names
-from tickloom.functions.names import RUN_COLUMN
 from tickloom.jobs import archive_load, ingest, reports, tape
-from tickloom.jobs.polling import store_polls
+from tickloom.jobs.polling import compare_sinks, store_polls
 from tickloom.jobs.records import IngestRecords
-from tickloom.objects import read_objects
 from tickloom.operators.symbol_lists import of_runs
-from tickloom.schemas import SNAPSHOT_KEY
 from tickloom.sinks.catalog import RunDatabases, TickTable
 from tickloom.sinks.partitioned import read_runs, write_runs
 from tickloom.sources.service import TradeService
@@ -38,36 +34,20 @@ def watchlist_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the trades of the symbol file into a table, CSV files and an object store."""
     tables, root = Tables(spark, data_dir), scratch_path(spark, "daily_ingest")
-    job, csv_folder, store = _replayed_ingest(spark, tables.responses, root), f"{root}/csv", f"{root}/store"
+    csv_folder, store = f"{root}/csv", f"{root}/store"
+    job = _replayed_ingest(spark, tables.responses, root)
     job.from_symbol_file(of_runs(tables.lines, tables.responses), csv_folder, store)
-
-    key, text = names.object_key(F.col("run_ts"), F.col("symbol")), F.col("data").cast("string")
-    stored = job.databases.read().groupBy(*SNAPSHOT_KEY).agg(key.alias("key"), F.count("*").alias("table_rows"))
-    files = read_objects(stored, csv_folder).select("key", csv_text.record_count(text).alias("file_rows"))
-    uploads = read_objects(stored, store).select("key", text.alias("content"))
-    return (
-        stored.join(files, "key")
-        .join(uploads, "key")
-        .select(*SNAPSHOT_KEY, F.col("key").alias("object_key"), "table_rows", "file_rows", "content")
-    )
+    return ingest.read_deliveries(job.databases.read(), csv_folder, store)
 
 
 def polling_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every poll in a table and a history folder, across stops and restarts."""
-    root = scratch_path(spark, "polling")
+    log, root = Tables(spark, data_dir).responses, scratch_path(spark, "polling")
     table, history = TickTable(spark, unique_name("polls"), f"{root}/table"), f"{root}/history"
     sinks, records = [table.write, partial(write_runs, root=history)], IngestRecords(spark, root)
-    replay = Replay.in_order(Tables(spark, data_dir).responses, f"{root}/feed", "run_ts", deliveries=3)
+    replay = Replay.in_order(log, f"{root}/feed", F.col("run_ts"), deliveries=3)
     replay.run(partial(store_polls, replay.stream, sinks, records, interval=None))
-    in_table = (
-        table.read()
-        .groupBy(RUN_COLUMN, "symbol")
-        .agg(F.count("*").alias("table_rows"), F.sum("v").alias("volume"), F.max("t").alias("newest_t"))
-    )
-    in_folder = read_runs(spark, history).groupBy(RUN_COLUMN, "symbol").count()
-    return in_table.join(in_folder, [RUN_COLUMN, "symbol"], "full").select(
-        RUN_COLUMN, "symbol", "table_rows", F.col("count").alias("folder_rows"), "volume", "newest_t"
-    )
+    return compare_sinks(table.read(), read_runs(spark, history))
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +75,7 @@ def tape_upsert_job(spark: SparkSession, data_dir: str, increments: int = 2) ->
     tables = Tables(spark, data_dir)
     ledger = tape.TradeLedger(spark, scratch_path(spark, "ledger"), tables.calendar)
     started = ledger.merge(tables.ticks)
-    span = time_spans(tables.responses, "run_ts", increments)
+    span = time_spans(tables.responses, F.col("run_ts"), increments)
     for increment in range(increments):
         ledger.merge_responses(tables.responses.where(span == increment))
     return ledger.changes_since(started)

@@ -9,7 +9,8 @@ WITH texts AS (
     WHERE regexp_full_match(symbol, '[A-Z0-9]{1,20}')
 )
 SELECT run_ts, symbol,
-       strftime(run_ts, 'etl_ingest_time_%Y_%m_%d_%H_%M_%S/data_') || symbol || '.csv' AS object_key,
+       strftime(run_ts, 'etl_ingest_time_%Y_%m_%d_%H_%M_%S/data_') || symbol || '.csv'
+           AS object_key,
        count(*) AS table_rows, count(*) AS file_rows,
        'p,v,cp,rcp,a,ba,sa,hl,pcp,t' || chr(10) || string_agg(
            concat_ws(',', p, v, cp, rcp, a, ba, sa, hl, pcp, t) || chr(10), '' ORDER BY row_pos)

@@ -2,7 +2,8 @@
 WITH requests AS (
     SELECT run_ts, count(error) FILTER (stage = 'probe') AS probe_errors,
            count(error) FILTER (stage = 'page') AS page_errors,
-           ceil((epoch_us(max(finished_at)) - epoch_us(min(started_at))) / 1e6)::BIGINT AS duration_s
+           ceil((epoch_us(max(finished_at)) - epoch_us(min(started_at))) / 1e6)::BIGINT
+               AS duration_s
     FROM attempts GROUP BY ALL
 ), states AS (
     SELECT run_ts, last(state ORDER BY logged_at, log_id) FILTER (state IS NOT NULL) AS state

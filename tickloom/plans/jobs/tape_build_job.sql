@@ -10,6 +10,7 @@ WITH sightings AS (
 )
 SELECT symbol, trade_date, row_number() OVER (
            PARTITION BY symbol, trade_date
-           ORDER BY t, ba::DECIMAL(20, 2) + sa, a IS NULL, p, v, pcp, cp, rcp, a, ba, sa, hl) AS seq,
+           ORDER BY t, ba::DECIMAL(20, 2) + sa, a IS NULL, p, v, pcp, cp, rcp, a, ba, sa, hl)
+               AS seq,
        * EXCLUDE (symbol, trade_date)
 FROM merged

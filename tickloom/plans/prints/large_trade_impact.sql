@@ -1,6 +1,7 @@
 -- uses: prints
 WITH large AS (
-    SELECT *, lag(p) OVER (PARTITION BY symbol, trade_date ORDER BY traded_at, trade_id) AS price_before
+    SELECT *, lag(p) OVER (PARTITION BY symbol, trade_date ORDER BY traded_at, trade_id)
+               AS price_before
     FROM prints QUALIFY a IN ('BU', 'SD') AND value >= 200000000
 ), followed AS (
     SELECT l.trade_id, l.symbol, l.a, price_before,

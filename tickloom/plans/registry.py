@@ -1,34 +1,24 @@
 """The named queries by name, for the command line."""
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans import (
-    jobs,
-    market,
-    models,
-    monitoring,
-    prints,
-    service,
-    snapshots,
-    storage,
-    streams,
-    symbols,
-    tape,
-)
+from tickloom import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (jobs, symbols, service, storage, snapshots, tape, prints, market, monitoring, streams, models)
-
 
 def named_queries() -> dict[str, Query]:
-    """Every public function that an area defines."""
+    """Every public function that one of the packages beside this module defines."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    areas = [importlib.import_module(module.name) for module in found if module.ispkg]
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in vars(area).items()
         if inspect.isfunction(function)
         and function.__module__ == area.__name__

@@ -1,4 +1,4 @@
-"""Queries that fetch from the trade service, replayed from the request log, and read its replies."""
+"""Queries on the trade service and its replies. Fetches are replayed from the request log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from tickloom.functions.names import page_url
 from tickloom.functions.symbols import is_safe_symbol
 from tickloom.operators import responses, symbol_lists
 from tickloom.operators.responses import PAGE_KEY, PAGE_SIZE
-from tickloom.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, TICK_COLUMNS
+from tickloom.schemas import REQUEST_KEY, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, TICK_COLUMNS
 from tickloom.sources.archive import parse_snapshots
 from tickloom.sources.live import LiveSource
 from tickloom.sources.service import EXAMPLE_URL, TradeService, dead_letters
@@ -34,9 +34,10 @@ def rows_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_service_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed symbol polled through the live source, read back from its landing folder."""
     tables = Tables(spark, data_dir)
-    source = LiveSource(spark, TradeService.replaying(tables.responses), scratch_path(spark, "live"))
+    service = TradeService.replaying(tables.responses)
+    source = LiveSource(spark, service, scratch_path(spark, "landing"))
     landed = source.poll(_recorded_lists(tables), "replay")
-    return landed.select(*SNAPSHOT_KEY, "stage", "page", "try_no", "outcome", "status", "error", "body")
+    return landed.select(*REQUEST_KEY, "try_no", "outcome", "status", "error", "body")
 
 
 def probe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,7 @@ def probe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     service = TradeService.replaying(tables.responses, max_tries=1)
     probes = responses.probe_requests(_recorded_lists(tables))
     log = service.fetch(probes, scratch_path(spark, "landing"))
-    total = probe_total(F.col("status"), F.col("body"))
-    return log.select(*SNAPSHOT_KEY, "status", total.alias("total"))
+    return log.select(*SNAPSHOT_KEY, "status", probe_total().alias("total"))
 
 
 def keep_ok_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def conform_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ticks of pages, files and stored snapshots in one frame, each with its own origin."""
     tables = Tables(spark, data_dir)
-    stacked = responses.concat_pages(
+    stacked = responses.stack(
         responses.answered_ticks(tables.responses), parse_snapshots(tables.files), tables.ticks
     )
     return stacked.select(*SNAPSHOT_COLUMNS, "page", "file_path")

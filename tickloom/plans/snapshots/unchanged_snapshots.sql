@@ -5,8 +5,10 @@ WITH contents AS (
     FROM tick_snapshots GROUP BY ALL
 ), compared AS (
     SELECT run_ts, symbol, n_rows,
-           coalesce(ticks = lag(ticks) OVER (PARTITION BY symbol ORDER BY run_ts), false) AS unchanged
+           coalesce(ticks = lag(ticks) OVER (PARTITION BY symbol ORDER BY run_ts), false)
+               AS unchanged
     FROM contents
 )
-SELECT *, max(run_ts) FILTER (NOT unchanged) OVER (PARTITION BY symbol ORDER BY run_ts) AS same_since
+SELECT *, max(run_ts) FILTER (NOT unchanged) OVER (PARTITION BY symbol ORDER BY run_ts)
+           AS same_since
 FROM compared

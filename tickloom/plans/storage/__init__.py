@@ -56,7 +56,8 @@ def publish_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     def flagged(paths: DataFrame, flag: str) -> DataFrame:
         return paths.select(F.col("file_path").alias("object_key"), F.lit(True).alias(flag))
 
-    action = F.when(F.isnull("uploaded"), "kept").when(F.col("existed"), "replaced").otherwise("added")
+    published = F.when(F.col("existed"), "replaced").otherwise("added")
+    action = F.when(F.col("uploaded"), published).otherwise("kept")
     return (
         _inventory(spark, store)
         .join(flagged(uploaded, "uploaded"), "object_key", "left")
@@ -68,7 +69,8 @@ def publish_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every stored snapshot of a safe symbol as a CSV file, and list the files."""
     root = scratch_path(spark, "export")
-    files.write_symbol_csv(Tables(spark, data_dir).ticks.where(is_safe_symbol(F.col("symbol"))), root)
+    ticks = Tables(spark, data_dir).ticks
+    files.write_symbol_csv(ticks.where(is_safe_symbol(F.col("symbol"))), root)
     return _inventory(spark, root)
 
 

@@ -13,6 +13,7 @@ WITH texts AS (
                AS content
     FROM texts GROUP BY run_ts, symbol
 )
-SELECT strftime(run_ts, 'etl_ingest_time_%Y_%m_%d_%H_%M_%S/data_') || symbol || '.csv' AS object_key,
+SELECT strftime(run_ts, 'etl_ingest_time_%Y_%m_%d_%H_%M_%S/data_') || symbol || '.csv'
+           AS object_key,
        strlen(content) AS n_bytes, sha256(content) AS sha256
 FROM files

@@ -3,11 +3,14 @@
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.times import seconds
 from tickloom.schemas import DAY_KEY
 from tickloom.sinks.keyed import KeyedTable
 from tickloom.sources.tables import Tables
 from tickloom.streaming import monitoring, trades
+from tickloom.streaming.repeats import DAY_SECONDS
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.triggers import append_to, upsert_into
 from tickloom.workspace import scratch_path
@@ -33,7 +36,7 @@ def _shuffled(rows: DataFrame, *by: str) -> Replay:
     return Replay.shuffled(rows, scratch_path(rows.sparkSession, "feed"), *by)
 
 
-def _in_order(rows: DataFrame, time: str, deliveries: int = 2) -> Replay:
+def _in_order(rows: DataFrame, time: Column, deliveries: int = 2) -> Replay:
     return Replay.in_order(rows, scratch_path(rows.sparkSession, "feed"), time, deliveries)
 
 
@@ -46,7 +49,7 @@ def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade exactly once from a stream of overlapping snapshots, late ones included."""
     tables = Tables(spark, data_dir)
-    replay = _in_order(tables.ticks, "run_ts", deliveries=3)
+    replay = _in_order(tables.ticks, F.col("run_ts"), deliveries=3)
     return _appended(replay, trades.new_trades(replay.stream, tables.calendar))
 
 
@@ -60,7 +63,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_missing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open alerts on symbols with uncollected volume; an alert clears when its holes fill."""
     tables = Tables(spark, data_dir)
-    replay = _in_order(tables.ticks, "run_ts")
+    replay = _in_order(tables.ticks, F.col("run_ts"))
     balances = trades.volume_balances(replay.stream, tables.calendar)
     return _upserted(replay, balances, *DAY_KEY, delete_where=trades.is_settled())
 
@@ -75,7 +78,8 @@ def stream_snapshot_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute price bars from a stream of trades with late and repeated deliveries."""
-    replay = _in_order(Tables(spark, data_dir).prints, "traded_at")
+    delay = seconds(F.pmod(F.xxhash64("trade_id"), DAY_SECONDS))
+    replay = _in_order(Tables(spark, data_dir).prints, F.col("traded_at") + delay)
     return _upserted(replay, trades.minute_bars(replay.stream), "symbol", "bar_start")
 
 

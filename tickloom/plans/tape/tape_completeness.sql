@@ -1,6 +1,7 @@
 -- uses: balances
 WITH runs AS (
-    SELECT symbol, trade_date, close_ts, count(DISTINCT run_ts) AS n_snapshots, max(run_ts) AS latest
+    SELECT symbol, trade_date, close_ts, count(DISTINCT run_ts) AS n_snapshots,
+           max(run_ts) AS latest
     FROM dated GROUP BY ALL
 )
 SELECT symbol, trade_date, n_snapshots, n_trades,

@@ -20,7 +20,8 @@ WITH texts AS (
 ), typed AS (
     SELECT attempt_id, file_path, run_ts, symbol, page, pos, f,
            try_cast(n[1] AS DECIMAL(10, 2)) AS p,
-           CASE WHEN regexp_full_match(n[2], '[^.]+(\.0+)?') THEN try_cast(n[2] AS INTEGER) END AS v,
+           CASE WHEN regexp_full_match(n[2], '[^.]+(\.0+)?') THEN try_cast(n[2] AS INTEGER) END
+               AS v,
            try_cast(n[3] AS DECIMAL(10, 2)) AS cp,
            try_cast(n[4] AS DECIMAL(10, 2)) AS rcp,
            f[5] AS a,

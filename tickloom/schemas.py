@@ -14,6 +14,7 @@ TICK_TYPES = {
     "t": "string",  # local time of day, HH:mm:ss
 }
 TICK_COLUMNS = tuple(TICK_TYPES)
+NUMBER_COLUMNS = ("p", "v", "cp", "rcp", "ba", "sa", "pcp")
 TICK = ", ".join(f"{name} {kind}" for name, kind in TICK_TYPES.items())
 
 # Codes of the initiating side.

@@ -9,6 +9,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Ticks compress so well that Spark's usual smallest split and partition leave cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A speculative copy of a fetch task would send its requests twice and break the request cap.
     "spark.speculation": "false",
     # Recording the Python call site of every column costs more than small queries take to run.

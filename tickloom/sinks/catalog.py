@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom import folders
 from tickloom.functions.names import RUN_COLUMN, run_label, run_stamp
 from tickloom.schemas import SNAPSHOT_COLUMNS, TICK_SNAPSHOTS
-from tickloom.sinks.partitioned import arrange, read_runs, stamped, write_runs
+from tickloom.sinks.partitioned import arrange_runs, read_runs, write_runs
 
 
 def _quoted(text: str) -> str:
@@ -87,8 +87,7 @@ class TickTable:
 
     def write(self, ticks: DataFrame) -> None:
         """Replace the rows of the runs that occur in ``ticks``."""
-        rows = arrange(stamped(ticks.select(*SNAPSHOT_COLUMNS)), RUN_COLUMN, "symbol", "row_pos")
-        rows.write.insertInto(self._name, overwrite=True)
+        arrange_runs(ticks.select(*SNAPSHOT_COLUMNS)).write.insertInto(self._name, overwrite=True)
         self._spark.catalog.refreshTable(self._name)
 
     def read(self) -> DataFrame:

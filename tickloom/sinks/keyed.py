@@ -34,7 +34,7 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
-        """Store ``rows``, one per key. Those that meet ``delete_where`` remove their key instead."""
+        """Store ``rows``, one per key. Those that meet ``delete_where`` remove their key."""
         self._write(rows, version, _CHANGES, F.lit(False) if delete_where is None else delete_where)
         if (version + 1) % self._compact_every == 0 and len(self._current_folders()) > 1:
             self._write(self.read(), version, _WHOLE, F.lit(False))

@@ -1,4 +1,8 @@
-"""Tables that are divided by run or by trading day, where a write replaces only its own parts."""
+"""Tables that are divided by run or by trading day, where a write replaces only its own parts.
+
+Files are sorted by symbol, so that a read of one symbol skips the other row groups. That serves it
+without a folder or file for each symbol.
+"""
 
 from datetime import datetime
 
@@ -12,25 +16,21 @@ from tickloom.operators.tuning import is_small
 from tickloom.schemas import TICK_SNAPSHOTS
 
 
-def arrange(rows: DataFrame, partition: str, *order: str) -> DataFrame:
-    """Lay rows out for writing: few files per partition, but a large partition in many tasks.
-
-    Sorting by ``order`` lets readers skip row groups, which serves a read by symbol without a
-    folder or file for each symbol.
-    """
+def _gather(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle for writing: few files per value of ``column``, but many tasks for a frequent one."""
     if is_small(rows):
-        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
-    else:
-        dealt = rows.hint("rebalance", partition)
-    return dealt.sortWithinPartitions(partition, *order)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
 
+def _overwrite(rows: DataFrame, root: str, partition: str, file_format: str = "parquet") -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).format(file_format).save(root)
 
-def replace_partitions(
-    rows: DataFrame, root: str, partition: str, *order: str, file_format: str = "parquet"
-) -> None:
-    """Replace the partitions that ``rows`` falls into and leave all others untouched."""
-    writer = arrange(rows, partition, *order).write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(partition).format(file_format).save(root)
+
+def replace_partitions(rows: DataFrame, root: str, partition: str, *order: str) -> None:
+    """Replace the partitions that ``rows`` falls into, with files sorted by ``order``."""
+    _overwrite(_gather(rows, partition).sortWithinPartitions(partition, *order), root, partition)
 
 
 def read_partitioned(
@@ -41,15 +41,16 @@ def read_partitioned(
     return spark.read.schema(declared).format(file_format).load(root).select(*declared.names)
 
 
-def stamped(rows: DataFrame) -> DataFrame:
-    """Add the partition column of each row's run."""
-    return rows.withColumn(RUN_COLUMN, run_stamp(F.col("run_ts")))
+def arrange_runs(rows: DataFrame) -> DataFrame:
+    """Add the partition column of each row's run, and lay the rows out for writing."""
+    order = [name for name in ("symbol", "row_pos") if name in rows.columns]
+    stamped = _gather(rows, "run_ts").withColumn(RUN_COLUMN, run_stamp(F.col("run_ts")))
+    return stamped.sortWithinPartitions(RUN_COLUMN, *order)
 
 
 def write_runs(rows: DataFrame, root: str, file_format: str = "parquet") -> None:
     """Write each run to its ``etl_ingest_time=`` folder, replacing what that run had there."""
-    order = [name for name in ("symbol", "row_pos") if name in rows.columns]
-    replace_partitions(stamped(rows), root, RUN_COLUMN, *order, file_format=file_format)
+    _overwrite(arrange_runs(rows), root, RUN_COLUMN, file_format)
 
 
 def read_runs(

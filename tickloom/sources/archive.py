@@ -13,10 +13,10 @@ from tickloom import objects
 from tickloom.functions import csv_text
 from tickloom.functions.names import path_run, path_symbol
 from tickloom.functions.numbers import or_zero
-from tickloom.functions.ticks import PLAIN_NUMBER
+from tickloom.functions.ticks import fault
 from tickloom.operators.responses import accepted, conform_ticks
 from tickloom.operators.tuning import deal, evaluate_once
-from tickloom.schemas import SNAPSHOT_KEY, TICK_COLUMNS
+from tickloom.schemas import TICK_COLUMNS
 
 _LINES_PER_CHUNK = 4096
 
@@ -56,7 +56,8 @@ def _conform_lines(files: DataFrame, lines: Column) -> DataFrame:
     Lines are dealt out in chunks first, so that a very long file is typed by many tasks.
     """
     carried = [name for name in files.columns if name != "content"]
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(_LINES_PER_CHUNK))
+    last_line = F.greatest(F.size("lines") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_line, F.lit(_LINES_PER_CHUNK))
     chunks = (
         evaluate_once(files, lines=lines)
         .select(*carried, "lines", F.explode(starts).alias("start"))
@@ -67,15 +68,15 @@ def _conform_lines(files: DataFrame, lines: Column) -> DataFrame:
         .select(*carried, "start", F.posexplode_outer("lines").alias("index", "raw"))
         .select(*carried, (F.col("start") + F.col("index")).cast("bigint").alias("row_pos"), "raw")
     )
-    texts = evaluate_once(numbered, fields=F.split("raw", ","))
-    ticks = conform_ticks(texts.withColumn("texts", csv_text.tick_texts(F.col("fields"))), PLAIN_NUMBER)
-    miscounted = F.struct(F.lit(None).alias("bad_column"), F.lit("field_count").alias("reject_reason"))
-    return ticks.withColumns(
-        {
-            "fault": F.when(F.size("fields") == len(TICK_COLUMNS), F.col("fault")).otherwise(miscounted),
-            "raw": F.when(F.isnotnull("fault"), F.col("raw")),
-        }
-    ).drop("fields")
+    fields, line_fault = F.col("fields"), F.col("fault")
+    split = evaluate_once(numbered, fields=F.split("raw", ","))
+    miscounted = F.when(F.size(fields) != len(TICK_COLUMNS), fault(None, "field_count"))
+    return (
+        conform_ticks(split.withColumn("sent", csv_text.tick_texts(fields)))
+        .withColumn("raw", F.when(line_fault.isNotNull(), F.col("raw")))
+        .withColumn("fault", F.coalesce(miscounted, line_fault))
+        .drop("fields")
+    )
 
 
 def parse_snapshots(files: DataFrame, *carried: str) -> DataFrame:
@@ -86,7 +87,8 @@ def parse_snapshots(files: DataFrame, *carried: str) -> DataFrame:
     path = F.col("file_path")
     readable = files.select(path, "content", *carried).where(file_fault().isNull())
     named = readable.withColumns({"run_ts": path_run(path), "symbol": path_symbol(path)})
-    return _conform_lines(named, csv_text.data_lines(F.col("content"))).where(F.isnotnull("row_pos"))
+    ticks = _conform_lines(named, csv_text.data_lines(F.col("content")))
+    return ticks.where(F.isnotnull("row_pos"))
 
 
 def audit_files(files: DataFrame) -> DataFrame:

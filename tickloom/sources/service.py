@@ -5,28 +5,26 @@ written to a landing folder first, and everything else is computed from the land
 """
 
 import itertools
-import json
 import time
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.names import page_url
-from tickloom.functions.times import exchange_now, local_time
+from tickloom.functions.times import local_time
 from tickloom.operators.monitoring import MAX_CONCURRENT_REQUESTS
 from tickloom.operators.responses import PAGE_SIZE, plan_pages, probe_answers, probe_requests
-from tickloom.schemas import PROBE, REQUEST_KEY
+from tickloom.schemas import REQUEST_KEY
+from tickloom.sources.fetcher import GAVE_UP, MAX_FETCH_TASKS, RETRY, Fetcher
 from tickloom.sources.transports import (
     HttpTransport,
     RecordedTransport,
-    Reply,
     Request,
     TransportLike,
     as_transport,
@@ -37,48 +35,10 @@ from tickloom.workspace import unique_name
 # The form of a page address. The host is a placeholder; callers supply the real one.
 EXAMPLE_URL = "https://trades.example/intraday/{symbol}?page={page}&size={size}&headIndex=-1"
 
-OK, RETRY, GAVE_UP = "ok", "retry", "gave_up"
 FETCH_LOG = f"{schemas.API_RESPONSES}, try_no int, outcome string"
 
 # A request that needs more tries than this waits for a further pass, and so holds up no other.
 TRIES_PER_PASS = 32
-MAX_BACKOFF_SECONDS = 30.0
-MAX_FETCH_TASKS = 1024
-_REQUESTS_PER_CHUNK = 1024
-
-_ATTEMPT_FIELDS = {
-    "attempt_id": pa.int64(),
-    "run_ts": pa.timestamp("us"),
-    "symbol": pa.string(),
-    "stage": pa.string(),
-    "page": pa.int32(),
-    "started_at": pa.timestamp("us"),
-    "finished_at": pa.timestamp("us"),
-    "status": pa.int32(),
-    "error": pa.string(),
-    "body": pa.string(),
-    "try_no": pa.int32(),
-    "outcome": pa.string(),
-}
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def is_good_reply(stage: str, reply: Reply) -> bool:
-    """Whether a reply answers its request, so that no further try is needed."""
-    if reply.status != 200 or reply.body is None:
-        return False
-    try:
-        document = json.loads(reply.body, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return False
-    if not isinstance(document, dict):
-        return False
-    if stage == PROBE:
-        return type(document.get("total")) is int and document["total"] >= 0
-    return isinstance(document.get("data"), list)
 
 
 @dataclass(frozen=True)
@@ -138,46 +98,20 @@ class TradeService:
     def _attempts(self, requests: DataFrame, tries: range) -> DataFrame:
         cores = requests.sparkSession.sparkContext.defaultParallelism
         tasks = min(self.max_concurrency, cores, MAX_FETCH_TASKS)
-        threads = self.max_concurrency // tasks
+        transport = as_transport(self.transport)
+        fetcher = Fetcher(
+            send=transport.send,
+            headers=self.headers,
+            threads=self.max_concurrency // tasks,
+            tries=tries,
+            max_tries=self.max_tries,
+            backoff_seconds=self.backoff_seconds,
+            log_schema=to_arrow_schema(StructType.fromDDL(FETCH_LOG)),
+        )
         url = page_url(self.url_template, F.col("symbol"), F.col("page"), self.page_size)
         # Dealing by page as well as symbol spreads a busy symbol over all tasks.
-        prepared = as_transport(self.transport).prepare(requests, tries)
-        return (
-            prepared.repartition(tasks, *REQUEST_KEY)
-            .withColumn("url", url)
-            .mapInArrow(lambda batches: self._run_task(batches, tries, threads), FETCH_LOG)
-        )
-
-    def _run_task(
-        self, batches: Iterator[pa.RecordBatch], tries: range, threads: int
-    ) -> Iterator[pa.RecordBatch]:
-        # Ids start from the clock, so that they also order the attempts of a later restart.
-        first_id = time.time_ns() // 1000 * MAX_FETCH_TASKS + TaskContext.get().partitionId()
-        ids = itertools.count(first_id, MAX_FETCH_TASKS)
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_PER_CHUNK):
-                    requests = batch.slice(start, _REQUESTS_PER_CHUNK).to_pylist()
-                    logs = pool.map(lambda request: self._try_until_good(request, tries), requests)
-                    rows = [{**row, "attempt_id": next(ids)} for log in logs for row in log]
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema(_ATTEMPT_FIELDS))
-
-    def _try_until_good(self, request: dict, tries: range) -> list[dict]:
-        send, log = as_transport(self.transport).send, []
-        for try_no in tries:
-            if try_no > 1 and self.backoff_seconds:
-                time.sleep(min(self.backoff_seconds * 2 ** min(try_no - 2, 30), MAX_BACKOFF_SECONDS))
-            started_at = exchange_now()
-            reply = attempt(send, Request(request["url"], self.headers, try_no, request["context"]))
-            timing = {"started_at": started_at, "finished_at": exchange_now(), "try_no": try_no}
-            if is_good_reply(request["stage"], reply):
-                outcome = OK
-            else:
-                outcome = GAVE_UP if reply.final or try_no == self.max_tries else RETRY
-            log.append({**request, **reply._asdict(), **timing, "outcome": outcome})
-            if outcome != RETRY:
-                break
-        return log
+        dealt = transport.prepare(requests, tries).repartition(tasks, *REQUEST_KEY)
+        return dealt.withColumn("url", url).mapInArrow(fetcher.run, FETCH_LOG)
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
@@ -202,7 +136,7 @@ def fetch_watchlists(
     The calling process makes these few requests itself, so that sign-ins never leave it.
     """
     send = as_transport(transport or HttpTransport()).send
-    replies = {account: attempt(send, Request(url, headers)) for account, headers in accounts.items()}
+    replies = {name: attempt(send, Request(url, headers)) for name, headers in accounts.items()}
     first_id = time.time_ns()
     rows = [
         (first_id + index, None, account, reply.status, reply.body or reply.error)

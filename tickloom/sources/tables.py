@@ -3,12 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.operators import symbol_lists, tape
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.skew import Groups
+from tickloom.operators.snapshots import assign_trade_date
 
 
 class Tables:
@@ -72,10 +72,8 @@ class Tables:
         return tape.distinct_trades(self.dated_ticks)
 
     def tick_groups(self, *keys: str) -> Groups:
-        """Ticks grouped by run, symbol or trading day, sized from the key columns alone."""
-        snapshots = symbol_lists.stored_rows(self.ticks)
-        dated = snapshots.withColumn("trade_date", self.calendar.trade_date(F.col("run_ts")))
-        return Groups.measure(dated, keys, F.col("n_rows"))
+        """The stored ticks grouped by run, symbol or trading day, sized from key columns alone."""
+        return Groups.measure(assign_trade_date(self.ticks, self.calendar), keys)
 
     @cached_property
     def listed(self) -> DataFrame:

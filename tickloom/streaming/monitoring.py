@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions import bodies, times
+from tickloom.functions import times
 from tickloom.operators.monitoring import last_report, raised
-from tickloom.operators.responses import PAGE_SIZE, keep_ok_responses, last_page
+from tickloom.operators.responses import PAGE_SIZE, judge_attempts, keep_ok_responses, last_page
 from tickloom.operators.skew import adaptive_join
-from tickloom.operators.tuning import evaluate_once
 from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, REQUESTS, SNAPSHOT_KEY, STOPPED
 from tickloom.sinks.keyed import KeyedTable
 from tickloom.streaming.repeats import EVENT_TIME, drop_repeats
@@ -60,14 +59,9 @@ def run_board(events: DataFrame) -> DataFrame:
 
 def request_answers(responses: DataFrame) -> DataFrame:
     """Updates of each request's answer: a good attempt with a lower id replaces the one known."""
-    status, body, is_probe = F.col("status"), F.col("body"), F.col("stage") == PROBE
-    judged = evaluate_once(
-        keep_ok_responses(responses),
-        total=F.when(is_probe, bodies.probe_total(status, body)),
-        good_page=F.when(F.col("stage") == PAGE, bodies.is_good_page(status, body)),
-    )
     return (
-        judged.where(F.isnotnull("total") | F.col("good_page"))
+        judge_attempts(keep_ok_responses(responses))
+        .where("good")
         .groupBy(*REQUEST_KEY)
         .agg(*(F.min_by(name, "attempt_id").alias(name) for name in ("total", "finished_at")))
     )

@@ -1,6 +1,7 @@
 """Feeding a stored table to a streaming job, to backfill the job's tables from history."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from tickloom import folders
 from tickloom.functions import times
 from tickloom.functions.numbers import div
 from tickloom.streaming.triggers import landed_stream
+from tickloom.workspace import side_by_side
 
 
-def time_spans(rows: DataFrame, time: str, count: int) -> Column:
-    """Which of ``count`` equal spans of the ``time`` column a row lies in, from 0."""
-    micros = times.epoch_micros(F.col(time))
+def time_spans(rows: DataFrame, time: Column, count: int) -> Column:
+    """Which of ``count`` equal spans of ``time`` a row lies in, from 0."""
+    micros = times.epoch_micros(time)
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
     return F.lit(0) if first is None else div(micros - first, (last - first) // count + 1)
 
@@ -41,17 +43,16 @@ class Replay:
         return cls(rows, folder, F.pmod(F.xxhash64(*by), deliveries), deliveries)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, folder: str, time: str, deliveries: int = 2) -> "Replay":
-        """Deliver equal spans of the ``time`` column, oldest first; equal times stay together."""
+    def in_order(cls, rows: DataFrame, folder: str, time: Column, deliveries: int = 2) -> "Replay":
+        """Deliver equal spans of ``time``, oldest first; equal times stay together."""
         return cls(rows, folder, time_spans(rows, time, deliveries), deliveries)
 
     def run(self, start_job: Callable[[str], StreamingQuery]) -> None:
-        """Call ``start_job(checkpoint)`` after each delivery and wait until its query has drained."""
-        spark, staged = self._rows.sparkSession, f"{self._folder}/staged"
-        turns = self._rows.withColumn("delivery", self._delivery)
-        turns.write.partitionBy("delivery").parquet(staged)
-        for turn in range(self._deliveries):
-            delivery = f"{staged}/delivery={turn}"
-            if folders.exists(spark, delivery):
-                folders.publish(spark, delivery, f"{self._folder}/landing/{turn:04d}")
+        """Call ``start_job(checkpoint)`` after each delivery, and wait for its query to drain."""
+        spark, turns = self._rows.sparkSession, range(self._deliveries)
+        staged = [f"{self._folder}/staged/{turn}" for turn in turns]
+        writers = (self._rows.where(self._delivery == turn).write for turn in turns)
+        side_by_side(spark, *(partial(one.parquet, path) for one, path in zip(writers, staged)))
+        for turn in turns:
+            folders.publish(spark, staged[turn], f"{self._folder}/landing/{turn}")
             start_job(f"{self._folder}/checkpoint").awaitTermination()

@@ -20,7 +20,9 @@ def tick_stream(responses: DataFrame, lateness_seconds: int | None = None) -> Da
     return accepted(flatten_pages(once)).select("attempt_id", "pos", *PAGE_KEY, *TICK_COLUMNS)
 
 
-def _first_sightings(ticks: DataFrame, calendar: TradingCalendar, lateness_seconds: int) -> DataFrame:
+def _first_sightings(
+    ticks: DataFrame, calendar: TradingCalendar, lateness_seconds: int
+) -> DataFrame:
     event_ts = times.at_second(F.col("trade_date"), times.second_of_day(F.col("t")))
     trades = dated_ticks(ticks, calendar).select(*TRADE_KEY, event_ts.alias("event_ts"))
     return drop_repeats(trades, TRADE_KEY, "event_ts", lateness_seconds)
@@ -48,7 +50,7 @@ def latest_trades(ticks: DataFrame, calendar: TradingCalendar) -> DataFrame:
         *TICK_COLUMNS,
         F.col("run_ts").alias("first_seen"),
     )
-    fields = (F.col("latest")[name].alias(name) for name in ("trade_date", *TICK_COLUMNS, "first_seen"))
+    fields = (f"latest.{name}" for name in ("trade_date", *TICK_COLUMNS, "first_seen"))
     latest = dated_ticks(ticks, calendar).groupBy("symbol").agg(F.max(recency).alias("latest"))
     return latest.select("symbol", *fields)
 

@@ -34,7 +34,7 @@ def upsert_into(
     interval: str | None = None,
     delete_where: Column | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by writing the rows that each trigger changes."""
+    """Keep ``table`` equal to a streaming aggregate by writing what each trigger changes."""
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda changed, version: table.upsert(changed, version, delete_where)
     )

@@ -1,12 +1,14 @@
-"""Where intermediate results live, so that they outlast the loss of an executor."""
+"""Intermediate results that outlast the loss of an executor, and sharing them between actions."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,3 +54,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Submit independent Spark actions together, wait for all, and raise the first failure."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        submitted = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in submitted:
+        action.result()
