@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
     }
     # Started from here, the Python workers cannot import the library, just as on a cluster.
     with contextlib.chdir(home):
-        session = build_session("tickloom-tests", "local[4]", options)
+        session = build_session("tickloom-tests", "local[4,2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,5 +1,6 @@
 """Fetching through a transport. No connection is opened; all tokens are made up for the tests."""
 
+import os
 import pickle
 import time
 import uuid
@@ -97,6 +98,21 @@ def test_reading_the_landed_log_fetches_nothing(spark, tmp_path):
     assert len(list((tmp_path / "calls").iterdir())) == 3
 
 
+def test_a_task_that_is_lost_half_way_lands_each_reply_once(spark, tmp_path):
+    fuse = tmp_path / "fuse"
+
+    def fatal_once(url, headers):
+        if "page=5" in url and not fuse.exists():
+            fuse.touch()
+            os._exit(1)
+        return exchange(url, headers)
+
+    service = TradeService(EXAMPLE_URL, fatal_once)
+    log = service.collect(listed(spark, "N950"), str(tmp_path / "landing"))
+    assert fuse.exists()
+    assert values(log.where("stage = 'page'"), "page") == list(range(10))
+
+
 def test_a_replay_outlasts_one_pass_and_ends_with_its_recording(spark, tmp_path):
     refusals = TRIES_PER_PASS + 3
     recorded = [attempt(n, "probe", None, status=503) for n in range(refusals)] * 2

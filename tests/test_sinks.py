@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import HEADER, at, buys, file_states, frame, snapshot, tick, values
 from tickloom import objects, workspace
+from tickloom.operators.tuning import is_small
 from tickloom.schemas import SNAPSHOT_FILES, TICK_SNAPSHOTS
 from tickloom.sinks import files
 from tickloom.sinks.catalog import RunDatabases, RunExistsError, TickTable
@@ -129,6 +130,10 @@ def test_listing_finds_every_object_but_those_a_lost_task_left_unfinished(spark,
     assert values(objects.list_objects(spark, f"{tmp_path}/"), "key") == keys
 
 
+def test_a_listing_is_never_taken_for_small(spark, tmp_path):
+    assert not is_small(archive.read_archive_folder(spark, str(tmp_path)))
+
+
 def test_a_missing_archive_is_an_error_rather_than_empty(spark, tmp_path):
     with pytest.raises(PySparkException, match="FileNotFoundError"):
         archive.read_archive_folder(spark, str(tmp_path / "mistyped")).count()

@@ -1,6 +1,7 @@
 """Hot groups are split over tasks, and splitting changes no result."""
 
 import itertools
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -70,6 +71,12 @@ def test_hot_groups_beyond_the_broadcast_bound_are_still_whole(spark, hot_groups
     assert found == sorted(walked_one_by_one(skewed_rows()))
 
 
+def test_a_hot_run_keeps_its_wall_clock_time(spark, hot_groups):
+    run_ts = datetime(2025, 3, 9, 2, 30)
+    rows = frame(spark, [{"run_ts": run_ts}] * 20, "run_ts timestamp_ntz")
+    assert values(Groups.measure(rows, ["run_ts"]).hot, "run_ts") == [run_ts]
+
+
 def test_rows_that_tie_share_their_running_sum(spark, hot_groups):
     rows = frame(spark, [{"key": "hot", "at": n // 10, "amount": 1} for n in range(50)], ROWS)
     walked = Groups.measure(rows, ["key"]).scan(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import HEADER, attempt, frame, page_body, tick, values
 from tickloom.functions import csv_text
-from tickloom.operators import responses
+from tickloom.operators import conform, responses
 from tickloom.schemas import API_RESPONSES, SNAPSHOT_FILES, TICK, TICK_COLUMNS
 from tickloom.sources import archive
 
@@ -138,6 +138,6 @@ def test_writing_and_reading_csv_gives_the_same_ticks(spark, ticks):
     files = frame(
         spark, [{"file_path": PATH, "content": f"{HEADER}\n{''.join(lines)}"}], SNAPSHOT_FILES
     )
-    parsed = responses.accepted(archive.parse_snapshots(files))
+    parsed = conform.accepted(archive.parse_snapshots(files))
     expected = [(pos, *(one[name] for name in TICK_COLUMNS)) for pos, one in enumerate(ticks)]
     assert values(parsed, "row_pos", *TICK_COLUMNS) == expected

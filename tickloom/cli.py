@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.defaults import MAX_CONCURRENT_REQUESTS, POLL_INTERVAL
 from tickloom.functions.times import exchange_now
 from tickloom.jobs import archive_load, ingest, reports, tape
 from tickloom.jobs.polling import store_polls
 from tickloom.jobs.records import IngestRecords
 from tickloom.operators import symbol_lists
-from tickloom.operators.monitoring import MAX_CONCURRENT_REQUESTS
 from tickloom.plans.registry import named_queries
 from tickloom.session import build_session
 from tickloom.sinks.catalog import RunDatabases, TickTable
@@ -25,7 +25,6 @@ from tickloom.sources.service import TradeService, fetch_watchlists, read_landed
 from tickloom.sources.symbol_file import read_symbol_file
 from tickloom.sources.tables import Tables
 from tickloom.sources.transports import HttpTransport, TransportLike
-from tickloom.streaming.triggers import POLL_INTERVAL
 
 Args = argparse.Namespace
 

@@ -34,7 +34,7 @@ def _field_text(name: str) -> Column:
         return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
     if kind == "int":
         return text
-    return F.regexp_replace(text, r"0\z", "")
+    return F.left(text, F.length(text) - text.endswith("0").cast("int"))
 
 
 def tick_line() -> Column:

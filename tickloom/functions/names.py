@@ -57,6 +57,11 @@ def path_run(path: Column) -> Column:
     return stamp_to_run(F.substr(stamp, F.lit(2)))
 
 
+def is_snapshot_path(path: Column) -> Column:
+    """Whether the path names a real run time and a safe symbol."""
+    return path_run(path).isNotNull()
+
+
 def path_symbol(path: Column) -> Column:
     """The symbol of a snapshot file."""
     return F.regexp_extract(path, _SNAPSHOT_PATH, 2)
@@ -65,7 +70,7 @@ def path_symbol(path: Column) -> Column:
 def page_url(template: str, symbol: Column, page: Column, page_size: int) -> Column:
     """Fill the ``{symbol}``, ``{page}`` and ``{size}`` fields of an address template."""
     fields = {
-        "symbol": F.url_encode(symbol),
+        "symbol": F.replace(F.url_encode(symbol), F.lit("+"), F.lit("%20")),
         "page": page.cast("string"),
         "size": F.lit(str(page_size)),
     }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.names import path_run
 from tickloom.operators.calendar import TradingCalendar
-from tickloom.operators.responses import accepted, refused, stack
+from tickloom.operators.conform import accepted, refused, stack
 from tickloom.operators.skew import Groups
 from tickloom.operators.snapshots import renumber
 from tickloom.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, TICK

@@ -10,8 +10,9 @@ from tickloom.functions.ticks import is_valid_tick, value_fault
 from tickloom.functions.times import exchange_now, local_time
 from tickloom.operators import tape
 from tickloom.operators.calendar import TradingCalendar
-from tickloom.operators.responses import answered_ticks, stack
-from tickloom.schemas import SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADE_KEY, TRADES
+from tickloom.operators.conform import stack
+from tickloom.operators.responses import answered_ticks
+from tickloom.schemas import SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADES, TRADE_KEY
 from tickloom.sinks.partitioned import read_partitioned, replace_partitions, write_runs
 from tickloom.sources.archive import parse_snapshots
 from tickloom.workspace import cached, side_by_side

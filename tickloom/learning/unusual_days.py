@@ -3,65 +3,66 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.market import daily_bars
-from tickloom.schemas import DAY_KEY
+from tickloom.functions.prices import side_volume
+from tickloom.functions.ticks import first_price, last_price
+from tickloom.schemas import BUY, DAY_KEY, SELL
 from tickloom.workspace import materialize
 
+SIGNALS = ("volume", "move", "range", "flow")
 UNUSUAL_SCORE = 5.0
-# The market's typical spread counts as this many days of a symbol's own history.
-PRIOR_DAYS = 5
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
-_SMALLEST_SPREAD = 1e-3
+_SMALLEST_DEVIATION = 1e-4
 
 
-def _signals() -> dict[str, Column]:
-    def log_ratio(top: str, bottom: str) -> Column:
-        return F.log(F.col(top).cast("double") / F.col(bottom))
+def day_signals(trades: DataFrame) -> DataFrame:
+    """Each symbol-day's volume, price move, price range and net buying.
 
-    return {
-        "volume": F.log("volume"),
-        "move": log_ratio("close_p", "open_p"),
-        "range": log_ratio("high_p", "low_p"),
-        "flow": (F.col("buy_volume") - F.col("sell_volume")) / F.col("volume"),
-    }
+    The last three are divided by what chance would give over that many trades, so that thin and
+    busy days compare. A day with one trade has no price path.
+    """
+
+    def per_step(top: Column, bottom: Column) -> Column:
+        return F.try_divide(F.log(top.cast("double") / bottom), F.sqrt(F.count("*") - 1))
+
+    signed = (side_volume(BUY) - side_volume(SELL)).cast("double")
+    return trades.groupBy(*DAY_KEY).agg(
+        F.log(F.sum("v")).alias("volume"),
+        per_step(last_price(), first_price()).alias("move"),
+        per_step(F.max("p"), F.min("p")).alias("range"),
+        F.try_divide(F.sum(signed), F.sqrt(F.sum(signed * signed))).alias("flow"),
+    )
 
 
 def score_days(trades: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Robust z-scores of each symbol-day's volume, price move, price range and order flow.
+    """Robust z-scores of each symbol-day's signals; ``score`` is the largest, named by ``signal``.
 
     A symbol's habit is the median and the median absolute deviation of its days, which an unusual
-    day cannot distort. The deviation is drawn towards the market's, so that a short or flat history
-    raises no false alarm. ``score`` is the largest absolute z-score and ``signal`` names it.
+    day cannot distort. The deviation is never taken below the market's typical one, so that a short
+    or flat history raises no false alarm.
     """
-    signals = _signals()
     # A symbol has one row per session here, however busy it is.
     history = Window.partitionBy("symbol")
-    from_habit = {name: value - F.median(value).over(history) for name, value in signals.items()}
-    days = daily_bars(trades).withColumns({"n_days": F.count("*").over(history), **from_habit})
-    departures = materialize(days.select(*DAY_KEY, "n_days", *signals), "departures")
-    n_days = F.col("n_days")
-    market = (
-        departures.where(n_days > 1)
-        .agg(*(F.percentile_approx(F.abs(name), 0.5).alias(name) for name in signals))
-        .first()
-    )
+    from_habit = {name: F.col(name) - F.median(name).over(history) for name in SIGNALS}
+    days = day_signals(trades).withColumns({"n_days": F.count("*").over(history), **from_habit})
+    departures = materialize(days, "departures")
+    distances = {name: F.nullif(F.abs(name), F.lit(0.0)) for name in SIGNALS}
+    market = departures.agg(
+        *(F.percentile_approx(distance, 0.5).alias(name) for name, distance in distances.items())
+    ).first()
 
     def z_score(name: str) -> Column:
-        own = F.median(F.abs(name)).over(history)
-        spread = (own * n_days + (market[name] or 0.0) * PRIOR_DAYS) / (n_days + PRIOR_DAYS)
-        return F.col(name) / F.greatest(spread * _MAD_TO_DEVIATION, F.lit(_SMALLEST_SPREAD))
+        floor = max(market[name] or 0.0, _SMALLEST_DEVIATION)
+        deviation = F.greatest(F.median(F.abs(name)).over(history), F.lit(floor))
+        return F.coalesce(F.col(name) / (deviation * _MAD_TO_DEVIATION), F.lit(0.0))
 
-    z_scores = (z_score(name).alias(f"{name}_z") for name in signals)
-    scored = departures.select(*DAY_KEY, n_days, *z_scores)
-    strongest = F.greatest(
-        *(
-            F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("signal"))
-            for name in signals
-        )
-    )
-    return scored.select(
+    def strength(name: str) -> Column:
+        return F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("signal"))
+
+    strongest = F.greatest(*map(strength, SIGNALS))
+    z_scores = (z_score(name).alias(f"{name}_z") for name in SIGNALS)
+    return departures.select(*DAY_KEY, "n_days", *z_scores).select(
         "*",
         strongest["score"].alias("score"),
         strongest["signal"].alias("signal"),

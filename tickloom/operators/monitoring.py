@@ -8,15 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.defaults import BATCH_SIZE, MAX_CONCURRENT_REQUESTS
 from tickloom.functions import times
 from tickloom.functions.numbers import div, div_up, or_zero, sum_where
 from tickloom.operators.responses import valid_rows_per_page
 from tickloom.operators.skew import Groups, adaptive_join
-from tickloom.operators.symbol_lists import BATCH_SIZE
 from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, SNAPSHOT_KEY, STOPPED
 
-MAX_CONCURRENT_REQUESTS = 48
-
 _LOAD_SLICE_MICROS = 100_000
 
 

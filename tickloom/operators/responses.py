@@ -4,19 +4,16 @@ A *request* is a run, symbol, stage and page. Its *answer* is its first good att
 a well-formed JSON object with a ``total`` of 0 or more (probe) or a ``data`` array (page).
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from tickloom.defaults import PAGE_SIZE
 from tickloom.functions import bodies
 from tickloom.functions.numbers import div, or_zero, sum_where
-from tickloom.functions.ticks import typed_tick, typing_fault
-from tickloom.operators.tuning import evaluate_once, expand_once, spread
+from tickloom.operators.conform import conform_ticks, stack
+from tickloom.operators.tuning import evaluate_once, spread
 from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, SNAPSHOT_KEY, TICK_COLUMNS
 
-PAGE_SIZE = 100
 PAGE_KEY = (*SNAPSHOT_KEY, "page")
 
 _PAGES_PER_BLOCK = 4096
@@ -92,27 +89,6 @@ def probe_requests(symbols: DataFrame) -> DataFrame:
     return symbols.select(*SNAPSHOT_KEY, F.lit(PROBE).alias("stage"), F.lit(0).alias("page"))
 
 
-def conform_ticks(raw: DataFrame) -> DataFrame:
-    """Replace the struct ``sent``, of texts or doubles, by ten typed tick columns and a ``fault``.
-
-    A value that does not fit is null in its own column only. ``fault`` is null for a valid tick and
-    otherwise names the first failing column and the reason.
-    """
-    numbers_as_text = raw.schema["sent"].dataType["p"].dataType == StringType()
-    typed = expand_once(raw, typed_tick(numbers_as_text))
-    return typed.withColumn("fault", typing_fault(numbers_as_text)).drop("sent")
-
-
-def accepted(ticks: DataFrame) -> DataFrame:
-    """The valid ones of conformed ticks."""
-    return ticks.where(F.isnull("fault")).drop("fault", "raw")
-
-
-def refused(ticks: DataFrame, *place: str) -> DataFrame:
-    """The invalid ones of conformed ticks: where they stood, why they failed and their text."""
-    return ticks.where(F.isnotnull("fault")).select(*place, "fault.*", "raw")
-
-
 def flatten_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One conformed tick per element of each page's ``data`` array.
 
@@ -138,11 +114,6 @@ def answered_ticks(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     return flatten_pages(page_answers(responses), page_size)
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """Stack frames by column name; repeats stay and a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def _good_pages_by_tick(replies: DataFrame) -> DataFrame:
     """Conformed ticks for counting. Every page has one ``opener`` row, invalid if it is empty."""
     elements = (

@@ -7,6 +7,7 @@ safe entries, each at its first occurrence, and is cut into *batches*.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.defaults import BATCH_SIZE, TRIAL_FROM_FILE, TRIAL_FROM_WATCHLIST
 from tickloom.functions import names
 from tickloom.functions.bodies import watchlist_codes
 from tickloom.functions.numbers import div, div_up, or_zero, sum_where
@@ -16,11 +17,6 @@ from tickloom.operators.skew import Groups, adaptive_join
 from tickloom.operators.tuning import evaluate_once, spread
 from tickloom.schemas import SNAPSHOT_KEY, TICK_COLUMNS
 
-BATCH_SIZE = 50
-# Symbols in a trial run, by where the list comes from.
-TRIAL_FROM_WATCHLIST = 5
-TRIAL_FROM_FILE = 10
-
 # Lets a run be sized without parsing its responses.
 _TYPICAL_WATCHLIST_CODES = 20
 

@@ -1,13 +1,15 @@
 """Queries on the trade service and its replies. Fetches are replayed from the request log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.defaults import PAGE_SIZE
+from tickloom.functions import names
 from tickloom.functions.bodies import probe_total
-from tickloom.functions.names import page_url
 from tickloom.functions.symbols import is_safe_symbol
 from tickloom.operators import responses, symbol_lists
-from tickloom.operators.responses import PAGE_KEY, PAGE_SIZE
+from tickloom.operators.conform import accepted, refused, stack
+from tickloom.operators.responses import PAGE_KEY
 from tickloom.schemas import REQUEST_KEY, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, TICK_COLUMNS
 from tickloom.sources.archive import parse_snapshots
 from tickloom.sources.live import LiveSource
@@ -20,6 +22,10 @@ def _recorded_lists(tables: Tables) -> DataFrame:
     return symbol_lists.of_runs(tables.listed, tables.responses)
 
 
+def _url() -> Column:
+    return names.page_url(EXAMPLE_URL, F.col("symbol"), F.col("page"), PAGE_SIZE).alias("url")
+
+
 def _fetch_planned_pages(spark: SparkSession, data_dir: str, max_tries: int) -> DataFrame:
     log = Tables(spark, data_dir).responses
     plan = responses.plan_pages(responses.probe_answers(log))
@@ -62,9 +68,13 @@ def keep_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests and addresses that each safe symbol's announced total calls for."""
     log = Tables(spark, data_dir).responses.where(is_safe_symbol(F.col("symbol")))
-    url = page_url(EXAMPLE_URL, F.col("symbol"), F.col("page"), PAGE_SIZE)
     plan = responses.plan_pages(responses.probe_answers(log))
-    return plan.select(*PAGE_KEY, url.alias("url"), "expected_rows")
+    return plan.select(*PAGE_KEY, _url(), "expected_rows")
+
+
+def page_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address of every logged request, to trace it in the service's own logs."""
+    return Tables(spark, data_dir).responses.select(*REQUEST_KEY).distinct().select("*", _url())
 
 
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +100,15 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and refused ticks apart, and give the reason for each refusal."""
     with cached(responses.answered_ticks(Tables(spark, data_dir).responses)) as ticks:
-        materialize(responses.accepted(ticks).select(*SNAPSHOT_COLUMNS), "accepted")
-        return materialize(responses.refused(ticks, *PAGE_KEY, "pos"), "quarantine").drop("raw")
+        materialize(accepted(ticks).select(*SNAPSHOT_COLUMNS), "accepted")
+        return materialize(refused(ticks, *PAGE_KEY, "pos"), "quarantine").drop("raw")
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ticks of pages, files and stored snapshots in one frame, each with its own origin."""
     tables = Tables(spark, data_dir)
-    stacked = responses.stack(
-        responses.answered_ticks(tables.responses), parse_snapshots(tables.files), tables.ticks
-    )
+    from_pages = responses.answered_ticks(tables.responses)
+    stacked = stack(from_pages, parse_snapshots(tables.files), tables.ticks)
     return stacked.select(*SNAPSHOT_COLUMNS, "page", "file_path")
 
 

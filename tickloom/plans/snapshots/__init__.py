@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import plain_trade_date
+from tickloom.functions import names, times
 from tickloom.operators import snapshots
 from tickloom.schemas import SNAPSHOT_KEY
 from tickloom.sources.tables import Tables
@@ -22,11 +22,26 @@ def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored tick's trading day, with and without the calendar, and its full timestamp."""
     tables = Tables(spark, data_dir)
-    plain_date = plain_trade_date(F.col("run_ts")).alias("plain_date")
+    plain_date = times.plain_trade_date(F.col("run_ts")).alias("plain_date")
     dated = snapshots.assign_trade_date(tables.ticks, tables.calendar)
     return dated.select(*SNAPSHOT_KEY, "row_pos", "trade_date", plain_date, "event_ts", "event_utc")
 
 
+def tick_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored tick's local and UTC timestamp, for sites that keep no calendar."""
+    dated = snapshots.assign_trade_date(Tables(spark, data_dir).ticks)
+    return dated.select(*SNAPSHOT_KEY, "row_pos", "event_ts", "event_utc")
+
+
+def run_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of every stored run in both folder layouts."""
+    run_ts = F.col("run_ts")
+    runs = Tables(spark, data_dir).ticks.select(run_ts).distinct()
+    return runs.withColumns(
+        {"run_label": names.run_label(run_ts), names.RUN_COLUMN: names.run_stamp(run_ts)}
+    )
+
+
 def find_tape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in each snapshot where totals or the price step betray a missing trade."""
     return snapshots.find_gaps(Tables(spark, data_dir).ticks)

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import seconds
+from tickloom.jobs.polling import store_polls
+from tickloom.jobs.records import IngestRecords
 from tickloom.schemas import DAY_KEY
 from tickloom.sinks.keyed import KeyedTable
+from tickloom.sinks.partitioned import read_runs, write_runs
 from tickloom.sources.tables import Tables
 from tickloom.streaming import monitoring, trades
 from tickloom.streaming.repeats import DAY_SECONDS
@@ -46,6 +49,15 @@ def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(replay, trades.tick_stream(replay.stream))
 
 
+def snapshot_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run history that a stream of polls leaves behind, tick by tick."""
+    root = scratch_path(spark, "polls")
+    replay = _in_order(Tables(spark, data_dir).responses, F.col("run_ts"))
+    sinks, records = [partial(write_runs, root=f"{root}/history")], IngestRecords(spark, root)
+    replay.run(partial(store_polls, replay.stream, sinks, records, interval=None))
+    return read_runs(spark, f"{root}/history")
+
+
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade exactly once from a stream of overlapping snapshots, late ones included."""
     tables = Tables(spark, data_dir)

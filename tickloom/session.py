@@ -12,6 +12,13 @@ DEFAULT_SETTINGS = {
     # Ticks compress so well that Spark's usual smallest split and partition leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The aggregates that matter have about one group per trade, which the small first map misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A day of trades does not fit in the heap of the default state store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A speculative copy of a fetch task would send its requests twice and break the request cap.
     "spark.speculation": "false",
     # Recording the Python call site of every column costs more than small queries take to run.

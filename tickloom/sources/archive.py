@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tickloom import objects
 from tickloom.functions import csv_text
-from tickloom.functions.names import path_run, path_symbol
+from tickloom.functions.names import is_snapshot_path, path_run, path_symbol
 from tickloom.functions.numbers import or_zero
 from tickloom.functions.ticks import fault
-from tickloom.operators.responses import accepted, conform_ticks
+from tickloom.operators.conform import accepted, conform_ticks
 from tickloom.operators.tuning import deal, evaluate_once
 from tickloom.schemas import TICK_COLUMNS
 
@@ -28,16 +28,11 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("key").alias("file_path"), content.alias("content"))
 
 
-def is_snapshot_file() -> Column:
-    """Whether ``file_path`` names a real run time and a safe symbol."""
-    return path_run(F.col("file_path")).isNotNull()
-
-
 def file_fault() -> Column:
     """Why a file cannot be read at all (stray, empty or bad_header); null if it can."""
     content = F.col("content")
     return (
-        F.when(~is_snapshot_file(), "stray")
+        F.when(~is_snapshot_path(F.col("file_path")), "stray")
         .when(content == "", "empty")
         .when(~csv_text.is_readable(content), "bad_header")
     )
@@ -122,7 +117,7 @@ def reconcile(disk: DataFrame, bucket: DataFrame) -> DataFrame:
     files = (
         disk.select("file_path", "content", F.lit(1).alias("side"))
         .union(bucket.select("file_path", "content", F.lit(-1)))
-        .where(is_snapshot_file())
+        .where(is_snapshot_path(F.col("file_path")))
     )
     verdict = (
         F.when(F.min(side) > 0, "disk_only")

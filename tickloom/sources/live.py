@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import folders, schemas
+from tickloom.defaults import POLL_INTERVAL
 from tickloom.functions.times import exchange_now, local_time
 from tickloom.sources.service import TradeService, read_landed
-from tickloom.streaming.triggers import POLL_INTERVAL, landed_stream, start
+from tickloom.streaming.triggers import landed_stream, start
 from tickloom.workspace import unique_name
 
 

@@ -16,10 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.defaults import MAX_CONCURRENT_REQUESTS, PAGE_SIZE
 from tickloom.functions.names import page_url
 from tickloom.functions.times import local_time
-from tickloom.operators.monitoring import MAX_CONCURRENT_REQUESTS
-from tickloom.operators.responses import PAGE_SIZE, plan_pages, probe_answers, probe_requests
+from tickloom.operators.responses import plan_pages, probe_answers, probe_requests
 from tickloom.schemas import REQUEST_KEY
 from tickloom.sources.fetcher import GAVE_UP, MAX_FETCH_TASKS, RETRY, Fetcher
 from tickloom.sources.transports import (

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.defaults import PAGE_SIZE
 from tickloom.functions import times
 from tickloom.operators.monitoring import last_report, raised
-from tickloom.operators.responses import PAGE_SIZE, judge_attempts, keep_ok_responses, last_page
+from tickloom.operators.responses import judge_attempts, keep_ok_responses, last_page
 from tickloom.operators.skew import adaptive_join
-from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, REQUESTS, SNAPSHOT_KEY, STOPPED
+from tickloom.schemas import PAGE, PROBE, REQUESTS, REQUEST_KEY, SNAPSHOT_KEY, STOPPED
 from tickloom.sinks.keyed import KeyedTable
 from tickloom.streaming.repeats import EVENT_TIME, drop_repeats
 from tickloom.streaming.triggers import start

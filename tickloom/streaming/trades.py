@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.functions.ticks import tape_position
 from tickloom.operators.calendar import TradingCalendar
+from tickloom.operators.conform import accepted
 from tickloom.operators.prints import is_valid_print
-from tickloom.operators.responses import PAGE_KEY, accepted, flatten_pages, ok_attempts
+from tickloom.operators.responses import PAGE_KEY, flatten_pages, ok_attempts
 from tickloom.operators.tape import dated_ticks, missing_volumes, volume_balance
 from tickloom.schemas import DAY_KEY, PAGE, TICK_COLUMNS, TRADE_KEY
 from tickloom.streaming.repeats import DAY_SECONDS, EVENT_TIME, drop_repeats

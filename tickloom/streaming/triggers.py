@@ -6,8 +6,6 @@ from pyspark.sql.types import StructType
 
 from tickloom.sinks.keyed import KeyedTable
 
-POLL_INTERVAL = "30 seconds"
-
 
 def landed_stream(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land under a folder, at any depth, as a stream."""
