@@ -14,16 +14,6 @@ import pytest
 from tickloom import schemas
 from tickloom.plans.sql import duckdb_sql, with_terms
 
-TABLE_SCHEMAS = {
-    "tick_snapshots": schemas.TICK_SNAPSHOTS,
-    "api_responses": schemas.API_RESPONSES,
-    "snapshot_files": schemas.SNAPSHOT_FILES,
-    "watchlist_responses": schemas.WATCHLIST_RESPONSES,
-    "symbol_lines": schemas.SYMBOL_LINES,
-    "trade_prints": schemas.TRADE_PRINTS,
-    "run_events": schemas.RUN_EVENTS,
-    "trading_sessions": schemas.TRADING_SESSIONS,
-}
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -69,7 +59,7 @@ def frame(spark, rows, schema):
 
 def write_tables(folder, **tables):
     """Write a data folder; the tables that are not given are empty."""
-    for name, schema in TABLE_SCHEMAS.items():
+    for name, schema in schemas.TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -135,7 +125,7 @@ def _nulls_first(row):
 def duck(data_dir, sql):
     """Run DuckDB SQL, which may name shared terms in a ``-- uses:`` line, on a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in schemas.TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.execute(with_terms(sql))
         return [column[0] for column in result.description], result.fetchall()

@@ -1,12 +1,14 @@
 """The command line, with the stand-in exchange as transport. The token is made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import RUN, SESSIONS, attempt, values, write_tables
+from tests.support import RUN, SESSIONS, arrow_table, values
 from tickloom.cli import main
+from tickloom.schemas import TRADING_SESSIONS
 from tickloom.sinks.jdbc import IN_PROCESS_URL, SqlDatabase
-from tickloom.sinks.partitioned import read_runs
 from tickloom.sources.service import EXAMPLE_URL
+from tickloom.sources.tables import Tables
 from tickloom.workspace import unique_name
 
 SERVICE = ["--url", EXAMPLE_URL, "--transport", "tests.support:exchange", "--backoff", "0"]
@@ -28,7 +30,7 @@ def test_a_watchlist_ingest_also_loads_a_sql_database(spark, tmp_path, monkeypat
     monkeypatch.setenv("DATABASE", IN_PROCESS_URL)
     prefix = unique_name("test")
     run(
-        *("ingest-watchlist", *SERVICE, "--target", tmp_path, "--run-time", "2025-03-03 10:00:00"),
+        *("ingest-watchlist", *SERVICE, "--data", tmp_path, "--run-time", "2025-03-03 10:00:00"),
         *("--watchlist-url", "https://lists.example/watchlist"),
         *("--account-token-env", "ACCOUNT_TOKEN"),
         *("--database-prefix", prefix, "--jdbc-url-env", "DATABASE"),
@@ -40,7 +42,7 @@ def test_a_watchlist_ingest_also_loads_a_sql_database(spark, tmp_path, monkeypat
 
 def test_a_file_ingest_writes_files_and_objects(spark, tmp_path, symbol_file):
     run(
-        *("ingest-file", *SERVICE, "--target", tmp_path, "--symbol-file", symbol_file),
+        *("ingest-file", *SERVICE, "--data", tmp_path, "--symbol-file", symbol_file),
         *("--csv-folder", tmp_path / "disk", "--store", tmp_path / "store"),
     )
     for folder in ("disk", "store"):
@@ -52,22 +54,32 @@ def test_a_file_ingest_writes_files_and_objects(spark, tmp_path, symbol_file):
 
 def test_one_poll_reaches_table_and_history(spark, tmp_path, symbol_file):
     table = unique_name("test")
-    targets = ("--target", tmp_path, "--table", table)
+    targets = ("--data", tmp_path, "--table", table)
     run("poll", *SERVICE, *targets, "--symbol-file", symbol_file, "--once")
-    assert spark.table(table).count() == read_runs(spark, str(tmp_path / "history")).count() == 103
+    assert spark.table(table).count() == Tables(spark, str(tmp_path)).ticks.count() == 103
 
 
-def test_a_resumed_run_can_be_merged_into_the_record_of_trades(spark, tmp_path):
-    data = write_tables(
-        tmp_path,
-        trading_sessions=SESSIONS,
-        symbol_lines=[{"run_ts": RUN, "line_no": 0, "line": "N4"}],
-        api_responses=[attempt(1, "probe", None, symbol="N4", status=503)],
-    )
-    landing = ("--data", data, "--landing", tmp_path / "landing")
-    run("resume", *SERVICE, *landing, "--run-time", RUN)
-    run("merge-runs", *landing, "--target", tmp_path / "ledger")
-    assert spark.read.parquet(str(tmp_path / "ledger" / "trades")).count() == 4
+def test_what_an_ingest_writes_feeds_the_other_commands(spark, tmp_path, symbol_file):
+    data, csv = ("--data", tmp_path), ("--csv-folder", tmp_path / "csv", "--store", tmp_path / "s")
+    run_options = (*SERVICE, *data, "--run-time", RUN, "--database-prefix", unique_name("test"))
+    pq.write_table(arrow_table(SESSIONS, TRADING_SESSIONS), tmp_path / "trading_sessions.parquet")
+
+    def written(*path):
+        return spark.read.parquet(str(tmp_path.joinpath(*path)))
+
+    run("ingest-file", *run_options, *csv, "--symbol-file", symbol_file, "--first", 1)
+    run("merge-runs", *data, "--target", tmp_path / "ledger")
+    assert written("ledger", "trades").count() == 2
+
+    run("resume", *run_options, "--csv-to", tmp_path / "csv")
+    run("merge-runs", *data, "--target", tmp_path / "ledger")
+    run("load-archive", *data, "--archive", tmp_path / "csv", "--target", tmp_path / "loaded")
+    assert written("ledger", "trades").count() == written("loaded", "history").count() == 103
+
+    run("report", *data, "--target", tmp_path / "report")
+    assert values(written("report"), "n_symbols", "symbols_done", "state") == [(2, 2, "Running")]
+    run("query", "daily_bars", *data, "--output", tmp_path / "bars")
+    assert values(written("bars"), "symbol", "volume") == [("N101", 10100), ("N2", 200)]
 
 
 @pytest.mark.parametrize(

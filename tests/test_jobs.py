@@ -5,7 +5,7 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     HEADER,
@@ -26,7 +26,7 @@ from tickloom import schemas
 from tickloom.jobs import archive_load, ingest, reports, tape
 from tickloom.jobs.polling import store_polls
 from tickloom.jobs.records import IngestRecords
-from tickloom.operators import monitoring, responses
+from tickloom.operators import monitoring
 from tickloom.schemas import API_RESPONSES, TICK_SNAPSHOTS
 from tickloom.sinks.catalog import RunDatabases, RunExistsError, TickTable
 from tickloom.sinks.partitioned import read_runs, write_runs
@@ -72,19 +72,19 @@ def test_the_watchlist_ingest_stores_one_run_and_refuses_to_repeat_it(spark, tmp
     ticks = job.databases.read()
     assert values(ticks.groupBy("run_ts", "symbol").count()) == [(RUN, "N130", 130), (RUN, "N2", 2)]
     assert values(ticks.where("row_pos IN (0, 129)"), "t") == ["09:00:00", "09:00:01", "09:02:09"]
-    found = [state for _, state in values(job.records.events(), "logged_at", "state")]
+    found = [state for _, state in values(job.records.tables().events, "logged_at", "state")]
     assert found == ["Starting", "Running"]
     assert values(job.records.summaries(), "run_ts", "probe_errors", "page_errors") == [(RUN, 0, 0)]
 
-    landed = file_states(tmp_path / "landing")
+    landed = file_states(tmp_path / "api_responses.parquet")
     with pytest.raises(RunExistsError):
         job.from_watchlists(source, RUN)
-    assert file_states(tmp_path / "landing") == landed
+    assert file_states(tmp_path / "api_responses.parquet") == landed
 
 
 def test_a_lapsed_sign_in_stops_the_run(spark, job):
     job.from_watchlists(watchlists(spark, 401, "N2"), RUN)
-    assert values(monitoring.run_state(job.records.events()), "state") == ["Stopped"]
+    assert values(monitoring.run_state(job.records.tables().events), "state") == ["Stopped"]
     assert job.databases.read().count() == 0
 
 
@@ -93,12 +93,12 @@ def test_the_daily_ingest_fails_with_its_sink_and_doubles_nothing_when_rerun(spa
     lines = symbol_file(spark, " N3\r", "", "../N9", "N3", "N1", "N7")
     disk, store = tmp_path / "disk", tmp_path / "store"
     (tmp_path / "blocked").touch()
-    with pytest.raises(PySparkException):
+    with pytest.raises(FileExistsError, match="blocked"):
         trial.from_symbol_file(lines, str(disk), str(tmp_path / "blocked"), RUN)
-    assert values(monitoring.run_state(job.records.events()), "state") == ["Stopped"]
+    assert values(monitoring.run_state(job.records.tables().events), "state") == ["Stopped"]
 
     trial.from_symbol_file(lines, str(disk), str(store), RUN)
-    found = values(monitoring.run_state(job.records.events()), "state", "n_stops")
+    found = values(monitoring.run_state(job.records.tables().events), "state", "n_stops")
     assert found == [("Running", 1)]
     assert values(job.databases.read().groupBy("symbol").count()) == [("N1", 1), ("N3", 3)]
     assert sorted(path.name for path in (store / LABEL).iterdir()) == ["data_N1.csv", "data_N3.csv"]
@@ -131,24 +131,24 @@ def test_a_poll_that_fails_between_sinks_is_replayed_without_doubling(spark, tmp
     assert found == [(2, "v", "bad_value")]
 
 
-def test_resuming_fetches_only_what_has_no_answer(spark, tmp_path):
-    day = buys(150)[::-1]
-    log = [
-        attempt(1, "probe", page_body([], 150), symbol="N150"),
-        attempt(2, "page", page_body(day[:100], 150), symbol="N150"),
-        attempt(3, "page", None, symbol="N150", page=1, status=503),
-    ]
-    listed = symbol_file(spark, "N150", "N2").withColumnRenamed("line", "symbol").drop("line_no")
-    stopped = frame(spark, log, API_RESPONSES)
-    work = ingest.plan_restart(listed, stopped, str(tmp_path / "work"))
-    assert values(work.drop("run_ts")) == [("N150", "page", 1, 1, 503), ("N2", "probe", 0, 0, None)]
+def test_resuming_fetches_only_what_has_no_answer(spark, tmp_path, job):
+    def partly_down(url, headers):
+        return (503, "") if "N2?" in url or "page=1" in url else exchange(url, headers)
+
+    faulty = replace(job, service=replace(SERVICE, transport=partly_down))
+    faulty.from_watchlists(watchlists(spark, 200, "N150", "N2"), RUN)
+    before = job.records.tables()
+    work = ingest.plan_restart(before.listed, before.responses, str(tmp_path / "work"))
+    assert values(work.drop("run_ts")) == [("N150", "page", 1, 2, 503), ("N2", "probe", 0, 2, 503)]
     assert values(SERVICE.fetch(work, str(tmp_path / "trial")), "outcome") == ["ok", "ok"]
 
-    finished = ingest.resume_runs(listed, stopped, SERVICE, str(tmp_path / "landing"), RUN)
-    added = values(finished.where("attempt_id > 3"), "symbol", "stage", "page")
-    assert added == [("N150", "page", 1), ("N2", "page", 0), ("N2", "probe", 0)]
-    found = values(responses.rows_per_symbol(finished), "n_rows", "outcome")
-    assert found == [(2, "crawled"), (150, "crawled")]
+    job.resume(RUN)
+    added = job.records.tables().responses.exceptAll(before.responses)
+    requests = values(added, "symbol", "stage", "page")
+    assert requests == [("N150", "page", 1), ("N2", "page", 0), ("N2", "probe", 0)]
+    assert values(job.databases.read().groupBy("symbol").count()) == [("N150", 150), ("N2", 2)]
+    with pytest.raises(ValueError, match="no symbol list"):
+        job.resume(NEXT_DAY)
 
 
 def test_an_archive_folder_loads_the_best_copies_once(spark, tmp_path, calendar):
@@ -229,7 +229,7 @@ def test_a_merge_stopped_while_swapping_a_day_loses_nothing(spark, tmp_path, cal
         raise OSError("machine lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
-        patch.setattr(tape, "replace_partitions", stop_after_clearing_the_day)
+        patch.setattr(tape, "overwrite", stop_after_clearing_the_day)
         ledger.merge(stored(spark, later, day[2:]))
     ledger.merge(stored(spark, later, day[2:]))
     assert values(ledger.read(), "ba", "first_seen") == [(100, RUN), (200, RUN), (300, later)]

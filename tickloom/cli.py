@@ -13,18 +13,21 @@ from tickloom.defaults import MAX_CONCURRENT_REQUESTS, POLL_INTERVAL
 from tickloom.functions.times import exchange_now
 from tickloom.jobs import archive_load, ingest, reports, tape
 from tickloom.jobs.polling import store_polls
-from tickloom.jobs.records import IngestRecords
+from tickloom.jobs.records import IngestRecords, Sink
 from tickloom.operators import symbol_lists
 from tickloom.plans.registry import named_queries
+from tickloom.schemas import API_RESPONSES
 from tickloom.session import build_session
 from tickloom.sinks.catalog import RunDatabases, TickTable
+from tickloom.sinks.files import write_symbol_csv
 from tickloom.sinks.jdbc import SqlDatabase
 from tickloom.sinks.partitioned import write_runs
 from tickloom.sources.live import LiveSource
-from tickloom.sources.service import TradeService, fetch_watchlists, read_landed
+from tickloom.sources.service import TradeService, fetch_watchlists
 from tickloom.sources.symbol_file import read_symbol_file
 from tickloom.sources.tables import Tables
 from tickloom.sources.transports import HttpTransport, TransportLike
+from tickloom.streaming.triggers import landed_stream
 
 Args = argparse.Namespace
 
@@ -57,15 +60,15 @@ def _run_time(args: Args) -> datetime:
     return (args.run_time or exchange_now()).replace(microsecond=0)
 
 
-def _ingest(spark: SparkSession, args: Args) -> ingest.Ingest:
-    sinks = []
+def _ingest(spark: SparkSession, args: Args, *own_sinks: Sink) -> ingest.Ingest:
+    sinks = list(own_sinks)
     if args.jdbc_url_env:
         database = SqlDatabase(os.environ[args.jdbc_url_env])
         one_table = partial(database.replace_table, table=args.jdbc_table)
         sinks.append(one_table if args.jdbc_table else database.replace_symbol_tables)
-    databases = RunDatabases(spark, f"{args.target}/databases", args.database_prefix)
-    records = IngestRecords(spark, args.target)
-    return ingest.Ingest(_service(args), databases, records, sinks, args.first)
+    records = IngestRecords(spark, args.data)
+    databases = RunDatabases(spark, records.history, args.database_prefix)
+    return ingest.Ingest(_service(args), databases, records, sinks, vars(args).get("first"))
 
 
 def ingest_watchlist(spark: SparkSession, args: Args) -> None:
@@ -83,22 +86,24 @@ def ingest_file(spark: SparkSession, args: Args) -> None:
 
 def poll(spark: SparkSession, args: Args) -> None:
     """Poll the service at an interval and store every poll as its own snapshot."""
+    records, interval = IngestRecords(spark, args.data), None if args.once else args.interval
 
     def list_symbols(run_ts: datetime) -> DataFrame:
         if args.symbol_file:
-            entries = symbol_lists.file_entries(read_symbol_file(spark, args.symbol_file, run_ts))
-        else:
-            entries = symbol_lists.watchlist_entries(_watchlists(spark, args, run_ts))
-        return symbol_lists.listed_symbols(entries)
+            lines = read_symbol_file(spark, args.symbol_file, run_ts)
+            records.keep("symbol_lines", lines)
+            return symbol_lists.listed_symbols(symbol_lists.file_entries(lines))
+        watchlists = _watchlists(spark, args, run_ts)
+        records.keep("watchlist_responses", watchlists)
+        return symbol_lists.listed_symbols(symbol_lists.watchlist_entries(watchlists))
 
-    records, interval = IngestRecords(spark, args.target), None if args.once else args.interval
     source = LiveSource(spark, _service(args), records.landing)
-    table = TickTable(spark, args.table, f"{args.target}/table")
-    sinks = [table.write, partial(write_runs, root=f"{args.target}/history")]
-    polling = source.start_polling(list_symbols, f"{args.target}/checkpoints/poll", interval)
+    table = TickTable(spark, args.table, f"{args.data}/table")
+    sinks = [table.write, partial(write_runs, root=records.history)]
+    polling = source.start_polling(list_symbols, f"{args.data}/checkpoints/poll", interval)
     if args.once:
         polling.awaitTermination()
-    checkpoint = f"{args.target}/checkpoints/store"
+    checkpoint = f"{args.data}/checkpoints/store"
     storing = store_polls(source.read_stream(), sinks, records, checkpoint, interval)
     if args.once:
         storing.awaitTermination()
@@ -107,9 +112,9 @@ def poll(spark: SparkSession, args: Args) -> None:
 
 
 def resume(spark: SparkSession, args: Args) -> None:
-    """Fetch what the logged runs still lack, and nothing that was answered."""
-    tables = Tables(spark, args.data)
-    ingest.resume_runs(tables.listed, tables.responses, _service(args), args.landing, args.run_time)
+    """Finish a stopped or faulty ingest without fetching anything that was answered."""
+    sinks = [lambda ticks: write_symbol_csv(ticks, *args.csv_to)] if args.csv_to else []
+    _ingest(spark, args, *sinks).resume(args.run_time)
 
 
 def load_archive(spark: SparkSession, args: Args) -> None:
@@ -125,9 +130,11 @@ def build_tape(spark: SparkSession, args: Args) -> None:
 
 
 def merge_runs(spark: SparkSession, args: Args) -> None:
-    """Merge landed runs into the stored record of trades."""
-    ledger = tape.TradeLedger(spark, args.target, Tables(spark, args.data).calendar)
-    ledger.merge_responses(ingest.of_run(read_landed(spark, args.landing), args.run_time))
+    """Merge the runs that have landed since the last call into the stored record of trades."""
+    tables = Tables(spark, args.data)
+    landed = landed_stream(spark, tables.path("api_responses"), API_RESPONSES)
+    ledger = tape.TradeLedger(spark, args.target, tables.calendar)
+    ledger.follow(landed, f"{args.target}/checkpoint").awaitTermination()
 
 
 def report(spark: SparkSession, args: Args) -> None:
@@ -163,17 +170,18 @@ def _add_account_option(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_run_time(parser: argparse.ArgumentParser, meaning: str, required: bool = False) -> None:
-    parser.add_argument("--run-time", type=datetime.fromisoformat, required=required, help=meaning)
+def _add_sink_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("databases").add_argument
+    add("--database-prefix", default="", help="text before the name of each run's database")
+    add("--jdbc-url-env", help="environment variable with the JDBC URL of a database to also load")
+    add("--jdbc-table", help="one SQL table for all symbols, instead of data_<symbol> for each")
 
 
 def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
-    _add_service_options(parser)
-    _add_run_time(parser, "the run's stamp in exchange time; now by default")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="now by default")
     parser.add_argument("--first", type=int, help="make a trial run with this many symbols")
-    parser.add_argument("--database-prefix", default="", help="text before each database name")
-    parser.add_argument("--jdbc-url-env", help="environment variable with a JDBC URL to also load")
-    parser.add_argument("--jdbc-table", help="one table for all symbols instead of data_<symbol>")
+    _add_service_options(parser)
+    _add_sink_options(parser)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -181,12 +189,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Collect and analyse trades.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, data: bool = False, target: bool = True) -> argparse.ArgumentParser:
+    def command(run: Callable, target: bool = False) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if data:
-            added.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+        added.add_argument("--data", required=True, help="the collector's folder of tables")
         if target:
             added.add_argument("--target", required=True, help="folder for what the job writes")
         return added
@@ -212,23 +219,19 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--once", action="store_true", help="poll once, store it and stop")
     _add_service_options(options)
 
-    options = command(resume, data=True, target=False)
-    options.add_argument("--landing", required=True, help="folder for the new responses")
-    _add_run_time(options, "the run to finish; its session must still be the latest", required=True)
+    options = command(resume)
+    options.add_argument("--run-time", type=datetime.fromisoformat, required=True)
+    options.add_argument("--csv-to", nargs="+", help="folders or buckets for the run's CSV files")
     _add_service_options(options)
+    _add_sink_options(options)
 
-    options = command(load_archive, data=True)
+    options = command(load_archive, target=True)
     options.add_argument("--archive", help="archive folder; the table snapshot_files by default")
 
-    command(build_tape, data=True)
-
-    options = command(merge_runs, data=True)
-    options.add_argument("--landing", required=True, help="landing folder of an ingest")
-    _add_run_time(options, "the run to merge; all landed runs by default")
-
-    command(report, data=True)
+    for job in (build_tape, merge_runs, report):
+        command(job, target=True)
 
-    options = command(query, data=True, target=False)
+    options = command(query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     options.add_argument("--output", help="new Parquet folder for the result")
     return parser

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import folders
 from tickloom.functions.ticks import is_valid_tick, value_fault
@@ -13,8 +14,9 @@ from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.conform import stack
 from tickloom.operators.responses import answered_ticks
 from tickloom.schemas import SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADES, TRADE_KEY
-from tickloom.sinks.partitioned import read_partitioned, replace_partitions, write_runs
+from tickloom.sinks.partitioned import overwrite, read_partitioned, replace_partitions, write_runs
 from tickloom.sources.archive import parse_snapshots
+from tickloom.streaming.triggers import start
 from tickloom.workspace import cached, side_by_side
 
 _SEEN = "first_seen timestamp_ntz, last_seen timestamp_ntz"
@@ -120,6 +122,13 @@ class TradeLedger:
         )
         return self.read().withColumn("change", change).drop("inserted_at", "updated_at")
 
+    def follow(
+        self, responses: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Merge a stream of the request log, so that each landed run is read only once."""
+        writer = responses.writeStream.foreachBatch(lambda log, _: self.merge_responses(log))
+        return start(writer, checkpoint, interval)
+
     def merge_responses(self, responses: DataFrame) -> datetime:
         """Merge the page answers of whole runs of the request log."""
         with cached(answered_ticks(responses)) as ticks:
@@ -146,7 +155,8 @@ class TradeLedger:
     def _merge_into_table(self, sightings: DataFrame, now: Column) -> None:
         spark, read = self._spark, self._spark.read.schema(LEDGER).parquet
         if not folders.exists(spark, self._table):
-            self._publish(self._combine(sightings, now))
+            trades = self._combine(sightings, now)
+            replace_partitions(trades, self._table, "trade_date", "symbol", "t")
             return
         absorbed = set(folders.marked(spark, self._journal, self._ABSORBED))
         stopped = [
@@ -160,15 +170,13 @@ class TradeLedger:
         if not days:
             return
         known = self.read().where(F.col("trade_date").isin(days))
+        merged = self._combine(known.unionByName(incoming), now)
         with folders.kept_on_failure(spark, self._journal, "merge") as journal:
-            self._combine(known.unionByName(incoming), now).write.parquet(journal)
-            self._publish(read(journal))
+            merged.sortWithinPartitions("trade_date", "symbol", "t").write.parquet(journal)
+            overwrite(read(journal), self._table, "trade_date")
             for earlier in stopped:
                 folders.touch(spark, f"{earlier}/{self._ABSORBED}")
 
-    def _publish(self, trades: DataFrame) -> None:
-        replace_partitions(trades, self._table, "trade_date", "symbol", "t")
-
     @staticmethod
     def _combine(rows: DataFrame, now: Column) -> DataFrame:
         """One row per trade, from ledger rows and from sightings, which have no ``inserted_at``."""

@@ -1,4 +1,8 @@
-"""Estimates from small mergeable summaries, for questions that need no exact answer."""
+"""Estimates from small mergeable summaries, for questions that need no exact answer.
+
+Sketches are fed from finished columns, because Spark interprets their arguments instead of
+compiling them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +23,10 @@ _LARGEST_EXACT_VALUE = 10**13
 
 def run_summaries(dated: DataFrame) -> DataFrame:
     """Per run: its valid rows and HyperLogLog sketches of its trades and symbols."""
-    return dated.groupBy("run_ts", "trade_date").agg(
-        F.count("*").alias("n_rows"),
-        F.hll_sketch_agg(tick_hash(F.col("symbol")), HLL_PRECISION).alias("trades"),
-        F.hll_sketch_agg(F.xxhash64("symbol"), HLL_PRECISION).alias("symbols"),
-    )
+    hashes = {"trades": tick_hash(F.col("symbol")), "symbols": F.xxhash64("symbol")}
+    sketches = (F.hll_sketch_agg(name, HLL_PRECISION).alias(name) for name in hashes)
+    runs = dated.withColumns(hashes).groupBy("run_ts", "trade_date")
+    return runs.agg(F.count("*").alias("n_rows"), *sketches)
 
 
 def distinct_trades_per_day(summaries: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def distinct_trades_per_day(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _quantiles(value: Column, **levels: float) -> list[Column]:
-    found = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
+def _quantiles(column: str, **levels: float) -> list[Column]:
+    found = F.percentile_approx(column, list(levels.values()), QUANTILE_ACCURACY)
     return [found[index].alias(name) for index, name in enumerate(levels)]
 
 
@@ -55,8 +58,9 @@ def trade_value_quantiles(rows: DataFrame) -> DataFrame:
     )
     result = (
         prints.distinct()
+        .withColumn("value", value.cast("double"))
         .groupBy("symbol")
-        .agg(F.count("*").alias("n_trades"), *_quantiles(value.cast("double"), **levels))
+        .agg(F.count("*").alias("n_trades"), *_quantiles("value", **levels))
     )
     for name in levels:
         result = (
@@ -75,7 +79,7 @@ def latency_quantiles(responses: DataFrame) -> DataFrame:
         .groupBy("run_ts", "stage")
         .agg(
             F.count("*").alias("n_attempts"),
-            *_quantiles(F.col("latency"), p50_us=0.5, p95_us=0.95, p99_us=0.99),
+            *_quantiles("latency", p50_us=0.5, p95_us=0.95, p99_us=0.99),
             F.max("latency").alias("max_us"),
         )
     )

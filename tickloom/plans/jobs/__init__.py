@@ -19,8 +19,9 @@ from tickloom.workspace import scratch_path, unique_name
 
 def _replayed_ingest(spark: SparkSession, log: DataFrame, root: str) -> ingest.Ingest:
     """An ingest whose databases get a new prefix, since those of the real runs may exist."""
-    databases = RunDatabases(spark, f"{root}/databases", prefix=f"{unique_name('replay')}_")
-    return ingest.Ingest(TradeService.replaying(log), databases, IngestRecords(spark, root))
+    records = IngestRecords(spark, root)
+    databases = RunDatabases(spark, records.history, prefix=f"{unique_name('replay')}_")
+    return ingest.Ingest(TradeService.replaying(log), databases, records)
 
 
 def watchlist_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +44,12 @@ def daily_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def polling_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every poll in a table and a history folder, across stops and restarts."""
     log, root = Tables(spark, data_dir).responses, scratch_path(spark, "polling")
-    table, history = TickTable(spark, unique_name("polls"), f"{root}/table"), f"{root}/history"
-    sinks, records = [table.write, partial(write_runs, root=history)], IngestRecords(spark, root)
+    records = IngestRecords(spark, root)
+    table = TickTable(spark, unique_name("polls"), f"{root}/table")
+    sinks = [table.write, partial(write_runs, root=records.history)]
     replay = Replay.in_order(log, f"{root}/feed", F.col("run_ts"), deliveries=3)
     replay.run(partial(store_polls, replay.stream, sinks, records, interval=None))
-    return compare_sinks(table.read(), read_runs(spark, history))
+    return compare_sinks(table.read(), read_runs(spark, records.history))
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,11 @@ def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run history that a stream of polls leaves behind, tick by tick."""
-    root = scratch_path(spark, "polls")
+    records = IngestRecords(spark, scratch_path(spark, "polls"))
     replay = _in_order(Tables(spark, data_dir).responses, F.col("run_ts"))
-    sinks, records = [partial(write_runs, root=f"{root}/history")], IngestRecords(spark, root)
+    sinks = [partial(write_runs, root=records.history)]
     replay.run(partial(store_polls, replay.stream, sinks, records, interval=None))
-    return read_runs(spark, f"{root}/history")
+    return read_runs(spark, records.history)
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:

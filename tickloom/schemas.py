@@ -57,3 +57,15 @@ RUN_EVENTS = (
     "log_id bigint, run_ts timestamp_ntz, logged_at timestamp_ntz, state string, detail string"
 )
 TRADING_SESSIONS = "trade_date date, open_ts timestamp_ntz, close_ts timestamp_ntz"
+
+# The tables of a data folder.
+TABLES = {
+    "tick_snapshots": TICK_SNAPSHOTS,
+    "api_responses": API_RESPONSES,
+    "snapshot_files": SNAPSHOT_FILES,
+    "watchlist_responses": WATCHLIST_RESPONSES,
+    "symbol_lines": SYMBOL_LINES,
+    "trade_prints": TRADE_PRINTS,
+    "run_events": RUN_EVENTS,
+    "trading_sessions": TRADING_SESSIONS,
+}

@@ -4,11 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A speculative copy of a fetch task would send its requests twice and break the request cap.
+    "spark.speculation": "false",
+    # Recording the Python call site of every column costs more than small queries take to run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to any value from the cluster's defaults or from spark-submit.
+TUNING = {
     # Ticks compress so well that Spark's usual smallest split and partition leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -19,10 +25,6 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A speculative copy of a fetch task would send its requests twice and break the request cap.
-    "spark.speculation": "false",
-    # Recording the Python call site of every column costs more than small queries take to run.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,8 +33,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Results depend on none of its settings, not even the time zone."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or reuse a session. The library works on any other too, with the same results."""
+    chosen = {**START_UP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        if name not in chosen and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

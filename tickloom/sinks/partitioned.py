@@ -23,14 +23,15 @@ def _gather(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def _overwrite(rows: DataFrame, root: str, partition: str, file_format: str = "parquet") -> None:
+def overwrite(rows: DataFrame, root: str, partition: str, file_format: str = "parquet") -> None:
+    """Replace the partitions that ``rows`` falls into, with one file per task and partition."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition).format(file_format).save(root)
 
 
 def replace_partitions(rows: DataFrame, root: str, partition: str, *order: str) -> None:
-    """Replace the partitions that ``rows`` falls into, with files sorted by ``order``."""
-    _overwrite(_gather(rows, partition).sortWithinPartitions(partition, *order), root, partition)
+    """:func:`overwrite` with few files, sorted by ``order``, however many partitions there are."""
+    overwrite(_gather(rows, partition).sortWithinPartitions(partition, *order), root, partition)
 
 
 def read_partitioned(
@@ -50,7 +51,7 @@ def arrange_runs(rows: DataFrame) -> DataFrame:
 
 def write_runs(rows: DataFrame, root: str, file_format: str = "parquet") -> None:
     """Write each run to its ``etl_ingest_time=`` folder, replacing what that run had there."""
-    _overwrite(arrange_runs(rows), root, RUN_COLUMN, file_format)
+    overwrite(arrange_runs(rows), root, RUN_COLUMN, file_format)
 
 
 def read_runs(

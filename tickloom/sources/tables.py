@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.operators import symbol_lists, tape
@@ -18,48 +19,54 @@ class Tables:
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._data_dir}/{name}.parquet")
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self._data_dir}/{name}.parquet"
+
+    def _read(self, name: str, **options: bool) -> DataFrame:
+        declared = StructType.fromDDL(schemas.TABLES[name])
+        stored = self._spark.read.schema(declared).parquet(self.path(name), **options)
+        return stored.select(*declared.names)
 
     @cached_property
     def ticks(self) -> DataFrame:
         """Stored snapshots: one row per run, symbol and position, newest first."""
-        return self._read("tick_snapshots", schemas.TICK_SNAPSHOTS)
+        return self._read("tick_snapshots")
 
     @cached_property
     def responses(self) -> DataFrame:
         """The request log: one row per attempt, with the raw reply. Whole rows may repeat."""
-        return self._read("api_responses", schemas.API_RESPONSES)
+        return self._read("api_responses", recursiveFileLookup=True)
 
     @cached_property
     def files(self) -> DataFrame:
         """The CSV archive: one row per file, with its path and text."""
-        return self._read("snapshot_files", schemas.SNAPSHOT_FILES)
+        return self._read("snapshot_files")
 
     @cached_property
     def watchlists(self) -> DataFrame:
         """Raw watchlist responses: one row per run and account."""
-        return self._read("watchlist_responses", schemas.WATCHLIST_RESPONSES)
+        return self._read("watchlist_responses")
 
     @cached_property
     def lines(self) -> DataFrame:
         """The symbol file as each run read it: one row per run and line."""
-        return self._read("symbol_lines", schemas.SYMBOL_LINES)
+        return self._read("symbol_lines")
 
     @cached_property
     def prints(self) -> DataFrame:
         """Bare trades without the service's derived columns. Whole rows may repeat."""
-        return self._read("trade_prints", schemas.TRADE_PRINTS)
+        return self._read("trade_prints")
 
     @cached_property
     def events(self) -> DataFrame:
         """State reports of runs. Whole rows may repeat."""
-        return self._read("run_events", schemas.RUN_EVENTS)
+        return self._read("run_events")
 
     @cached_property
     def calendar(self) -> TradingCalendar:
         """The exchange's sessions."""
-        return TradingCalendar(self._read("trading_sessions", schemas.TRADING_SESSIONS))
+        return TradingCalendar(self._read("trading_sessions"))
 
     @cached_property
     def dated_ticks(self) -> DataFrame:
