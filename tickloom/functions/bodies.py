@@ -94,6 +94,13 @@ def page_ticks() -> Column:
     return F.coalesce(_data(_tick_type("double")), F.transform(texts, _read_numbers))
 
 
+def page_members() -> Column:
+    """The body's ``data`` array as maps from key to variant; null for what is no object."""
+    members = "map<string, variant>"
+    one_by_one = F.transform(page_elements(), lambda one: F.from_json(one, members))
+    return F.coalesce(_data(members), one_by_one)
+
+
 @cache
 def is_good_page() -> Column:
     """Whether a reply has status 200 and a well-formed body with a ``data`` array."""

@@ -76,15 +76,16 @@ def volume_by_price(trades: DataFrame, days: Groups | None = None) -> DataFrame:
     :param days: the sizes of the symbol-days, if a cheaper frame than ``trades`` can tell them.
     """
     levels = trades.groupBy(*DAY_KEY, "p").agg(*_volumes())
-    totals = levels.groupBy(*DAY_KEY).agg(
-        F.sum("volume").alias("day_volume"),
-        F.min(F.struct(-F.col("volume"), "p"))["p"].alias("busiest_p"),
+    totalled = (days or Groups.measure(trades, DAY_KEY)).with_totals(
+        levels,
+        salt_by=["p"],
+        day_volume=F.sum("volume"),
+        busiest=F.min(F.struct(-F.col("volume"), "p")),
     )
-    days = days or Groups.measure(trades, DAY_KEY)
-    return days.join(levels, totals, salt_by=["p"]).select(
+    return totalled.select(
         *levels.columns,
         (F.col("volume") / F.col("day_volume")).alias("share"),
-        (F.col("p") == F.col("busiest_p")).alias("busiest"),
+        (F.col("p") == F.col("busiest.p")).alias("busiest"),
     )
 
 
@@ -94,20 +95,25 @@ def top_turnover_symbols(trades: DataFrame, n: int = 10) -> DataFrame:
         prices.turnover(_value()).alias("turnover"),
         prices.turnover(F.when(F.col("hl"), _value()).otherwise(0)).alias("large_turnover"),
     )
-    market = symbols.groupBy("trade_date").agg(F.sum("turnover").cast("double").alias("market"))
-    ranking = Window.partitionBy("trade_date").orderBy(F.desc("turnover"), "symbol")
+    # The whole market joins the ranking as place 0, so that one top-n pass brings its total along.
+    groups = [["trade_date", "symbol"], ["trade_date"]]
+    contenders = symbols.groupingSets(groups, "trade_date", "symbol").agg(
+        *(F.sum(name).alias(name) for name in ("turnover", "large_turnover"))
+    )
+    day = Window.partitionBy("trade_date")
+    ranking = day.orderBy(F.desc("turnover"), F.asc_nulls_first("symbol"))
     return (
-        symbols.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= n)
-        .join(market, "trade_date")
+        contenders.withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= n + 1)
         .select(
             "trade_date",
-            "place",
+            (F.col("rank") - 1).alias("place"),
             "symbol",
             "turnover",
-            (F.col("turnover") / F.col("market")).alias("market_share"),
+            (F.col("turnover").cast("double") / F.max("turnover").over(day)).alias("market_share"),
             "large_turnover",
         )
+        .where(F.col("place") > 0)
     )
 
 

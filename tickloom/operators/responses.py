@@ -223,15 +223,11 @@ def page_drift(responses: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per run, the keys and JSON types of the ticks that the service sent."""
-    element, members = F.col("element"), F.col("members")
-    objects = (
-        page_answers(responses)
-        .select("run_ts", F.explode(bodies.page_elements()).alias("element"))
-        .where(element.startswith("{"))
-    )
+    members = F.col("members")
     # Nearly all ticks share a few shapes, so count shapes before splitting them into fields.
     shapes = (
-        evaluate_once(objects, members=F.from_json(element, "map<string, variant>"))
+        page_answers(responses)
+        .select("run_ts", F.explode(bodies.page_members()).alias("members"))
         .where(members.isNotNull())
         .groupBy(
             "run_ts",

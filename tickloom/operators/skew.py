@@ -150,6 +150,14 @@ class Groups:
         joined = dealt.drop("_salts").join(repeated.drop("_salts"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def with_totals(self, rows: DataFrame, salt_by: Sequence[str], **totals: Column) -> DataFrame:
+        """Add aggregates of each whole group to its rows: by a window, or by a salted join."""
+        if self.hot is None:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+        named = (total.alias(name) for name, total in totals.items())
+        return self.join(rows, rows.groupBy(*self.keys).agg(*named), salt_by)
+
     def _flag_hot(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.hot, list(self.keys), "left")
 

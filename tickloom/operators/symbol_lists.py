@@ -255,12 +255,12 @@ def watchlist_history(watchlists: DataFrame) -> DataFrame:
         Window.partitionBy("account_id", "symbol").orderBy("reading")
     )
     periods = (
-        readings.select("account_id", "run_ts", "reading", F.inline(changes))
+        accounts.with_totals(readings, salt_by=["response_id"], all_readings=F.count("*"))
+        .select("account_id", "run_ts", "reading", "all_readings", F.inline(changes))
         .withColumn("end", next_change)
         .where("added")
     )
-    lengths = readings.groupBy("account_id").agg(F.count("*").alias("all_readings"))
-    return accounts.join(periods, lengths, salt_by=["symbol", "reading"]).select(
+    return periods.select(
         "account_id",
         "symbol",
         F.col("run_ts").alias("valid_from"),
