@@ -21,18 +21,22 @@ _SNAPSHOT_PATH = (
 )
 
 
-def _clock_text(run_ts: Column) -> Column:
-    return F.substring_index(run_ts.cast("string"), ".", 1)
+def _clock_text(run_ts: Column, separators: dict[str, str]) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` with other separators."""
+    text = F.substring_index(run_ts.cast("string"), ".", 1)
+    for old, new in separators.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def run_label(run_ts: Column) -> Column:
     """``etl_ingest_time_yyyy_MM_dd_HH_mm_ss``: the name of a run's database and flat folder."""
-    return F.concat(F.lit(RUN_LABEL_PREFIX), F.translate(_clock_text(run_ts), "- :", "___"))
+    return F.concat(F.lit(RUN_LABEL_PREFIX), _clock_text(run_ts, {"-": "_", " ": "_", ":": "_"}))
 
 
 def run_stamp(run_ts: Column) -> Column:
     """``yyyy-MM-dd_HH-mm-ss``: the value of a run's ``etl_ingest_time=`` partition."""
-    return F.translate(_clock_text(run_ts), " :", "_-")
+    return _clock_text(run_ts, {" ": "_", ":": "-"})
 
 
 def stamp_to_run(stamp: Column) -> Column:

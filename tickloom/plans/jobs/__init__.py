@@ -16,6 +16,8 @@ from tickloom.sources.tables import Tables
 from tickloom.streaming.replay import Replay, time_spans
 from tickloom.workspace import scratch_path, unique_name
 
+INCREMENTS = 2
+
 
 def _replayed_ingest(spark: SparkSession, log: DataFrame, root: str) -> ingest.Ingest:
     """An ingest whose databases get a new prefix, since those of the real runs may exist."""
@@ -72,13 +74,13 @@ def tape_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape.read_tape(spark, target)
 
 
-def tape_upsert_job(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
+def tape_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the request log's runs, in increments, into the trades of the stored snapshots."""
     tables = Tables(spark, data_dir)
     ledger = tape.TradeLedger(spark, scratch_path(spark, "ledger"), tables.calendar)
     started = ledger.merge(tables.ticks)
-    span = time_spans(tables.responses, F.col("run_ts"), increments)
-    for increment in range(increments):
+    span = time_spans(tables.responses, F.col("run_ts"), INCREMENTS)
+    for increment in range(INCREMENTS):
         ledger.merge_responses(tables.responses.where(span == increment))
     return ledger.changes_since(started)
 
