@@ -47,10 +47,12 @@ class RunDatabases:
         taken = [name for name, _ in databases if self._spark.catalog.databaseExists(name)]
         if taken and not exist_ok:
             raise RunExistsError(f"already ingested: {', '.join(sorted(taken))}")
+        # Without this, the second of two runs that start together fails here.
+        lenient = "IF NOT EXISTS" if exist_ok else ""
         for name, folder in databases:
             folders.create(self._spark, folder)
             home = _quoted(f"{self._root}/_databases/{name}")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {home}")
+            self._spark.sql(f"CREATE DATABASE {lenient} `{name}` LOCATION {home}")
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{name}`.{self.TABLE} ({TICK_SNAPSHOTS}) "
                 f"USING parquet LOCATION {_quoted(folder)}"
