@@ -59,7 +59,7 @@ def test_one_poll_reaches_table_and_history(spark, tmp_path, symbol_file):
     assert spark.table(table).count() == Tables(spark, str(tmp_path)).ticks.count() == 103
 
 
-def test_what_an_ingest_writes_feeds_the_other_commands(spark, tmp_path, symbol_file):
+def test_what_an_ingest_writes_feeds_the_other_commands(spark, tmp_path, symbol_file, capsys):
     data, csv = ("--data", tmp_path), ("--csv-folder", tmp_path / "csv", "--store", tmp_path / "s")
     run_options = (*SERVICE, *data, "--run-time", RUN, "--database-prefix", unique_name("test"))
     pq.write_table(arrow_table(SESSIONS, TRADING_SESSIONS), tmp_path / "trading_sessions.parquet")
@@ -80,6 +80,8 @@ def test_what_an_ingest_writes_feeds_the_other_commands(spark, tmp_path, symbol_
     assert values(written("report"), "n_symbols", "symbols_done", "state") == [(2, 2, "Running")]
     run("query", "daily_bars", *data, "--output", tmp_path / "bars")
     assert values(written("bars"), "symbol", "volume") == [("N101", 10100), ("N2", 200)]
+    run("follow", "latest_prices", *data, "--target", tmp_path / "prices", "--once")
+    assert "09:01:40" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -199,3 +199,16 @@ def test_planted_faults_are_the_most_unusual_days(spark):
         ("S1", at(8).date(), "volume"),
         ("S2", at(12).date(), "range"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "rule"),
+    [
+        (models.learn_trade_side, "buy_probability BETWEEN 0 AND 1"),
+        (models.forecast_day_trades, "predicted_trades BETWEEN morning_trades AND 1e9"),
+        (models.unusual_trading_days, "score BETWEEN 0 AND 1e9"),
+    ],
+    ids=["side", "forecast", "unusual"],
+)
+def test_awkward_rows_give_finite_estimates(spark, awkward_dir, query, rule):
+    assert set(values(query(spark, awkward_dir).selectExpr(f"{rule} AS kept"), "kept")) == {True}

@@ -2,38 +2,42 @@
 
 import uuid
 from datetime import timedelta
-from functools import partial
 
 import pyarrow.parquet as pq
 
-from tests.support import RUN, arrow_table, at, attempt, buys, page_body, snapshot, tick, values
-from tickloom.schemas import API_RESPONSES, RUN_EVENTS, TICK_SNAPSHOTS, TRADE_PRINTS
-from tickloom.sinks.keyed import KeyedTable
-from tickloom.streaming import monitoring, trades
-from tickloom.streaming.triggers import append_to, landed_stream, upsert_into
+from tests.support import (
+    RUN,
+    SESSIONS,
+    arrow_table,
+    at,
+    attempt,
+    buys,
+    page_body,
+    snapshot,
+    tick,
+    values,
+)
+from tickloom.schemas import TABLES, TRADING_SESSIONS
+from tickloom.sources.tables import Tables
+from tickloom.streaming.views import VIEWS, open_view
 
 
 class Feed:
-    """A landing folder, and a job that drains it into a table."""
+    """A data folder into which rows land, and a live view that follows it."""
 
-    def __init__(self, spark, folder, schema):
-        self.spark, self.folder, self.schema = spark, folder, schema
-        (folder / "landing").mkdir()
-        self.stream = landed_stream(spark, str(folder / "landing"), schema)
-
-    def append(self, rows):
-        self.start = partial(append_to, rows, str(self.folder / "table"))
-        self.read = partial(self.spark.read.parquet, str(self.folder / "table"))
-
-    def upsert(self, updates, *key, delete_where=None):
-        table = KeyedTable(self.spark, str(self.folder / "table"), updates.schema, key)
-        self.start = partial(upsert_into, updates, table, delete_where=delete_where)
-        self.read = table.read
+    def __init__(self, spark, folder, view):
+        source = VIEWS[view][1]
+        self.folder, self.schema = folder, TABLES[source]
+        self.landing = folder / f"{source}.parquet"
+        self.landing.mkdir()
+        pq.write_table(arrow_table(SESSIONS, TRADING_SESSIONS), folder / "trading_sessions.parquet")
+        live = open_view(view, Tables(spark, str(folder)), str(folder / "view"))
+        self.start, self.read = live.start, live.read
 
     def land(self, rows):
         staged = self.folder / f"{uuid.uuid4().hex}.parquet"
         pq.write_table(arrow_table(rows, self.schema), staged)
-        staged.rename(self.folder / "landing" / staged.name)
+        staged.rename(self.landing / staged.name)
 
     def deliver(self, rows, *columns):
         self.land(rows)
@@ -50,8 +54,7 @@ class Feed:
 
 
 def test_a_running_tick_stream_picks_up_new_responses_and_skips_redelivered_ones(spark, tmp_path):
-    feed = Feed(spark, tmp_path, API_RESPONSES)
-    feed.append(trades.tick_stream(feed.stream))
+    feed = Feed(spark, tmp_path, "ticks")
     first, retried = (attempt(n, "page", page_body([None, tick()])) for n in (1, 2))
     query = feed.start(str(tmp_path / "checkpoint"), "100 milliseconds")
     feed.land([first, attempt(0, "probe", page_body([tick()]))])
@@ -63,8 +66,7 @@ def test_a_running_tick_stream_picks_up_new_responses_and_skips_redelivered_ones
 
 
 def test_trades_are_emitted_once_up_to_a_day_late_and_then_forgotten(spark, tmp_path, calendar):
-    feed = Feed(spark, tmp_path, TICK_SNAPSHOTS)
-    feed.append(trades.new_trades(feed.stream, calendar))
+    feed = Feed(spark, tmp_path, "new_trades")
     old, known, hole = tick("09:29:59"), tick("09:30:00"), tick("09:30:00", ba=200)
     first = snapshot(RUN, "AAA", [old, known]) + snapshot(at(4, "10:00"), "AAA", [known])
     assert len(feed.deliver(first)) == 3
@@ -79,8 +81,7 @@ def test_trades_are_emitted_once_up_to_a_day_late_and_then_forgotten(spark, tmp_
 
 
 def test_the_latest_price_never_steps_back(spark, tmp_path, calendar):
-    feed, day = Feed(spark, tmp_path, TICK_SNAPSHOTS), buys(3)
-    feed.upsert(trades.latest_trades(feed.stream, calendar), "symbol")
+    feed, day = Feed(spark, tmp_path, "latest_prices"), buys(3)
     columns = ("trade_date", "t", "first_seen")
     first = snapshot(at(4, "12:00"), "AAA", day)
     assert feed.deliver(first, *columns) == [(at(4).date(), "09:00:02", at(4, "12:00"))]
@@ -90,9 +91,7 @@ def test_the_latest_price_never_steps_back(spark, tmp_path, calendar):
 
 
 def test_an_alert_is_raised_updated_and_cleared(spark, tmp_path, calendar):
-    feed, day = Feed(spark, tmp_path, TICK_SNAPSHOTS), buys(4)
-    balances = trades.volume_balances(feed.stream, calendar)
-    feed.upsert(balances, "symbol", "trade_date", delete_where=trades.is_settled())
+    feed, day = Feed(spark, tmp_path, "volume_alerts"), buys(4)
     columns = ("n_trades", "missing_buy")
     assert feed.deliver(snapshot(RUN, "AAA", [day[0], day[3]]), *columns) == [(2, 200)]
     feed.forget_last_commit()
@@ -104,8 +103,7 @@ def test_a_late_print_corrects_its_bar_and_a_repeated_one_does_not(spark, tmp_pa
     def trade(trade_id, moment, price):
         return {"trade_id": trade_id, "symbol": "AAA", "traded_at": moment, "p": price, "v": 10}
 
-    feed = Feed(spark, tmp_path, TRADE_PRINTS)
-    feed.upsert(trades.minute_bars(feed.stream), "symbol", "bar_start")
+    feed = Feed(spark, tmp_path, "minute_bars")
     first = trade(1, at(9, "02:30:30"), 5)
     feed.deliver([first, trade(2, at(10, "02:30:09"), 6)])
     bars = feed.deliver(
@@ -115,8 +113,7 @@ def test_a_late_print_corrects_its_bar_and_a_repeated_one_does_not(spark, tmp_pa
 
 
 def test_error_rates_count_a_very_late_attempt_and_a_replayed_trigger_once(spark, tmp_path):
-    feed = Feed(spark, tmp_path, API_RESPONSES)
-    feed.upsert(monitoring.error_rates(feed.stream), "window_start", "stage")
+    feed = Feed(spark, tmp_path, "error_rates")
     failed = attempt(1, "page", None, status=None, error="timeout")
     feed.deliver([failed, attempt(2, "probe", "{}", finished_at=at(31))])
     feed.forget_last_commit()
@@ -132,17 +129,14 @@ def test_a_late_report_never_overwrites_a_newer_state(spark, tmp_path):
             "log_id": second, "run_ts": RUN, "logged_at": RUN.replace(second=second), "state": state
         }
 
-    feed = Feed(spark, tmp_path, RUN_EVENTS)
-    feed.upsert(monitoring.run_board(feed.stream), "run_ts")
+    feed = Feed(spark, tmp_path, "run_board")
     found = feed.deliver([report(5, "Running"), report(9, None)], "state", "ever_stopped")
     assert found == [("Running", False)]
     assert feed.deliver([report(1, "Stopped")], "state", "ever_stopped") == [("Running", True)]
 
 
 def test_progress_follows_pages_that_precede_their_probe_and_earlier_answers(spark, tmp_path):
-    feed = Feed(spark, tmp_path, API_RESPONSES)
-    tracker = monitoring.SnapshotTracker(spark, str(tmp_path))
-    feed.start, feed.read = partial(tracker.start, feed.stream), tracker.progress.read
+    feed = Feed(spark, tmp_path, "snapshot_progress")
     pages = [attempt(10 + page, "page", page_body([]), page=page) for page in (0, 1, 5)]
     columns = ("pages_planned", "pages_answered", "completed_at")
     assert feed.deliver(pages, *columns) == []

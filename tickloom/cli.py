@@ -16,7 +16,6 @@ from tickloom.jobs.polling import store_polls
 from tickloom.jobs.records import IngestRecords, Sink
 from tickloom.operators import symbol_lists
 from tickloom.plans.registry import named_queries
-from tickloom.schemas import API_RESPONSES
 from tickloom.session import build_session
 from tickloom.sinks.catalog import RunDatabases, TickTable
 from tickloom.sinks.files import write_symbol_csv
@@ -27,7 +26,7 @@ from tickloom.sources.service import TradeService, fetch_watchlists
 from tickloom.sources.symbol_file import read_symbol_file
 from tickloom.sources.tables import Tables
 from tickloom.sources.transports import HttpTransport, TransportLike
-from tickloom.streaming.triggers import landed_stream
+from tickloom.streaming.views import VIEWS, open_view
 
 Args = argparse.Namespace
 
@@ -132,9 +131,15 @@ def build_tape(spark: SparkSession, args: Args) -> None:
 def merge_runs(spark: SparkSession, args: Args) -> None:
     """Merge the runs that have landed since the last call into the stored record of trades."""
     tables = Tables(spark, args.data)
-    landed = landed_stream(spark, tables.path("api_responses"), API_RESPONSES)
     ledger = tape.TradeLedger(spark, args.target, tables.calendar)
-    ledger.follow(landed, f"{args.target}/checkpoint").awaitTermination()
+    ledger.follow(tables.stream("api_responses"), f"{args.target}/checkpoint").awaitTermination()
+
+
+def follow(spark: SparkSession, args: Args) -> None:
+    """Keep a live view, such as latest prices or error rates, current as data lands."""
+    view = open_view(args.view, Tables(spark, args.data), f"{args.target}/rows")
+    view.start(f"{args.target}/checkpoint", None if args.once else args.interval).awaitTermination()
+    view.read().show(truncate=60)
 
 
 def report(spark: SparkSession, args: Args) -> None:
@@ -170,6 +175,11 @@ def _add_account_option(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--interval", default=POLL_INTERVAL, help="time between triggers")
+    parser.add_argument("--once", action="store_true", help="do what is due now and stop")
+
+
 def _add_sink_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("databases").add_argument
     add("--database-prefix", default="", help="text before the name of each run's database")
@@ -215,8 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     symbols.add_argument("--watchlist-url")
     _add_account_option(options)
     options.add_argument("--table", default="polled_ticks", help="catalog table for the ticks")
-    options.add_argument("--interval", default=POLL_INTERVAL, help="time between polls")
-    options.add_argument("--once", action="store_true", help="poll once, store it and stop")
+    _add_trigger_options(options)
     _add_service_options(options)
 
     options = command(resume)
@@ -231,6 +240,10 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (build_tape, merge_runs, report):
         command(job, target=True)
 
+    options = command(follow, target=True)
+    options.add_argument("view", choices=VIEWS)
+    _add_trigger_options(options)
+
     options = command(query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     options.add_argument("--output", help="new Parquet folder for the result")

@@ -12,6 +12,8 @@ from tickloom.schemas import DAY_KEY
 from tickloom.workspace import materialize
 
 MORNING_ENDS = "11:30:00"
+# Keeps a forecast finite when the model was fitted to very few, nearly equal cases.
+MAX_GROWTH = 1000.0
 
 
 def forecast_cases(dated: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -61,7 +63,7 @@ def predict(cases: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Add ``predicted_trades``, never below the morning's. Without a model, the simple rule."""
     if model is None:
         return cases.withColumn("predicted_trades", twice_the_morning())
-    growth = F.exp(F.greatest("prediction", F.lit(0.0)))
+    growth = F.least(F.exp(F.greatest("prediction", F.lit(0.0))), F.lit(MAX_GROWTH))
     return model.transform(cases).withColumn("predicted_trades", F.col("morning_trades") * growth)
 
 

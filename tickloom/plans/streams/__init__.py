@@ -1,5 +1,6 @@
 """The streaming jobs, fed from stored tables. Each is stopped and restarted between deliveries."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,31 +9,18 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import seconds
 from tickloom.jobs.polling import store_polls
 from tickloom.jobs.records import IngestRecords
-from tickloom.schemas import DAY_KEY
-from tickloom.sinks.keyed import KeyedTable
 from tickloom.sinks.partitioned import read_runs, write_runs
 from tickloom.sources.tables import Tables
-from tickloom.streaming import monitoring, trades
+from tickloom.streaming import views
 from tickloom.streaming.repeats import DAY_SECONDS
 from tickloom.streaming.replay import Replay
-from tickloom.streaming.triggers import append_to, upsert_into
 from tickloom.workspace import scratch_path
 
 
-def _appended(replay: Replay, rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    path = scratch_path(spark, "appended")
-    replay.run(partial(append_to, rows, path))
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _upserted(
-    replay: Replay, updates: DataFrame, *key: str, delete_where: Column | None = None
-) -> DataFrame:
-    spark = updates.sparkSession
-    table = KeyedTable(spark, scratch_path(spark, "upserted"), updates.schema, key)
-    replay.run(partial(upsert_into, updates, table, delete_where=delete_where))
-    return table.read()
+def _filled(replay: Replay, view: Callable[..., views.LiveView], *arguments: object) -> DataFrame:
+    live = view(replay.stream, scratch_path(replay.stream.sparkSession, "view"), *arguments)
+    replay.run(live.start)
+    return live.read()
 
 
 def _shuffled(rows: DataFrame, *by: str) -> Replay:
@@ -46,7 +34,7 @@ def _in_order(rows: DataFrame, time: Column, deliveries: int = 2) -> Replay:
 def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses as a stream of typed ticks."""
     replay = _shuffled(Tables(spark, data_dir).responses, "attempt_id")
-    return _appended(replay, trades.tick_stream(replay.stream))
+    return _filled(replay, views.ticks)
 
 
 def snapshot_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,46 +50,43 @@ def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade exactly once from a stream of overlapping snapshots, late ones included."""
     tables = Tables(spark, data_dir)
     replay = _in_order(tables.ticks, F.col("run_ts"), deliveries=3)
-    return _appended(replay, trades.new_trades(replay.stream, tables.calendar))
+    return _filled(replay, views.new_trades, tables.calendar)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each symbol's latest trade, kept current while snapshots arrive in any order."""
     tables = Tables(spark, data_dir)
     replay = _shuffled(tables.ticks, "run_ts", "symbol")
-    return _upserted(replay, trades.latest_trades(replay.stream, tables.calendar), "symbol")
+    return _filled(replay, views.latest_prices, tables.calendar)
 
 
 def stream_missing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open alerts on symbols with uncollected volume; an alert clears when its holes fill."""
     tables = Tables(spark, data_dir)
     replay = _in_order(tables.ticks, F.col("run_ts"))
-    balances = trades.volume_balances(replay.stream, tables.calendar)
-    return _upserted(replay, balances, *DAY_KEY, delete_where=trades.is_settled())
+    return _filled(replay, views.volume_alerts, tables.calendar)
 
 
 def stream_snapshot_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each snapshot has come and when it was complete, as probes and pages arrive."""
     replay = _shuffled(Tables(spark, data_dir).responses, "attempt_id")
-    tracker = monitoring.SnapshotTracker(spark, scratch_path(spark, "tracker"))
-    replay.run(partial(tracker.start, replay.stream))
-    return tracker.progress.read()
+    return _filled(replay, views.snapshot_progress)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute price bars from a stream of trades with late and repeated deliveries."""
     delay = seconds(F.pmod(F.xxhash64("trade_id"), DAY_SECONDS))
     replay = _in_order(Tables(spark, data_dir).prints, F.col("traded_at") + delay)
-    return _upserted(replay, trades.minute_bars(replay.stream), "symbol", "bar_start")
+    return _filled(replay, views.minute_bars)
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's exception rate in sliding one-minute windows."""
     replay = _shuffled(Tables(spark, data_dir).responses.drop("body"), "attempt_id")
-    return _upserted(replay, monitoring.error_rates(replay.stream), "window_start", "stage")
+    return _filled(replay, views.error_rates)
 
 
 def stream_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A board of run states from reports that arrive late, twice or out of order."""
     replay = _shuffled(Tables(spark, data_dir).events, "log_id")
-    return _upserted(replay, monitoring.run_board(replay.stream), "run_ts")
+    return _filled(replay, views.run_board)

@@ -10,6 +10,7 @@ from tickloom.operators import symbol_lists, tape
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.skew import Groups
 from tickloom.operators.snapshots import assign_trade_date
+from tickloom.streaming.triggers import landed_stream
 
 
 class Tables:
@@ -23,6 +24,10 @@ class Tables:
         """Where a table lies."""
         return f"{self._data_dir}/{name}.parquet"
 
+    def stream(self, name: str) -> DataFrame:
+        """A table that is a folder, as a stream of the files that land in it."""
+        return landed_stream(self._spark, self.path(name), schemas.TABLES[name])
+
     def _read(self, name: str, **options: bool) -> DataFrame:
         declared = StructType.fromDDL(schemas.TABLES[name])
         stored = self._spark.read.schema(declared).parquet(self.path(name), **options)
