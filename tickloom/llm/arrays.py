@@ -42,6 +42,16 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def distinct_per_row(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order. ``flat`` is sorted in place, row by row."""
+    for start, end in pairwise(offsets.tolist()):
+        flat[start:end].sort()
+    new = np.ones(len(flat) + 1, bool)
+    new[1:-1] = flat[1:] != flat[:-1]
+    new[offsets] = True
+    return flat[new[:-1]], offsets_of(new[:-1])[offsets]
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each hold less than ``limit`` before their last element."""
     cuts = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()

@@ -36,6 +36,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def constant_longs(numbers: list[int]) -> Column:
+    """An array that enters the plan as one literal, however long it is."""
+    return F.from_json(F.lit(str(numbers)), "array<long>")
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {name.lower() for name in rows.columns}
@@ -140,3 +145,13 @@ def with_group_totals(
         .select(key, salts_in(F.col("salts")).alias("salt"), *totals)
     )
     return salted.join(groups, [key, "salt"]).drop("salt")
+
+
+def thinned(rows: DataFrame, limit: int, total: int, *key: Column | str) -> DataFrame:
+    """A little over ``limit`` of ``total`` rows, chosen by a hash of ``key`` that becomes ``draw``.
+
+    Ordering by ``draw`` and taking ``limit`` rows then gives a reproducible training sample,
+    without every task sending that many.
+    """
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*key), 1 << 53) / (1 << 53))
+    return drawn.where(F.col("draw") < 1.1 * limit / max(total, 1))

@@ -47,13 +47,7 @@ class MinMaxHasher:
         counts = words.counts - widths + (widths > 0)
         starts = arrays.ranges(words.offsets[:-1], counts)
         shingles = arrays.rolling_hashes(words.hashes(), starts, np.repeat(widths, counts))
-        offsets = arrays.offsets_of(counts)
-        for start, end in pairwise(offsets.tolist()):
-            shingles[start:end].sort()
-        new = np.ones(len(shingles) + 1, bool)
-        new[1:-1] = shingles[1:] != shingles[:-1]
-        new[offsets] = True
-        return shingles[new[:-1]], arrays.offsets_of(new[:-1])[offsets]
+        return arrays.distinct_per_row(shingles, arrays.offsets_of(counts))
 
     def signatures(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row of all minima and then all maxima for each non-empty set that starts there."""

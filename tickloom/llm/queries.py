@@ -4,10 +4,22 @@ The results describe texts, spans and token ids by counts and digests, which mak
 store and to compare. The operators themselves return the real thing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import frames, near_dedup, substring_dedup
+from tickloom.llm import (
+    bpe,
+    frames,
+    language_id,
+    near_dedup,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+)
+from tickloom.llm.spans import Scanner
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +35,22 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Score documents against the folder's labels.
+
+    The table has no addresses. A document's ``source`` is its host, and its ``lang`` names the
+    section of that site, as the first segment of a path commonly does.
+    """
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return quality_classifier.fit(docs, labels, F.col("source"), F.col("lang")).score(docs)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's evidence, the priors of its site, and whether it is good enough to keep."""
+    scored = judge_quality(read_documents(spark, data_dir), data_dir)
+    return scored.select("doc_id", "kept", "quality", "evidence", "host_prior", "path_prior")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that stay."""
     cut = substring_dedup.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -32,6 +60,91 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail and IP addresses, card numbers and phone numbers in each document."""
+    docs = read_documents(spark, data_dir)
+    return _span_report(pii.train(docs), docs)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is held out of training, to measure it on."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
+    model = language_id.train(docs.where("NOT held_out"), language_id.read_pieces())
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials and other random strings in each document."""
+    return _span_report(secret_scan.secret_scanner(), read_documents(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack(read_documents(spark, data_dir), bpe.ByteBpe()).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the text that they decode to."""
+    tokenizer = bpe.ByteBpe()
+    return bpe.encode(read_documents(spark, data_dir), tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     return near_dedup.near_duplicates(read_documents(spark, data_dir))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's entry in the stored rule ledger, judged by the standard policy."""
+    ledger = frames.store(quality_rules.build_ledger(read_documents(spark, data_dir)))
+    return quality_rules.apply_policy(ledger).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (quality_rules.MINIMAL.violations() != 0).alias("base_failed"),
+        "kept",
+        "failure_bits",
+        "failed_rules",
+        "policy",
+    )
+
+
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each quality rule costs under each policy."""
+    return quality_rules.ablations(quality_rules.build_ledger(read_documents(spark, data_dir)))
+
+
+def _span_report(scanner: Scanner, docs: DataFrame) -> DataFrame:
+    """Counts and a digest of the patterns' spans, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s.by_pattern)
+    return scanner.scan(docs).select(
+        "doc_id",
+        *(count(pattern.kind) for pattern in scanner.patterns),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_added"),
+    )
