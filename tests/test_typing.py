@@ -1,6 +1,7 @@
 """Reading ticks from JSON and CSV text. All corrupted text here is made up for the tests."""
 
 import json
+import re
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import HEADER, attempt, frame, page_body, tick, values
 from tickloom.functions import csv_text
-from tickloom.operators import conform, responses
-from tickloom.schemas import API_RESPONSES, SNAPSHOT_FILES, TICK, TICK_COLUMNS
+from tickloom.operators import conform, responses, symbol_lists
+from tickloom.schemas import API_RESPONSES, SNAPSHOT_FILES, TICK, TICK_COLUMNS, WATCHLIST_RESPONSES
 from tickloom.sources import archive
 
 PATH = "history/etl_ingest_time=2025-03-03_10-00-00/data_AAA.csv"
@@ -89,6 +90,68 @@ def test_the_last_of_a_repeated_key_counts(spark):
     ]
 
 
+# Column, JSON text as sent, value as typed. Null means that the tick is refused as bad_type.
+EXACT_TYPINGS = [
+    ("ba", "1234567890123456.78", Decimal("1234567890123456.78")),
+    ("ba", '"9999999999999999.99"', Decimal("9999999999999999.99")),
+    ("ba", "9999999999999999.995", None),
+    ("ba", "1.23456789012345678e15", Decimal("1234567890123456.78")),
+    ("ba", "1e999999999999", None),
+    ("p", '"1.00499999999999999999"', Decimal("1.00")),
+    ("p", "1.004" + "9" * 60, Decimal("1.00")),
+    ("p", "1.5E3", Decimal(1500)),
+    ("p", '"1.5E3"', None),
+    ("p", '"15|"', None),
+    ("cp", "-25e-3", Decimal("-0.03")),
+    ("v", "3e+2", 300),
+    ("v", "1e-400", None),
+    ("v", "300.00000000000000001", None),
+    ("v", '"300.00000000000000001"', None),
+]
+
+
+def test_numbers_keep_every_digit(spark):
+    elements = [f'{{"p":1,"v":1,"t":"09:00:00","{name}":{sent}}}' for name, sent, _ in EXACT_TYPINGS]
+    rows = flatten(spark, *(f'{{"data":[{element}]}}' for element in elements))
+    for row, element, (name, sent, typed) in zip(rows, elements, EXACT_TYPINGS, strict=True):
+        assert row[name] == typed, sent
+        assert (row.fault, row.raw) == ((None, None) if typed else ((name, "bad_type"), element))
+
+    content = f"{HEADER}\n1,300.00000000000000001,,,,,,,,09:00:00"
+    files = frame(spark, [{"file_path": PATH, "content": content}], SNAPSHOT_FILES)
+    assert archive.parse_snapshots(files).first().fault == ("v", "bad_type")
+
+
+def test_every_element_is_accepted_or_refused(spark):
+    strays = ["5.10", '"a \\"1\\" b"', "null", "true", '[{"k":1,"k":"|2"}]']
+    sound = ['{"p":1,"p":2,"v":1,"t":"09:00:00"}', '{"p":3,"v":1,"t":"09:00:00","o":{"k":1,"k":2}}']
+    rows = flatten(spark, f'{{"data": [{", ".join(strays + sound)}]}}')
+    assert [row.raw for row in rows] == [*strays, None, None]
+    assert [row.p for row in rows if not row.fault] == [2, 3]
+
+
+def test_only_one_well_formed_object_is_an_answer(spark):
+    endings = ['],"x":[{}', '],"items":[{"data":[1]}', " x", ",{}", "}"]
+    broken = ['{"data":[1]}' + ending for ending in endings]
+    broken += ['{"data":[1],2:3}', '{"data":[01]}', '{"data":[1.]}', '[{"data":[1]}]', '{"data":[1']
+    assert [row.page for row in flatten(spark, ' {"data":[1]}\n', *broken)] == [0]
+
+
+def test_schema_drift_counts_real_objects_only(spark):
+    body = '{"data": ["{\\"zz\\":1}", {"p":1,"o":{"k":1,"k":2}}, [{"y":1}]]}'
+    drift = responses.schema_drift(frame(spark, [attempt(0, "page", body)], API_RESPONSES))
+    found = values(drift, "field", "json_type", "n_ticks", "n_absent")
+    assert found == [("o", "object", 1, 0), ("p", "number", 1, 0)]
+
+
+def test_a_watchlist_category_must_be_an_object(spark):
+    category = {"ListStockCode": ["AAA", None, 'B"1']}
+    bodies = [{"category": [json.dumps(category)]}, {"category": [category, 5]}]
+    rows = [{"account_id": n, "status": 200, "body": json.dumps(x)} for n, x in enumerate(bodies)]
+    found = symbol_lists.watchlist_readings(frame(spark, rows, WATCHLIST_RESPONSES))
+    assert values(found, "account_id", "codes") == [(1, category["ListStockCode"])]
+
+
 def test_a_line_has_one_decimal_unless_it_needs_two(spark):
     rows = [tick(p=8000.05, cp=-50, a=None, ba=10**10, hl=True), tick(a='x,"y"', hl=None)]
     lines = frame(spark, rows, TICK).select(csv_text.tick_line().alias("line"))
@@ -133,7 +196,7 @@ valid_ticks = st.fixed_dictionaries(
 
 @settings(max_examples=4, deadline=None, database=None)
 @given(st.lists(valid_ticks, min_size=10, max_size=40))
-def test_writing_and_reading_csv_gives_the_same_ticks(spark, ticks):
+def test_a_tick_is_the_same_from_a_table_a_file_and_a_page(spark, ticks):
     lines = [row[0] for row in frame(spark, ticks, TICK).select(csv_text.tick_line()).collect()]
     files = frame(
         spark, [{"file_path": PATH, "content": f"{HEADER}\n{''.join(lines)}"}], SNAPSHOT_FILES
@@ -141,3 +204,9 @@ def test_writing_and_reading_csv_gives_the_same_ticks(spark, ticks):
     parsed = conform.accepted(archive.parse_snapshots(files))
     expected = [(pos, *(one[name] for name in TICK_COLUMNS)) for pos, one in enumerate(ticks)]
     assert values(parsed, "row_pos", *TICK_COLUMNS) == expected
+
+    quoted = json.dumps({"data": ticks}, default="{:f}".format)
+    bare = re.sub(r'"(-?[0-9.]+)"', r"\1", quoted)
+    for body in (quoted, bare):
+        rows = flatten(spark, body)
+        assert [(row.pos, *(row[name] for name in TICK_COLUMNS)) for row in rows] == expected

@@ -1,46 +1,17 @@
 """Strict reading of a reply's ``status`` and JSON ``body`` columns with declared schemas."""
 
-import math
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions import json_text
+from tickloom.functions.csv_text import tick_texts
+from tickloom.functions.json_text import MARK, json_object, let
 from tickloom.schemas import NUMBER_COLUMNS, TICK_COLUMNS
 
-# Plain decimal text, or the form 1.803182E8 that Spark gives to a large number it reads as text.
-_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]+)?|[1-9]\.[0-9]+E-?[0-9]{1,3})\z"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def json_object(text: Column, schema: str) -> Column:
-    """The text as a struct if it is exactly one well-formed object of that schema, else null.
-
-    ``from_json`` alone returns the first fields of cut-off text and ignores whatever follows the
-    closing brace. Parsing the text inside an envelope exposes both.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<struct<{schema}>>, closed boolean, unparsed string",
-        _STRICT,
-    )
-    return _let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["closed"] & parsed["unparsed"].isNull() & (F.size(parsed["items"]) == 1),
-            F.get(parsed["items"], 0),
-        ),
-    )
+# A number that a double may not hold exactly: one with over 15 characters, or with an exponent.
+_BEYOND_DOUBLES = r"[0-9][0-9.]{0,14}+[0-9.eE]"
 
 
 def announced_total() -> Column:
@@ -51,12 +22,21 @@ def announced_total() -> Column:
 @cache
 def probe_total() -> Column:
     """The number of trades that a good probe reply announces. A failure is null, never zero."""
-    total = _let(announced_total(), lambda value: F.when(value >= 0, value))
+    total = let(announced_total(), lambda value: F.when(value >= 0, value))
     return F.when(F.col("status") == 200, total)
 
 
-def _data(element: str) -> Column:
-    return json_object(F.col("body"), f"data array<{element}>")["data"]
+def _array(key: str, element: str) -> Column:
+    return json_object(F.col("body"), f"{key} array<{element}>")[key]
+
+
+def _marked_array(key: str) -> Column:
+    """The elements of the body's array ``key`` as marked values. No element can make this fail."""
+    return json_object(json_text.marked(F.col("body")), f"`{MARK}{key}` array<string>")[MARK + key]
+
+
+def _if_object(element: Column) -> Column:
+    return F.when(element.startswith("{"), element)
 
 
 def _tick_type(number: str) -> str:
@@ -64,63 +44,71 @@ def _tick_type(number: str) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def _read_numbers(texts: Column) -> Column:
-    def value(name: str) -> Column:
-        text = texts[name]
-        if name not in NUMBER_COLUMNS:
-            return text
-        return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(text != "", math.nan)
+def _tick_texts(element: Column) -> Column:
+    def texts(values: Column) -> Column:
+        sent = F.array(*(values[MARK + name] for name in TICK_COLUMNS))
+        numeric = F.lit([name in NUMBER_COLUMNS for name in TICK_COLUMNS])
+        return F.zip_with(sent, numeric, read)
+
+    def read(value: Column, numeric: Column) -> Column:
+        return F.when(numeric, json_text.number_text(value)).otherwise(json_text.value_text(value))
 
-    return F.struct(*(value(name).alias(name) for name in TICK_COLUMNS))
+    schema = ", ".join(f"`{MARK}{name}` string" for name in TICK_COLUMNS)
+    return let(let(F.from_json(_if_object(element), schema), texts), tick_texts)
 
 
 @cache
 def page_elements() -> Column:
     """The JSON text of each element of the body's ``data`` array; null without such an array."""
-    return _data("string")
+    return F.transform(_marked_array("data"), json_text.as_sent)
 
 
 @cache
 def page_ticks() -> Column:
-    """The body's ``data`` array as structs of doubles and texts; null without such an array.
+    """The body's ``data`` array, each element as ``doubles`` or as ``texts``; null without one.
 
-    What should be a number and is none becomes NaN, and an element that is no object has only
-    nulls. A page goes to a slower reader only if the faster one fails on it: first for a number
-    that came as something else, then for an element that is no object.
+    Doubles are fast, and serve a page of objects whose numbers are all bare and short. Any other
+    page is read element by element, as the texts that were sent. There, an element that is no
+    object has only nulls.
     """
-    as_texts = _tick_type("string")
-    one_by_one = F.transform(_data("variant"), lambda one: F.try_variant_get(one, "$", as_texts))
-    texts = F.coalesce(_data(as_texts), one_by_one)
-    return F.coalesce(_data(_tick_type("double")), F.transform(texts, _read_numbers))
+    doubles, texts = _tick_type("double"), _tick_type("string")
+
+    def paired(*both: Column) -> Column:
+        return F.arrays_zip(*both).cast(f"array<struct<doubles {doubles}, texts {texts}>>")
+
+    quick = F.when(~F.col("body").rlike(_BEYOND_DOUBLES), _array("data", doubles))
+    exact = F.transform(_marked_array("data"), _tick_texts)
+    return F.coalesce(
+        paired(quick, F.array().cast(f"array<{texts}>")),
+        paired(F.array().cast(f"array<{doubles}>"), exact),
+    )
 
 
 def page_members() -> Column:
-    """The body's ``data`` array as maps from key to variant; null for what is no object."""
-    members = "map<string, variant>"
-    one_by_one = F.transform(page_elements(), lambda one: F.from_json(one, members))
-    return F.coalesce(_data(members), one_by_one)
+    """The ``fields`` and their JSON ``kinds`` of each object in the body's ``data`` array."""
+
+    def described(members: Column) -> Column:
+        return F.struct(
+            F.transform(F.map_keys(members), lambda key: F.substr(key, F.lit(2))).alias("fields"),
+            F.transform(F.map_values(members), json_text.json_type).alias("kinds"),
+        )
+
+    objects = F.filter(_marked_array("data"), lambda element: element.startswith("{"))
+    return F.transform(objects, lambda one: let(F.from_json(one, "map<string, string>"), described))
 
 
 @cache
 def is_good_page() -> Column:
     """Whether a reply has status 200 and a well-formed body with a ``data`` array."""
     # Skipping over objects is much cheaper than copying their text.
-    has_array = _data("struct<t string>").isNotNull() | page_elements().isNotNull()
+    has_array = _array("data", "struct<t string>").isNotNull() | _marked_array("data").isNotNull()
     return F.col("status").eqNullSafe(200) & has_array
 
 
 @cache
 def watchlist_codes() -> Column:
     """The stock codes of a watchlist's first category, unchanged; null without such an array."""
-    categories = json_object(F.col("body"), "category array<string>")["category"]
-    return json_object(F.get(categories, 0), "ListStockCode array<string>")["ListStockCode"]
-
-
-def json_type(variant_schema: Column) -> Column:
-    """The JSON name for a ``schema_of_variant``: string, number, boolean, null, array or object."""
-    kind = F.lower(F.substring_index(variant_schema, "<", 1))
-    return (
-        F.when(kind.isNull() | (kind == "void"), "null")
-        .when(kind.isin("string", "boolean", "array", "object"), kind)
-        .otherwise("number")
-    )
+    codes = "ListStockCode array<string>"
+    among_sound_ones = F.get(_array("category", f"struct<{codes}>"), 0)
+    first = let(F.get(_marked_array("category"), 0), lambda one: json_text.value_text(_if_object(one)))
+    return F.coalesce(among_sound_ones["ListStockCode"], json_object(first, codes)["ListStockCode"])

@@ -13,26 +13,44 @@ from tickloom.functions.times import is_proper_time
 from tickloom.schemas import NUMBER_COLUMNS, TICK_COLUMNS, TICK_TYPES
 
 PLAIN_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+(?:\.0+)?\z"
 
 
-def _typed_value(name: str, sent: Column, numbers_as_text: bool) -> Column:
+def _from_text(name: str, text: Column) -> Column:
     kind = TICK_TYPES[name]
     if kind == "string":
-        return F.when(sent != "", sent)
+        return F.when(text != "", text)
     if kind == "boolean":
-        return F.when(F.lower(sent).isin("true", "false"), sent.try_cast(kind))
-    number = F.when(sent.rlike(PLAIN_NUMBER), sent) if numbers_as_text else sent
+        return F.when(F.lower(text).isin("true", "false"), text.try_cast(kind))
     if kind == "int":
-        return F.when(number.try_cast("double") % 1 == 0, sent.try_cast("double").try_cast(kind))
-    return number.try_cast(kind)
+        return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(kind))
+
+
+def _from_double(name: str, number: Column) -> Column:
+    kind = TICK_TYPES[name]
+    return (F.when(number % 1 == 0, number) if kind == "int" else number).try_cast(kind)
+
+
+def _sent(name: str, with_doubles: bool) -> tuple[Column, Column]:
+    """One value of the struct column ``sent``, as text and as a double. At most one is not null."""
+    sent, no_double = F.col("sent"), F.lit(None).cast("double")
+    if not with_doubles:
+        return sent[name], no_double
+    if name in NUMBER_COLUMNS:
+        return sent["texts"][name], sent["doubles"][name]
+    return F.coalesce(sent["doubles"][name], sent["texts"][name]), no_double
 
 
 @cache
-def typed_tick(numbers_as_text: bool) -> Column:
+def typed_tick(with_doubles: bool) -> Column:
     """The struct column ``sent`` in the declared types; an empty or unfitting value is null."""
-    sent = F.col("sent")
-    typed = (_typed_value(name, sent[name], numbers_as_text).alias(name) for name in TICK_COLUMNS)
-    return F.struct(*typed)
+
+    def typed(name: str) -> Column:
+        text, number = _sent(name, with_doubles)
+        return F.coalesce(_from_double(name, number), _from_text(name, text)).alias(name)
+
+    return F.struct(*map(typed, TICK_COLUMNS))
 
 
 def _required_values() -> dict[str, Column]:
@@ -64,13 +82,10 @@ def _first_fault(was_sent: dict[str, Column]) -> Column:
 
 
 @cache
-def typing_fault(numbers_as_text: bool) -> Column:
+def typing_fault(with_doubles: bool) -> Column:
     """The fault of the first tick column that fails against the struct ``sent``; else null."""
-    sent = F.col("sent")
-    doubles = () if numbers_as_text else NUMBER_COLUMNS
-    return _first_fault(
-        {n: sent[n].isNotNull() if n in doubles else sent[n] != "" for n in TICK_COLUMNS}
-    )
+    sent = {name: _sent(name, with_doubles) for name in TICK_COLUMNS}
+    return _first_fault({n: number.isNotNull() | (text != "") for n, (text, number) in sent.items()})
 
 
 @cache

@@ -1,24 +1,21 @@
 """Enforcing the declared tick types, on ticks from any source."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tickloom.functions.ticks import typed_tick, typing_fault
 from tickloom.operators.tuning import expand_once
 
 
 def conform_ticks(raw: DataFrame) -> DataFrame:
-    """Replace the struct ``sent``, of texts or doubles, by ten typed tick columns and a ``fault``.
+    """Replace the struct ``sent``, from a line or a page, by ten typed tick columns and a ``fault``.
 
     A value that does not fit is null in its own column only. ``fault`` is null for a valid tick and
     otherwise names the first failing column and the reason.
     """
-    numbers_as_text = raw.schema["sent"].dataType["p"].dataType == StringType()
-    typed = expand_once(raw, typed_tick(numbers_as_text))
-    return typed.withColumn("fault", typing_fault(numbers_as_text)).drop("sent")
+    with_doubles = "doubles" in raw.schema["sent"].dataType.names
+    typed = expand_once(raw, typed_tick(with_doubles))
+    return typed.withColumn("fault", typing_fault(with_doubles)).drop("sent")
 
 
 def accepted(ticks: DataFrame) -> DataFrame:
@@ -33,4 +30,8 @@ def refused(ticks: DataFrame, *place: str) -> DataFrame:
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; repeats stay and a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    if len(frames) == 1:
+        return frames[0]
+    # Halving keeps the plan shallow when there are many.
+    half = len(frames) // 2
+    return stack(*frames[:half]).unionByName(stack(*frames[half:]), allowMissingColumns=True)
