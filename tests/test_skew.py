@@ -64,10 +64,10 @@ def test_a_sliced_scan_equals_a_walk_row_by_row(spark, hot_groups):
     assert found == sorted(walked_one_by_one(skewed_rows()))
 
 
-def test_hot_groups_beyond_the_broadcast_bound_are_still_whole(spark, hot_groups, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 1)
+def test_the_threshold_rises_until_all_hot_groups_fit_the_list(spark, hot_groups, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 4)
     groups, found = scan(frame(spark, skewed_rows(), ROWS))
-    assert values(groups.hot, "key") == ["hot"]
+    assert (groups.hot_rows, values(groups.hot)) == (87, [("hot", 4)])
     assert found == sorted(walked_one_by_one(skewed_rows()))
 
 

@@ -1,5 +1,7 @@
 """Forecasting a symbol's trades of the day from its morning, to budget the closing run's pages."""
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +14,6 @@ from tickloom.schemas import DAY_KEY
 from tickloom.workspace import materialize
 
 MORNING_ENDS = "11:30:00"
-# Keeps a forecast finite when the model was fitted to very few, nearly equal cases.
-MAX_GROWTH = 1000.0
 
 
 def forecast_cases(dated: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -60,11 +60,15 @@ def twice_the_morning() -> Column:
 
 
 def predict(cases: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
-    """Add ``predicted_trades``, never below the morning's. Without a model, the simple rule."""
+    """Add ``predicted_trades``, never below the morning's.
+
+    The simple rule stands in without a model, and for a forecast that is not a finite number.
+    """
     if model is None:
         return cases.withColumn("predicted_trades", twice_the_morning())
-    growth = F.least(F.exp(F.greatest("prediction", F.lit(0.0))), F.lit(MAX_GROWTH))
-    return model.transform(cases).withColumn("predicted_trades", F.col("morning_trades") * growth)
+    forecast = F.col("morning_trades") * F.exp(F.greatest("prediction", F.lit(0.0)))
+    finite = F.when(forecast < math.inf, forecast).otherwise(twice_the_morning())
+    return model.transform(cases).withColumn("predicted_trades", finite)
 
 
 def log_error(predicted: DataFrame) -> DataFrame:

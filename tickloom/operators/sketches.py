@@ -56,19 +56,18 @@ def trade_value_quantiles(rows: DataFrame) -> DataFrame:
         .groupBy("symbol", value.cast("double").alias("rounded"))
         .agg(F.min(value).alias("exact"))
     )
-    result = (
+    found = F.percentile_approx("value", list(levels.values()), QUANTILE_ACCURACY)
+    exact = F.coalesce("exact", F.col("rounded").cast("decimal(20,2)"))
+    return (
         prints.distinct()
         .withColumn("value", value.cast("double"))
         .groupBy("symbol")
-        .agg(F.count("*").alias("n_trades"), *_quantiles("value", **levels))
+        .agg(F.count("*").alias("n_trades"), found.alias("found"))
+        .select("symbol", "n_trades", F.posexplode("found").alias("level", "rounded"))
+        .join(huge, ["symbol", "rounded"], "left")
+        .groupBy("symbol", "n_trades")
+        .agg(*(F.max(F.when(F.col("level") == n, exact)).alias(x) for n, x in enumerate(levels)))
     )
-    for name in levels:
-        result = (
-            result.join(huge.withColumnRenamed("rounded", name), ["symbol", name], "left")
-            .withColumn(name, F.coalesce("exact", F.col(name).cast("decimal(20,2)")))
-            .drop("exact")
-        )
-    return result.select("symbol", "n_trades", *levels)
 
 
 def latency_quantiles(responses: DataFrame) -> DataFrame:

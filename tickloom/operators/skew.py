@@ -19,10 +19,9 @@ from tickloom.functions.numbers import div, div_up
 HOT_GROUP_SETTING = "spark.tickloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
-# Bounds the broadcast list of hot keys. A group that misses the list is still processed whole, and
-# it holds less than one part in MAX_HOT_GROUPS of all rows.
+# Bounds the broadcast list of hot keys, and the salts of one. Where the usual threshold would
+# exceed it, the threshold rises to this share of all rows, which fewer groups than this can pass.
 MAX_HOT_GROUPS = 20_000
-MAX_SALTS = 4096
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -59,16 +58,19 @@ class Groups:
         spark = rows.sparkSession
         hot_rows = hot_group_rows(spark)
         size = F.col("_size")
-        heaviest = (
-            rows.groupBy(*keys)
-            .agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
-            .where(size > hot_rows)
-            .orderBy(size.desc())
-            .limit(MAX_HOT_GROUPS)
-            .select(*keys, F.least(div_up(size, hot_rows), F.lit(MAX_SALTS)).alias("_salts"))
-        )
-        found = heaviest.toArrow()
-        hot = F.broadcast(spark.createDataFrame(found, heaviest.schema)) if len(found) else None
+        sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
+
+        def above(limit: int) -> DataFrame:
+            heaviest = sizes.where(size > limit).orderBy(size.desc()).limit(MAX_HOT_GROUPS)
+            return heaviest.select(*keys, div_up(size, limit).alias("_salts"))
+
+        found = above(hot_rows).toArrow()
+        if sum(found["_salts"].to_pylist()) > MAX_HOT_GROUPS:
+            hot_rows = max(hot_rows, sizes.agg(div_up(F.sum(size), MAX_HOT_GROUPS)).first()[0])
+            found = above(hot_rows).toArrow()
+        if not len(found):
+            return cls(tuple(keys), hot_rows, None)
+        hot = F.broadcast(spark.createDataFrame(found, above(hot_rows).schema))
         return cls(tuple(keys), hot_rows, hot)
 
     def blocks(self, position: Column, rows_each: int = 1) -> Column:

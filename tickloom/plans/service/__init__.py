@@ -42,7 +42,7 @@ def live_service_source(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     service = TradeService.replaying(tables.responses)
     source = LiveSource(spark, service, scratch_path(spark, "landing"))
-    landed = source.poll(_recorded_lists(tables), "replay")
+    landed = source.poll(tables.listed, "replay")
     return landed.select(*REQUEST_KEY, "try_no", "outcome", "status", "error", "body")
 
 

@@ -1,7 +1,6 @@
 -- uses: lists, planned
 WITH wanted AS (
-    SELECT run_ts, symbol, 'probe' AS stage, 0 AS page
-    FROM lists WHERE run_ts IN (SELECT run_ts FROM api_responses)
+    SELECT run_ts, symbol, 'probe' AS stage, 0 AS page FROM lists
     UNION ALL
     SELECT run_ts, symbol, 'page', page FROM planned SEMI JOIN lists USING (run_ts, symbol)
 )
