@@ -19,6 +19,12 @@ def test_a_text_file_keeps_its_order_blanks_and_repeats(spark, tmp_path):
     assert file_entries(spark, path) == list(enumerate(["BBB", "", "AAA", "b c", "BBB"]))
 
 
+def test_a_text_file_keeps_its_byte_order_mark(spark, tmp_path):
+    path = tmp_path / "symbols.txt"
+    path.write_text("AAA\nBBB", encoding="utf-8-sig")
+    assert file_entries(spark, path) == [(0, "\N{BYTE ORDER MARK}AAA"), (1, "BBB")]
+
+
 def test_a_text_file_read_in_many_splits_keeps_its_order(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"})
     lines = [f"S{n}" for n in range(100)] + [""] * 200 + ["LAST"]

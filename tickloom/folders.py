@@ -1,7 +1,7 @@
 """Folder bookkeeping on any file system that the Spark session can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A file system setting, from the session or else from the cluster."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -40,6 +45,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def marked(spark: SparkSession, root: str, marker: str = COMMIT_MARKER) -> list[str]:
     """Sorted names of the folders directly under ``root`` that hold the marker file."""
     file_system, pattern = _resolve(spark, f"{root}/*/{marker}")
@@ -63,5 +75,10 @@ def kept_on_failure(spark: SparkSession, parent: str, stem: str) -> Iterator[str
     """A new folder under ``parent`` that is removed again if the block ends without an error."""
     path = f"{parent}/{unique_name(stem)}"
     yield path
+    remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has named and made itself, in this run."""
     file_system, own_folder = _resolve(spark, path)
     file_system.delete(own_folder, True)

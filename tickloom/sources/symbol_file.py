@@ -1,10 +1,12 @@
 """The symbol file: plain text with one symbol per line."""
 
+from codecs import BOM_UTF8
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom import folders
 from tickloom.functions.times import local_time
 
 
@@ -15,10 +17,13 @@ def read_symbol_file(spark: SparkSession, path: str, run_ts: datetime) -> DataFr
     bytes, plus one, so a large file is read in parallel and still keeps its order.
     """
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"),
+        "value",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("arrival"),
     )
     within_split = F.row_number().over(Window.partitionBy("split").orderBy("arrival")) - 1
     line_no = F.col("split") * 2 + within_split
-    return lines.select(local_time(run_ts).alias("run_ts"), line_no.alias("line_no"), "line")
+    # Spark's reader drops a byte order mark, which is part of the first line.
+    mark = "\ufeff" if folders.first_bytes(spark, path, len(BOM_UTF8)) == BOM_UTF8 else ""
+    line = F.concat(F.when(line_no == 0, mark).otherwise(""), "value").alias("line")
+    return lines.select(local_time(run_ts).alias("run_ts"), line_no.alias("line_no"), line)
