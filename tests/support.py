@@ -111,6 +111,11 @@ def exchange(url, headers):
     return 200, page_body(newest_first[start : start + asked["size"]], len(newest_first))
 
 
+def partly_down(url, headers):
+    """:func:`exchange` without the symbol ``N2`` and without any second page."""
+    return (503, "") if "N2?" in url or "page=1" in url else exchange(url, headers)
+
+
 def values(result, *columns):
     """The rows of a frame as sorted tuples, or as sorted values for one column."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -5,8 +5,9 @@ import pytest
 
 from tests.support import RUN, SESSIONS, arrow_table, values
 from tickloom.cli import main
+from tickloom.jobs.records import IngestRecords
 from tickloom.schemas import TRADING_SESSIONS
-from tickloom.sinks.jdbc import IN_PROCESS_URL, SqlDatabase
+from tickloom.sinks.jdbc import SqlDatabase, SqlRunHistory, in_process_url
 from tickloom.sources.service import EXAMPLE_URL
 from tickloom.sources.tables import Tables
 from tickloom.workspace import unique_name
@@ -25,19 +26,24 @@ def symbol_file(tmp_path):
     return path
 
 
-def test_a_watchlist_ingest_also_loads_a_sql_database(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def sql(spark, monkeypatch):
+    monkeypatch.setenv("DATABASE", url := in_process_url())
+    return SqlRunHistory(spark, SqlDatabase(url))
+
+
+def test_a_watchlist_ingest_also_loads_a_sql_database(spark, tmp_path, monkeypatch, sql):
     monkeypatch.setenv("ACCOUNT_TOKEN", "made-up")
-    monkeypatch.setenv("DATABASE", IN_PROCESS_URL)
     prefix = unique_name("test")
     run(
         *("ingest-watchlist", *SERVICE, "--data", tmp_path, "--run-time", "2025-03-03 10:00:00"),
         *("--watchlist-url", "https://lists.example/watchlist"),
         *("--account-token-env", "ACCOUNT_TOKEN"),
-        *("--database-prefix", prefix, "--jdbc-url-env", "DATABASE"),
+        *("--database-prefix", prefix, "--jdbc-url-env", "DATABASE", "--table-per-symbol"),
     )
     ticks = spark.table(f"{prefix}etl_ingest_time_2025_03_03_10_00_00.ticks")
     assert values(ticks.groupBy("symbol").count()) == [("N120", 120), ("N3", 3)]
-    assert SqlDatabase(IN_PROCESS_URL).read_table(spark, "data_N120").count() == 120
+    assert sql.database.read_table(spark, f"{sql.runs()[0]}.data_N120").count() == 120
 
 
 def test_a_file_ingest_writes_files_and_objects(spark, tmp_path, symbol_file):
@@ -52,11 +58,31 @@ def test_a_file_ingest_writes_files_and_objects(spark, tmp_path, symbol_file):
         assert lengths == [3, 102]
 
 
-def test_one_poll_reaches_table_and_history(spark, tmp_path, symbol_file):
-    table = unique_name("test")
-    targets = ("--data", tmp_path, "--table", table)
-    run("poll", *SERVICE, *targets, "--symbol-file", symbol_file, "--once")
-    assert spark.table(table).count() == Tables(spark, str(tmp_path)).ticks.count() == 103
+def test_a_poll_after_a_resume_keeps_the_resumed_run_in_every_sink(spark, tmp_path, symbol_file, sql):
+    table, data = unique_name("test"), ("--data", tmp_path)
+    poll = ("poll", *SERVICE, *data, "--table", table, "--symbol-file", symbol_file, "--once")
+    poll += ("--jdbc-url-env", "DATABASE", "--csv-to", tmp_path / "csv")
+    run(*poll, "--transport", "tests.support:partly_down")
+    assert spark.table(table).count() == Tables(spark, str(tmp_path)).ticks.count() == 100
+    first = spark.table(table).first().run_ts
+    run("resume", *SERVICE, *data, "--run-time", first, "--database-prefix", unique_name("test"))
+    run(*poll)
+
+    for sink in (spark.table(table), Tables(spark, str(tmp_path)).ticks, sql.read()):
+        assert values(sink.groupBy("run_ts", "symbol").count(), "count") == [2, 2, 101, 101]
+    lengths = [len(path.read_text().splitlines()) for path in (tmp_path / "csv").glob("*/*")]
+    assert sorted(lengths) == [3, 3, 102, 102]
+    statuses = IngestRecords(spark, str(tmp_path)).statuses()
+    assert values(statuses, "state", "n_unanswered") == [("Running", 0), ("Running", 2)]
+
+
+def test_a_poll_without_a_sign_in_is_stopped(spark, tmp_path):
+    watchlist = ("--watchlist-url", "https://lists.example/watchlist")
+    run("poll", *SERVICE, "--data", tmp_path, "--table", unique_name("test"), *watchlist, "--once")
+    records = IngestRecords(spark, str(tmp_path))
+    reports = values(records.tables().events, "logged_at", "state", "detail")
+    assert [row[1:] for row in reports] == [("Starting", None), ("Stopped", "the sign-in has lapsed")]
+    assert values(records.statuses().drop("run_ts")) == [("Stopped", 0, 0, 0, 0, 0, None)]
 
 
 def test_what_an_ingest_writes_feeds_the_other_commands(spark, tmp_path, symbol_file, capsys):
@@ -85,7 +111,8 @@ def test_what_an_ingest_writes_feeds_the_other_commands(spark, tmp_path, symbol_
 
 
 @pytest.mark.parametrize(
-    ("command", "table"), [("load-archive", "history"), ("build-tape", "tape"), ("report", "")]
+    ("command", "table"),
+    [("load-archive", "history"), ("build-tape", "tape"), ("compact", "ticks"), ("report", "")],
 )
 def test_a_batch_command_writes_its_table(spark, tmp_path, awkward_dir, command, table):
     run(command, "--data", awkward_dir, "--target", tmp_path)

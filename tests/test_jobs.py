@@ -17,6 +17,8 @@ from tests.support import (
     file_states,
     frame,
     page_body,
+    partly_down,
+    plan_of,
     snapshot,
     tick,
     values,
@@ -28,6 +30,7 @@ from tickloom.jobs.polling import store_polls
 from tickloom.jobs.records import IngestRecords
 from tickloom.operators import monitoring
 from tickloom.schemas import API_RESPONSES, TICK_SNAPSHOTS
+from tickloom.sinks import days
 from tickloom.sinks.catalog import RunDatabases, RunExistsError, TickTable
 from tickloom.sinks.partitioned import read_runs, write_runs
 from tickloom.sources.service import EXAMPLE_URL, TradeService
@@ -106,6 +109,21 @@ def test_the_daily_ingest_fails_with_its_sink_and_doubles_nothing_when_rerun(spa
         assert uploaded.read_bytes() == (disk / LABEL / uploaded.name).read_bytes()
 
 
+def test_a_rerun_on_which_a_symbol_is_down_leaves_the_sinks_agreeing(spark, tmp_path, job):
+    targets = [str(tmp_path / "disk"), str(tmp_path / "store")]
+    for service in (SERVICE, replace(SERVICE, transport=partly_down)):
+        replace(job, service=service).from_symbol_file(symbol_file(spark, "N2", "N3"), *targets, RUN)
+    found = ingest.read_deliveries(job.databases.read(), *targets)
+    assert values(found, "symbol", "table_rows", "file_rows") == [("N2", 2, 2), ("N3", 3, 3)]
+
+
+def test_ticks_are_numbered_once_for_all_sinks(spark, tmp_path):
+    plans = []
+    sinks = [lambda ticks: plans.append(plan_of(ticks.select("row_pos")))] * 2
+    IngestRecords(spark, str(tmp_path)).deliver(one_page(spark, RUN, buys(2)), sinks)
+    assert [plan.split("InMemoryRelation")[0].count("Window") for plan in plans] == [0, 0]
+
+
 def test_a_poll_that_fails_between_sinks_is_replayed_without_doubling(spark, tmp_path):
     table = TickTable(spark, unique_name("test"), str(tmp_path / "table"))
     history = str(tmp_path / "history")
@@ -132,9 +150,6 @@ def test_a_poll_that_fails_between_sinks_is_replayed_without_doubling(spark, tmp
 
 
 def test_resuming_fetches_only_what_has_no_answer(spark, tmp_path, job):
-    def partly_down(url, headers):
-        return (503, "") if "N2?" in url or "page=1" in url else exchange(url, headers)
-
     faulty = replace(job, service=replace(SERVICE, transport=partly_down))
     faulty.from_watchlists(watchlists(spark, 200, "N150", "N2"), RUN)
     before = job.records.tables()
@@ -195,8 +210,8 @@ def test_rebuilding_one_day_of_the_tape_leaves_the_others(spark, tmp_path, calen
         no_files, ticks.limit(0), one_page(spark, NEXT_DAY, day), calendar, str(tmp_path)
     )
     assert file_states(tmp_path / "tape" / "trade_date=2025-03-03") == first_day
-    days = tape.read_tape(spark, str(tmp_path)).groupBy("trade_date")
-    built = days.agg({"seq": "max", "*": "count"})
+    by_day = tape.read_tape(spark, str(tmp_path)).groupBy("trade_date")
+    built = by_day.agg({"seq": "max", "*": "count"})
     assert values(built) == [(RUN.date(), 2, 2), (NEXT_DAY.date(), 3, 3)]
 
 
@@ -229,7 +244,7 @@ def test_a_merge_stopped_while_swapping_a_day_loses_nothing(spark, tmp_path, cal
         raise OSError("machine lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
-        patch.setattr(tape, "overwrite", stop_after_clearing_the_day)
+        patch.setattr(days, "overwrite", stop_after_clearing_the_day)
         ledger.merge(stored(spark, later, day[2:]))
     ledger.merge(stored(spark, later, day[2:]))
     assert values(ledger.read(), "ba", "first_seen") == [(100, RUN), (200, RUN), (300, later)]

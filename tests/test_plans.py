@@ -5,8 +5,20 @@ import re
 import pytest
 
 from tests.support import plan_of
-from tickloom.plans import market, monitoring, prints, service, snapshots, storage, symbols, tape
+from tickloom.operators.tape import trade_sightings
+from tickloom.plans import (
+    market,
+    models,
+    monitoring,
+    prints,
+    service,
+    snapshots,
+    storage,
+    symbols,
+    tape,
+)
 from tickloom.plans.registry import named_queries
+from tickloom.sources.tables import Tables
 
 READ_ONLY_AREAS = {area.__name__ for area in (market, monitoring, prints, snapshots, symbols, tape)}
 READ_ONLY = [
@@ -64,3 +76,12 @@ def test_splitting_hot_groups_does_not_read_the_table_twice(spark, small_dir, ho
     final_plan = plan_of(result).split("== Initial Plan ==")[0]
     assert "_carry" in final_plan
     assert final_plan.count("FileScan") == 1
+
+
+def test_the_tape_counts_runs_with_plain_hash_aggregates(spark, small_dir):
+    plan = plan_of(trade_sightings(Tables(spark, small_dir).dated_ticks))
+    assert not re.search("collect_set|ObjectHashAggregate|SortAggregate", plan)
+
+
+def test_value_quantiles_take_two_scans(spark, small_dir):
+    assert plan_of(models.approx_trade_value_quantiles(spark, small_dir)).count("FileScan") == 2

@@ -8,9 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, at, buys, file_states, frame, snapshot, tick, values
+from tests.support import HEADER, at, buys, file_states, frame, plan_of, snapshot, tick, values
 from tickloom import objects, workspace
-from tickloom.operators.tuning import is_small
 from tickloom.schemas import SNAPSHOT_FILES, TICK_SNAPSHOTS
 from tickloom.sinks import files
 from tickloom.sinks.catalog import RunDatabases, RunExistsError, TickTable
@@ -72,6 +71,8 @@ def test_each_run_has_its_own_database_and_a_taken_name_is_refused(spark, tmp_pa
     databases.write(runs, both)
     assert spark.table(table).dtypes == early.dtypes
     assert values(spark.table(table)) == values(early)
+    assert values(databases.read_and_unregister()) == values(both)
+    assert spark.catalog.listDatabases(f"{prefix}*") == []
 
 
 def test_a_tick_table_replaces_single_runs_and_outlives_its_catalog_entry(spark, tmp_path):
@@ -131,7 +132,8 @@ def test_listing_finds_every_object_but_those_a_lost_task_left_unfinished(spark,
 
 
 def test_a_listing_is_never_taken_for_small(spark, tmp_path):
-    assert not is_small(archive.read_archive_folder(spark, str(tmp_path)))
+    found = archive.read_archive_folder(spark, str(tmp_path))
+    assert "Broadcast" not in plan_of(found.join(found.select("file_path"), "file_path"))
 
 
 def test_a_missing_archive_is_an_error_rather_than_empty(spark, tmp_path):
@@ -163,6 +165,15 @@ def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, monkeypatch
     assert database.read_table(spark, table).count() == 3
 
 
+def test_a_sql_table_is_read_in_equal_shares(spark):
+    database, table = SqlDatabase.of_session(spark), unique_name("test")
+    ticks = stored(spark, EARLY, **{"O'HOT": 2500}, **{f"S{n}": 3 for n in range(500)})
+    database.replace_table(ticks, table)
+    found = database.read_table(spark, table)
+    assert values(found.groupBy(F.spark_partition_id()).count(), "count") == [1000] * 4
+    assert values(found) == values(ticks)
+
+
 def test_each_symbol_can_have_its_own_sql_table(spark):
     database = SqlDatabase.of_session(spark)
     database.replace_symbol_tables(stored(spark, EARLY, AAA=2, B2=1))
@@ -196,6 +207,16 @@ def test_a_keyed_table_upserts_deletes_replays_and_compacts(spark, tmp_path):
     assert dict(values(table.read())) == {"a": 2, "d": 4}
 
 
+def test_a_keyed_table_expires_only_its_own_superseded_versions(spark, tmp_path):
+    foreign = tmp_path / "0-notes"
+    foreign.mkdir()
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2)
+    for version in range(8):
+        table.upsert(spark.range(version, version + 1), version)
+    assert values(table.read(), "id") == list(range(8))
+    assert len(list(tmp_path.iterdir())) == 5 and foreign.exists()
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     written = workspace.materialize(spark.range(3), "test").inputFiles()
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)

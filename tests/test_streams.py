@@ -1,9 +1,12 @@
 """Streams, one delivery at a time. The query is stopped and restarted after every delivery."""
 
+import os
 import uuid
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     RUN,
@@ -12,14 +15,17 @@ from tests.support import (
     at,
     attempt,
     buys,
+    frame,
     page_body,
     snapshot,
     tick,
     values,
 )
-from tickloom.schemas import TABLES, TRADING_SESSIONS
+from tickloom.schemas import TABLES, TICK_SNAPSHOTS, TRADING_SESSIONS
 from tickloom.sources.tables import Tables
-from tickloom.streaming.views import VIEWS, open_view
+from tickloom.streaming.replay import DELIVERY_ROWS_SETTING, Replay
+from tickloom.streaming.triggers import TRIGGER_BYTES_SETTING
+from tickloom.streaming.views import VIEWS, new_trades, open_view
 
 
 class Feed:
@@ -144,3 +150,48 @@ def test_progress_follows_pages_that_precede_their_probe_and_earlier_answers(spa
     found = feed.deliver([attempt(2, "probe", page_body([], 199))], *columns)
     assert found == [(2, 2, pages[1]["finished_at"])]
     assert feed.deliver([attempt(1, "probe", page_body([], 0))], *columns) == []
+
+
+def daily_snapshots():
+    return [snapshot(session["close_ts"], "AAA", buys(50)) for session in SESSIONS]
+
+
+def peak_state(progress):
+    states = [trigger["stateOperators"][0] for trigger in progress]
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in states)
+    return max(state["numRowsTotal"] for state in states)
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_a_backlog_loses_nothing_and_drains_in_bounded_state_if_it_can(spark, tmp_path, in_order):
+    plain, landing = spark.newSession(), tmp_path / "tick_snapshots.parquet"
+    plain.conf.set(TRIGGER_BYTES_SETTING, "1")
+    landing.mkdir()
+    pq.write_table(arrow_table(SESSIONS, TRADING_SESSIONS), tmp_path / "trading_sessions.parquet")
+    for day, rows in enumerate(daily_snapshots()):
+        pq.write_table(arrow_table(rows, TICK_SNAPSHOTS), path := landing / f"{day}.parquet")
+        landed = path.stat().st_mtime + (day if in_order else -day) - 60
+        os.utime(path, (landed, landed))
+
+    view = open_view("new_trades", Tables(plain, str(tmp_path)), str(tmp_path / "view"))
+    query = view.start(str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert view.read().count() == 50 * len(SESSIONS)
+    if in_order:
+        assert len(query.recentProgress) >= len(SESSIONS)
+        assert peak_state(query.recentProgress) <= 110
+
+
+def test_a_long_replay_keeps_about_two_days_of_state(spark, tmp_path, calendar, settings):
+    settings({DELIVERY_ROWS_SETTING: "30"})
+    ticks = frame(spark, [row for rows in daily_snapshots() for row in rows], TICK_SNAPSHOTS)
+    replay = Replay.in_order(ticks, str(tmp_path / "feed"), F.col("run_ts"))
+    view, queries = new_trades(replay.stream, str(tmp_path / "view"), calendar), []
+
+    def start(checkpoint):
+        queries.append(view.start(checkpoint))
+        return queries[-1]
+
+    replay.run(start)
+    assert view.read().count() == ticks.count()
+    assert peak_state(trigger for query in queries for trigger in query.recentProgress) <= 110

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.defaults import MAX_CONCURRENT_REQUESTS, POLL_INTERVAL
 from tickloom.functions.times import exchange_now
 from tickloom.jobs import archive_load, ingest, reports, tape
-from tickloom.jobs.polling import store_polls
+from tickloom.jobs.compaction import CompactHistory
+from tickloom.jobs.polling import Poller, store_polls
 from tickloom.jobs.records import IngestRecords, Sink
-from tickloom.operators import symbol_lists
 from tickloom.plans.registry import named_queries
 from tickloom.session import build_session
 from tickloom.sinks.catalog import RunDatabases, TickTable
 from tickloom.sinks.files import write_symbol_csv
-from tickloom.sinks.jdbc import SqlDatabase
+from tickloom.sinks.jdbc import SqlDatabase, SqlRunHistory
 from tickloom.sinks.partitioned import write_runs
-from tickloom.sources.live import LiveSource
+from tickloom.sources.live import LiveSource, on_every_trigger
 from tickloom.sources.service import TradeService, fetch_watchlists
 from tickloom.sources.symbol_file import read_symbol_file
 from tickloom.sources.tables import Tables
@@ -59,12 +59,15 @@ def _run_time(args: Args) -> datetime:
     return (args.run_time or exchange_now()).replace(microsecond=0)
 
 
+def _sql_history(spark: SparkSession, args: Args) -> SqlRunHistory | None:
+    if not args.jdbc_url_env:
+        return None
+    return SqlRunHistory(spark, SqlDatabase(os.environ[args.jdbc_url_env]), args.table_per_symbol)
+
+
 def _ingest(spark: SparkSession, args: Args, *own_sinks: Sink) -> ingest.Ingest:
-    sinks = list(own_sinks)
-    if args.jdbc_url_env:
-        database = SqlDatabase(os.environ[args.jdbc_url_env])
-        one_table = partial(database.replace_table, table=args.jdbc_table)
-        sinks.append(one_table if args.jdbc_table else database.replace_symbol_tables)
+    sql = _sql_history(spark, args)
+    sinks = [*own_sinks, sql.write] if sql else own_sinks
     records = IngestRecords(spark, args.data)
     databases = RunDatabases(spark, records.history, args.database_prefix)
     return ingest.Ingest(_service(args), databases, records, sinks, vars(args).get("first"))
@@ -86,24 +89,23 @@ def ingest_file(spark: SparkSession, args: Args) -> None:
 def poll(spark: SparkSession, args: Args) -> None:
     """Poll the service at an interval and store every poll as its own snapshot."""
     records, interval = IngestRecords(spark, args.data), None if args.once else args.interval
+    source = LiveSource(spark, _service(args), records.landing)
+    poller = Poller(source, records)
 
-    def list_symbols(run_ts: datetime) -> DataFrame:
+    def poll_now(run_ts: datetime, name: str) -> None:
         if args.symbol_file:
-            lines = read_symbol_file(spark, args.symbol_file, run_ts)
-            records.keep("symbol_lines", lines)
-            return symbol_lists.listed_symbols(symbol_lists.file_entries(lines))
-        watchlists = _watchlists(spark, args, run_ts)
-        records.keep("watchlist_responses", watchlists)
-        return symbol_lists.listed_symbols(symbol_lists.watchlist_entries(watchlists))
+            poller.from_symbol_file(read_symbol_file(spark, args.symbol_file, run_ts), name)
+        else:
+            poller.from_watchlists(_watchlists(spark, args, run_ts), name)
 
-    source = LiveSource(spark, _service(args), records.landing)
     table = TickTable(spark, args.table, f"{args.data}/table")
     sinks = [table.write, partial(write_runs, root=records.history)]
-    polling = source.start_polling(list_symbols, f"{args.data}/checkpoints/poll", interval)
+    targets = {"sql": _sql_history(spark, args), "csv_to": args.csv_to}
+    polling = on_every_trigger(spark, poll_now, f"{args.data}/checkpoints/poll", interval)
     if args.once:
         polling.awaitTermination()
     checkpoint = f"{args.data}/checkpoints/store"
-    storing = store_polls(source.read_stream(), sinks, records, checkpoint, interval)
+    storing = store_polls(source.read_stream(), sinks, records, checkpoint, interval, **targets)
     if args.once:
         storing.awaitTermination()
     else:
@@ -135,6 +137,14 @@ def merge_runs(spark: SparkSession, args: Args) -> None:
     ledger.follow(tables.stream("api_responses"), f"{args.target}/checkpoint").awaitTermination()
 
 
+def compact(spark: SparkSession, args: Args) -> None:
+    """Copy the run history into a store that holds each tick once, and show what that saves."""
+    tables = Tables(spark, args.data)
+    history = CompactHistory(spark, args.target, tables.calendar)
+    history.add(tables.ticks)
+    history.report().orderBy("trade_date", ascending=False).show()
+
+
 def follow(spark: SparkSession, args: Args) -> None:
     """Keep a live view, such as latest prices or error rates, current as data lands."""
     view = open_view(args.view, Tables(spark, args.data), f"{args.target}/rows")
@@ -180,11 +190,15 @@ def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="do what is due now and stop")
 
 
-def _add_sink_options(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument_group("databases").add_argument
-    add("--database-prefix", default="", help="text before the name of each run's database")
+def _add_sql_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("SQL database, with one schema per run").add_argument
     add("--jdbc-url-env", help="environment variable with the JDBC URL of a database to also load")
-    add("--jdbc-table", help="one SQL table for all symbols, instead of data_<symbol> for each")
+    add("--table-per-symbol", action="store_true", help="data_<symbol> instead of one table")
+
+
+def _add_sink_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--database-prefix", default="", help="text before each run's database name")
+    _add_sql_options(parser)
 
 
 def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
@@ -225,8 +239,10 @@ def build_parser() -> argparse.ArgumentParser:
     symbols.add_argument("--watchlist-url")
     _add_account_option(options)
     options.add_argument("--table", default="polled_ticks", help="catalog table for the ticks")
+    options.add_argument("--csv-to", nargs="+", default=(), help="folders or buckets for CSV files")
     _add_trigger_options(options)
     _add_service_options(options)
+    _add_sql_options(options)
 
     options = command(resume)
     options.add_argument("--run-time", type=datetime.fromisoformat, required=True)
@@ -237,7 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(load_archive, target=True)
     options.add_argument("--archive", help="archive folder; the table snapshot_files by default")
 
-    for job in (build_tape, merge_runs, report):
+    for job in (build_tape, merge_runs, compact, report):
         command(job, target=True)
 
     options = command(follow, target=True)

@@ -1,5 +1,6 @@
 """Names of databases, tables, folders, files and page addresses, and how to read them back."""
 
+from datetime import datetime
 from string import Formatter
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ RUN_LABEL_PREFIX = "etl_ingest_time_"
 TABLE_PREFIX = "data_"
 FILE_SUFFIX = ".csv"
 
+RUN_LABEL = rf"{RUN_LABEL_PREFIX}\d{{4}}(?:_\d\d){{5}}"
+
 _YEAR = r"(?!0000)\d{4}"
 _HIVE_STAMP = rf"={_YEAR}-\d\d-\d\d_\d\d-\d\d-\d\d"
 _FLAT_STAMP = rf"_{_YEAR}_\d\d_\d\d_\d\d_\d\d_\d\d"
@@ -34,6 +37,11 @@ def run_label(run_ts: Column) -> Column:
     return F.concat(F.lit(RUN_LABEL_PREFIX), _clock_text(run_ts, {"-": "_", " ": "_", ":": "_"}))
 
 
+def label_of(run_ts: datetime) -> str:
+    """:func:`run_label` of one wall-clock time."""
+    return f"{RUN_LABEL_PREFIX}{run_ts:%Y_%m_%d_%H_%M_%S}"
+
+
 def run_stamp(run_ts: Column) -> Column:
     """``yyyy-MM-dd_HH-mm-ss``: the value of a run's ``etl_ingest_time=`` partition."""
     return _clock_text(run_ts, {" ": "_", ":": "-"})

@@ -9,7 +9,7 @@ from tickloom.operators.conform import accepted, refused, stack
 from tickloom.operators.skew import Groups
 from tickloom.operators.snapshots import renumber
 from tickloom.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, TICK
-from tickloom.sinks.partitioned import read_partitioned, replace_partitions
+from tickloom.sinks.days import DayTable
 from tickloom.sources.archive import file_fault, parse_snapshots, read_archive_folder
 from tickloom.workspace import cached, side_by_side
 
@@ -38,31 +38,43 @@ def load_archive(
 ) -> None:
     """Load an archive folder, or a table of its files, into ``<target>/history``.
 
-    The table is divided by trading day, and a load replaces the days that it brings, so give it all
-    files of those days. Refused files and lines go to ``<target>/quarantine``.
+    The table is divided by trading day, and a load replaces only the snapshots that it brings, so
+    an archive can be loaded in parts. Refused files and lines go to ``<target>/quarantine``.
     """
     files = read_archive_folder(spark, archive) if isinstance(archive, str) else archive
     refused_files = files.select("file_path", file_fault().alias("reject_reason")).dropna()
+    history_day = calendar.trade_date(F.col("run_ts"))
+    quarantine_day = calendar.trade_date(path_run(F.col("file_path")))
     with cached(parse_snapshots(files)) as lines:
-        history = best_copies(accepted(lines)).withColumn(
-            "trade_date", calendar.trade_date(F.col("run_ts"))
-        )
-        quarantine = stack(refused(lines, "file_path", "row_pos"), refused_files).withColumn(
-            "trade_date", calendar.trade_date(path_run(F.col("file_path")))
-        )
-        order = ("symbol", "run_ts", "row_pos")
+        history = best_copies(accepted(lines)).withColumn("trade_date", history_day)
+        refusals = stack(refused(lines, "file_path", "row_pos"), refused_files)
+        quarantine = refusals.withColumn("trade_date", quarantine_day)
+        seen = files.select("file_path", quarantine_day.alias("trade_date"))
+        snapshots = accepted(lines).select(*SNAPSHOT_KEY, history_day.alias("trade_date"))
         side_by_side(
             spark,
-            lambda: replace_partitions(history, f"{target}/history", "trade_date", *order),
-            lambda: replace_partitions(quarantine, f"{target}/quarantine", "trade_date"),
+            lambda: _replace(_history(spark, target), snapshots.distinct(), history, *SNAPSHOT_KEY),
+            lambda: _replace(_quarantine(spark, target), seen, quarantine, "file_path"),
         )
 
 
+def _replace(table: DayTable, keys: DataFrame, rows: DataFrame, *key: str) -> None:
+    table.amend(keys, lambda held: held.join(keys, list(key), "left_anti").unionByName(rows))
+
+
+def _history(spark: SparkSession, target: str) -> DayTable:
+    return DayTable(spark, f"{target}/history", HISTORY, ("symbol", "run_ts", "row_pos"))
+
+
+def _quarantine(spark: SparkSession, target: str) -> DayTable:
+    return DayTable(spark, f"{target}/quarantine", QUARANTINE)
+
+
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     """The table that :func:`load_archive` wrote."""
-    return read_partitioned(spark, f"{target}/history", HISTORY)
+    return _history(spark, target).read()
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """What :func:`load_archive` refused. ``row_pos`` is null where it refused a whole file."""
-    return read_partitioned(spark, f"{target}/quarantine", QUARANTINE)
+    return _quarantine(spark, target).read()

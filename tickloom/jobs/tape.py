@@ -6,22 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import folders
 from tickloom.functions.ticks import is_valid_tick, value_fault
 from tickloom.functions.times import exchange_now, local_time
 from tickloom.operators import tape
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.conform import stack
 from tickloom.operators.responses import answered_ticks
-from tickloom.schemas import SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADES, TRADE_KEY
-from tickloom.sinks.partitioned import overwrite, read_partitioned, replace_partitions, write_runs
+from tickloom.operators.skew import Groups
+from tickloom.operators.snapshots import assign_trade_date
+from tickloom.schemas import DAY_KEY, SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADES, TRADE_KEY
+from tickloom.sinks import partitioned
+from tickloom.sinks.days import DayTable
 from tickloom.sources.archive import parse_snapshots
 from tickloom.streaming.triggers import start
-from tickloom.workspace import cached, side_by_side
+from tickloom.workspace import cached, materialize, side_by_side
 
 _SEEN = "first_seen timestamp_ntz, last_seen timestamp_ntz"
 TAPE = f"symbol string, trade_date date, seq bigint, {TICK}, {_SEEN}, n_runs bigint"
 LEDGER = f"{TRADES}, {_SEEN}, inserted_at timestamp_ntz, updated_at timestamp_ntz"
+_TAPE_ORDER = ("trade_date", "symbol", "seq")
 
 
 def _is_conformed(ticks: DataFrame) -> bool:
@@ -66,26 +69,21 @@ def build_tape(
     """
     columns = (*SNAPSHOT_COLUMNS, "fault", "raw")
     from_files, from_pages = parse_snapshots(files), answered_ticks(responses)
-    parsed = from_files.select(*columns).union(from_pages.select(*columns))
-    trades = tape.trade_runs(_usable(parsed, calendar).union(_usable(ticks, calendar))).select(
-        *TRADE_KEY,
-        F.array_min("runs").alias("first_seen"),
-        F.array_max("runs").alias("last_seen"),
-        F.size("runs").cast("bigint").alias("n_runs"),
+    parsed = materialize(from_files.select(*columns).union(from_pages.select(*columns)), "parsed")
+    trades = tape.trade_sightings(_usable(parsed, calendar).union(_usable(ticks, calendar)))
+    days = Groups.measure(assign_trade_date(stack(parsed, ticks), calendar), DAY_KEY)
+    ordered = tape.sequence_trades(trades, days)
+    quarantine = _unusable(parsed, calendar).union(_unusable(ticks, calendar))
+    side_by_side(
+        ticks.sparkSession,
+        lambda: partitioned.replace_partitions(ordered, f"{target}/tape", *_TAPE_ORDER),
+        lambda: partitioned.write_runs(quarantine, f"{target}/quarantine"),
     )
-    with cached(parsed), cached(trades):
-        ordered = tape.sequence_trades(trades)
-        quarantine = _unusable(parsed, calendar).union(_unusable(ticks, calendar))
-        side_by_side(
-            ticks.sparkSession,
-            lambda: replace_partitions(ordered, f"{target}/tape", "trade_date", "symbol", "seq"),
-            lambda: write_runs(quarantine, f"{target}/quarantine"),
-        )
 
 
 def read_tape(spark: SparkSession, target: str) -> DataFrame:
     """The table that :func:`build_tape` wrote."""
-    return read_partitioned(spark, f"{target}/tape", TAPE)
+    return partitioned.read_partitioned(spark, f"{target}/tape", TAPE)
 
 
 class TradeLedger:
@@ -93,24 +91,19 @@ class TradeLedger:
 
     A merge inserts unknown trades, widens ``first_seen`` and ``last_seen`` of known ones and
     deletes none, so the order of runs and repeats of a run do not matter. It rewrites only the days
-    that it touches. One writer at a time.
-
-    Replacing a folder is not atomic, so a merge first commits the new days to a journal. If it is
-    stopped later, the next merge takes that journal as further input and nothing is lost.
+    that it touches, and can be repeated if it was stopped. Refused ticks are added to
+    ``<root>/quarantine``, once each. One writer at a time.
     """
 
-    _ABSORBED = "_ABSORBED"
-
     def __init__(self, spark: SparkSession, root: str, calendar: TradingCalendar):
         self._spark = spark
         self._calendar = calendar
-        self._table = f"{root}/trades"
-        self._journal = f"{root}/journal"
+        self._table = DayTable(spark, f"{root}/trades", LEDGER, ("symbol", "t"))
         self._quarantine = f"{root}/quarantine"
 
     def read(self) -> DataFrame:
         """All trades, with the times of the merges that inserted and last changed them."""
-        return read_partitioned(self._spark, self._table, LEDGER)
+        return self._table.read()
 
     def changes_since(self, moment: datetime) -> DataFrame:
         """All trades, labelled inserted, updated or unchanged against the table at ``moment``."""
@@ -130,12 +123,12 @@ class TradeLedger:
         return start(writer, checkpoint, interval)
 
     def merge_responses(self, responses: DataFrame) -> datetime:
-        """Merge the page answers of whole runs of the request log."""
+        """Merge the page answers in a part of the request log."""
         with cached(answered_ticks(responses)) as ticks:
             return self.merge(ticks)
 
     def merge(self, ticks: DataFrame) -> datetime:
-        """Merge whole runs of stored or conformed ticks, and return the time of this merge."""
+        """Merge stored or conformed ticks, and return the time of this merge."""
         now = exchange_now()
         dated = _usable(ticks, self._calendar)
         sightings = dated.select(
@@ -145,37 +138,20 @@ class TradeLedger:
             F.lit(None).cast("timestamp_ntz").alias("inserted_at"),
             F.lit(None).cast("timestamp_ntz").alias("updated_at"),
         )
+
+        def merged(known: DataFrame) -> DataFrame:
+            return self._combine(known.unionByName(sightings), local_time(now))
+
         side_by_side(
-            self._spark,
-            lambda: self._merge_into_table(sightings, local_time(now)),
-            lambda: write_runs(_unusable(ticks, self._calendar), self._quarantine),
+            self._spark, lambda: self._table.amend(sightings, merged), lambda: self._refuse(ticks)
         )
         return now
 
-    def _merge_into_table(self, sightings: DataFrame, now: Column) -> None:
-        spark, read = self._spark, self._spark.read.schema(LEDGER).parquet
-        if not folders.exists(spark, self._table):
-            trades = self._combine(sightings, now)
-            replace_partitions(trades, self._table, "trade_date", "symbol", "t")
-            return
-        absorbed = set(folders.marked(spark, self._journal, self._ABSORBED))
-        stopped = [
-            f"{self._journal}/{name}"
-            for name in folders.marked(spark, self._journal)
-            if name not in absorbed
-        ]
-        incoming = stack(sightings, *map(read, stopped))
-        # There are no more of these than the calendar has sessions.
-        days = [row.trade_date for row in incoming.select("trade_date").distinct().collect()]
-        if not days:
-            return
-        known = self.read().where(F.col("trade_date").isin(days))
-        merged = self._combine(known.unionByName(incoming), now)
-        with folders.kept_on_failure(spark, self._journal, "merge") as journal:
-            merged.sortWithinPartitions("trade_date", "symbol", "t").write.parquet(journal)
-            overwrite(read(journal), self._table, "trade_date")
-            for earlier in stopped:
-                folders.touch(spark, f"{earlier}/{self._ABSORBED}")
+    def _refuse(self, ticks: DataFrame) -> None:
+        source = F.lit("page" if _is_conformed(ticks) else "snapshot")
+        refusals = _unusable(ticks, self._calendar).withColumn("source", source)
+        known = partitioned.same_runs(refusals, self._quarantine, refusals.schema)
+        partitioned.append_runs(refusals.subtract(known), self._quarantine)
 
     @staticmethod
     def _combine(rows: DataFrame, now: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.functions import times
 from tickloom.functions.numbers import div, div_up, or_zero, sum_where
 from tickloom.operators.responses import valid_rows_per_page
 from tickloom.operators.skew import Groups, adaptive_join
-from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, SNAPSHOT_KEY, STOPPED
+from tickloom.schemas import GAVE_UP, PAGE, PROBE, REQUEST_KEY, RUNNING, SNAPSHOT_KEY, STOPPED
 
 _LOAD_SLICE_MICROS = 100_000
 
@@ -207,3 +207,19 @@ def failure_bursts(responses: DataFrame, gap_seconds: int = 1) -> DataFrame:
             F.count_distinct("symbol").alias("n_symbols"),
         )
     )
+
+
+def poll_statuses(runs: DataFrame, listed: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """State, size, errors and duration of each ``(run_ts, failure)``, also if it fetched nothing."""
+    unanswered = F.count_if(F.col("outcome") == GAVE_UP).alias("n_unanswered")
+    done = valid_rows_per_page(fetch_log).where(F.col("n_rows") > 0)
+    parts = (
+        listed.groupBy("run_ts").agg(F.count("*").alias("n_symbols")),
+        run_durations(fetch_log),
+        fetch_log.groupBy("run_ts").agg(unanswered),
+        done.groupBy("run_ts").agg(F.count_distinct("symbol").alias("symbols_done")),
+    )
+    counts = ("n_symbols", "probe_errors", "page_errors", "n_unanswered", "symbols_done")
+    state = F.when(F.isnull("failure"), RUNNING).otherwise(STOPPED).alias("state")
+    joined = reduce(lambda rows, part: rows.join(part, "run_ts", "left"), parts, runs)
+    return joined.select("run_ts", state, *map(or_zero, counts), "duration_s")

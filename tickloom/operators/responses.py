@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickloom.defaults import PAGE_SIZE
 from tickloom.functions import bodies
 from tickloom.functions.numbers import div, or_zero, sum_where
-from tickloom.operators.conform import conform_ticks, stack
-from tickloom.operators.tuning import evaluate_once, spread
-from tickloom.schemas import PAGE, PROBE, REQUEST_KEY, SNAPSHOT_KEY, TICK_COLUMNS
+from tickloom.operators.conform import accepted, conform_ticks, stack
+from tickloom.operators.skew import Groups
+from tickloom.operators.tuning import deal, evaluate_once
+from tickloom.schemas import OK, PAGE, PROBE, REQUEST_KEY, SNAPSHOT_KEY, TICK_COLUMNS
 
 PAGE_KEY = (*SNAPSHOT_KEY, "page")
 
@@ -34,24 +35,28 @@ def probe_answers(responses: DataFrame) -> DataFrame:
     probes = responses.where(F.col("stage") == PROBE).select(
         *SNAPSHOT_KEY, "attempt_id", "status", "body"
     )
-    parsed = evaluate_once(spread(probes), total=bodies.probe_total())
+    parsed = evaluate_once(probes, total=bodies.probe_total())
     good_attempt = F.when(F.isnotnull("total"), F.col("attempt_id"))
     return parsed.groupBy(*SNAPSHOT_KEY).agg(F.min_by("total", good_attempt).alias("total"))
 
 
-def page_answers(responses: DataFrame) -> DataFrame:
+def page_answers(responses: DataFrame, *carried: str) -> DataFrame:
     """The ``body`` of every page request's answer.
 
-    Spark keeps one attempt per request and task before it shuffles, so repeats cost no traffic.
+    Spark keeps one attempt per request and task before it shuffles, so repeats cost no traffic. A
+    body that was judged when it was fetched is not parsed for this again.
     """
+    good = bodies.is_good_page()
+    if "outcome" in responses.columns:
+        good = F.coalesce(F.col("outcome") == OK, good)
     attempt = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("attempt_id"))
-    answers = (
+    return (
         ok_attempts(responses, PAGE)
-        .where(bodies.is_good_page())
+        .where(good)
         .withColumn("attempt", attempt)
         .where(F.col("attempt") == 1)
+        .select(*PAGE_KEY, "body", *carried)
     )
-    return spread(answers.select(*PAGE_KEY, "body"))
 
 
 def keep_active_symbols(probes: DataFrame) -> DataFrame:
@@ -67,13 +72,12 @@ def last_page(total: Column, page_size: int = PAGE_SIZE) -> Column:
 def plan_pages(probes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page request for each page of each active symbol, with its ``expected_rows``."""
     last, block = last_page(F.col("total"), page_size), F.col("block")
-    # Expanding in two steps keeps the arrays short, whatever total the service announces.
+    # Expanding in two steps shares out the work, whatever total the service announces.
     blocks = F.sequence(F.lit(0), last, F.lit(_PAGES_PER_BLOCK))
     pages = F.sequence(block, F.least(block + (_PAGES_PER_BLOCK - 1), last))
     remaining = F.col("total") - F.col("page") * page_size
     return (
-        keep_active_symbols(probes)
-        .withColumn("block", F.explode(blocks))
+        deal(keep_active_symbols(probes).withColumn("block", F.explode(blocks)), "symbol", "block")
         .withColumn("page", F.explode(pages))
         .select(
             *SNAPSHOT_KEY,
@@ -96,7 +100,7 @@ def flatten_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     text of an invalid element.
     """
     elements = pages.select("*", F.posexplode(bodies.page_ticks()).alias("pos", "sent"))
-    element_text = F.coalesce(F.get(bodies.page_elements(), "pos"), F.lit("null"))
+    element_text = F.get(bodies.page_elements(), "pos")
     return (
         conform_ticks(elements)
         .withColumns(
@@ -114,6 +118,17 @@ def answered_ticks(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     return flatten_pages(page_answers(responses), page_size)
 
 
+def number_snapshots(ticks: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The valid ones of flattened ticks, with ``row_pos`` counting them by page and position."""
+    groups = Groups.measure(ticks, SNAPSHOT_KEY)
+    return groups.scan(
+        accepted(ticks).drop("row_pos"),
+        order_by=["page", "pos"],
+        slice_by=groups.blocks(F.col("page"), page_size),
+        number="row_pos",
+    )
+
+
 def _good_pages_by_tick(replies: DataFrame) -> DataFrame:
     """Conformed ticks for counting. Every page has one ``opener`` row, invalid if it is empty."""
     elements = (
@@ -126,7 +141,7 @@ def _good_pages_by_tick(replies: DataFrame) -> DataFrame:
 
 def valid_rows_per_page(responses: DataFrame) -> DataFrame:
     """``n_rows``, the valid ticks of each page answer. Only counts are shuffled, never bodies."""
-    attempts = spread(ok_attempts(responses, PAGE).select(*PAGE_KEY, "attempt_id", "body"))
+    attempts = ok_attempts(responses, PAGE).select(*PAGE_KEY, "attempt_id", "body")
     # A repeated log row is counted once for each of its copies.
     return (
         _good_pages_by_tick(attempts)
@@ -173,7 +188,7 @@ def judge_attempts(responses: DataFrame) -> DataFrame:
 
 def open_requests(listed: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The requests that listed symbols still lack an answer to, and how they have fared so far."""
-    replies = spread(responses.select(*REQUEST_KEY, "attempt_id", "status", "body"))
+    replies = responses.select(*REQUEST_KEY, "attempt_id", "status", "body")
     history = (
         judge_attempts(replies)
         .distinct()
@@ -223,17 +238,11 @@ def page_drift(responses: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per run, the keys and JSON types of the ticks that the service sent."""
-    members = F.col("members")
     # Nearly all ticks share a few shapes, so count shapes before splitting them into fields.
     shapes = (
         page_answers(responses)
-        .select("run_ts", F.explode(bodies.page_members()).alias("members"))
-        .where(members.isNotNull())
-        .groupBy(
-            "run_ts",
-            F.map_keys(members).alias("fields"),
-            F.transform(F.map_values(members), F.schema_of_variant).alias("kinds"),
-        )
+        .select("run_ts", F.inline(bodies.page_members()))
+        .groupBy("run_ts", "fields", "kinds")
         .agg(F.count("*").alias("n_ticks"))
     )
     later_fields = F.slice("fields", F.col("index") + 2, F.size("fields"))
@@ -241,7 +250,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     counts = (
         shapes.select("*", F.posexplode(F.array_append("fields", None)).alias("index", "field"))
         .where(F.isnull("field") | ~F.array_contains(later_fields, F.col("field")))
-        .groupBy("run_ts", "field", bodies.json_type(F.get("kinds", "index")).alias("json_type"))
+        .groupBy("run_ts", "field", F.get("kinds", "index").alias("json_type"))
         .agg(F.sum("n_ticks").alias("n_ticks"))
     )
     own_count = F.when(F.isnull("field"), F.col("n_ticks"))

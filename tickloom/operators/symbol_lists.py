@@ -14,7 +14,7 @@ from tickloom.functions.numbers import div, div_up, or_zero, sum_where
 from tickloom.functions.symbols import is_blank, is_safe_symbol, strip
 from tickloom.functions.times import epoch_seconds
 from tickloom.operators.skew import Groups, adaptive_join
-from tickloom.operators.tuning import evaluate_once, spread
+from tickloom.operators.tuning import evaluate_once
 from tickloom.schemas import SNAPSHOT_KEY, TICK_COLUMNS
 
 # Lets a run be sized without parsing its responses.
@@ -23,11 +23,24 @@ _TYPICAL_WATCHLIST_CODES = 20
 
 def watchlist_readings(watchlists: DataFrame) -> DataFrame:
     """The responses that state a watchlist, possibly an empty one, as the array ``codes``."""
-    answered = spread(watchlists.where(F.col("status") == 200))
+    answered = watchlists.where(F.col("status") == 200)
     parsed = evaluate_once(answered, codes=watchlist_codes())
     return parsed.where(F.isnotnull("codes")).drop("status", "body")
 
 
+def watchlist_failures(watchlists: DataFrame) -> DataFrame:
+    """One row per run. ``failure`` says why none of its watchlists could be read, or is null."""
+    status = F.col("status")
+    stated = F.when(status == 200, watchlist_codes()).isNotNull()
+    cause = (
+        F.when(F.bool_or("stated"), None)
+        .when(F.bool_or(status.isin(401, 403)), "the sign-in has lapsed")
+        .otherwise("no watchlist could be read")
+    )
+    judged = watchlists.select("run_ts", status, stated.alias("stated"))
+    return judged.groupBy("run_ts").agg(cause.alias("failure"))
+
+
 def symbols_from_watchlist(watchlists: DataFrame) -> DataFrame:
     """Every code of a run's watchlists, unchanged, numbered by response and array position."""
     runs = Groups.measure(watchlists, ["run_ts"], F.lit(_TYPICAL_WATCHLIST_CODES))

@@ -38,6 +38,15 @@ def merge_snapshots(dated: DataFrame) -> DataFrame:
     )
 
 
+def trade_sightings(dated: DataFrame) -> DataFrame:
+    """Each trade with the first and last run that saw it, and how many runs did."""
+    return dated.select(*TRADE_KEY, "run_ts").distinct().groupBy(*TRADE_KEY).agg(
+        F.min("run_ts").alias("first_seen"),
+        F.max("run_ts").alias("last_seen"),
+        F.count("*").alias("n_runs"),
+    )
+
+
 def trade_runs(dated: DataFrame) -> DataFrame:
     """Each trade with the sorted ``runs`` that hold it, which are at most the runs of one day."""
     return dated.groupBy(*TRADE_KEY).agg(F.sort_array(F.collect_set("run_ts")).alias("runs"))

@@ -3,24 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark cuts neither files nor shuffle output much finer than this, whatever the rows cost.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark, going by its size estimate, would leave cores idle on these rows."""
-    if rows.isStreaming:
-        return False
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate < cores * _SMALLEST_SPLIT_BYTES
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. Larger inputs are split anyway and are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
-
 
 def deal(rows: DataFrame, *by: str) -> DataFrame:
     """Hash rows over all tasks, and keep Spark from merging those that get few bytes."""

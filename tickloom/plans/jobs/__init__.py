@@ -5,12 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs import archive_load, ingest, reports, tape
-from tickloom.jobs.polling import compare_sinks, store_polls
+from tickloom.functions.times import local_time, plain_trade_date
+from tickloom.jobs import archive_load, ingest, reports, resume, tape
+from tickloom.jobs.compaction import CompactHistory
+from tickloom.jobs.polling import Poller, compare_deliveries, compare_sinks, store_polls
 from tickloom.jobs.records import IngestRecords
 from tickloom.operators.symbol_lists import of_runs
 from tickloom.sinks.catalog import RunDatabases, TickTable
+from tickloom.sinks.jdbc import SqlDatabase, SqlRunHistory
 from tickloom.sinks.partitioned import read_runs, write_runs
+from tickloom.sources.live import LiveSource
 from tickloom.sources.service import TradeService
 from tickloom.sources.tables import Tables
 from tickloom.streaming.replay import Replay, time_spans
@@ -26,12 +30,23 @@ def _replayed_ingest(spark: SparkSession, log: DataFrame, root: str) -> ingest.I
     return ingest.Ingest(TradeService.replaying(log), databases, records)
 
 
+def _older_and_newer(ticks: DataFrame) -> list[DataFrame]:
+    """The snapshots in two parts of whole runs, divided within the day that has the most runs."""
+    run_ts = F.col("run_ts")
+    days = ticks.select(run_ts).distinct().groupBy(plain_trade_date(run_ts))
+    busiest = days.agg(F.count("*").alias("runs"), F.min(run_ts).alias("first"))
+    if (day := busiest.orderBy(F.desc("runs"), "first").first()) is None:
+        return [ticks]
+    older = run_ts <= local_time(day.first)
+    return [ticks.where(older), ticks.where(~older)]
+
+
 def watchlist_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the trades of all watched symbols into one database per run."""
     tables = Tables(spark, data_dir)
     job = _replayed_ingest(spark, tables.responses, scratch_path(spark, "watchlist_ingest"))
     job.from_watchlists(of_runs(tables.watchlists, tables.responses))
-    return job.databases.read()
+    return job.databases.read_and_unregister()
 
 
 def daily_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +55,7 @@ def daily_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_folder, store = f"{root}/csv", f"{root}/store"
     job = _replayed_ingest(spark, tables.responses, root)
     job.from_symbol_file(of_runs(tables.lines, tables.responses), csv_folder, store)
-    return ingest.read_deliveries(job.databases.read(), csv_folder, store)
+    return ingest.read_deliveries(job.databases.read_and_unregister(), csv_folder, store)
 
 
 def polling_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +64,59 @@ def polling_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = IngestRecords(spark, root)
     table = TickTable(spark, unique_name("polls"), f"{root}/table")
     sinks = [table.write, partial(write_runs, root=records.history)]
-    replay = Replay.in_order(log, f"{root}/feed", F.col("run_ts"), deliveries=3)
+    replay = Replay.in_order(log, f"{root}/feed", F.col("run_ts"), at_least=3)
     replay.run(partial(store_polls, replay.stream, sinks, records, interval=None))
     return compare_sinks(table.read(), read_runs(spark, records.history))
 
 
+def polling_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver polls to SQL, CSV files and an object store, which agree even if pages come late."""
+    log, root = Tables(spark, data_dir).responses, scratch_path(spark, "delivery")
+    sql, csv_to = SqlRunHistory(spark, SqlDatabase.of_session(spark)), [f"{root}/csv", f"{root}/store"]
+    replay, records = Replay.shuffled(log, f"{root}/feed", "attempt_id"), IngestRecords(spark, root)
+    targets = {"sql": sql, "csv_to": csv_to}
+    replay.run(partial(store_polls, replay.stream, [], records, interval=None, **targets))
+    return compare_deliveries(sql, *csv_to)
+
+
+def poll_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state, counts and duration that each poll records; a lapsed sign-in shows as Stopped."""
+    tables, root = Tables(spark, data_dir), scratch_path(spark, "poll_status")
+    records = IngestRecords(spark, root)
+    source = LiveSource(spark, TradeService.replaying(tables.responses), records.landing)
+    replay = Replay.in_order(tables.watchlists, f"{root}/feed", F.col("run_ts"))
+    replay.run(partial(Poller(source, records).follow, replay.stream, interval=None))
+    return records.statuses()
+
+
+def resume_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the open requests of stopped or faulty runs, and complete their stored snapshots."""
+    tables, target = Tables(spark, data_dir), scratch_path(spark, "resumed")
+    service = TradeService.replaying(tables.restart_responses)
+    resume.resume_runs(tables.listed, tables.responses, service, target)
+    return resume.read_resumed(spark, target)
+
+
+def sql_run_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run in a SQL schema of its own, after two loads and a retry of the oldest run."""
+    ticks, history = Tables(spark, data_dir).ticks, SqlRunHistory(spark, SqlDatabase.of_session(spark))
+    for load in _older_and_newer(ticks):
+        history.write(load)
+    if oldest := ticks.agg(F.min("run_ts")).first()[0]:
+        history.write(ingest.of_run(ticks, oldest))
+    return history.read().drop("run_ts")
+
+
+def history_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run history, stored with each tick only once and restored from that store alone."""
+    tables, root = Tables(spark, data_dir), scratch_path(spark, "compact")
+    history = CompactHistory(spark, root, tables.calendar)
+    for increment in _older_and_newer(tables.ticks):
+        history.add(increment)
+    history.report().write.parquet(f"{root}/report")
+    return history.restore()
+
+
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for restarting stopped runs, so that nothing answered is fetched again."""
     tables = Tables(spark, data_dir)

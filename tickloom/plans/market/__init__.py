@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import market
+from tickloom.operators import market, whole_market
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.tables import Tables
 
@@ -48,3 +48,14 @@ def recover_reference_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's reference price, and how far it departs from the previous close."""
     tables = Tables(spark, data_dir)
     return market.recover_reference_price(tables.trades, tables.calendar)
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By minute, the symbols above, below and at their reference price, and the turnover so far."""
+    return whole_market.market_breadth(Tables(spark, data_dir).trades)
+
+
+def symbol_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's compounded growth, deepest fall, volatility and beta against the market."""
+    returns = whole_market.daily_returns(Tables(spark, data_dir).dated_ticks)
+    return whole_market.risk_profiles(returns)

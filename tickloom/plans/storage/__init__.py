@@ -90,7 +90,7 @@ def create_run_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     databases = RunDatabases(spark, scratch_path(spark, "databases"), f"{unique_name('restore')}_")
     databases.create(runs)
     databases.write(runs, ticks)
-    return databases.read()
+    return databases.read_and_unregister()
 
 
 def create_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def _shuffled(rows: DataFrame, *by: str) -> Replay:
     return Replay.shuffled(rows, scratch_path(rows.sparkSession, "feed"), *by)
 
 
-def _in_order(rows: DataFrame, time: Column, deliveries: int = 2) -> Replay:
-    return Replay.in_order(rows, scratch_path(rows.sparkSession, "feed"), time, deliveries)
+def _in_order(rows: DataFrame, time: Column, at_least: int = 2) -> Replay:
+    return Replay.in_order(rows, scratch_path(rows.sparkSession, "feed"), time, at_least)
 
 
 def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def snapshot_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade exactly once from a stream of overlapping snapshots, late ones included."""
     tables = Tables(spark, data_dir)
-    replay = _in_order(tables.ticks, F.col("run_ts"), deliveries=3)
+    replay = _in_order(tables.ticks, F.col("run_ts"), at_least=3)
     return _filled(replay, views.new_trades, tables.calendar)
 
 

@@ -25,6 +25,9 @@ SELL = "SD"
 PROBE = "probe"
 PAGE = "page"
 
+# How a try of a request ended.
+OK, RETRY, GAVE_UP = "ok", "retry", "gave_up"
+
 # States that a run reports. Stopped means failure, so a run that ended well stays Running.
 STARTING = "Starting"
 RUNNING = "Running"
@@ -62,6 +65,7 @@ TRADING_SESSIONS = "trade_date date, open_ts timestamp_ntz, close_ts timestamp_n
 TABLES = {
     "tick_snapshots": TICK_SNAPSHOTS,
     "api_responses": API_RESPONSES,
+    "restart_responses": API_RESPONSES,
     "snapshot_files": SNAPSHOT_FILES,
     "watchlist_responses": WATCHLIST_RESPONSES,
     "symbol_lines": SYMBOL_LINES,

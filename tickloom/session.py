@@ -20,11 +20,6 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The aggregates that matter have about one group per trade, which the small first map misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # A day of trades does not fit in the heap of the default state store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,14 +1,18 @@
 """Typed tick tables in the Spark catalog."""
 
+import re
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import folders
-from tickloom.functions.names import RUN_COLUMN, run_label, run_stamp
+from tickloom.functions.names import RUN_COLUMN, RUN_LABEL, run_label, run_stamp
+from tickloom.operators.conform import stack
 from tickloom.schemas import SNAPSHOT_COLUMNS, TICK_SNAPSHOTS
-from tickloom.sinks.partitioned import arrange_runs, read_runs, write_runs
+from tickloom.sinks.partitioned import arrange_runs, write_runs
+from tickloom.workspace import no_rows, side_by_side
 
 
 def _quoted(text: str) -> str:
@@ -23,7 +27,7 @@ class RunDatabases:
     """One database per run, named by its stamp, each with a typed table ``ticks``.
 
     The tables are the folders of one run-partitioned data set. Any number of runs and symbols is
-    therefore written in a single pass, and only the catalog entries are made one by one.
+    therefore written in a single pass, and only the catalog entries are made run by run.
     """
 
     TABLE = "ticks"
@@ -32,24 +36,30 @@ class RunDatabases:
         """``prefix`` goes before each name, to keep several collectors in one catalog apart."""
         self._spark = spark
         self._root = folders.qualified(spark, root)
-        self._prefix = prefix
+        self._prefix = prefix.lower()
+        self._made: list[str] = []
 
     def _databases(self, runs: DataFrame) -> Iterator[tuple[str, str]]:
         """The database name and table folder of each run."""
         run_ts = F.col("run_ts")
         names = runs.select(run_label(run_ts), run_stamp(run_ts))
-        for label, stamp in names.collect():
+        for label, stamp in names.toLocalIterator():
             yield self._prefix + label, f"{self._root}/{RUN_COLUMN}={stamp}"
 
+    def _existing(self) -> set[str]:
+        found = self._spark.sql(f"SHOW DATABASES LIKE {_quoted(self._prefix + '*')}").collect()
+        return {name for (name,) in found if re.fullmatch(RUN_LABEL, name[len(self._prefix) :])}
+
     def create(self, runs: DataFrame, exist_ok: bool = False) -> None:
         """Create the database and empty table of each row's ``run_ts``, or none if one exists."""
-        databases = list(self._databases(runs))
-        taken = [name for name, _ in databases if self._spark.catalog.databaseExists(name)]
+        databases = dict(self._databases(runs))
+        taken = self._existing() & databases.keys()
         if taken and not exist_ok:
             raise RunExistsError(f"already ingested: {', '.join(sorted(taken))}")
         # Without this, the second of two runs that start together fails here.
         lenient = "IF NOT EXISTS" if exist_ok else ""
-        for name, folder in databases:
+
+        def make(name: str, folder: str) -> None:
             folders.create(self._spark, folder)
             home = _quoted(f"{self._root}/_databases/{name}")
             self._spark.sql(f"CREATE DATABASE {lenient} `{name}` LOCATION {home}")
@@ -58,15 +68,26 @@ class RunDatabases:
                 f"USING parquet LOCATION {_quoted(folder)}"
             )
 
+        side_by_side(self._spark, *(partial(make, *database) for database in databases.items()))
+        self._made += databases.keys() - taken
+
     def write(self, runs: DataFrame, ticks: DataFrame) -> None:
         """Replace the rows of the runs that occur in ``ticks``, and refresh the runs' tables."""
         write_runs(ticks.select(*SNAPSHOT_COLUMNS), self._root)
-        for name, _ in self._databases(runs):
-            self._spark.catalog.refreshTable(f"`{name}`.{self.TABLE}")
+        tables = (f"`{name}`.{self.TABLE}" for name, _ in self._databases(runs))
+        side_by_side(self._spark, *(partial(self._spark.catalog.refreshTable, t) for t in tables))
 
     def read(self) -> DataFrame:
-        """The tables of all runs as one frame."""
-        return read_runs(self._spark, self._root).drop(RUN_COLUMN)
+        """The tables of all runs that the catalog knows, as one frame."""
+        reads = (partial(self._spark.table, f"`{name}`.{self.TABLE}") for name in self._existing())
+        return stack(no_rows(self._spark, TICK_SNAPSHOTS), *side_by_side(self._spark, *reads))
+
+    def read_and_unregister(self) -> DataFrame:
+        """:meth:`read`, then drop the catalog entries that this object made. The rows stay."""
+        rows, made, self._made = self.read(), self._made, []
+        drops = (partial(self._spark.sql, f"DROP DATABASE `{name}` CASCADE") for name in made)
+        side_by_side(self._spark, *drops)
+        return rows
 
 
 class TickTable:

@@ -1,23 +1,38 @@
 """Typed tick tables in a SQL database."""
 
+import itertools
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.names import table_name
+from tickloom.functions.names import RUN_LABEL, label_of, run_label, table_name
 from tickloom.functions.symbols import is_safe_symbol
-from tickloom.schemas import TICK_SNAPSHOTS
-from tickloom.workspace import cached, materialize
+from tickloom.operators.conform import stack
+from tickloom.schemas import SNAPSHOT_COLUMNS, TICK_SNAPSHOTS
+from tickloom.workspace import materialize, no_rows, side_by_side, unique_name
 
 URL_SETTING = "spark.tickloom.jdbc.url"
-# Spark ships this database. It lives in one process, so only a local session can use it.
-IN_PROCESS_URL = "jdbc:derby:memory:tickloom;create=true"
 
 _WRITE_ATTEMPTS = 3
+_TABLES_AT_ONCE = 256
+_ROWS_PER_CONNECTION = 1000
+_SYMBOL_WIDTH = 20
+# Databases limit the width of an index key.
+_WIDEST_INDEXED_SYMBOL = 250
+
+
+def in_process_url() -> str:
+    """A new database of the kind that Spark ships. Only a local session can use it."""
+    return f"jdbc:derby:memory:{unique_name('tickloom')};create=true"
 
 
 @dataclass(frozen=True)
@@ -25,7 +40,7 @@ class SqlDatabase:
     """A JDBC connection that the caller supplies. Connection and write errors are raised.
 
     :param properties: options of Spark's JDBC source, such as ``user`` and ``password``.
-    :param connections: how many tasks talk to the database at once.
+    :param connections: about how many tasks talk to the database at once.
     """
 
     url: str = field(repr=False)
@@ -34,58 +49,193 @@ class SqlDatabase:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "SqlDatabase":
-        """The database that the session names, or an in-process one for a local session."""
+        """The database that the session names, or a new in-process one for a local session."""
         if url := spark.conf.get(URL_SETTING, None):
             return cls(url)
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(IN_PROCESS_URL)
+        return cls(in_process_url())
 
     @property
     def _options(self) -> dict[str, str]:
         return {"batchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
 
     def replace_table(self, ticks: DataFrame, table: str) -> None:
-        """Drop and recreate ``table`` with the declared tick types, and load ``ticks`` into it.
-
-        Each task commits on its own, so one that is lost just after its commit inserts its rows
-        again. The row count shows this, and the load is then repeated.
-        """
-        spark = ticks.sparkSession
-        typed = ticks.to(StructType.fromDDL(TICK_SNAPSHOTS)).repartition(self.connections)
-        count = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        with cached(typed) as rows:
-            for _ in range(_WRITE_ATTEMPTS):
-                rows.write.jdbc(self.url, table, "overwrite", self._options)
-                stored = spark.read.jdbc(self.url, count, properties=self._options).first()[0]
-                if stored == rows.count():
-                    return
-        raise RuntimeError(f"{table} holds {stored} rows, which is not what was written")
+        """Drop and recreate ``table`` with the declared tick types, and load ``ticks`` into it."""
+        if not self.replace_tables(ticks, F.lit(table)):
+            self.empty_table(ticks.sparkSession, table)
 
     def replace_symbol_tables(self, ticks: DataFrame) -> None:
         """Replace one table ``data_<symbol>`` for each symbol in ``ticks``.
 
         This suits a watchlist, not a market: every table needs its own statements and Spark job.
-        The ticks are sorted by symbol once, so that each job reads only its own row groups.
         """
-        symbol = F.col("symbol")
-        by_symbol = materialize(ticks.orderBy(symbol, "run_ts", "row_pos"), "by_symbol")
-        if unsafe := by_symbol.where(~is_safe_symbol(symbol)).first():
-            raise ValueError(f"unsafe symbol in a table name: {unsafe.symbol!r}")
-        tables = by_symbol.select(symbol, table_name(symbol)).distinct()
-        for code, table in tables.toLocalIterator():
-            self.replace_table(by_symbol.where(symbol == code), table)
+        self.replace_tables(ticks, table_name(F.col("symbol")))
+
+    def replace_tables(self, ticks: DataFrame, table: Column) -> set[str]:
+        """Replace each table that ``table`` names by its rows of ``ticks``, and return the names.
+
+        The ticks are sorted by table once, so that each load reads only its own row groups. The
+        loads run side by side, and share the connections by their size.
+        """
+        spark = ticks.sparkSession
+        typed = ticks.select(*SNAPSHOT_COLUMNS).to(StructType.fromDDL(TICK_SNAPSHOTS))
+        named = typed.withColumn("table", table).hint("rebalance", "table")
+        staged = materialize(named.sortWithinPartitions("table", "symbol", "row_pos"), "sql_load")
+        width = F.greatest(F.max(F.octet_length("symbol")), F.lit(_SYMBOL_WIDTH))
+        sizes = staged.groupBy("table").agg(F.count("*").alias("rows"), width.alias("width"))
+        waiting, replaced = sizes.orderBy("table").toLocalIterator(), set()
+        while tables := list(itertools.islice(waiting, _TABLES_AT_ONCE)):
+            if tables[0].table is None:
+                raise ValueError("unsafe symbol in a table name")
+            self._load(spark, staged, tables)
+            replaced.update(one.table for one in tables)
+        return replaced
+
+    def empty_table(self, spark: SparkSession, table: str, width: int = _SYMBOL_WIDTH) -> None:
+        """Drop and recreate a table. Its symbols get a type that every database can compare."""
+        options = {"createTableColumnTypes": f"symbol VARCHAR({width})", **self._options}
+        no_rows(spark, TICK_SNAPSHOTS).write.jdbc(self.url, table, "overwrite", options)
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        """A tick table, read over several connections by ranges of ``row_pos``."""
-        bounds = f'(SELECT MIN("row_pos") AS low, MAX("row_pos") AS high FROM {table}) bounds'
-        low, high = spark.read.jdbc(self.url, bounds, properties=self._options).first()
-        return spark.read.jdbc(
-            self.url,
-            table,
-            column="row_pos",
-            lowerBound=low or 0,
-            upperBound=(high or 0) + 1,
-            numPartitions=self.connections,
-            properties=self._options,
-        )
+        """A tick table, in ranges of symbol and position that hold equally many rows."""
+        with self.session(spark) as session:
+            rows = session.count(table)
+            parts = min(self.connections, rows // _ROWS_PER_CONNECTION)
+            ordered = f'SELECT "symbol", "row_pos" FROM {table} ORDER BY "symbol", "row_pos"'
+            starts = [
+                session.first(f"{ordered} OFFSET {rows * part // parts} ROWS FETCH NEXT 1 ROWS ONLY")
+                for part in range(1, parts)
+            ]
+        edges = ["1 = 1", *itertools.starmap(_at_or_after, starts), "1 = 0"]
+        ranges = [f"({start}) AND NOT ({end})" for start, end in itertools.pairwise(edges)]
+        # Databases differ from Spark in how they compare text, or cannot compare it at all.
+        options = {"customSchema": TICK_SNAPSHOTS, "pushDownPredicate": "false", **self._options}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    @contextmanager
+    def session(self, spark: SparkSession) -> Iterator["SqlSession"]:
+        """A connection for the few statements that Spark's JDBC source cannot send."""
+        settings = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)) as opened:
+            yield SqlSession(opened)
+
+    def _load(self, spark: SparkSession, staged: DataFrame, tables: Sequence) -> None:
+        """Each task commits on its own, so one that is lost just after that inserts its rows again.
+
+        The row count shows this, and that table's load is then repeated.
+        """
+
+        def insert(name: str, share: float) -> None:
+            rows = staged.where(F.col("table") == name).drop("table")
+            options = {"numPartitions": str(math.ceil(share * self.connections)), **self._options}
+            rows.write.jdbc(self.url, name, "append", options)
+
+        unfinished = tables
+        with self.session(spark) as session:
+            for _ in range(_WRITE_ATTEMPTS):
+                total = sum(one.rows for one in unfinished)
+                for one in unfinished:
+                    self.empty_table(spark, one.table, one.width)
+                loads = (partial(insert, one.table, one.rows / total) for one in unfinished)
+                side_by_side(spark, *loads, at_most=self.connections)
+                unfinished = [one for one in unfinished if session.count(one.table) != one.rows]
+            if unfinished:
+                raise RuntimeError(f"{unfinished[0].table} does not hold what was written")
+            for name in (one.table for one in tables if one.width <= _WIDEST_INDEXED_SYMBOL):
+                session.execute(f'CREATE INDEX {unique_name("i")} ON {name} ("symbol", "row_pos")')
+
+
+class SqlSession:
+    """Statements and catalog look-ups on one open JDBC connection."""
+
+    def __init__(self, connection: JavaObject):
+        self._connection = connection
+
+    def execute(self, sql: str) -> None:
+        """Send a statement that returns no rows."""
+        with closing(self._connection.createStatement()) as statement:
+            statement.execute(sql)
+
+    def first(self, sql: str) -> list[str]:
+        """The first row of a query, as text."""
+        with closing(self._connection.createStatement()) as statement:
+            rows = statement.executeQuery(sql)
+            rows.next()
+            return [rows.getString(n + 1) for n in range(rows.getMetaData().getColumnCount())]
+
+    def count(self, table: str) -> int:
+        """The rows of a table."""
+        return int(self.first(f"SELECT COUNT(*) FROM {table}")[0])
+
+    def schemas(self) -> list[str]:
+        """The names of all schemas, as the database spells them."""
+        return _column(self._connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+
+    def tables(self, schema: str) -> list[str]:
+        """The names of a schema's tables, as the database spells them."""
+        return _column(self._connection.getMetaData().getTables(None, schema, "%", None), "TABLE_NAME")
+
+
+@dataclass(frozen=True)
+class SqlRunHistory:
+    """Every run in a schema of its own, named by its stamp, so that no run can erase another.
+
+    A schema holds one table ``ticks`` with an index on the symbol or, with ``per_symbol``, one
+    table ``data_<symbol>`` for each symbol. Ticks of unsafe symbols are not stored.
+    """
+
+    spark: SparkSession
+    database: SqlDatabase
+    per_symbol: bool = False
+
+    def write(self, ticks: DataFrame, runs: DataFrame | None = None) -> None:
+        """Replace ``runs``, by default those in ``ticks``. No other run's schema is touched."""
+        label, symbol = run_label(F.col("run_ts")), F.col("symbol")
+        named = (ticks if runs is None else runs).select("run_ts").distinct().select(label)
+        labels = {name for (name,) in named.toLocalIterator()}
+        with self.database.session(self.spark) as session:
+            for name in sorted(labels - set(self.runs())):
+                session.execute(f"CREATE SCHEMA {name}")
+        table = F.concat(label, F.lit("."), table_name(symbol) if self.per_symbol else F.lit("ticks"))
+        replaced = self.database.replace_tables(ticks.where(is_safe_symbol(symbol)), table)
+        current = {name.lower() for name in replaced}
+        for _, outdated in self._tables(labels):
+            if outdated.lower() not in current:
+                self.database.empty_table(self.spark, outdated)
+
+    def runs(self) -> list[str]:
+        """The names of the stored runs, oldest first, as the database reports them."""
+        with self.database.session(self.spark) as session:
+            names = map(str.lower, session.schemas())
+            return sorted(name for name in names if re.fullmatch(RUN_LABEL, name))
+
+    def read(self, run_ts: datetime | None = None) -> DataFrame:
+        """The ticks of one run or of all, each with the ``database_name`` that holds it."""
+        found = self._tables({label_of(run_ts)} if run_ts else set(self.runs()))
+        tables = [("", no_rows(self.spark, TICK_SNAPSHOTS))]
+        tables += [(label, self.database.read_table(self.spark, table)) for label, table in found]
+        return stack(*(rows.select(F.lit(name).alias("database_name"), "*") for name, rows in tables))
+
+    def _tables(self, labels: set[str]) -> list[tuple[str, str]]:
+        """The run and full name of each tick table in these runs' schemas."""
+        with self.database.session(self.spark) as session:
+            return [
+                (schema.lower(), f"{schema}.{table}")
+                for schema in session.schemas()
+                if schema.lower() in labels
+                for table in session.tables(schema)
+                if re.fullmatch("ticks|data_[a-z0-9]+", table.lower())
+            ]
+
+
+def _at_or_after(symbol: str, row_pos: str) -> str:
+    text = "'" + symbol.replace("'", "''") + "'"
+    return f'"symbol" >= {text} AND ("symbol" > {text} OR "row_pos" >= {int(row_pos)})'
+
+
+def _column(rows: JavaObject, name: str) -> list[str]:
+    with closing(rows):
+        return [rows.getString(name) for _ in iter(rows.next, False)]

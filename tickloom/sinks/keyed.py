@@ -16,7 +16,8 @@ class KeyedTable:
 
     A read takes the newest committed version of each key. An unfinished write is never seen, and a
     replayed trigger overwrites its own version. Every ``compact_every`` versions the whole table is
-    written out, so a read never merges more versions than that. Older folders may then be expired.
+    written out, so a read never merges more versions than that. The versions that this object
+    wrote are removed one compaction after they were superseded, when no read still needs them.
     """
 
     def __init__(
@@ -32,12 +33,16 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = tuple(key)
         self._compact_every = compact_every
+        self._written: set[str] = set()
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Store ``rows``, one per key. Those that meet ``delete_where`` remove their key."""
         self._write(rows, version, _CHANGES, F.lit(False) if delete_where is None else delete_where)
-        if (version + 1) % self._compact_every == 0 and len(self._current_folders()) > 1:
+        if (version + 1) % self._compact_every == 0 and len(current := self._current_folders()) > 1:
             self._write(self.read(), version, _WHOLE, F.lit(False))
+            for folder in [path for path in self._written if path < f"{self._root}/{current[0]}"]:
+                folders.remove_own(self._spark, folder)
+                self._written.remove(folder)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns is pushed down to the files."""
@@ -64,6 +69,7 @@ class KeyedTable:
             F.lit(version).cast("bigint").alias("_version"),
             deleted.eqNullSafe(True).alias("_deleted"),
         ).write.mode("overwrite").parquet(self._folder(version, kind))
+        self._written.add(self._folder(version, kind))
 
     def _current_folders(self) -> list[str]:
         """The newest whole copy and the changes after it."""

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom import folders
 from tickloom.functions.names import RUN_COLUMN, run_stamp
 from tickloom.functions.times import local_time
-from tickloom.operators.tuning import is_small
 from tickloom.schemas import TICK_SNAPSHOTS
 
 
 def _gather(rows: DataFrame, column: str) -> DataFrame:
     """Shuffle for writing: few files per value of ``column``, but many tasks for a frequent one."""
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
 
 
@@ -29,9 +27,14 @@ def overwrite(rows: DataFrame, root: str, partition: str, file_format: str = "pa
     writer.partitionBy(partition).format(file_format).save(root)
 
 
+def arrange(rows: DataFrame, partition: str, *order: str) -> DataFrame:
+    """Lay rows out for writing by ``partition``, in few files that are sorted by ``order``."""
+    return _gather(rows, partition).sortWithinPartitions(partition, *order)
+
+
 def replace_partitions(rows: DataFrame, root: str, partition: str, *order: str) -> None:
     """:func:`overwrite` with few files, sorted by ``order``, however many partitions there are."""
-    overwrite(_gather(rows, partition).sortWithinPartitions(partition, *order), root, partition)
+    overwrite(arrange(rows, partition, *order), root, partition)
 
 
 def read_partitioned(
@@ -54,6 +57,20 @@ def write_runs(rows: DataFrame, root: str, file_format: str = "parquet") -> None
     overwrite(arrange_runs(rows), root, RUN_COLUMN, file_format)
 
 
+def append_runs(rows: DataFrame, root: str) -> None:
+    """Add rows to their runs' folders, beside what those hold."""
+    arrange_runs(rows).write.mode("append").partitionBy(RUN_COLUMN).parquet(root)
+
+
+def same_runs(rows: DataFrame, root: str, schema: StructType | str) -> DataFrame:
+    """What a table holds of the runs that occur in ``rows``. No other folder is even listed."""
+    spark = rows.sparkSession
+    stamps = rows.select("run_ts").distinct().select(run_stamp(F.col("run_ts")))
+    paths = (f"{root}/{RUN_COLUMN}={stamp}" for (stamp,) in stamps.toLocalIterator())
+    stored = [path for path in paths if folders.exists(spark, path)]
+    return spark.read.schema(schema).parquet(*stored)
+
+
 def read_runs(
     spark: SparkSession,
     root: str,

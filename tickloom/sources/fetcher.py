@@ -11,11 +11,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from tickloom.functions.times import exchange_now
-from tickloom.schemas import PROBE
+from tickloom.schemas import GAVE_UP, OK, PROBE, RETRY
 from tickloom.sources.transports import Reply, Request, attempt
 
-OK, RETRY, GAVE_UP = "ok", "retry", "gave_up"
-
 MAX_BACKOFF_SECONDS = 30.0
 MAX_FETCH_TASKS = 1024
 
@@ -74,7 +72,8 @@ class Fetcher:
             started_at = exchange_now()
             sent = Request(request["url"], self.headers, try_no, request["context"])
             reply = attempt(self.send, sent)
-            timing = {"started_at": started_at, "finished_at": exchange_now(), "try_no": try_no}
+            started_at, finished_at = reply.times or (started_at, exchange_now())
+            timing = {"started_at": started_at, "finished_at": finished_at, "try_no": try_no}
             if is_good_reply(request["stage"], reply):
                 outcome = OK
             else:

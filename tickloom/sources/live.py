@@ -14,6 +14,27 @@ from tickloom.streaming.triggers import landed_stream, start
 from tickloom.workspace import unique_name
 
 
+def trigger_name(spark: SparkSession, trigger: int) -> str:
+    """A name for the running trigger, which stays the same when it is replayed after a crash."""
+    return f"poll_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{trigger:010d}"
+
+
+def on_every_trigger(
+    spark: SparkSession,
+    poll: Callable[[datetime, str], None],
+    checkpoint: str,
+    interval: str | None = POLL_INTERVAL,
+    clock: Callable[[], datetime] = exchange_now,
+) -> StreamingQuery:
+    """Call ``poll(run_ts, name)`` at every ``interval``, or once if that is ``None``."""
+
+    def beat(_: DataFrame, trigger: int) -> None:
+        poll(clock().replace(microsecond=0), trigger_name(spark, trigger))
+
+    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(beats.writeStream.foreachBatch(beat), checkpoint, interval)
+
+
 class LiveSource:
     """Polls the service into a landing folder, from which any number of consumers read.
 
@@ -50,15 +71,10 @@ class LiveSource:
             poll, so a changed watchlist or file takes effect at once.
         """
 
-        def poll_now(_: DataFrame, poll_no: int) -> None:
-            run_ts = clock().replace(microsecond=0)
-            symbols = list_symbols(run_ts).withColumn("run_ts", local_time(run_ts))
-            # A trigger keeps its query id and number when it is replayed after a crash.
-            query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.poll(symbols, f"poll_{query_id}_{poll_no:010d}")
+        def poll_now(run_ts: datetime, name: str) -> None:
+            self.poll(list_symbols(run_ts).withColumn("run_ts", local_time(run_ts)), name)
 
-        beats = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return start(beats.writeStream.foreachBatch(poll_now), checkpoint, interval)
+        return on_every_trigger(self._spark, poll_now, checkpoint, interval, clock)
 
     def read(self) -> DataFrame:
         """All responses landed so far."""

@@ -6,7 +6,8 @@ written to a landing folder first, and everything else is computed from the land
 
 import itertools
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -19,9 +20,9 @@ from tickloom import schemas
 from tickloom.defaults import MAX_CONCURRENT_REQUESTS, PAGE_SIZE
 from tickloom.functions.names import page_url
 from tickloom.functions.times import local_time
-from tickloom.operators.responses import plan_pages, probe_answers, probe_requests
-from tickloom.schemas import REQUEST_KEY
-from tickloom.sources.fetcher import GAVE_UP, MAX_FETCH_TASKS, RETRY, Fetcher
+from tickloom.operators.responses import open_requests, plan_pages, probe_answers, probe_requests
+from tickloom.schemas import GAVE_UP, PAGE, PROBE, REQUEST_KEY, RETRY
+from tickloom.sources.fetcher import MAX_FETCH_TASKS, Fetcher
 from tickloom.sources.transports import (
     HttpTransport,
     RecordedTransport,
@@ -95,6 +96,15 @@ class TradeService:
         pages = self.fetch(plan_pages(probe_answers(probes), self.page_size), landing)
         return probes.union(pages)
 
+    def complete(self, symbols: DataFrame, logged: Callable[[], DataFrame], landing: str) -> None:
+        """Fetch the requests of ``symbols`` that have no answer in the current log, ``logged()``.
+
+        Probes go first, since their answers decide which pages are open.
+        """
+        for stage in (PROBE, PAGE):
+            requests = open_requests(symbols, logged(), self.page_size)
+            self.fetch(requests.where(F.col("stage") == stage), landing)
+
     def _attempts(self, requests: DataFrame, tries: range) -> DataFrame:
         cores = requests.sparkSession.sparkContext.defaultParallelism
         tasks = min(self.max_concurrency, cores, MAX_FETCH_TASKS)
@@ -136,11 +146,12 @@ def fetch_watchlists(
     The calling process makes these few requests itself, so that sign-ins never leave it.
     """
     send = as_transport(transport or HttpTransport()).send
-    replies = {name: attempt(send, Request(url, headers)) for name, headers in accounts.items()}
+    with ThreadPoolExecutor(MAX_CONCURRENT_REQUESTS) as pool:
+        replies = pool.map(lambda headers: attempt(send, Request(url, headers)), accounts.values())
     first_id = time.time_ns()
     rows = [
         (first_id + index, None, account, reply.status, reply.body or reply.error)
-        for index, (account, reply) in enumerate(replies.items())
+        for index, (account, reply) in enumerate(zip(accounts, replies))
     ]
     responses = spark.createDataFrame(rows, schemas.WATCHLIST_RESPONSES)
     return responses.withColumn("run_ts", local_time(run_ts))

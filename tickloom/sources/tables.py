@@ -24,9 +24,15 @@ class Tables:
         """Where a table lies."""
         return f"{self._data_dir}/{name}.parquet"
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, bounded: bool = True) -> DataFrame:
         """A table that is a folder, as a stream of the files that land in it."""
-        return landed_stream(self._spark, self.path(name), schemas.TABLES[name])
+        return landed_stream(self._spark, self.path(name), schemas.TABLES[name], bounded)
+
+    def arrivals(self, name: str) -> DataFrame:
+        """A table with the time at which each row's file landed, as ``landed_at``."""
+        reader = self._spark.read.schema(schemas.TABLES[name])
+        stored = reader.parquet(self.path(name), recursiveFileLookup=True)
+        return stored.withColumn("landed_at", stored["_metadata.file_modification_time"])
 
     def _read(self, name: str, **options: bool) -> DataFrame:
         declared = StructType.fromDDL(schemas.TABLES[name])
@@ -43,6 +49,11 @@ class Tables:
         """The request log: one row per attempt, with the raw reply. Whole rows may repeat."""
         return self._read("api_responses", recursiveFileLookup=True)
 
+    @cached_property
+    def restart_responses(self) -> DataFrame:
+        """A recording of what the service replied after runs were restarted."""
+        return self._read("restart_responses")
+
     @cached_property
     def files(self) -> DataFrame:
         """The CSV archive: one row per file, with its path and text."""

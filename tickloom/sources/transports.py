@@ -25,12 +25,16 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """What came back. ``final`` says that another try would be of no use."""
+    """What came back. ``final`` says that another try would be of no use.
+
+    A transport with a clock of its own gives the attempt's start and end as ``times``.
+    """
 
     status: int | None = None
     body: str | None = None
     error: str | None = None
     final: bool = False
+    times: tuple | None = None
 
 
 class Transport:
@@ -125,14 +129,15 @@ class RecordedTransport(Transport):
 
     def prepare(self, requests: DataFrame, tries: range) -> DataFrame:
         try_no = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy("attempt_id"))
+        reply = ("status", "body", "error", "started_at", "finished_at")
         recordings = (
-            self._log.select(*REQUEST_KEY, "attempt_id", "status", "body", "error")
+            self._log.select(*REQUEST_KEY, "attempt_id", *reply)
             .distinct()
             .withColumn("try_no", try_no)
             # One attempt past the last try shows whether the recording goes on.
             .where(F.col("try_no").between(tries.start, tries.stop))
             .groupBy(*REQUEST_KEY)
-            .agg(F.collect_list(F.struct("try_no", "status", "body", "error")).alias("context"))
+            .agg(F.collect_list(F.struct("try_no", *reply)).alias("context"))
         )
         # Bodies are many times larger than their files suggest, so they are never broadcast.
         return requests.join(recordings.hint("merge"), list(REQUEST_KEY), "left")
@@ -141,4 +146,5 @@ class RecordedTransport(Transport):
         recorded = {entry["try_no"]: entry for entry in request.context or ()}
         entry = recorded.get(request.try_no, {})
         final = self._ends_retries and request.try_no + 1 not in recorded
-        return Reply(entry.get("status"), entry.get("body"), entry.get("error"), final)
+        times = entry.get("started_at"), entry.get("finished_at")
+        return Reply(entry.get("status"), entry.get("body"), entry.get("error"), final, times)

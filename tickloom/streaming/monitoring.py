@@ -12,7 +12,7 @@ from tickloom.operators.skew import adaptive_join
 from tickloom.schemas import PAGE, PROBE, REQUESTS, REQUEST_KEY, SNAPSHOT_KEY, STOPPED
 from tickloom.sinks.keyed import KeyedTable
 from tickloom.streaming.repeats import EVENT_TIME, drop_repeats
-from tickloom.streaming.triggers import start
+from tickloom.streaming.triggers import start, stateful_writer
 
 
 def error_rates(
@@ -110,7 +110,7 @@ class SnapshotTracker:
         self, responses: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of the request log."""
-        updates = request_answers(responses).writeStream.outputMode("update")
+        updates = stateful_writer(request_answers(responses)).outputMode("update")
         return start(updates.foreachBatch(self._advance), checkpoint, interval)
 
     def _advance(self, changed: DataFrame, version: int) -> None:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import to_event_time
+from tickloom.functions.numbers import div
+from tickloom.functions.times import epoch_seconds, to_event_time
 
 EVENT_TIME = "event_time"
 DAY_SECONDS = 24 * 3600
@@ -26,3 +27,19 @@ def drop_repeats(
     # Spark also drops a row that lies exactly on the watermark, hence the extra second.
     watermarked = timed.withWatermark(EVENT_TIME, f"{lateness_seconds + 1} seconds")
     return watermarked.dropDuplicates([*key, EVENT_TIME])
+
+
+def landed_in_order(arrivals: DataFrame, time: str, lateness_seconds: int = DAY_SECONDS) -> bool:
+    """Whether no row could be too late, however the files so far are divided among triggers.
+
+    That holds for what was collected as it happened, but not for history that was copied in one go.
+    The test is made on one row per hour.
+    """
+    hours = arrivals.groupBy(div(epoch_seconds(F.col(time)), 3600).alias("hour")).agg(
+        F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
+    )
+    long_before = Window.orderBy("hour").rangeBetween(
+        Window.unboundedPreceding, -(lateness_seconds // 3600)
+    )
+    overtakes = F.col("first") <= F.max("last").over(long_before)
+    return hours.select(overtakes.alias("overtakes")).where("overtakes").isEmpty()

@@ -1,7 +1,6 @@
 """Feeding a stored table to a streaming job, to backfill the job's tables from history."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,16 @@ from tickloom import folders
 from tickloom.functions import times
 from tickloom.functions.numbers import div
 from tickloom.streaming.triggers import landed_stream
-from tickloom.workspace import side_by_side
+
+DELIVERY_ROWS_SETTING = "spark.tickloom.deliveryRows"
+DEFAULT_DELIVERY_ROWS = 20_000_000
+
+_TURN = "turn"
+
+
+def _enough_deliveries(rows: DataFrame, count: int, at_least: int) -> int:
+    each = int(rows.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
+    return max(at_least, -(-count // each))
 
 
 def time_spans(rows: DataFrame, time: Column, count: int) -> Column:
@@ -22,37 +30,39 @@ def time_spans(rows: DataFrame, time: Column, count: int) -> Column:
 
 
 class Replay:
-    """Lands a table's rows, unchanged, in a few deliveries.
+    """Lands a table's rows, unchanged, in deliveries whose number grows with the table.
 
-    The job drains each delivery and stops, and is restarted from its checkpoint for the next. Every
-    delivery is written and read by all tasks, however its rows are spread over runs or symbols.
+    Each delivery is one trigger, after which the job stops and is restarted from its checkpoint.
+    A watermark moves between triggers, so the job's state follows the size of a delivery and not
+    that of the history.
     """
 
     def __init__(self, rows: DataFrame, folder: str, delivery: Column, deliveries: int):
         """``delivery`` gives each row's turn, from 0 to ``deliveries - 1``."""
-        self._rows = rows
+        self._rows = rows.withColumn(_TURN, F.coalesce(delivery, F.lit(0)))
         self._folder = folder
-        self._delivery = delivery
         self._deliveries = deliveries
         folders.create(rows.sparkSession, f"{folder}/landing")
-        self.stream = landed_stream(rows.sparkSession, f"{folder}/landing", rows.schema)
+        self.stream = landed_stream(rows.sparkSession, f"{folder}/landing", rows.schema, False)
 
     @classmethod
-    def shuffled(cls, rows: DataFrame, folder: str, *by: str, deliveries: int = 2) -> "Replay":
+    def shuffled(cls, rows: DataFrame, folder: str, *by: str, at_least: int = 2) -> "Replay":
         """Deliver rows in no order, by a hash of the ``by`` columns."""
+        deliveries = _enough_deliveries(rows, rows.count(), at_least)
         return cls(rows, folder, F.pmod(F.xxhash64(*by), deliveries), deliveries)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, folder: str, time: Column, deliveries: int = 2) -> "Replay":
+    def in_order(cls, rows: DataFrame, folder: str, time: Column, at_least: int = 2) -> "Replay":
         """Deliver equal spans of ``time``, oldest first; equal times stay together."""
+        deliveries = _enough_deliveries(rows, rows.count(), at_least)
         return cls(rows, folder, time_spans(rows, time, deliveries), deliveries)
 
     def run(self, start_job: Callable[[str], StreamingQuery]) -> None:
         """Call ``start_job(checkpoint)`` after each delivery, and wait for its query to drain."""
-        spark, turns = self._rows.sparkSession, range(self._deliveries)
-        staged = [f"{self._folder}/staged/{turn}" for turn in turns]
-        writers = (self._rows.where(self._delivery == turn).write for turn in turns)
-        side_by_side(spark, *(partial(one.parquet, path) for one, path in zip(writers, staged)))
-        for turn in turns:
-            folders.publish(spark, staged[turn], f"{self._folder}/landing/{turn}")
-            start_job(f"{self._folder}/checkpoint").awaitTermination()
+        spark, staged = self._rows.sparkSession, f"{self._folder}/staged"
+        self._rows.write.partitionBy(_TURN).parquet(staged)
+        for turn in range(self._deliveries):
+            if has_rows := folders.exists(spark, delivery := f"{staged}/{_TURN}={turn}"):
+                folders.publish(spark, delivery, f"{self._folder}/landing/{turn}")
+            if has_rows or turn == 0:
+                start_job(f"{self._folder}/checkpoint").awaitTermination()

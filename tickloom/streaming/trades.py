@@ -21,11 +21,16 @@ def tick_stream(responses: DataFrame, lateness_seconds: int | None = None) -> Da
     return accepted(flatten_pages(once)).select("attempt_id", "pos", *PAGE_KEY, *TICK_COLUMNS)
 
 
+def timed_trades(ticks: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The valid, dated ticks with the time of their trade as ``event_ts``."""
+    event_ts = times.at_second(F.col("trade_date"), times.second_of_day(F.col("t")))
+    return dated_ticks(ticks, calendar).withColumn("event_ts", event_ts)
+
+
 def _first_sightings(
     ticks: DataFrame, calendar: TradingCalendar, lateness_seconds: int
 ) -> DataFrame:
-    event_ts = times.at_second(F.col("trade_date"), times.second_of_day(F.col("t")))
-    trades = dated_ticks(ticks, calendar).select(*TRADE_KEY, event_ts.alias("event_ts"))
+    trades = timed_trades(ticks, calendar).select(*TRADE_KEY, "event_ts")
     return drop_repeats(trades, TRADE_KEY, "event_ts", lateness_seconds)
 
 

@@ -6,10 +6,34 @@ from pyspark.sql.types import StructType
 
 from tickloom.sinks.keyed import KeyedTable
 
+TRIGGER_BYTES_SETTING = "spark.tickloom.triggerBytes"
+DEFAULT_TRIGGER_BYTES = 1 << 30
 
-def landed_stream(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land under a folder, at any depth, as a stream."""
-    return spark.readStream.schema(schema).parquet(landing, recursiveFileLookup=True)
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def landed_stream(
+    spark: SparkSession, landing: str, schema: StructType | str, bounded: bool = True
+) -> DataFrame:
+    """The Parquet files that land under a folder, at any depth, as a stream.
+
+    If ``bounded``, a backlog is taken in triggers of a limited size, in the order of landing.
+    """
+    reader = spark.readStream.schema(schema)
+    if bounded:
+        limit = spark.conf.get(TRIGGER_BYTES_SETTING, str(DEFAULT_TRIGGER_BYTES))
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return reader.parquet(landing, recursiveFileLookup=True)
+
+
+def stateful_writer(rows: DataFrame) -> DataStreamWriter:
+    """A writer whose query keeps its state on disk, unless the caller has chosen a state store."""
+    settings = rows.sparkSession.conf
+    if settings.get(f"{_STATE_STORE}.providerClass", None) is None:
+        settings.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+        settings.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+    return rows.writeStream
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -22,7 +46,7 @@ def append_to(
     rows: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, each row exactly once."""
-    return start(rows.writeStream.format("parquet").option("path", path), checkpoint, interval)
+    return start(stateful_writer(rows).format("parquet").option("path", path), checkpoint, interval)
 
 
 def upsert_into(
@@ -33,7 +57,7 @@ def upsert_into(
     delete_where: Column | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by writing what each trigger changes."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(
+    writer = stateful_writer(updates).outputMode("update").foreachBatch(
         lambda changed, version: table.upsert(changed, version, delete_where)
     )
     return start(writer, checkpoint, interval)

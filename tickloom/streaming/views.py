@@ -12,6 +12,7 @@ from tickloom.schemas import DAY_KEY
 from tickloom.sinks.keyed import KeyedTable
 from tickloom.sources.tables import Tables
 from tickloom.streaming import monitoring, trades
+from tickloom.streaming.repeats import landed_in_order
 from tickloom.streaming.triggers import append_to, upsert_into
 
 
@@ -91,8 +92,17 @@ VIEWS = {
 
 
 def open_view(name: str, tables: Tables, target: str) -> LiveView:
-    """The named view over a data folder, stored at ``target``."""
+    """The named view over a data folder, stored at ``target``.
+
+    A backlog drains in bounded triggers. A view that forgets old trades would lose rows that way if
+    the backlog's files have not landed in the order of time, and then takes them in one trigger.
+    """
     view, source = VIEWS[name]
-    if source == "tick_snapshots":
-        return view(tables.stream(source), target, tables.calendar)
-    return view(tables.stream(source), target)
+    bounded = True
+    if view in (new_trades, volume_alerts):
+        timed = trades.timed_trades(tables.arrivals(source), tables.calendar)
+        bounded = landed_in_order(timed, "event_ts")
+    elif view is minute_bars:
+        bounded = landed_in_order(tables.arrivals(source), "traded_at")
+    calendar = [tables.calendar] if source == "tick_snapshots" else []
+    return view(tables.stream(source, bounded), target, *calendar)

@@ -56,9 +56,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent Spark actions together, wait for all, and raise the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that costs no job to read."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_most: int = 16) -> list:
+    """Run independent Spark actions together, wait for all, and raise the first failure."""
+    with ThreadPoolExecutor(at_most) as pool:
         submitted = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in submitted:
-        action.result()
+    return [action.result() for action in submitted]
