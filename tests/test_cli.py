@@ -58,7 +58,7 @@ def test_a_file_ingest_writes_files_and_objects(spark, tmp_path, symbol_file):
         assert lengths == [3, 102]
 
 
-def test_a_poll_after_a_resume_keeps_the_resumed_run_in_every_sink(spark, tmp_path, symbol_file, sql):
+def test_a_poll_after_a_resume_keeps_the_resumed_run(spark, tmp_path, symbol_file, sql):
     table, data = unique_name("test"), ("--data", tmp_path)
     poll = ("poll", *SERVICE, *data, "--table", table, "--symbol-file", symbol_file, "--once")
     poll += ("--jdbc-url-env", "DATABASE", "--csv-to", tmp_path / "csv")
@@ -81,7 +81,8 @@ def test_a_poll_without_a_sign_in_is_stopped(spark, tmp_path):
     run("poll", *SERVICE, "--data", tmp_path, "--table", unique_name("test"), *watchlist, "--once")
     records = IngestRecords(spark, str(tmp_path))
     reports = values(records.tables().events, "logged_at", "state", "detail")
-    assert [row[1:] for row in reports] == [("Starting", None), ("Stopped", "the sign-in has lapsed")]
+    stop = ("Stopped", "the sign-in has lapsed")
+    assert [row[1:] for row in reports] == [("Starting", None), stop]
     assert values(records.statuses().drop("run_ts")) == [("Stopped", 0, 0, 0, 0, 0, None)]
 
 

@@ -54,7 +54,10 @@ def test_two_merges_of_one_run_keep_both_sets_of_refusals(spark, tmp_path, calen
 def test_two_archive_loads_of_one_day_keep_both(spark, tmp_path, calendar):
     def load(**sizes):
         files = [
-            {"file_path": f"{label}/data_{symbol}.csv", "content": f"{HEADER}\n1,{size},,,,,,,,09:00:00\ncut"}
+            {
+                "file_path": f"{label}/data_{symbol}.csv",
+                "content": f"{HEADER}\n1,{size},,,,,,,,09:00:00\ncut",
+            }
             for symbol, size in sizes.items()
             for label in (LABEL, LABEL.replace("2025", "2020"))
         ]
@@ -64,7 +67,8 @@ def test_two_archive_loads_of_one_day_keep_both(spark, tmp_path, calendar):
     load(AAA=1, BBB=2)
     load(BBB=3, CCC=4)
     history = archive_load.read_history(spark, str(tmp_path))
-    assert values(history.groupBy("symbol", "v").count()) == [("AAA", 1, 2), ("BBB", 3, 2), ("CCC", 4, 2)]
+    found = values(history.groupBy("symbol", "v").count())
+    assert found == [("AAA", 1, 2), ("BBB", 3, 2), ("CCC", 4, 2)]
     assert archive_load.read_quarantine(spark, str(tmp_path)).count() == 6
 
 
@@ -75,7 +79,8 @@ def test_each_run_has_its_own_sql_schema(spark, per_symbol):
     history.write(stored(spark, LATER, buys(3)).union(stored(spark, LATER, buys(1), "a;b")))
     history.write(stored(spark, RUN, buys(1)))
     assert history.runs() == [LABEL, "etl_ingest_time_2025_03_03_11_00_00"]
-    assert values(history.read().groupBy("run_ts", "symbol").count()) == [(RUN, "AAA", 1), (LATER, "AAA", 3)]
+    found = values(history.read().groupBy("run_ts", "symbol").count())
+    assert found == [(RUN, "AAA", 1), (LATER, "AAA", 3)]
     assert values(history.read(LATER), *SNAPSHOT_COLUMNS) == values(stored(spark, LATER, buys(3)))
 
 
@@ -86,13 +91,15 @@ def test_a_late_answer_that_empties_a_snapshot_reaches_every_target(spark, tmp_p
 
     def deliver(*log):
         frame(spark, log, API_RESPONSES).write.mode("append").parquet(records.landing)
-        stream, checkpoint = landed_stream(spark, records.landing, API_RESPONSES), f"{tmp_path}/progress"
-        store_polls(stream, [], records, checkpoint, None, sql=sql, csv_to=csv_to).awaitTermination()
+        stream = landed_stream(spark, records.landing, API_RESPONSES)
+        targets = {"sql": sql, "csv_to": csv_to}
+        store_polls(stream, [], records, f"{tmp_path}/progress", None, **targets).awaitTermination()
         return values(compare_deliveries(sql, *csv_to), "symbol", "sql_rows")
 
     assert deliver(attempt(9, "probe", page_body([]))) == []
     assert deliver(attempt(5, "page", page_body(buys(2)))) == [("AAA", 2)]
-    assert deliver(*(attempt(n, "page", page_body([]), symbol=x) for n, x in enumerate(["AAA", "B"]))) == []
+    empty = [attempt(n, "page", page_body([]), symbol=x) for n, x in enumerate(["AAA", "B"])]
+    assert deliver(*empty) == []
     for folder in ("csv", "store"):
         found = {path.name: path.read_text() for path in (tmp_path / folder / LABEL).iterdir()}
         assert found == {"data_AAA.csv": f"{HEADER}\n"}
@@ -101,7 +108,8 @@ def test_a_late_answer_that_empties_a_snapshot_reaches_every_target(spark, tmp_p
 def test_a_resume_completes_its_runs_and_leaves_the_others(spark, tmp_path):
     service = TradeService(EXAMPLE_URL, exchange, max_tries=1)
     lists = [(RUN, "N150"), (RUN, "N2"), (RUN, "DOWN"), (LATER, "N3")]
-    listed = frame(spark, [{"run_ts": r, "symbol": s} for r, s in lists], "run_ts timestamp_ntz, symbol string")
+    rows = [{"run_ts": run_ts, "symbol": symbol} for run_ts, symbol in lists]
+    listed = frame(spark, rows, "run_ts timestamp_ntz, symbol string")
     faulty, target = replace(service, transport=partly_down), str(tmp_path / "target")
     log = faulty.collect(listed, str(tmp_path / "landing"))
 
@@ -117,7 +125,8 @@ def test_a_resume_completes_its_runs_and_leaves_the_others(spark, tmp_path):
 def test_resuming_equals_an_ingest_of_both_recordings(spark, tmp_path, small_dir):
     folder = shutil.copytree(small_dir, tmp_path / "both", ignore=shutil.ignore_patterns("api_*"))
     folder.chmod(0o755)
-    old, new = (pq.read_table(f"{small_dir}/{name}_responses.parquet") for name in ("api", "restart"))
+    old = pq.read_table(f"{small_dir}/api_responses.parquet")
+    new = pq.read_table(f"{small_dir}/restart_responses.parquet")
     place = new.column_names.index("attempt_id")
     new = new.set_column(place, "attempt_id", pc.add(new["attempt_id"], 1 << 60))
     pq.write_table(pa.concat_tables([old, new.cast(old.schema)]), folder / "api_responses.parquet")
@@ -125,7 +134,8 @@ def test_resuming_equals_an_ingest_of_both_recordings(spark, tmp_path, small_dir
     runs = set(old["run_ts"].to_pylist())
 
     found = jobs.resume_run_job(spark, small_dir)
-    assert values(found, *SNAPSHOT_COLUMNS) == sorted(row for row in duck(folder, sql)[1] if row[0] in runs)
+    expected = [row for row in duck(folder, sql)[1] if row[0] in runs]
+    assert values(found, *SNAPSHOT_COLUMNS) == sorted(expected)
     assert set(values(found, "resumed")) == {False, True}
 
 
@@ -150,6 +160,6 @@ def test_a_stopped_compaction_can_be_repeated(spark, tmp_path, calendar, monkeyp
 
 def test_a_compaction_that_loses_a_row_fails(spark, tmp_path, calendar, monkeypatch):
     write = compaction.write_runs
-    monkeypatch.setattr(compaction, "write_runs", lambda rows, root: write(rows.where("row_pos > 0"), root))
+    monkeypatch.setattr(compaction, "write_runs", lambda rows, root: write(rows.limit(1), root))
     with pytest.raises(RuntimeError, match="differs from its source"):
         compaction.CompactHistory(spark, str(tmp_path), calendar).add(stored(spark, RUN, buys(2)))

@@ -112,7 +112,8 @@ def test_the_daily_ingest_fails_with_its_sink_and_doubles_nothing_when_rerun(spa
 def test_a_rerun_on_which_a_symbol_is_down_leaves_the_sinks_agreeing(spark, tmp_path, job):
     targets = [str(tmp_path / "disk"), str(tmp_path / "store")]
     for service in (SERVICE, replace(SERVICE, transport=partly_down)):
-        replace(job, service=service).from_symbol_file(symbol_file(spark, "N2", "N3"), *targets, RUN)
+        lines = symbol_file(spark, "N2", "N3")
+        replace(job, service=service).from_symbol_file(lines, *targets, RUN)
     found = ingest.read_deliveries(job.databases.read(), *targets)
     assert values(found, "symbol", "table_rows", "file_rows") == [("N2", 2, 2), ("N3", 3, 3)]
 

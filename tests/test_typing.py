@@ -111,7 +111,8 @@ EXACT_TYPINGS = [
 
 
 def test_numbers_keep_every_digit(spark):
-    elements = [f'{{"p":1,"v":1,"t":"09:00:00","{name}":{sent}}}' for name, sent, _ in EXACT_TYPINGS]
+    sound = '"p":1,"v":1,"t":"09:00:00"'
+    elements = [f'{{{sound},"{name}":{sent}}}' for name, sent, _ in EXACT_TYPINGS]
     rows = flatten(spark, *(f'{{"data":[{element}]}}' for element in elements))
     for row, element, (name, sent, typed) in zip(rows, elements, EXACT_TYPINGS, strict=True):
         assert row[name] == typed, sent

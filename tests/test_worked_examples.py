@@ -53,14 +53,15 @@ def lines(run_ts, *symbols):
 
 def watchlists(*readings):
     return [
-        {"response_id": n, "run_ts": run, "account_id": 1, "status": status, "body": watchlist_body(codes)}
+        dict(response_id=n, run_ts=run, account_id=1, status=status, body=watchlist_body(codes))
         for n, (run, status, codes) in enumerate(readings)
     ]
 
 
 def call(attempt_id, start, end, stage="page", **changes):
     started_at, finished_at = (RUN + timedelta(seconds=seconds) for seconds in (start, end))
-    return attempt(attempt_id, stage, None, started_at=started_at, finished_at=finished_at, **changes)
+    timing = {"started_at": started_at, "finished_at": finished_at}
+    return attempt(attempt_id, stage, None, **timing, **changes)
 
 
 def test_changes_of_exactly_five_percent_and_values_of_exactly_the_limit(given):
@@ -98,7 +99,7 @@ def test_prints_at_equal_times_and_exactly_five_minutes_apart(given):
         (at(4, "09:00"), 10_000, 20_000, "BU"),
     ]
     query = given(trade_prints=prints(*rows))
-    assert query("price_step", "trade_id", "pcp") == [(0, 1000), (1, 0), (2, 1000), (4, -3000), (5, 0)]
+    assert dict(query("price_step", "trade_id", "pcp")) == {0: 1000, 1: 0, 2: 1000, 4: -3000, 5: 0}
     assert query("running_side_volume", "trade_id", "ba", "sa") == [
         (0, 400, 25_000),
         (1, 300, 0),
@@ -169,7 +170,7 @@ def test_closes_across_a_holiday_and_an_idle_session(given):
         6: [tick(p=10, cp=-30)],
         10: [tick(p=90, cp=None)],
     }
-    stored = [row for day, trades in days.items() for row in snapshot(at(day, "16:00"), "AAA", trades)]
+    stored = [row for day in days for row in snapshot(at(day, "16:00"), "AAA", days[day])]
     query = given(tick_snapshots=stored + snapshot(at(4, "16:00"), "ONE", [tick(p=8, cp=4)]))
     assert query("smoothed_close", "close_p", "smoothed") == [
         (8, approx(8)),
@@ -238,7 +239,8 @@ def test_lists_at_the_end_of_a_batch(given):
         ],
     )
     assert query("attach_symbols", "row_pos", "list_pos", "batch_id") == [(0, 50, 1), (1, 50, 1)]
-    assert query("crawled_symbols") == [(RUN, "S50", 50, LABEL, "data_S50", f"{LABEL}/data_S50.csv")]
+    names = (LABEL, "data_S50", f"{LABEL}/data_S50.csv")
+    assert query("crawled_symbols") == [(RUN, "S50", 50, *names)]
     empty = query("empty_symbols", "list_pos", "symbol", "last_stored")
     assert (len(empty), empty[:2]) == (50, [(0, "S49", earlier), (1, "S0", None)])
     assert query("symbols_done_per_batch") == [(RUN, 0, 50, 0, 0), (RUN, 1, 1, 1, 2)]
@@ -255,7 +257,7 @@ def test_an_empty_watchlist_ends_a_period_and_a_refused_one_does_not(given):
 
 def test_a_repeat_within_a_page_is_no_drift(given):
     one, two, three = buys(3)
-    pages = [page_body([three, three, two], 150), page_body([two, one, tick(v=0)], 153), page_body([], 152)]
+    pages = map(page_body, [[three, three, two], [two, one, tick(v=0)], []], [150, 153, 152])
     log = [attempt(n, "page", body, page=n) for n, body in enumerate(pages)]
     assert given(api_responses=log * 2)("page_drift") == [(RUN, "AAA", 3, 3, 5, 3, 1)]
 
@@ -314,7 +316,8 @@ def test_a_tape_with_a_hole_and_a_trade_that_the_last_run_lost(given):
     close = at(3, "15:00")
     stored = snapshot(RUN, "AAA", [first, second, second])
     query = given(tick_snapshots=stored + snapshot(close, "AAA", [first, {**fourth, "pcp": 50}]))
-    assert query("infer_missing_trades") == [("AAA", MON, 3, "BU", 100, "09:00:01", "09:00:03", 7950)]
+    hole = ("AAA", MON, 3, "BU", 100, "09:00:01", "09:00:03", 7950)
+    assert query("infer_missing_trades") == [hole]
     assert query("tape_completeness") == [("AAA", MON, 2, 3, 1, 100, 0, True)]
     assert query("tape_growth_by_run") == [(RUN, MON, 3, 2, 2, 1, 2), (close, MON, 2, 2, 1, 1, 3)]
 

@@ -197,7 +197,7 @@ def _add_sql_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_sink_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--database-prefix", default="", help="text before each run's database name")
+    parser.add_argument("--database-prefix", default="", help="text before each database's name")
     _add_sql_options(parser)
 
 

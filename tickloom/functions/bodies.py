@@ -110,5 +110,6 @@ def watchlist_codes() -> Column:
     """The stock codes of a watchlist's first category, unchanged; null without such an array."""
     codes = "ListStockCode array<string>"
     among_sound_ones = F.get(_array("category", f"struct<{codes}>"), 0)
-    first = let(F.get(_marked_array("category"), 0), lambda one: json_text.value_text(_if_object(one)))
+    marked = F.get(_marked_array("category"), 0)
+    first = let(marked, lambda one: json_text.value_text(_if_object(one)))
     return F.coalesce(among_sound_ones["ListStockCode"], json_object(first, codes)["ListStockCode"])

@@ -1,7 +1,7 @@
 """Strict and exact reading of JSON text.
 
 Spark's reader turns numbers into doubles, and does not say whether a value that it returns as text
-was quoted. Text is therefore *marked* before it is parsed: the string ``"x"`` becomes ``"|x"``, as a
+was quoted. So text is *marked* before it is parsed: the string ``"x"`` becomes ``"|x"``, as a
 key too, and the number ``1.50`` becomes ``"1.50|"``. A *marked value* is what the reader then gives
 for a field that is declared as a string. It has every digit that was sent, and shows its type.
 """
@@ -75,7 +75,8 @@ def json_type(value: Column) -> Column:
 
 def value_text(value: Column) -> Column:
     """The characters of a marked string, and the JSON text of any other marked value."""
-    unmarked = F.regexp_replace(value, rf'(")\{MARK}({_CHARACTERS}")|"({_NUMBER})\{MARK}"', "$1$2$3")
+    scalar = rf'(")\{MARK}({_CHARACTERS}")|"({_NUMBER})\{MARK}"'
+    unmarked = F.regexp_replace(value, scalar, "$1$2$3")
     return (
         F.when(value.startswith(MARK), F.substr(value, F.lit(2)))
         .when(value.endswith(MARK), F.substring_index(value, MARK, 1))
@@ -86,7 +87,7 @@ def value_text(value: Column) -> Column:
 def as_sent(value: Column) -> Column:
     """The JSON text of a marked value, with all digits and keys but without white space."""
     quoted = F.regexp_extract(F.to_json(F.array(value_text(value))), r"(?s)\[(.*)\]", 1)
-    return F.when(value.startswith(MARK), quoted).otherwise(F.ifnull(value_text(value), F.lit("null")))
+    return F.coalesce(F.when(value.startswith(MARK), quoted), value_text(value), F.lit("null"))
 
 
 def number_text(value: Column) -> Column:

@@ -85,7 +85,8 @@ def _first_fault(was_sent: dict[str, Column]) -> Column:
 def typing_fault(with_doubles: bool) -> Column:
     """The fault of the first tick column that fails against the struct ``sent``; else null."""
     sent = {name: _sent(name, with_doubles) for name in TICK_COLUMNS}
-    return _first_fault({n: number.isNotNull() | (text != "") for n, (text, number) in sent.items()})
+    given = {name: number.isNotNull() | (text != "") for name, (text, number) in sent.items()}
+    return _first_fault(given)
 
 
 @cache

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import folders
@@ -69,7 +69,7 @@ class CompactHistory:
         """The snapshots of one run or of all. ``first_stored`` is the first run with that tick."""
         places, ticks = _resolved(self._places()), self._ticks().drop("trade_date")
         if run_ts:
-            day = F.coalesce(self._calendar.trade_date(local_time(run_ts)).cast("string"), F.lit(""))
+            day = _day(self._calendar.trade_date(local_time(run_ts)))
             places, ticks = (rows.where(F.col("day") == day) for rows in (places, ticks))
         firsts = places.groupBy(*_TICK_ID).agg(F.min("run_ts").alias("first_stored"))
         wanted = _resolved(self._places(run_ts))
@@ -91,9 +91,13 @@ class CompactHistory:
         return read_runs(self._spark, self._places_root, PLACES, run_ts).drop(RUN_COLUMN)
 
 
+def _day(trade_date: Column) -> Column:
+    """The trading day as a key that is not null for undated runs."""
+    return F.coalesce(trade_date.cast("string"), F.lit(""))
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
-    """Add the trading day as a key that is not null for undated runs."""
-    return rows.withColumn("day", F.coalesce(F.col("trade_date").cast("string"), F.lit("")))
+    return rows.withColumn("day", _day(F.col("trade_date")))
 
 
 def _resolved(places: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tickloom.operators.tuning import expand_once
 
 
 def conform_ticks(raw: DataFrame) -> DataFrame:
-    """Replace the struct ``sent``, from a line or a page, by ten typed tick columns and a ``fault``.
+    """Replace the struct ``sent``, of a line or a page, by ten typed tick columns and a ``fault``.
 
     A value that does not fit is null in its own column only. ``fault`` is null for a valid tick and
     otherwise names the first failing column and the reason.

@@ -210,7 +210,7 @@ def failure_bursts(responses: DataFrame, gap_seconds: int = 1) -> DataFrame:
 
 
 def poll_statuses(runs: DataFrame, listed: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """State, size, errors and duration of each ``(run_ts, failure)``, also if it fetched nothing."""
+    """State, size, errors and duration of each ``(run_ts, failure)``, even without requests."""
     unanswered = F.count_if(F.col("outcome") == GAVE_UP).alias("n_unanswered")
     done = valid_rows_per_page(fetch_log).where(F.col("n_rows") > 0)
     parts = (

@@ -58,7 +58,8 @@ class Groups:
         spark = rows.sparkSession
         hot_rows = hot_group_rows(spark)
         size = F.col("_size")
-        sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
+        total = F.sum(F.lit(1) if weight is None else weight)
+        sizes = rows.groupBy(*keys).agg(total.alias("_size"))
 
         def above(limit: int) -> DataFrame:
             heaviest = sizes.where(size > limit).orderBy(size.desc()).limit(MAX_HOT_GROUPS)

@@ -20,7 +20,7 @@ def market_breadth(trades: DataFrame) -> DataFrame:
     sums of those changes give the totals, so quiet symbols are never carried from minute to minute.
     """
     change, minute = F.col("cp"), F.col("minute")
-    stands = {"n_traded": F.lit(True), "n_up": change > 0, "n_down": change < 0, "n_flat": change == 0}
+    stands = dict(n_traded=F.lit(True), n_up=change > 0, n_down=change < 0, n_flat=change == 0)
     own_minutes = Window.partitionBy(*DAY_KEY).orderBy(minute)
     all_minutes = Window.partitionBy("trade_date").orderBy(minute)
 
@@ -59,7 +59,7 @@ def daily_returns(dated: DataFrame) -> DataFrame:
 
 
 def risk_profiles(returns: DataFrame) -> DataFrame:
-    """Each symbol's compounded growth, deepest fall, volatility and beta against the mean return."""
+    """Each symbol's compounded growth, deepest fall, volatility and beta against the market."""
     own, level = F.col("own"), F.col("level")
     # A mean of decimals does not depend on the order of rows, so equal days stay exactly equal.
     mean = F.round(F.avg(F.col("day_return").cast("decimal(34,22)")), 20).cast("double")

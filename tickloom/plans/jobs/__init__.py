@@ -72,7 +72,8 @@ def polling_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def polling_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver polls to SQL, CSV files and an object store, which agree even if pages come late."""
     log, root = Tables(spark, data_dir).responses, scratch_path(spark, "delivery")
-    sql, csv_to = SqlRunHistory(spark, SqlDatabase.of_session(spark)), [f"{root}/csv", f"{root}/store"]
+    sql = SqlRunHistory(spark, SqlDatabase.of_session(spark))
+    csv_to = [f"{root}/csv", f"{root}/store"]
     replay, records = Replay.shuffled(log, f"{root}/feed", "attempt_id"), IngestRecords(spark, root)
     targets = {"sql": sql, "csv_to": csv_to}
     replay.run(partial(store_polls, replay.stream, [], records, interval=None, **targets))
@@ -99,7 +100,8 @@ def resume_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_run_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run in a SQL schema of its own, after two loads and a retry of the oldest run."""
-    ticks, history = Tables(spark, data_dir).ticks, SqlRunHistory(spark, SqlDatabase.of_session(spark))
+    ticks = Tables(spark, data_dir).ticks
+    history = SqlRunHistory(spark, SqlDatabase.of_session(spark))
     for load in _older_and_newer(ticks):
         history.write(load)
     if oldest := ticks.agg(F.min("run_ts")).first()[0]:

@@ -104,7 +104,7 @@ class SqlDatabase:
             parts = min(self.connections, rows // _ROWS_PER_CONNECTION)
             ordered = f'SELECT "symbol", "row_pos" FROM {table} ORDER BY "symbol", "row_pos"'
             starts = [
-                session.first(f"{ordered} OFFSET {rows * part // parts} ROWS FETCH NEXT 1 ROWS ONLY")
+                session.first(f"{ordered} OFFSET {rows * part // parts} ROWS FETCH NEXT 1 ROW ONLY")
                 for part in range(1, parts)
             ]
         edges = ["1 = 1", *itertools.starmap(_at_or_after, starts), "1 = 0"]
@@ -176,7 +176,8 @@ class SqlSession:
 
     def tables(self, schema: str) -> list[str]:
         """The names of a schema's tables, as the database spells them."""
-        return _column(self._connection.getMetaData().getTables(None, schema, "%", None), "TABLE_NAME")
+        found = self._connection.getMetaData().getTables(None, schema, "%", None)
+        return _column(found, "TABLE_NAME")
 
 
 @dataclass(frozen=True)
@@ -199,7 +200,8 @@ class SqlRunHistory:
         with self.database.session(self.spark) as session:
             for name in sorted(labels - set(self.runs())):
                 session.execute(f"CREATE SCHEMA {name}")
-        table = F.concat(label, F.lit("."), table_name(symbol) if self.per_symbol else F.lit("ticks"))
+        own_name = table_name(symbol) if self.per_symbol else F.lit("ticks")
+        table = F.concat(label, F.lit("."), own_name)
         replaced = self.database.replace_tables(ticks.where(is_safe_symbol(symbol)), table)
         current = {name.lower() for name in replaced}
         for _, outdated in self._tables(labels):
@@ -217,7 +219,8 @@ class SqlRunHistory:
         found = self._tables({label_of(run_ts)} if run_ts else set(self.runs()))
         tables = [("", no_rows(self.spark, TICK_SNAPSHOTS))]
         tables += [(label, self.database.read_table(self.spark, table)) for label, table in found]
-        return stack(*(rows.select(F.lit(name).alias("database_name"), "*") for name, rows in tables))
+        named = (rows.select(F.lit(name).alias("database_name"), "*") for name, rows in tables)
+        return stack(*named)
 
     def _tables(self, labels: set[str]) -> list[tuple[str, str]]:
         """The run and full name of each tick table in these runs' schemas."""
