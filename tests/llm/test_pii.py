@@ -20,7 +20,7 @@ from tickloom.llm import pii, pii_examples, queries
 from tickloom.llm.spans import Scanner
 from tickloom.llm.tagger import Tagger
 
-FRAGMENTS = ["a", "_", "@", ".", "b.c", "-", " ", "+", "(", "1", "25", "0256", ".7", "4111 ", "1111", "é"]
+FRAGMENTS = [*"a_@.- +(1é", "b.c", "25", "0256", ".7", "4111 ", "1111"]
 
 
 def digits(text):
@@ -100,7 +100,8 @@ def test_unseen_values_are_found_and_clean_text_is_left_alone(scanner):
     rng, texts, truth = random.Random(9), [], set()
     for kind, templates in pii_examples.SPELLINGS.items():
         for template in templates * 10:
-            before, value = prose(rng.random(), rng.randrange(1, 150)), pii_examples.made_up(template, rng)
+            before = prose(rng.random(), rng.randrange(1, 150))
+            value = pii_examples.made_up(template, rng)
             truth.add((len(texts), kind, len(before) + 1, len(before) + 1 + len(value)))
             texts.append(f"{before} {value} {prose(rng.random(), rng.randrange(20))}")
     texts += [prose(7, 20_000, lang) for lang in SYLLABLES]
@@ -120,7 +121,8 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(scanner):
 
 def test_odd_rows(spark, scanner):
     long = prose(3, 100_000)
-    texts = [f"{long} call 212-555-0147", "🙂 a@example.com", "9" * 20_000 + ".1.1.1", *ODD_TEXTS[:-1]]
+    texts = [f"{long} call 212-555-0147", "🙂 a@example.com", "9" * 20_000 + ".1.1.1"]
+    texts += ODD_TEXTS[:-1]
     docs = with_clashes(documents(spark, [*texts, *[(None, "see 192.0.2.1")] * 2]))
     rows = scanner.scan(docs).collect()
     found = {row.doc_id: list(map(tuple, row.spans)) for row in rows}

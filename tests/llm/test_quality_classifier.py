@@ -60,9 +60,12 @@ def test_sites_that_do_not_differ_get_the_corpus_prior(spark):
     assert model.host_strength == model.path_strength == quality_classifier.MAX_STRENGTH
 
 
-@pytest.mark.parametrize("labels", [[], [(20, 1), (20, 1), (21, 0), (22, None), (None, 1), (77, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(20, 1), (20, 1), (21, 0), (22, None), (None, 1), (77, 0)]]
+)
 def test_odd_rows_and_labels(spark, labels):
-    rows = [*ODD_TEXTS, (20, prose(1, 80_000)), (21, junk(1)), *[(None, prose(2, 90), None, None)] * 2]
+    rows = [*ODD_TEXTS, (20, prose(1, 80_000)), (21, junk(1))]
+    rows += [(None, prose(2, 90), None, None)] * 2
     docs = with_clashes(documents(spark, rows))
     found = fitted(docs, labels).score(docs).collect()
     assert len(found) == len(rows)

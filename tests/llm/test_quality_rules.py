@@ -5,7 +5,16 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, python_nodes, windows, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    python_nodes,
+    windows,
+    with_clashes,
+    words,
+)
 from tickloom.llm import frames, queries, quality_rules
 from tickloom.llm.quality_rules import BITS, MINIMAL, POLICIES, STRICT
 

@@ -17,7 +17,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 from tickloom.llm import queries, secret_scan
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "(password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""(?ai){NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 FRAGMENTS = ["Token", "toKen", "api_key", "=", ":", " ", '"', "é", "AKIA", "ABC123", "0a1b2c3d" * 2]
 KEY = "q8Zr2LxV0mTn7KwB4yHd9sGe"
@@ -76,7 +77,8 @@ def test_scanning_and_masking_odd_rows(spark):
     assert [span[:3] for span in found[0].spans] == [("random", 3, 27)]
     assert [span.start for span in found[1].spans] == [len(long) + 1]
     assert [span.kind for span in found[2].spans] == ["assign", "hex"]
-    assert [masked[n].text for n in range(len(texts))] == ["🙂é #.", f"{long} #", 'a #" b', *ODD_TEXTS]
+    expected = ["🙂é #.", f"{long} #", 'a #" b', *ODD_TEXTS]
+    assert [masked[n].text for n in range(len(texts))] == expected
     assert (masked[None].text, masked[None].spans) == ("#", "mine")
     assert scanner.scan(documents(spark, [])).collect() == []
 

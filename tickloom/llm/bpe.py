@@ -68,7 +68,9 @@ class ByteBpe:
         spec = json.loads(Path(path or tokenizer_file(DEFAULT_FILE)).read_text(encoding="utf-8"))
         _require_byte_level(spec)
         vocabulary, stand_ins = spec["model"]["vocab"], _stand_ins()
-        spellings = {n: text.translate(stand_ins).encode("latin-1") for text, n in vocabulary.items()}
+        spellings = {
+            token: text.translate(stand_ins).encode("latin-1") for text, token in vocabulary.items()
+        }
         added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         spellings |= {token: spelling for spelling, token in added.items()}
         self.size = max(spellings) + 1
@@ -96,7 +98,8 @@ class ByteBpe:
         data, text_offsets = arrays.flat_bytes(texts)
         cuts = self._splitter.cuts(data, text_offsets)
         words = arrays.binaries(data, cuts).dictionary_encode()
-        packed, offsets = arrays.flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        encoded = self._encode_words(words.dictionary)
+        packed, offsets = arrays.flat_bytes(encoded.take(words.indices))
         return arrays.binaries(packed, offsets[np.searchsorted(cuts, text_offsets)])
 
     def decode(self, packed: pa.Array) -> pa.Array:

@@ -99,7 +99,7 @@ class Fingerprinter:
 
                 draws = [F.xxhash64(own, F.lit(-1 - attempt)) for attempt in range(_QUICK_PROBES)]
                 draws.append(F.array_min(F.transform(minima, probe_key)))
-                donors = [F.get(sparse, draw.bitwiseAND(self.bins - 1).cast("int")) for draw in draws]
+                donors = [F.get(sparse, F.pmod(draw, self.bins).cast("int")) for draw in draws]
                 return F.coalesce(F.get(sparse, own), F.xxhash64(F.coalesce(*donors), own))
 
             return F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), value_of)

@@ -80,7 +80,8 @@ _GROUPS = (
     "!\"#$%&'*;<=>?\\^`{|}~",
 )
 _SYMBOLS = np.array(
-    [[*(chr(byte) in group for group in _GROUPS), True].index(True) for byte in range(256)], np.uint8
+    [[*(chr(byte) in group for group in _GROUPS), True].index(True) for byte in range(256)],
+    np.uint8,
 )
 
 Example = tuple[str, list[Span]]
@@ -88,7 +89,7 @@ Example = tuple[str, list[Span]]
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """Detects spans in texts. Tag ``2k + 1`` begins a span of kind ``k``, and ``2k + 2`` goes on."""
+    """Detects spans. Tag ``2k + 1`` begins a span of kind ``k``, and ``2k + 2`` continues it."""
 
     tagger: Tagger
 
@@ -162,7 +163,7 @@ def train(
         "shift",
     )
     examples = [
-        (text, [Span(s.kind, s.start - moved, s.end - moved) for s in near or () if s.kind in KINDS])
+        (text, [Span(s.kind, s.start, s.end).moved(-by) for s in near or () if s.kind in KINDS])
         for _, text, near, moved in excerpts.orderBy("draw", "text").take(max_docs)
     ]
     return Scanner(PATTERNS, SpanTagger.fit(examples, steps))
@@ -172,7 +173,8 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One symbol per code point, as a ragged array."""
     data, offsets = arrays.flat_bytes(texts)
     continues = data >> 6 == 2
-    return _SYMBOLS.take(data[~continues]), offsets - np.flatnonzero(continues).searchsorted(offsets)
+    skipped = np.flatnonzero(continues).searchsorted(offsets)
+    return _SYMBOLS.take(data[~continues]), offsets - skipped
 
 
 def _batches(

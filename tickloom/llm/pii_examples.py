@@ -52,11 +52,14 @@ LOOK_ALIKES = (
     *("N", "N, N, N", "19DD", "20DD-20DD", "DDDDD", "DDDDDDD", "(20DD)", "[N]", "N-N", "N N"),
     *("20DD-0D-DD", "DD/0D/20DD", "DD.0D.19DD", "DD:DD", "DD:DD:DD", "C N, 20DD", "N C 19DD"),
     *("D.D", "C D.D.", "vD.DD.D", "D.DDDD", "$N.DD", "D,DDD,DDD", "N%", "+N", "N + N = N"),
-    *("H" * 18, "H" * 32, 'W = "' + "H" * 40 + '"', "W=" + "H" * 18, "K" * 20, "HHHHHHHH-HHHH-HHHH"),
+    *("H" * 18, "H" * 32, 'W = "' + "H" * 40 + '"', "W=" + "H" * 18),
+    *("K" * 20, "HHHHHHHH-HHHH-HHHH"),
     *("@W", "W.com", "www.W.org", "https://W.W.com/W/DDDD", "W_W.txt", "W at W", "(W)", "[W]"),
-    *("WPPP WPPP", "P", "PP", "W: W", "W | W | W", "W!! W!!", "W### W$$$", "W-W", "U" * 24, "UU UUU"),
+    *("WPPP WPPP", "P", "PP", "W: W", "W | W | W", "W!! W!!", "W### W$$$", "W-W"),
+    *("U" * 24, "UU UUU"),
 )
 
+_SURROUNDINGS = [("", " ")] * 8 + [("", ". "), ("", ", "), ("", "\n"), ("<", "> ")]
 _FILLERS = {
     "D": lambda rng: rng.choice(string.digits),
     "N": lambda rng: str(rng.randrange(256 if rng.random() < 0.7 else 20)),
@@ -83,12 +86,9 @@ def augmented(text: str, spans: list[Span], rng: random.Random) -> tuple[str, li
     value = made_up(rng.choice(SPELLINGS.get(kind, LOOK_ALIKES)), rng)
     if rng.random() < 0.1:
         value = value.upper()
-    opening, closing = rng.choice([("", " ")] * 8 + [("", ". "), ("", ", "), ("", "\n"), ("<", "> ")])
+    opening, closing = rng.choice(_SURROUNDINGS)
     inserted, start = opening + value + closing, at + len(opening)
-    moved = [
-        span if span.start < at else Span(span.kind, span.start + len(inserted), span.end + len(inserted))
-        for span in spans
-    ]
+    moved = [span if span.start < at else span.moved(len(inserted)) for span in spans]
     if kind:
         moved.append(Span(kind, start, start + len(value)))
     return text[:at] + inserted + text[at:], moved

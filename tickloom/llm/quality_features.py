@@ -64,7 +64,8 @@ class TextClassifier:
 
         def loss(weights: np.ndarray) -> float:
             log_odds = design @ weights + prior
-            return (np.logaddexp(0, log_odds) - good * log_odds).sum() + weights @ ridge @ weights / 2
+            misfit = (np.logaddexp(0, log_odds) - good * log_odds).sum()
+            return misfit + weights @ ridge @ weights / 2
 
         weights = np.zeros(design.shape[1])
         for _ in range(50):

@@ -82,7 +82,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     named = [value.cast("long").alias(name) for name, value in _measurements().items()]
     # As the output of a generator, the measurements are not computed again for each rule.
     measured = parts.select("doc_id", F.explode(F.array(F.struct(*named))).alias("measured"))
-    bits = [F.when(fails(F.col("measured")), BITS[name]).otherwise(0) for name, fails in RULES.items()]
+    bits = [F.when(RULES[name](F.col("measured")), bit).otherwise(0) for name, bit in BITS.items()]
     return measured.select("doc_id", "measured.*", sum(bits).cast("long").alias("failure_bits"))
 
 
@@ -102,7 +102,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def ablations(ledger: DataFrame, policies: tuple[Policy, ...] = POLICIES) -> DataFrame:
     """What each rule of each policy costs, from one count per distinct pattern of failures.
 
-    ``n_failed`` documents fail the rule, and ``fails_with`` has the bits of the policy's other rules
+    ``n_failed`` documents fail the rule; ``fails_with`` has the bits of the policy's other rules
     that any of them fails. The policy keeps ``n_kept`` documents. Without the rule it would keep
     ``n_regained`` more, with ``words_regained`` words. An empty ledger gives no rows.
     """

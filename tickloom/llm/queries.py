@@ -135,7 +135,8 @@ def _span_report(scanner: Scanner, docs: DataFrame) -> DataFrame:
     """Counts and a digest of the patterns' spans, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")

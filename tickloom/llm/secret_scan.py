@@ -50,7 +50,8 @@ _NAME_PART = regex.compile(
     r"|[0-9]++T[0-9]++Z?"
 )
 _SEPARATOR = regex.compile("[-_/+]")
-_CANDIDATE_BYTES = np.isin(np.arange(256), list(f"{string.ascii_letters}{string.digits}+/_-".encode()))
+_KEY_CHARACTERS = f"{string.ascii_letters}{string.digits}+/_-"
+_CANDIDATE_BYTES = np.array([chr(byte) in _KEY_CHARACTERS for byte in range(256)])
 # The split pattern of the rank files.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,7 +59,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 class RandomStrings:
     """Detects runs of key characters that get at most ``max_ratio`` characters per token."""
 
-    def __init__(self, path: str | Path | None = None, min_length: int = 16, max_ratio: float = 2.0):
+    def __init__(self, path: str | Path | None = None, min_length: int = 16, max_ratio: float = 2):
         self._rank_file = Path(path or tokenizer_file(DEFAULT_FILE)).read_bytes()
         self._encoding = None
         self.min_length, self.max_ratio = min_length, max_ratio

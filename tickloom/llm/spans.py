@@ -30,6 +30,10 @@ class Span(NamedTuple):
     end: int
     by_pattern: bool = False
 
+    def moved(self, by: int) -> "Span":
+        """The same characters, after ``by`` more have been put before them."""
+        return self._replace(start=self.start + by, end=self.end + by)
+
 
 @dataclass(frozen=True)
 class Pattern:

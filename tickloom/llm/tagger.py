@@ -40,7 +40,7 @@ class Tagger:
             transitions=noise(0, tags, tags),
         )
 
-    def fit(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], steps: int, rate: float) -> None:
+    def fit(self, batches: Iterator[tuple[np.ndarray, ...]], steps: int, rate: float) -> None:
         """Maximise the likelihood of ``(symbols, tags)`` batches with Adam and a falling rate."""
         weights = self.arrays()
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
