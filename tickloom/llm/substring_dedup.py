@@ -64,10 +64,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         .mapInArrow(partial(_sightings, window=window, buckets=buckets), _SIGHTINGS)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, _REPEATS)
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        .applyInArrow(lambda sightings: _repeats_in_bucket(sightings, buckets), _SIGHTINGS)
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_repeats_by_document, _REPEATS)
     )
 
 
@@ -103,15 +103,18 @@ def _sightings(
             places = np.arange(len(hashes))
             first = _least_per_hash(hashes, places)
             new, known = places[first == places], places[doc_ids > doc_ids[first]]
-            by_document = arrays.scrambled(doc_ids[known])
-            yield _packed(hashes, doc_ids, new, (hashes[new] >> 24) % buckets, settled=False)
-            yield _packed(hashes, doc_ids, known, (by_document >> 24) % buckets, settled=True)
+            yield _packed(hashes, doc_ids, new, buckets, settled=False)
+            yield _packed(hashes, doc_ids, known, buckets, settled=True)
 
 
 def _packed(
-    hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, bucket: np.ndarray, settled: bool
+    hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, buckets: int, settled: bool
 ) -> pa.RecordBatch:
-    """One row per bucket. Its entries stay in document order, so that the ids compress well."""
+    """The sightings at ``places``, in one row per bucket: of their document if they are settled.
+
+    Within a row they stay in the order given, so that the ids compress well.
+    """
+    bucket = ((arrays.scrambled(doc_ids[places]) if settled else hashes[places]) >> 24) % buckets
     ordered = np.sort((bucket << 32) | places)
     bucket, places = ordered >> 32, ordered & 0xFFFFFFFF
     runs = arrays.run_offsets(bucket)
@@ -125,15 +128,24 @@ def _packed(
     )
 
 
-def _repeats_in_bucket(sightings: pa.Table) -> pa.Table:
+def _unpacked(sightings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, offsets = arrays.flat_values(sightings["hashes"].combine_chunks())
     doc_ids, _ = arrays.flat_values(sightings["doc_ids"].combine_chunks())
-    settled = np.repeat(sightings["settled"].to_numpy(), np.diff(offsets))
+    return hashes, doc_ids, np.repeat(sightings["settled"].to_numpy(), np.diff(offsets))
+
+
+def _repeats_in_bucket(sightings: pa.Table, buckets: int) -> pa.Table:
+    hashes, doc_ids, settled = _unpacked(sightings)
     repeated = np.flatnonzero(settled | (doc_ids > _least_per_hash(hashes, doc_ids)))
-    repeated = repeated[np.argsort(doc_ids[repeated])]
-    runs = arrays.run_offsets(doc_ids[repeated])
+    return pa.table(_packed(hashes, doc_ids, repeated, buckets, settled=True))
+
+
+def _repeats_by_document(repeats: pa.Table) -> pa.Table:
+    hashes, doc_ids, _ = _unpacked(repeats)
+    order = np.argsort(doc_ids)
+    runs = arrays.run_offsets(doc_ids[order])
     return pa.table(
-        {"doc_id": doc_ids[repeated[runs[:-1]]], "hashes": arrays.lists(hashes[repeated], runs)}
+        {"doc_id": doc_ids[order[runs[:-1]]], "hashes": arrays.lists(hashes[order], runs)}
     )
 
 
