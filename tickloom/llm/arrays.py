@@ -13,8 +13,9 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 
-# An odd multiplier, so that it has an inverse modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
+# Odd multipliers, so that they have an inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+OTHER_BASE = 0xD1342543DE82EF93
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -131,14 +132,16 @@ class Words:
         return np.fromiter(digests, np.uint64, len(spellings))[places]
 
 
-def rolling_hashes(tokens: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+def rolling_hashes(
+    tokens: np.ndarray, starts: np.ndarray, widths: np.ndarray | int, base: int = BASE
+) -> np.ndarray:
     """Rabin-Karp hashes, modulo 2**64, of the windows ``tokens[start:start + width]``.
 
     Token ``i`` is weighted by the base to the power ``-i``. A window's polynomial is then the
     difference of two prefix sums, scaled back, so its cost does not depend on its width.
     """
-    rising = np.cumprod(np.full(len(tokens), _BASE, np.uint64))
-    falling = np.cumprod(np.full(len(tokens), pow(_BASE, -1, 1 << 64), np.uint64))
+    rising = np.cumprod(np.full(len(tokens), base, np.uint64))
+    falling = np.cumprod(np.full(len(tokens), pow(base, -1, 1 << 64), np.uint64))
     prefix = np.zeros(len(tokens) + 1, np.uint64)
     np.cumsum(tokens * falling, out=prefix[1:])
     ends = starts + widths
@@ -147,4 +150,4 @@ def rolling_hashes(tokens: np.ndarray, starts: np.ndarray, widths: np.ndarray |
 
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """64-bit integers mapped one to one, so that near ones differ in their high bits."""
-    return (numbers.view(np.uint64) * np.uint64(_BASE)).view(np.int64)
+    return (numbers.view(np.uint64) * np.uint64(BASE)).view(np.int64)

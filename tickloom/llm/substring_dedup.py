@@ -6,8 +6,8 @@ back to their documents, which merge them into maximal intervals and cut those o
 
 A task sends each distinct hash once per batch, so a passage that a third of the corpus shares
 weighs no more in its bucket than one entry per batch. Hashes travel as arrays, about ten bytes per
-window. They have 64 bits: among ``n`` distinct windows, one is mistaken for another with a chance
-of about ``n / 2**64``.
+window. They have 64 bits, and a second, independent hash chooses the bucket. A window can therefore
+be mistaken only for another in its bucket: a chance of about 3e-14, whatever the corpus's size.
 """
 
 from collections.abc import Iterator
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """For each ``doc_id`` that has any, the ``hashes`` of its windows that a smaller one has too."""
+    """For each ``doc_id`` that has any, the ``hashes`` of windows that a smaller one has too."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     frames.bound_arrow_batches(docs.sparkSession)
@@ -71,11 +71,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word and hash of every window, and the offsets of each text's windows."""
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every window, and the offsets of each text's windows."""
     counts = np.maximum(words.counts - window + 1, 0)
-    starts = arrays.ranges(words.offsets[:-1], counts)
-    return starts, arrays.rolling_hashes(words.hashes(), starts, window), arrays.offsets_of(counts)
+    return arrays.ranges(words.offsets[:-1], counts), arrays.offsets_of(counts)
 
 
 def _least_per_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -90,7 +89,7 @@ def _least_per_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _sightings(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """The first sighting of each hash in a slice of documents, packed by the hash's bucket.
+    """The first sighting of each hash in a slice of documents, packed by its window's bucket.
 
     Sightings in later documents of the slice are already settled as repeats. They are packed by
     document instead, which keeps them out of the bucket of a hot hash.
@@ -98,24 +97,28 @@ def _sightings(
     for batch in batches:
         for rows in arrays.text_slices(batch["text"]):
             part = batch[rows].sort_by("doc_id")
-            _, hashes, offsets = _windows(Words(part["text"]), window)
+            words = Words(part["text"])
+            tokens, (starts, offsets) = words.hashes(), _windows(words, window)
+            hashes = arrays.rolling_hashes(tokens, starts, window)
             doc_ids = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
             places = np.arange(len(hashes))
             first = _least_per_hash(hashes, places)
             new, known = places[first == places], places[doc_ids > doc_ids[first]]
-            yield _packed(hashes, doc_ids, new, buckets, settled=False)
-            yield _packed(hashes, doc_ids, known, buckets, settled=True)
+            routes = arrays.rolling_hashes(tokens, starts[new], window, arrays.OTHER_BASE)
+            yield _packed(hashes[new], doc_ids[new], buckets, routes)
+            yield _packed(hashes[known], doc_ids[known], buckets)
 
 
 def _packed(
-    hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, buckets: int, settled: bool
+    hashes: np.ndarray, doc_ids: np.ndarray, buckets: int, routes: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    """The sightings at ``places``, in one row per bucket: of their document if they are settled.
+    """Sightings in one row per bucket. Without ``routes`` they are settled, and go by document.
 
     Within a row they stay in the order given, so that the ids compress well.
     """
-    bucket = ((arrays.scrambled(doc_ids[places]) if settled else hashes[places]) >> 24) % buckets
-    ordered = np.sort((bucket << 32) | places)
+    settled = routes is None
+    bucket = ((arrays.scrambled(doc_ids) if settled else routes) >> 24) % buckets
+    ordered = np.sort((bucket << 32) | np.arange(len(bucket)))
     bucket, places = ordered >> 32, ordered & 0xFFFFFFFF
     runs = arrays.run_offsets(bucket)
     return pa.record_batch(
@@ -137,7 +140,7 @@ def _unpacked(sightings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _repeats_in_bucket(sightings: pa.Table, buckets: int) -> pa.Table:
     hashes, doc_ids, settled = _unpacked(sightings)
     repeated = np.flatnonzero(settled | (doc_ids > _least_per_hash(hashes, doc_ids)))
-    return pa.table(_packed(hashes, doc_ids, repeated, buckets, settled=True))
+    return pa.table(_packed(hashes[repeated], doc_ids[repeated], buckets))
 
 
 def _repeats_by_document(repeats: pa.Table) -> pa.Table:
@@ -151,7 +154,8 @@ def _repeats_by_document(repeats: pa.Table) -> pa.Table:
 
 def _cut(texts: pa.Array, repeated: pa.Array, window: int) -> pa.Array:
     words = Words(texts)
-    starts, hashes, offsets = _windows(words, window)
+    starts, offsets = _windows(words, window)
+    hashes = arrays.rolling_hashes(words.hashes(), starts, window)
     known, known_offsets = arrays.flat_values(repeated)
     is_repeat = np.zeros(len(hashes), bool)
     for row in np.flatnonzero(np.diff(known_offsets)):
