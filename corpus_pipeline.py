@@ -5,10 +5,13 @@ last return the columns of ``documents``. Nulls, empty and very long texts, repe
 tables are treated as the stage's operator describes, and any further input column is left behind.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, frames, near_dedup, packing, queries, secret_scan, substring_dedup
+from tickloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    packing.sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
