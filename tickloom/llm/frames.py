@@ -12,11 +12,12 @@ from tickloom.llm.arrays import SLICE_BYTES, text_slices
 from tickloom.workspace import shared_folder, unique_name
 
 WORD = r"[^\x20\x09-\x0D]+"
+# As many as a long has bits.
+SALTS = 64
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SALTS = 64
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -113,7 +114,7 @@ def scratch_tables(spark: SparkSession, stem: str) -> Iterator[Store]:
 
 def salt_of(*columns: Column | str) -> Column:
     """One of 64 values that split the rows of a hot key."""
-    return F.pmod(F.xxhash64(*columns), _SALTS).cast("int")
+    return F.pmod(F.xxhash64(*columns), SALTS).cast("int")
 
 
 def salt_mask(salt: Column) -> Column:
@@ -123,7 +124,7 @@ def salt_mask(salt: Column) -> Column:
 
 def salts_in(mask: Column) -> Column:
     """One row for each salt in a :func:`salt_mask`."""
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
     return F.explode(F.filter(every_salt, lambda salt: F.getbit(mask, salt) == 1))
 
 

@@ -181,16 +181,27 @@ class _FullSets:
     def compare(self, anchors: DataFrame, members: DataFrame) -> DataFrame:
         """Enough links between components to connect each anchor with its similar bucket mates.
 
-        Every member lies in one block, and an anchor visits the blocks that its buckets reach.
+        Every member lies in one block, and an anchor visits each block that its buckets reach once.
+        Blocks are addressed as the bits of a shelf, so a wide bucket takes few rows.
         """
-        members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), self.blocks).cast("int"))
-        visits = anchors.join(members.select("bucket", "block").distinct(), "bucket")
-        entries = members.withColumn("is_anchor", F.lit(False)).unionByName(
-            visits.withColumn("is_anchor", F.lit(True))
-        )
+        block = F.pmod(F.xxhash64("doc_id"), self.blocks).cast("int")
+        shelved = members.withColumn("shelf", F.floor(block / frames.SALTS).cast("int"))
+        reached = frames.salt_mask(block % frames.SALTS)
+        reach = shelved.groupBy("bucket", "shelf").agg(reached.alias("blocks"))
+
+        def entries(rows: DataFrame, blocks: Column, is_anchor: bool) -> DataFrame:
+            return rows.groupBy("doc_id", "component_id", "shelf").agg(
+                F.lit(is_anchor).alias("is_anchor"),
+                blocks.alias("blocks"),
+                F.max("shareable").alias("shareable"),
+                F.collect_list("bucket").alias("buckets"),
+            )
+
         return (
-            entries.groupBy("block", "is_anchor", "doc_id", "component_id")
-            .agg(F.max("shareable").alias("shareable"), F.collect_list("bucket").alias("buckets"))
+            entries(shelved, reached, is_anchor=False)
+            .union(entries(anchors.join(reach, "bucket"), F.bit_or("blocks"), is_anchor=True))
+            .withColumn("place", frames.salts_in(F.col("blocks")))
+            .withColumn("block", F.col("shelf") * frames.SALTS + F.col("place"))
             .join(self.rows, "doc_id")
             .repartitionById(frames.shuffle_partitions(members), "block")
             .sortWithinPartitions("block", "is_anchor")
