@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, windows, with_clashes, words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, windows, with_clashes, words
 from tickloom.llm import frames, near_dedup, queries
 from tickloom.llm.components import connected_components
 from tickloom.llm.minmax import MinMaxHasher
@@ -69,8 +69,8 @@ def test_a_similarity_of_exactly_three_quarters_links(spark):
         return " ".join(f"{stem}{n}" for n in range(count + 4))
 
     docs = documents(spark, [run("a", 100), run("a", 75), run("b", 100), run("b", 74)])
-    kept = near_dedup.drop_near_duplicates(with_clashes(docs))
-    assert sorted(by_id(kept)) == [0, 2, 3]
+    kept = near_dedup.drop_near_duplicates(with_clashes(docs.union(docs)))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
     assert kept.columns == with_clashes(docs).columns
 
 

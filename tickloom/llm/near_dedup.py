@@ -61,8 +61,13 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, percent: int = SIMILARITY_PERCENT, hasher: MinMaxHasher = MinMaxHasher()
 ) -> DataFrame:
-    """The input rows, with all their columns, that :func:`near_duplicates` keeps."""
-    _, merged = _sketches_and_components(docs, percent, hasher)
+    """The input rows, with all their columns, that :func:`near_duplicates` keeps.
+
+    Of rows that agree in both ``doc_id`` and ``text``, only one stays.
+    """
+    sketches, merged = _sketches_and_components(docs, percent, hasher)
+    if not sketches.groupBy("doc_id", "content").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
     return docs.join(merged, docs["doc_id"] == merged["doc_id"], "left_anti")
 
 
@@ -200,9 +205,9 @@ class _FullSets:
         return (
             entries(shelved, reached, is_anchor=False)
             .union(entries(anchors.join(reach, "bucket"), F.bit_or("blocks"), is_anchor=True))
+            .join(self.rows, "doc_id")
             .withColumn("place", frames.salts_in(F.col("blocks")))
             .withColumn("block", F.col("shelf") * frames.SALTS + F.col("place"))
-            .join(self.rows, "doc_id")
             .repartitionById(frames.shuffle_partitions(members), "block")
             .sortWithinPartitions("block", "is_anchor")
             .mapInArrow(partial(_confirmed, percent=self.percent), "doc_id long, other_id long")
