@@ -70,7 +70,7 @@ def test_odd_rows(spark, model):
 
 def test_ties_and_nothing_to_learn_from(spark, pieces):
     twins = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    tied = language_id.train(twins, pieces, rounds=1).identify(twins).first()
+    tied = language_id.train(twins, pieces, iterations=1).identify(twins).first()
     assert (tied.lang_pred, tied.score) == ("a", 0.5)
     untrained = language_id.train(documents(spark, []), pieces)
     assert untrained.identify(twins).first().lang_pred == "und"

@@ -25,7 +25,7 @@ from tickloom.llm.vocabulary import Lookup, Trie, tokenizer_file
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-# A proposal for a longer word is hardly ever right, and a heap merges it faster than rounds do.
+# A proposal for a longer word is hardly ever right, so it goes straight to exact merging.
 LONG_WORD_BYTES = 64
 
 _NEVER = 1 << 30
@@ -137,7 +137,7 @@ class ByteBpe:
         data, offsets = arrays.flat_bytes(self._spellings)
         tokens = np.flatnonzero(np.diff(offsets))
         placed = np.full(len(data), _EMPTY)
-        self._merge_in_rounds(data, offsets[tokens], offsets[tokens + 1], placed)
+        self._merge_in_lockstep(data, offsets[tokens], offsets[tokens + 1], placed)
         return tokens[placed[offsets[tokens]] == tokens]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -153,7 +153,7 @@ class ByteBpe:
         seams = np.flatnonzero(word[1:] == word[:-1])
         failed = np.zeros(len(words), bool)
         failed[word[seams[~self.stay_apart(placed[at[seams]], placed[at[seams + 1]])]]] = True
-        self._merge_in_rounds(data, starts[failed], ends[failed], placed)
+        self._merge_in_lockstep(data, starts[failed], ends[failed], placed)
         if is_long.any():
             self._merge_by_heap(data, starts[is_long], ends[is_long], placed)
 
@@ -175,10 +175,10 @@ class ByteBpe:
             unfinished = np.flatnonzero(starts + longest < ends)
             starts, ends = (starts + longest)[unfinished], ends[unfinished]
 
-    def _merge_in_rounds(
+    def _merge_in_lockstep(
         self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, placed: np.ndarray
     ) -> None:
-        """Exact BPE on many words: in each round, every word merges its best pair."""
+        """Exact BPE on many words: in each step, every word merges its best pair."""
         counts = ends - starts
         places = arrays.ranges(starts, counts)
         placed[places] = self._byte_tokens[data[places]]

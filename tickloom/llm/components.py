@@ -9,9 +9,9 @@ from tickloom.llm.frames import Store, with_group_totals
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``doc_id`` and ``component_id``, the least id reachable, for ids that can reach a lesser one.
 
-    ``links`` has two columns of ids; repeats, loops and nulls are ignored. Rounds of the large-star
-    and small-star steps of Kiveris et al. (2014) shorten all paths until only stars remain, which
-    takes a logarithmic number of rounds. Each round is stored, so none is ever computed twice.
+    ``links`` has two columns of ids; repeats, loops and nulls are ignored. The large-star and
+    small-star steps of Kiveris et al. (2014) shorten all paths until only stars remain, which takes
+    a logarithmic number of passes. Each pass is stored, so none is ever computed twice.
     """
     one, other = links.columns
     edges = store(

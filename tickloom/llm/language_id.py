@@ -126,7 +126,7 @@ class LanguageModel:
         return np.column_stack([np.bincount(text, row[places], len(texts)) for row in by_word])
 
 
-def train(docs: DataFrame, pieces: Sequence[bytes], rounds: int = 3) -> LanguageModel:
+def train(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 3) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have both.
 
     ``pieces`` must hold every single byte. More than ``MAX_LANGUAGES`` languages are refused,
@@ -147,7 +147,7 @@ def train(docs: DataFrame, pieces: Sequence[bytes], rounds: int = 3) -> Language
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         languages = sorted(totals)
         probabilities = np.full((len(pieces), len(languages)), 1 / len(pieces))
-        for _ in range(rounds):
+        for _ in range(iterations):
             probabilities = _improved(word_counts, trie, languages, probabilities)
     return LanguageModel(languages, trie, probabilities, np.log([totals[x] for x in languages]))
 
@@ -173,7 +173,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _improved(
     word_counts: DataFrame, trie: Trie, languages: list[str], probabilities: np.ndarray
 ) -> np.ndarray:
-    """One round of expectation-maximisation: tasks count pieces, and Spark adds the counts up."""
+    """One step of expectation-maximisation: tasks count pieces, and Spark adds the counts up."""
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(probabilities)
