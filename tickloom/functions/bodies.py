@@ -58,9 +58,9 @@ def _tick_texts(element: Column) -> Column:
 
 
 @cache
-def page_elements() -> Column:
-    """The JSON text of each element of the body's ``data`` array; null without such an array."""
-    return F.transform(_marked_array("data"), json_text.as_sent)
+def page_element() -> Column:
+    """The JSON text of the element of the body's ``data`` array that the column ``pos`` names."""
+    return let(F.get(_marked_array("data"), "pos"), json_text.as_sent)
 
 
 @cache

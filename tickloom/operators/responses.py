@@ -100,13 +100,12 @@ def flatten_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     text of an invalid element.
     """
     elements = pages.select("*", F.posexplode(bodies.page_ticks()).alias("pos", "sent"))
-    element_text = F.get(bodies.page_elements(), "pos")
     return (
         conform_ticks(elements)
         .withColumns(
             {
                 "row_pos": F.col("page").cast("bigint") * page_size + F.col("pos"),
-                "raw": F.when(F.isnotnull("fault"), element_text),
+                "raw": F.when(F.isnotnull("fault"), bodies.page_element()),
             }
         )
         .drop("body")

@@ -14,6 +14,7 @@ from tickloom.functions.ticks import is_valid_tick, tape_order
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.skew import Groups
 from tickloom.operators.snapshots import RUNNING_TOTALS, unexplained_volume
+from tickloom.operators.tuning import evaluate_once
 from tickloom.schemas import BUY, DAY_KEY, SELL, SNAPSHOT_KEY, TICK_COLUMNS, TRADE_KEY
 
 
@@ -178,23 +179,20 @@ def tape_completeness(dated: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 def tape_growth_by_run(dated: DataFrame) -> DataFrame:
     """What each run added to the day's tape, and what only it saw."""
-    sightings = (
-        trade_runs(dated)
-        .select(
-            "trade_date",
-            (F.size("runs") == 1).alias("only_here"),
-            F.posexplode("runs").alias("sighting", "run_ts"),
-        )
+    held = (
+        dated.groupBy(*TRADE_KEY, "run_ts")
+        .count()
         .groupBy("run_ts", "trade_date")
-        .agg(
-            F.count("*").alias("n_trades"),
-            F.count_if(F.col("sighting") == 0).alias("n_new"),
-            F.count_if("only_here").alias("n_only_here"),
-        )
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_trades"))
+    )
+    only_here = F.count_if(F.col("first_seen") == F.col("last_seen"))
+    brought = (
+        merge_snapshots(dated)
+        .groupBy(F.col("first_seen").alias("run_ts"))
+        .agg(F.count("*").alias("n_new"), only_here.alias("n_only_here"))
     )
-    rows = dated.groupBy("run_ts", "trade_date").agg(F.count("*").alias("n_rows"))
     day_so_far = Window.partitionBy("trade_date").orderBy("run_ts")
-    runs = rows.join(sightings, ["run_ts", "trade_date"])
+    runs = held.join(brought, "run_ts", "left").fillna(0)
     return runs.withColumn("n_known", F.sum("n_new").over(day_so_far))
 
 
@@ -216,15 +214,15 @@ def late_trades(dated: DataFrame, days: Groups | None = None) -> DataFrame:
         "marks",
         lambda mark: (mark["run_ts"] < F.col("first_seen")) & (mark["reached"] > F.col("second")),
     )
+    marked = (days or Groups.measure(dated, DAY_KEY)).join(trades, marks, salt_by=TICK_COLUMNS)
     return (
-        (days or Groups.measure(dated, DAY_KEY))
-        .join(trades, marks, salt_by=TICK_COLUMNS)
-        .where(F.size(passed) > 0)
+        evaluate_once(marked, passed=passed["reached"])
+        .where(F.size("passed") > 0)
         .select(
             *TRADE_KEY,
             "first_seen",
-            F.size(passed).cast("bigint").alias("n_passed"),
-            (F.array_max(passed)["reached"] - F.col("second")).cast("bigint").alias("behind_s"),
+            F.size("passed").cast("bigint").alias("n_passed"),
+            (F.array_max("passed") - F.col("second")).cast("bigint").alias("behind_s"),
         )
     )
 

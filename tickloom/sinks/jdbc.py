@@ -119,6 +119,9 @@ class SqlDatabase:
         settings = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
+        if own_class := self.properties.get("driver"):
+            sources = spark._jvm.org.apache.spark.sql.execution.datasources
+            sources.jdbc.DriverRegistry.register(own_class)
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)) as opened:
             yield SqlSession(opened)
 

@@ -119,9 +119,9 @@ class TradeService:
             log_schema=to_arrow_schema(StructType.fromDDL(FETCH_LOG)),
         )
         url = page_url(self.url_template, F.col("symbol"), F.col("page"), self.page_size)
+        prepared = transport.prepare(requests, tries).withColumn("url", url)
         # Dealing by page as well as symbol spreads a busy symbol over all tasks.
-        dealt = transport.prepare(requests, tries).repartition(tasks, *REQUEST_KEY)
-        return dealt.withColumn("url", url).mapInArrow(fetcher.run, FETCH_LOG)
+        return prepared.repartition(tasks, *REQUEST_KEY).mapInArrow(fetcher.run, FETCH_LOG)
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
