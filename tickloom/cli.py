@@ -269,4 +269,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(build_session(), args)
