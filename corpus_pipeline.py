@@ -69,7 +69,7 @@ def main() -> None:
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new Parquet folder for the sequences")
     args = parser.parse_args()
-    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    spark = build_session("corpus-pipeline")
     packing.sequences(run(spark, args.data)).write.parquet(args.output)
 
 
