@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tickloom.llm import bpe, queries
@@ -65,7 +64,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     rows = [*ODD_TEXTS, prose(1, 200_000), (None, "twice"), (None, "twice")]
     encoded = bpe.encode(with_clashes(documents(spark, rows)), tokenizer)
-    found = encoded.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer)).collect()
+    found = bpe.decode(encoded, tokenizer).collect()
     assert len(found) == len(rows)
     for row in found:
         assert unpacked(row.ids) == expected(library, row.text)
@@ -78,10 +77,10 @@ def test_any_ids_are_decoded_as_by_the_library(spark, tokenizer, library):
     cases = [rng.choices(range(94, 256), k=8) for _ in range(2000)] + [[50_256, 99_999, 64], []]
     packed = [(n, np.array(ids, "<u4").tobytes()) for n, ids in enumerate(cases)] + [(-1, None)]
     table = spark.createDataFrame(packed, "doc_id long, ids binary")
-    found = by_id(table.withColumn("text", bpe.decode(F.col("ids"), tokenizer)))
-    assert found[-1].text == ""
+    found = by_id(bpe.decode(table, tokenizer))
+    assert found[-1].decoded == ""
     for number, ids in enumerate(cases):
-        assert found[number].text == library.decode(ids, skip_special_tokens=False)
+        assert found[number].decoded == library.decode(ids, skip_special_tokens=False)
 
 
 def test_the_query_on_the_corpus(spark, small_dir, library):

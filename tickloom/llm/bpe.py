@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, frames
@@ -38,16 +38,20 @@ def encode(docs: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
     Every row is encoded on its own and whole, repeated ones too, whatever its other columns hold.
     A null text is empty and has no ids. An empty table gives an empty result.
     """
-    ids = frames.text_function(tokenizer.encode, "binary", slice_bytes=8 << 20)
+    ids = frames.text_function(docs, tokenizer.encode, "binary", slice_bytes=8 << 20)
     return docs.withColumn("ids", ids(frames.whole_text())).withColumn(
         "n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     )
 
 
-def decode(ids: Column, tokenizer: "ByteBpe") -> Column:
-    """The text of packed ids. Null is empty, unknown ids are skipped, broken UTF-8 is U+FFFD."""
-    spelled = frames.text_function(tokenizer.decode, "binary")(F.coalesce(ids, F.lit(b"")))
-    return F.make_valid_utf8(spelled.cast("string"))
+def decode(rows: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
+    """Add ``decoded``, the text of each row's ``ids``, replacing a column of that name.
+
+    Null is the empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    """
+    spell = frames.text_function(rows, tokenizer.decode, "binary")
+    spelled = spell(F.coalesce("ids", F.lit(b"")))
+    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
 
 def _stand_ins() -> dict[int, int]:

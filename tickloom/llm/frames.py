@@ -72,13 +72,16 @@ def bound_arrow_batches(spark: SparkSession) -> None:
 
 
 def text_function(
-    compute: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    compute: Callable[..., pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
-    """A column function that calls ``compute(texts, *other_columns)`` on bounded slices of rows.
+    """A function of columns of ``docs`` that calls ``compute(texts, *others)`` on bounded slices.
 
     It is declared non-deterministic only to keep Spark from running it again for a later filter.
     """
-    bound_arrow_batches(SparkSession.active())
+    bound_arrow_batches(docs.sparkSession)
 
     def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -29,6 +29,7 @@ SMOOTHING = 1e-3
 # Longer words are scored as several runs, which keeps every sum within the range of a double.
 RUN_BYTES = 32
 
+_PREDICTION = "lang_pred string, score double"
 _LATTICE_CELLS = 1 << 20
 _WORD_BYTES = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
 
@@ -103,7 +104,7 @@ class LanguageModel:
         score 0, as is every text if nothing was learned. A tie goes to the language that sorts
         first. Repeated rows stay, and an empty table gives an empty result.
         """
-        predict = frames.text_function(self.predict, "lang_pred string, score double", 8 << 20)
+        predict = frames.text_function(docs, self.predict, _PREDICTION, slice_bytes=8 << 20)
         return frames.with_fields(docs, predict(frames.whole_text()))
 
     def predict(self, texts: pa.Array) -> pa.Array:

@@ -77,7 +77,7 @@ def _sketches_and_components(
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
     texts = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-    sketch = frames.text_function(hasher.sketches, SKETCH_TYPE, slice_bytes=1 << 20)
+    sketch = frames.text_function(texts, hasher.sketches, SKETCH_TYPE, slice_bytes=1 << 20)
     sketches = frames.store(frames.with_fields(texts, sketch("text")).drop("text"))
     linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
     copies = with_group_totals(
@@ -175,7 +175,7 @@ class _FullSets:
         entries = (F.max("size") + F.count("*")).alias("entries")
         involved = store(members.groupBy("doc_id").agg(entries))
         shingles = frames.text_function(
-            lambda batch: arrays.lists(*hasher.shingle_sets(batch)), "array<long>"
+            texts, lambda batch: arrays.lists(*hasher.shingle_sets(batch)), "array<long>"
         )
         wanted = texts.join(involved, "doc_id", "left_semi").distinct()
         rows = store(wanted.select("doc_id", shingles("text").alias("shingles")))

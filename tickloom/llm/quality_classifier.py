@@ -46,7 +46,7 @@ class QualityModel:
         """
         keyed = docs.select(
             F.struct("*").alias("row"),
-            _evidence(self.classifier).alias("evidence"),
+            _evidence(docs, self.classifier).alias("evidence"),
             frames.whole_text().rlike(frames.WORD).alias("has_words"),
             *_site_columns(self.host, self.path),
         )
@@ -95,7 +95,7 @@ def fit(
     classifier = _fit_classifier(docs, labels, max_training_rows)
     chance = _chance(F.col("evidence") + classifier.prior_log_odds)
     paths = frames.store(
-        docs.select(_evidence(classifier).alias("evidence"), *_site_columns(host, path))
+        docs.select(_evidence(docs, classifier).alias("evidence"), *_site_columns(host, path))
         .groupBy("host", "path")
         .agg(
             F.count("*").alias("path_docs"),
@@ -117,8 +117,8 @@ def _chance(log_odds: Column) -> Column:
     return 0.5 + 0.5 * F.tanh(log_odds / 2)
 
 
-def _evidence(classifier: TextClassifier) -> Column:
-    return frames.text_function(classifier.evidence, "double", 2 << 20)(frames.whole_text())
+def _evidence(docs: DataFrame, classifier: TextClassifier) -> Column:
+    return frames.text_function(docs, classifier.evidence, "double", 2 << 20)(frames.whole_text())
 
 
 def _site_columns(host: Column, path: Column) -> list[Column]:
@@ -142,7 +142,7 @@ def _fit_classifier(docs: DataFrame, labels: DataFrame, limit: int) -> TextClass
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
     chosen = frames.thinned(usable, limit, usable.count(), "doc_id").orderBy("draw").limit(limit)
-    measure = frames.text_function(feature_lists, "array<double>", 2 << 20)
+    measure = frames.text_function(docs, feature_lists, "array<double>", 2 << 20)
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -95,11 +95,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     tokenizer = bpe.ByteBpe()
-    return bpe.encode(read_documents(spark, data_dir), tokenizer).select(
+    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer)
+    return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

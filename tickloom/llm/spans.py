@@ -65,7 +65,7 @@ class Scanner:
         Every row is scanned on its own and whole, repeated ones too, whatever its other columns
         hold. A null text is empty and has no spans. An empty table gives an empty result.
         """
-        find = frames.text_function(self._span_lists, SPANS_TYPE)
+        find = frames.text_function(docs, self._span_lists, SPANS_TYPE)
         return docs.withColumn("spans", find(frames.whole_text()))
 
     def redact(self, docs: DataFrame, mask: str) -> DataFrame:
@@ -79,7 +79,7 @@ class Scanner:
             texts = pc.replace_with_mask(texts, touched, pa.array(rewritten, texts.type))
             return pc.if_else(is_null, None, texts)
 
-        rewrite = frames.text_function(masked, "string")
+        rewrite = frames.text_function(docs, masked, "string")
         return docs.withColumn("text", rewrite(frames.whole_text(), docs["text"].isNull()))
 
     def find(self, texts: pa.Array) -> dict[int, list[Span]]:

@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     holder = frames.free_name(docs, "repeated")
     repeats = frames.store(repeated_windows(docs, window)).withColumnRenamed("hashes", holder)
-    cut = frames.text_function(partial(_cut, window=window), _CUTS)
+    cut = frames.text_function(docs, partial(_cut, window=window), _CUTS)
     joined = docs.join(repeats, "doc_id", "left")
     return frames.with_fields(joined, cut(frames.whole_text(), holder)).drop(holder)
 
