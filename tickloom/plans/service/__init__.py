@@ -43,7 +43,7 @@ def live_service_source(spark: SparkSession, data_dir: str) -> DataFrame:
     service = TradeService.replaying(tables.responses)
     source = LiveSource(spark, service, scratch_path(spark, "landing"))
     landed = source.poll(tables.listed, "replay")
-    return landed.select(*REQUEST_KEY, "try_no", "outcome", "status", "error", "body")
+    return landed.select(*REQUEST_KEY, "try_no", "status", "error", "body", "outcome")
 
 
 def probe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
