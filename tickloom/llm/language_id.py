@@ -8,7 +8,6 @@ training documents. Only one number per piece and language ever leaves the clust
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
