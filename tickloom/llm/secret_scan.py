@@ -52,6 +52,8 @@ _NAME_PART = regex.compile(
 _SEPARATOR = regex.compile("[-_/+]")
 _KEY_CHARACTERS = f"{string.ascii_letters}{string.digits}+/_-"
 _CANDIDATE_BYTES = np.array([chr(byte) in _KEY_CHARACTERS for byte in range(256)])
+# A long candidate is tokenised in parts, since merging gets slow on one very long word.
+_PART_LENGTH = 512
 # The split pattern of the rank files.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -88,7 +90,8 @@ class RandomStrings:
             self._encoding = tiktoken.Encoding(
                 "secrets", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
             )
-        return len(candidate) / len(self._encoding.encode_ordinary(candidate))
+        parts = (candidate[at : at + _PART_LENGTH] for at in range(0, len(candidate), _PART_LENGTH))
+        return len(candidate) / sum(len(self._encoding.encode_ordinary(part)) for part in parts)
 
 
 def secret_scanner(detector: RandomStrings | None = None) -> Scanner:
