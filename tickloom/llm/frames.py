@@ -1,7 +1,10 @@
 """DataFrame helpers that the text operators share."""
 
+import threading
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +20,7 @@ SALTS = 64
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
+_STALL_SECONDS = 5
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -65,12 +69,44 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
+def _bound_arrow_batches(spark: SparkSession) -> None:
     """Keep the batches sent to Python workers small, unless the caller has chosen their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
+def never_stalling(process: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
+    """``process(batches)``, reading a batch ahead whenever a result is not taken for some seconds.
+
+    Some kernels stop a TCP connection in both directions once its receive buffer overflows. A
+    worker that is writing a large result would then wait forever, since only reading frees it.
+    """
+    early: deque = deque()
+
+    def inputs() -> Iterator:
+        while (batch := early.popleft() if early else next(batches, None)) is not None:
+            yield batch
+
+    def read_ahead(taken: threading.Event) -> None:
+        while not taken.wait(_STALL_SECONDS * 2 ** len(early)):
+            early.extend(islice(batches, 1))
+
+    for result in process(inputs()):
+        reader = threading.Thread(target=read_ahead, args=[taken := threading.Event()], daemon=True)
+        reader.start()
+        try:
+            yield result
+        finally:
+            taken.set()
+        reader.join()
+
+
+def map_batches(rows: DataFrame, process: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for texts: in batches of bounded size, and with results of any size."""
+    _bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: never_stalling(process, batches), schema)
+
+
 def text_function(
     docs: DataFrame,
     compute: Callable[..., pa.Array],
@@ -81,14 +117,17 @@ def text_function(
 
     It is declared non-deterministic only to keep Spark from running it again for a later filter.
     """
-    bound_arrow_batches(docs.sparkSession)
+    _bound_arrow_batches(docs.sparkSession)
 
-    def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def results(batches: Iterator) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in text_slices(columns[0], slice_bytes):
                 yield compute(*(column[rows] for column in columns))
 
+    def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return never_stalling(results, batches)
+
     return F.arrow_udf(over_slices, result_type).asNondeterministic()
 
 

@@ -28,6 +28,7 @@ SMOOTHING = 1e-3
 # Longer words are scored as several runs, which keeps every sum within the range of a double.
 RUN_BYTES = 32
 
+_WORD_COUNTS = "lang string, word string, n long"
 _PREDICTION = "lang_pred string, score double"
 _LATTICE_CELLS = 1 << 20
 _WORD_BYTES = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
@@ -132,13 +133,11 @@ def train(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 3) -> Lang
     ``pieces`` must hold every single byte. More than ``MAX_LANGUAGES`` languages are refused,
     which bounds the model that is sent to the tasks.
     """
-    frames.bound_arrow_batches(docs.sparkSession)
     trie = Trie({spelling: piece for piece, spelling in enumerate(pieces)})
     labelled = docs.select(F.col("lang").cast("string"), frames.whole_text().alias("text"))
     with frames.scratch_tables(docs.sparkSession, "language_id") as store:
         word_counts = store(
-            labelled.where("lang IS NOT NULL")
-            .mapInArrow(_count_words, "lang string, word string, n long")
+            frames.map_batches(labelled.where("lang IS NOT NULL"), _count_words, _WORD_COUNTS)
             .groupBy("lang", "word")
             .agg(F.sum("n").alias("n"))
         )

@@ -50,13 +50,10 @@ def pack(
     if capacity < 1:
         raise ValueError("a sequence needs room for at least one token")
     spark = docs.sparkSession
-    frames.bound_arrow_batches(spark)
+    texts = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
     cut = partial(_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
-    pieces = frames.store(
-        docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-        .mapInArrow(cut, _PIECES)
-        .withColumn("draw", F.xxhash64("doc_id", "start", "ids"))
-    )
+    draw = F.xxhash64("doc_id", "start", "ids")
+    pieces = frames.store(frames.map_batches(texts, cut, _PIECES).withColumn("draw", draw))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count

@@ -54,14 +54,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """For each ``doc_id`` that has any, the ``hashes`` of windows that a smaller one has too."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    frames.bound_arrow_batches(docs.sparkSession)
     numbered = docs.where(F.col("doc_id").isNotNull())
     total_bytes = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = frames.shuffle_partitions(docs)
     buckets = tasks * (total_bytes // (tasks * BUCKET_TEXT_BYTES) + 1)
+    texts = numbered.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
     return (
-        numbered.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-        .mapInArrow(partial(_sightings, window=window, buckets=buckets), _SIGHTINGS)
+        frames.map_batches(texts, partial(_sightings, window=window, buckets=buckets), _SIGHTINGS)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda sightings: _repeats_in_bucket(sightings, buckets), _SIGHTINGS)
