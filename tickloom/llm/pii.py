@@ -164,7 +164,7 @@ def train(
     )
     examples = [
         (text, [Span(s.kind, s.start, s.end).moved(-by) for s in near or () if s.kind in KINDS])
-        for _, text, near, moved in excerpts.orderBy("draw", "text").take(max_docs)
+        for _, text, near, by in excerpts.orderBy("draw", "text").take(max_docs)
     ]
     return Scanner(PATTERNS, SpanTagger.fit(examples, steps))
 
