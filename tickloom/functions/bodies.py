@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_text
+from tickloom.functions.binding import let
 from tickloom.functions.csv_text import tick_texts
-from tickloom.functions.json_text import MARK, json_object, let
+from tickloom.functions.json_text import MARK, json_object
 from tickloom.schemas import NUMBER_COLUMNS, TICK_COLUMNS
 
 # A number that a double may not hold exactly: one with over 15 characters, or with an exponent.

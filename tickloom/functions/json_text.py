@@ -6,11 +6,11 @@ key too, and the number ``1.50`` becomes ``"1.50|"``. A *marked value* is what t
 for a field that is declared as a string. It has every digit that was sent, and shows its type.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.binding import let
+
 MARK = "|"
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
@@ -24,11 +24,6 @@ _STRICT = {
 _ENOUGH_ZEROS = 40
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def json_object(text: Column, schema: str) -> Column:
     """The text as a struct if it is exactly one well-formed object of that schema, else null.
 
