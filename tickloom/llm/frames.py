@@ -36,11 +36,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def constant_longs(numbers: list[int]) -> Column:
     """An array that enters the plan as one literal, however long it is."""
     return F.from_json(F.lit(str(numbers)), "array<long>")
