@@ -34,6 +34,8 @@ from tickloom.llm.minmax import SKETCH_TYPE, MinMaxHasher
 SIMILARITY_PERCENT = 75
 # The shingles and bucket entries that one block of comparisons keeps in memory.
 BLOCK_ENTRIES = 1 << 20
+# Enough to even out the work. Each further block would only cost another copy of its visitors.
+BLOCKS_PER_CORE = 8
 
 
 def near_duplicates(
@@ -180,7 +182,8 @@ class _FullSets:
         wanted = texts.join(involved, "doc_id", "left_semi").distinct()
         rows = store(wanted.select("doc_id", shingles("text").alias("shingles")))
         total = involved.agg(F.sum("entries")).first()[0] or 0
-        tasks = frames.shuffle_partitions(texts)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        tasks = min(frames.shuffle_partitions(texts), BLOCKS_PER_CORE * cores)
         return cls(rows, tasks * (total // (tasks * BLOCK_ENTRIES) + 1), percent)
 
     def compare(self, anchors: DataFrame, members: DataFrame) -> DataFrame:
@@ -208,7 +211,7 @@ class _FullSets:
             .join(self.rows, "doc_id")
             .withColumn("place", frames.salts_in(F.col("blocks")))
             .withColumn("block", F.col("shelf") * frames.SALTS + F.col("place"))
-            .repartitionById(frames.shuffle_partitions(members), "block")
+            .repartitionById(min(self.blocks, frames.shuffle_partitions(members)), "block")
             .sortWithinPartitions("block", "is_anchor")
             .mapInArrow(partial(_confirmed, percent=self.percent), "doc_id long, other_id long")
         )
