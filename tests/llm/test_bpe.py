@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, python_nodes, with_clashes
 from tickloom.llm import bpe, queries
 from tickloom.llm.vocabulary import tokenizer_file
 
@@ -84,7 +84,9 @@ def test_any_ids_are_decoded_as_by_the_library(spark, tokenizer, library):
 
 
 def test_the_query_on_the_corpus(spark, small_dir, library):
-    found = by_id(queries.token_round_trip(spark, small_dir))
+    result = queries.token_round_trip(spark, small_dir)
+    assert python_nodes(result) == ["ArrowEvalPython"]
+    found = by_id(result)
     for doc in queries.read_documents(spark, small_dir).collect():
         ids = np.array(expected(library, doc.text), "<u4")
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, doc.text.encode())]

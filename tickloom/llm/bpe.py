@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, frames
@@ -28,6 +28,8 @@ ID_TYPE = np.dtype("<u4")
 # A proposal for a longer word is hardly ever right, so it goes straight to exact merging.
 LONG_WORD_BYTES = 64
 
+# The more text is encoded together, the fewer of its words are distinct.
+_ENCODING_BYTES = 8 << 20
 _NEVER = 1 << 30
 _EMPTY = -1
 
@@ -38,10 +40,8 @@ def encode(docs: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
     Every row is encoded on its own and whole, repeated ones too, whatever its other columns hold.
     A null text is empty and has no ids. An empty table gives an empty result.
     """
-    ids = frames.text_function(docs, tokenizer.encode, "binary", slice_bytes=8 << 20)
-    return docs.withColumn("ids", ids(frames.whole_text())).withColumn(
-        "n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
-    )
+    ids = frames.text_function(docs, tokenizer.encode, "binary", _ENCODING_BYTES)
+    return docs.withColumn("ids", ids(frames.whole_text())).withColumn("n_tokens", _token_count())
 
 
 def decode(rows: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
@@ -50,8 +50,28 @@ def decode(rows: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
     Null is the empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     spell = frames.text_function(rows, tokenizer.decode, "binary")
-    spelled = spell(F.coalesce("ids", F.lit(b"")))
-    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
+    return rows.withColumn("decoded", _as_text(spell(F.coalesce("ids", F.lit(b"")))))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
+    """:func:`decode` of :func:`encode` in one Python worker, so the ids are not sent back to it."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return arrays.structs(ids=ids, decoded=tokenizer.decode(ids))
+
+    convert = frames.text_function(docs, both, "ids binary, decoded binary", _ENCODING_BYTES)
+    return frames.with_fields(docs, convert(frames.whole_text())).withColumns(
+        {"n_tokens": _token_count(), "decoded": _as_text(F.col("decoded"))}
+    )
+
+
+def _token_count() -> Column:
+    return (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
+
+
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def _stand_ins() -> dict[int, int]:

@@ -94,9 +94,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    tokenizer = bpe.ByteBpe()
-    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), bpe.ByteBpe()).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
