@@ -89,7 +89,7 @@ def _sketches_and_components(
     with frames.scratch_tables(docs.sparkSession, "near_dedup") as store:
         members = store(_shared_buckets(linkable))
         sets = _FullSets.of(texts, members, hasher, percent, store)
-        links = sets.compare(members.where("is_pivot"), members.where("NOT is_pivot"))
+        links = store(sets.compare(members.where("is_pivot"), members.where("NOT is_pivot")))
         merged = connected_components(copies.union(links), store)
 
         unsettled = store(_in_mixed_buckets(_with_component(members.where("NOT is_pivot"), merged)))
