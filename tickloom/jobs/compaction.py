@@ -2,33 +2,40 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import folders
 from tickloom.functions.names import RUN_COLUMN
-from tickloom.functions.numbers import or_zero
-from tickloom.functions.times import local_time
+from tickloom.functions.numbers import div
+from tickloom.functions.times import is_proper_time, local_time, second_of_day
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.conform import stack
-from tickloom.operators.skew import Groups, adaptive_join
-from tickloom.schemas import DAY_KEY, SNAPSHOT_COLUMNS, TICK_COLUMNS, TRADE_KEY, TRADES
-from tickloom.sinks.partitioned import arrange, read_partitioned, read_runs, same_runs, write_runs
+from tickloom.operators.skew import Groups
+from tickloom.operators.tuning import tasks_for
+from tickloom.schemas import DAY_KEY, SNAPSHOT_COLUMNS, STEADY_FIRST, TICK_COLUMNS, TRADES
+from tickloom.sinks.partitioned import read_partitioned, read_runs, same_runs, write_runs
 from tickloom.workspace import materialize
 
 TICKS = f"{TRADES}, tick_no bigint"
 PLACES = "run_ts timestamp_ntz, symbol string, row_pos bigint, trade_date date, shift bigint"
 
-_TICK_ID = ("symbol", "day", "tick_no")
+_GROUP = ("symbol", "day")
+_PART = (*_GROUP, "part")
+
+# Trades crowd into a few hours, so a busy day is cut into many more spans than it fills shares.
+_SPANS_PER_SHARE = 16
+_SECONDS_PER_DAY = 86_400
+_TICKS_PER_BLOCK = 256
 
 
 class CompactHistory:
     """Two tables under ``root`` from which every snapshot can be restored exactly.
 
-    ``ticks`` holds each distinct tick of a symbol's day, valid or not, numbered as it was first
-    seen. It is only ever appended to. ``places`` has one folder per run, and says which tick stood
-    at each position. It stores number plus position, which is constant along an unbroken stretch
-    of a snapshot and so takes next to no room. One writer at a time.
+    ``ticks`` holds each distinct tick of a symbol's day, valid or not, with a number that counts
+    up along the tape but may skip. It is only ever appended to. ``places`` has one folder per run,
+    and says which tick stood at each position. It stores number plus position, which is constant
+    along an unbroken stretch of a snapshot and so takes next to no room. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, calendar: TradingCalendar):
@@ -50,31 +57,31 @@ class CompactHistory:
         days = [day for (day,) in dated.select("day").distinct().collect()]
         in_days = F.col("day").isin(days)
 
-        new = materialize(_new_ticks(dated, self._ticks().where(in_days)), "new_ticks")
-        writer = arrange(new, "trade_date", "symbol", "tick_no").write.mode("append")
+        known = self._ticks().where(in_days)
+        groups = Groups.measure(stack(dated, known), _GROUP)
+        numbered = materialize(_numbered(dated, known, groups), "numbered")
+
+        # The numbering has already brought each symbol's day together.
+        new = numbered.where(F.isnotnull("new")).select(*DAY_KEY, "new.*", "tick_no")
+        writer = new.sortWithinPartitions("trade_date", "symbol", "tick_no").write.mode("append")
         writer.partitionBy("trade_date").parquet(self._ticks_root)
 
-        ticks, tick = self._ticks().where(in_days), F.struct(*TICK_COLUMNS).alias("tick")
-        places = (
-            dated.select("run_ts", "symbol", "row_pos", "trade_date", "day", tick)
-            .join(ticks.select(*_TICK_ID, tick), ["symbol", "day", "tick"])
-            .withColumn("shift", F.col("tick_no") + F.col("row_pos"))
-            .select("run_ts", "symbol", "row_pos", "trade_date", "shift")
-        )
+        shift = (F.col("tick_no") + F.col("row_pos")).alias("shift")
+        places = numbered.select("run_ts", "symbol", "row_pos", "trade_date", shift)
         write_runs(places, self._places_root)
-        stored = same_runs(snapshots, self._places_root, PLACES)
-        _require_equal(snapshots, _resolved(stored).join(ticks, list(_TICK_ID)))
+        stored = _with_day(same_runs(snapshots, self._places_root, PLACES))
+        _require_equal(dated, stored, self._ticks().where(in_days), groups)
 
     def restore(self, run_ts: datetime | None = None) -> DataFrame:
         """The snapshots of one run or of all. ``first_stored`` is the first run with that tick."""
-        places, ticks = _resolved(self._places()), self._ticks().drop("trade_date")
+        stored, wanted = stack(_with_day(self._places()), self._ticks()), F.isnotnull("shift")
         if run_ts:
             day = _day(self._calendar.trade_date(local_time(run_ts)))
-            places, ticks = (rows.where(F.col("day") == day) for rows in (places, ticks))
-        firsts = places.groupBy(*_TICK_ID).agg(F.min("run_ts").alias("first_stored"))
-        wanted = _resolved(self._places(run_ts))
-        return adaptive_join(wanted, ticks.join(firsts, list(_TICK_ID)), _TICK_ID).select(
-            "run_ts", "symbol", "row_pos", "trade_date", *TICK_COLUMNS, "first_stored"
+            stored = stored.where(F.col("day") == day)
+            wanted = F.col("run_ts") == local_time(run_ts)
+        restored = _restored(_in_parts(stored, _block()))
+        return restored.where(wanted & (F.col("found") > 0)).select(
+            "run_ts", "symbol", "row_pos", "trade_date", "tick.*", "first_stored"
         )
 
     def report(self) -> DataFrame:
@@ -87,8 +94,8 @@ class CompactHistory:
     def _ticks(self) -> DataFrame:
         return _with_day(read_partitioned(self._spark, self._ticks_root, TICKS))
 
-    def _places(self, run_ts: datetime | None = None) -> DataFrame:
-        return read_runs(self._spark, self._places_root, PLACES, run_ts).drop(RUN_COLUMN)
+    def _places(self) -> DataFrame:
+        return read_runs(self._spark, self._places_root, PLACES).drop(RUN_COLUMN)
 
 
 def _day(trade_date: Column) -> Column:
@@ -100,41 +107,89 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", _day(F.col("trade_date")))
 
 
-def _resolved(places: DataFrame) -> DataFrame:
-    return _with_day(places).withColumn("tick_no", F.col("shift") - F.col("row_pos"))
+def _tick_no() -> Column:
+    """The number of a stored tick, or of the one that a place refers to."""
+    return F.coalesce("tick_no", F.col("shift") - F.col("row_pos"))
 
 
-def _new_ticks(dated: DataFrame, known: DataFrame) -> DataFrame:
-    """The ticks that are not known, numbered oldest first after their day's highest number."""
-    unknown = (
-        stack(dated, known)
-        .groupBy(*TRADE_KEY, "day")
-        .agg(
-            F.min("run_ts").alias("first_run"),
-            F.max("row_pos").alias("age"),
-            F.max("tick_no").alias("tick_no"),
-        )
-        .where(F.isnull("tick_no"))
+def _block() -> Column:
+    return div(_tick_no(), _TICKS_PER_BLOCK)
+
+
+def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
+    """Shuffle by parts of a symbol's day. Neighbouring rows stay together, and so compress well."""
+    first, last = (*_PART, "trade_date", "run_ts", "shift"), ("row_pos", "tick_no")
+    parted = rows.withColumn("part", part)
+    columns = [name for name in (*first, *STEADY_FIRST, *last) if name in parted.columns]
+    return parted.select(*columns).repartition(tasks_for(rows), *_PART)
+
+
+def _numbered(dated: DataFrame, known: DataFrame, groups: Groups) -> DataFrame:
+    """Each row's place and ``tick_no``. One row of every unknown tick has its values as ``new``.
+
+    Unknown ticks are numbered oldest first, above all known ones. A hot day is cut into spans of
+    time. Each has a range of numbers that could hold the whole day, and so waits for no other.
+    """
+    t, shares, tick = F.col("t"), F.col("shares"), F.struct(*TICK_COLUMNS)
+    spans = F.least(shares * _SPANS_PER_SHARE, F.lit(_SECONDS_PER_DAY))
+    by_time = F.when(is_proper_time(t), div(second_of_day(t) * spans, _SECONDS_PER_DAY))
+    span = F.coalesce(by_time, F.pmod(F.xxhash64(tick), spans))
+    range_start = F.when(shares.isNotNull(), span * shares * groups.hot_rows).otherwise(0)
+    rows = _in_parts(groups.with_shares(stack(dated, known), "shares"), range_start)
+
+    highest = known.agg(F.max("tick_no")).first()[0] or 0
+    along = Window.partitionBy(*_PART).orderBy("t", "volume", F.desc("a"), *TICK_COLUMNS)
+    copies = along.rangeBetween(Window.currentRow, Window.currentRow)
+    walked = rows.withColumn("volume", F.col("ba") + F.col("sa")).withColumns(
+        {
+            "known_no": F.max("tick_no").over(copies),
+            "free_no": F.dense_rank().over(along) + F.col("part") + highest,
+            "first_copy": F.rank().over(along) == F.row_number().over(along),
+        }
     )
-    groups, time = Groups.measure(dated, ["symbol", "day"]), F.coalesce("t", F.lit(""))
-    numbered = groups.scan(
-        unknown,
-        order_by=[time, "first_run", -F.col("age"), *TICK_COLUMNS],
-        slice_by=time,
-        number="tick_no",
-        first_number=1,
+    return walked.where(F.isnull("tick_no")).select(
+        "run_ts",
+        "row_pos",
+        *DAY_KEY,
+        F.coalesce("known_no", "free_no").alias("tick_no"),
+        F.when(F.isnull("known_no") & F.col("first_copy"), tick).alias("new"),
     )
-    highest = known.groupBy("symbol", "day").agg(F.max("tick_no").alias("highest"))
-    return groups.join(numbered, highest, ["tick_no"], "left").select(
-        *DAY_KEY, *TICK_COLUMNS, (F.col("tick_no") + or_zero("highest")).alias("tick_no")
+
+
+def _restored(parts: DataFrame) -> DataFrame:
+    """Give each place its ``tick``, the first run with it, and how often that tick is ``found``."""
+    is_tick = F.isnotnull("tick_no")
+    same_tick = Window.partitionBy(*_PART, "number")
+    return parts.withColumn("number", _tick_no()).withColumns(
+        {
+            "tick": F.first(F.when(is_tick, F.struct(*TICK_COLUMNS)), True).over(same_tick),
+            "first_stored": F.min("run_ts").over(same_tick),
+            "found": F.count("tick_no").over(same_tick),
+        }
     )
 
 
-def _require_equal(source: DataFrame, restored: DataFrame) -> None:
+def _require_equal(source: DataFrame, places: DataFrame, ticks: DataFrame, groups: Groups) -> None:
+    """Restore ``places`` and compare them with ``source``, row by row and value by value.
+
+    A symbol's day is restored in the task that has its source rows, where equal rows cancel out.
+    Only hot days, which are restored in blocks, take a second shuffle to meet theirs.
+    """
+    hot, missing = F.isnotnull("shares"), F.col("missing")
+
+    def unbalanced(rows: DataFrame, *also_by: str) -> DataFrame:
+        balance = rows.groupBy(*SNAPSHOT_COLUMNS, *also_by).agg(F.sum(missing).alias("missing"))
+        return balance.where(missing != 0)
+
+    source, stored = (groups.with_shares(rows, "shares") for rows in (source, stack(places, ticks)))
+    parts = _in_parts(stack(source.where(~hot), stored), F.when(hot, _block()))
+    is_place = F.isnotnull("shift")
+    values = {name: F.coalesce(name, f"tick.{name}") for name in TICK_COLUMNS}
     sides = (
-        rows.select(*SNAPSHOT_COLUMNS, F.lit(sign).alias("sign"))
-        for rows, sign in ((source, 1), (restored, -1))
+        _restored(parts)
+        .where(F.isnull("tick_no"))
+        .withColumns({**values, "missing": F.when(is_place, -F.col("found")).otherwise(1)})
     )
-    balance = stack(*sides).groupBy(*SNAPSHOT_COLUMNS).agg(F.sum("sign").alias("missing"))
-    if difference := balance.where(F.col("missing") != 0).first():
+    waiting = source.where(hot).withColumn("missing", F.lit(1))
+    if difference := unbalanced(stack(unbalanced(sides, "day", "part"), waiting)).first():
         raise RuntimeError(f"the compact history differs from its source at {difference}")

@@ -82,6 +82,12 @@ class Groups:
         """If no group is hot, shuffle by group now, so that the following steps need not."""
         return rows.repartition(*self.keys) if self.hot is None else rows
 
+    def with_shares(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add how many shares of ``hot_rows`` a row's group fills; null unless it is hot."""
+        if self.hot is None:
+            return rows.withColumn(name, F.lit(None).cast("bigint"))
+        return self._flag_hot(rows).withColumnRenamed("_salts", name)
+
     def scan(
         self,
         rows: DataFrame,

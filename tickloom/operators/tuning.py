@@ -1,8 +1,27 @@
 """Remedies for steps whose cost per row is high, such as parsing."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and say over how many tasks they can be sorted or grouped in memory.
+
+    Beyond a threshold, Spark also sorts and spills what it writes to a shuffle. The number passes
+    that threshold only as far as the session's own shuffle partitions do.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    most = max(threshold, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min(math.ceil(rows.count() / task_rows), most)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
 
 def deal(rows: DataFrame, *by: str) -> DataFrame:
     """Hash rows over all tasks, and keep Spark from merging those that get few bytes."""

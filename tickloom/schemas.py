@@ -14,6 +14,8 @@ TICK_TYPES = {
     "t": "string",  # local time of day, HH:mm:ss
 }
 TICK_COLUMNS = tuple(TICK_TYPES)
+# The same, with those that differ least between neighbouring rows together, to shuffle fewer bytes.
+STEADY_FIRST = ("a", "t", "hl", "rcp", "p", "cp", "pcp", "v", "ba", "sa")
 NUMBER_COLUMNS = ("p", "v", "cp", "rcp", "ba", "sa", "pcp")
 TICK = ", ".join(f"{name} {kind}" for name, kind in TICK_TYPES.items())
 
