@@ -216,6 +216,28 @@ def test_rebuilding_one_day_of_the_tape_leaves_the_others(spark, tmp_path, calen
     assert values(built) == [(RUN.date(), 2, 2), (NEXT_DAY.date(), 3, 3)]
 
 
+def test_a_tape_takes_one_shuffle_to_merge_and_one_to_number(
+    spark, tmp_path, calendar, monkeypatch
+):
+    def note_plans(module, name):
+        def noted(rows, target, *layout):
+            if target != "parsed":
+                plans.append(plan_of(rows))
+            return write(rows, target, *layout)
+
+        write = getattr(module, name)
+        monkeypatch.setattr(module, name, noted)
+
+    plans, day = [], buys(3)
+    note_plans(tape, "materialize")
+    note_plans(tape.partitioned, "replace_partitions")
+    ticks = stored(spark, RUN, day[:2] * 2).union(stored(spark, at(3, "11:00"), day))
+    no_files = frame(spark, [], schemas.SNAPSHOT_FILES)
+    tape.build_tape(no_files, ticks, one_page(spark, RUN, day[:1]), calendar, str(tmp_path))
+    assert values(tape.read_tape(spark, str(tmp_path)), "seq", "n_runs") == [(1, 2), (2, 2), (3, 1)]
+    assert "".join(plans).count("Exchange") == 2
+
+
 def test_a_merge_inserts_and_updates_but_deletes_nothing_and_spares_other_days(
     spark, tmp_path, calendar
 ):

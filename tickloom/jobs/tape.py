@@ -10,11 +10,9 @@ from tickloom.functions.ticks import is_valid_tick, value_fault
 from tickloom.functions.times import exchange_now, local_time
 from tickloom.operators import tape
 from tickloom.operators.calendar import TradingCalendar
-from tickloom.operators.conform import stack
 from tickloom.operators.responses import answered_ticks
-from tickloom.operators.skew import Groups
-from tickloom.operators.snapshots import assign_trade_date
-from tickloom.schemas import DAY_KEY, SNAPSHOT_COLUMNS, TICK, TICK_COLUMNS, TRADES, TRADE_KEY
+from tickloom.operators.tuning import tasks_for
+from tickloom.schemas import SNAPSHOT_COLUMNS, STEADY_FIRST, TICK, TICK_COLUMNS, TRADES, TRADE_KEY
 from tickloom.sinks import partitioned
 from tickloom.sinks.days import DayTable
 from tickloom.sources.archive import parse_snapshots
@@ -59,6 +57,15 @@ def _unusable(ticks: DataFrame, calendar: TradingCalendar) -> DataFrame:
     )
 
 
+def _along_the_tape(dated: DataFrame) -> DataFrame:
+    """Shuffle into even stretches of the tape, so that no step of merging trades shuffles again.
+
+    Neighbouring ticks stay together and so compress well. A busy day spans several stretches.
+    """
+    sightings = dated.select("symbol", "trade_date", "run_ts", *STEADY_FIRST)
+    return sightings.repartitionByRange(tasks_for(dated), "trade_date", "symbol", "t", "ba", "sa")
+
+
 def build_tape(
     files: DataFrame, ticks: DataFrame, responses: DataFrame, calendar: TradingCalendar, target: str
 ) -> None:
@@ -70,9 +77,10 @@ def build_tape(
     columns = (*SNAPSHOT_COLUMNS, "fault", "raw")
     from_files, from_pages = parse_snapshots(files), answered_ticks(responses)
     parsed = materialize(from_files.select(*columns).union(from_pages.select(*columns)), "parsed")
-    trades = tape.trade_sightings(_usable(parsed, calendar).union(_usable(ticks, calendar)))
-    days = Groups.measure(assign_trade_date(stack(parsed, ticks), calendar), DAY_KEY)
-    ordered = tape.sequence_trades(trades, days)
+    usable = _along_the_tape(_usable(parsed, calendar).union(_usable(ticks, calendar)))
+    trades = tape.trade_sightings(usable).sortWithinPartitions("symbol", "trade_date", "t")
+    # Numbering a hot day reads the trades twice.
+    ordered = tape.sequence_trades(materialize(trades, "trades"))
     quarantine = _unusable(parsed, calendar).union(_unusable(ticks, calendar))
     side_by_side(
         ticks.sparkSession,
