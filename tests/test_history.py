@@ -28,6 +28,7 @@ from tickloom import schemas
 from tickloom.jobs import archive_load, compaction, resume, tape
 from tickloom.jobs.polling import compare_deliveries, store_polls
 from tickloom.jobs.records import IngestRecords
+from tickloom.operators.responses import flatten_pages
 from tickloom.plans import jobs
 from tickloom.schemas import API_RESPONSES, SNAPSHOT_COLUMNS, TICK_SNAPSHOTS
 from tickloom.sinks.jdbc import SqlDatabase, SqlRunHistory
@@ -122,6 +123,30 @@ def test_a_resume_completes_its_runs_and_leaves_the_others(spark, tmp_path):
     assert file_states(later) == before
 
 
+def test_a_resume_splits_each_answer_into_ticks_once(spark, tmp_path, monkeypatch):
+    def noted(pages):
+        flattened.extend(values(pages, "symbol", "page"))
+        return flatten_pages(pages)
+
+    flattened = []
+    for module in ("records", "resume"):
+        monkeypatch.setattr(f"tickloom.jobs.{module}.flatten_pages", noted, raising=False)
+    log = [
+        attempt(1, "probe", page_body([], 150), symbol="N150"),
+        attempt(2, "page", page_body([*buys(2), tick(p=0)]), symbol="N150"),
+        # This page is planned only once the resume has answered its probe.
+        attempt(3, "page", page_body(buys(3)), symbol="N4"),
+    ]
+    listed = frame(spark, log[1:], "run_ts timestamp_ntz, symbol string")
+    service, target = TradeService(EXAMPLE_URL, exchange, max_tries=1), str(tmp_path)
+    assert resume.resume_runs(listed, frame(spark, log, API_RESPONSES), service, target).isEmpty()
+
+    assert sorted(flattened) == [("N150", 0), ("N150", 1), ("N4", 0)]
+    found = values(resume.read_resumed(spark, target).groupBy("symbol", "resumed").count())
+    assert found == [("N150", False, 2), ("N150", True, 50), ("N4", False, 3)]
+    assert values(IngestRecords(spark, target).quarantine(), "bad_column") == ["p"]
+
+
 def test_resuming_equals_an_ingest_of_both_recordings(spark, tmp_path, small_dir):
     folder = shutil.copytree(small_dir, tmp_path / "both", ignore=shutil.ignore_patterns("api_*"))
     folder.chmod(0o755)

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import attempt, buys, frame, page_body, plan_of
+from tickloom.operators.responses import flatten_pages
 from tickloom.operators.tape import trade_sightings
 from tickloom.plans import (
     market,
@@ -18,6 +19,7 @@ from tickloom.plans import (
     tape,
 )
 from tickloom.plans.registry import named_queries
+from tickloom.schemas import API_RESPONSES
 from tickloom.sources.tables import Tables
 
 READ_ONLY_AREAS = {area.__name__ for area in (market, monitoring, prints, snapshots, symbols, tape)}
@@ -83,5 +85,12 @@ def test_the_tape_counts_runs_with_plain_hash_aggregates(spark, small_dir):
     assert not re.search("collect_set|ObjectHashAggregate|SortAggregate", plan)
 
 
+def test_typing_ticks_makes_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    pages = frame(spark, [attempt(1, "page", page_body(buys(1)))], API_RESPONSES)
+    flatten_pages(pages).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_value_quantiles_take_two_scans(spark, small_dir):
     assert plan_of(models.approx_trade_value_quantiles(spark, small_dir)).count("FileScan") == 2

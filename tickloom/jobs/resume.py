@@ -9,7 +9,15 @@ from tickloom import folders
 from tickloom.functions.names import RUN_COLUMN
 from tickloom.jobs.records import IngestRecords
 from tickloom.operators.conform import stack
-from tickloom.operators.responses import open_requests, plan_pages, probe_answers
+from tickloom.operators.responses import (
+    PAGE_KEY,
+    flatten_pages,
+    open_requests,
+    page_answers,
+    plan_pages,
+    probe_answers,
+    with_judgement,
+)
 from tickloom.operators.symbol_lists import of_runs
 from tickloom.schemas import OK, PAGE, REQUEST_KEY, SNAPSHOT_KEY, TICK_SNAPSHOTS
 from tickloom.sinks.partitioned import read_runs, write_runs
@@ -28,30 +36,42 @@ def resume_runs(
     original time, and only the runs that gain a page are stored again, from all of their answers.
     Ticks and refusals of before are therefore kept, and a resume can be repeated at any point. The
     requests that remain open are written to a new folder under ``<target>/open_requests``.
+
+    Each reply in ``responses`` is judged once, and each answer is split into ticks once.
     """
     spark, page_size = responses.sparkSession, service.page_size
     records = IngestRecords(spark, target)
     listed = materialize(of_runs(listed, responses), "listed")
+    before = materialize(with_judgement(responses).withColumn("resumed", F.lit(False)), "judged")
 
     def logged() -> DataFrame:
-        return stack(
-            responses.withColumn("resumed", F.lit(False)),
-            read_landed(spark, records.landing).withColumn("resumed", F.lit(True)),
-        )
+        landed = with_judgement(read_landed(spark, records.landing))
+        return stack(before, landed.withColumn("resumed", F.lit(True)))
 
-    def store(log: DataFrame) -> None:
+    def store(log: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+        """Store and return the ticks of the planned pages, of which some may be ``parsed``."""
         totals = probe_answers(log).join(listed, list(SNAPSHOT_KEY), "left_semi")
-        planned = log.join(plan_pages(totals, page_size), list(REQUEST_KEY), "left_semi")
-        records.deliver(planned, [partial(write_runs, root=records.history)], page_size, "resumed")
+        pages = plan_pages(totals, page_size)
+        if parsed is not None:
+            pages = pages.join(parsed.select(*PAGE_KEY).distinct(), list(PAGE_KEY), "left_anti")
+        # Joining by the key that also picks the answers shuffles the bodies only once.
+        planned = log.join(pages, list(PAGE_KEY), "left_semi")
+        new = materialize(flatten_pages(page_answers(planned, "resumed")).drop("row_pos"), "parsed")
+        ticks = new if parsed is None else stack(parsed, new)
+        sinks = [partial(write_runs, root=records.history)]
+        records.deliver_ticks(ticks, sinks, page_size, "resumed")
+        return ticks
 
+    stored = None
     if not folders.exists(spark, f"{target}/{_BEFORE_STORED}"):
-        store(logged())
+        stored = store(logged())
         folders.touch(spark, f"{target}/{_BEFORE_STORED}")
     service.complete(listed, logged, records.landing)
 
     log = logged()
     new_pages = log.where(F.col("resumed") & (F.col("stage") == PAGE) & (F.col("outcome") == OK))
-    store(of_runs(log, new_pages))
+    grown = materialize(new_pages.select("run_ts").distinct(), "runs")
+    store(of_runs(log, grown), None if stored is None else of_runs(stored, grown))
     still_open, path = open_requests(listed, log, page_size), f"{target}/open_requests"
     still_open.write.parquet(work_list := f"{path}/{unique_name('resume')}")
     return spark.read.schema(still_open.schema).parquet(work_list)
