@@ -1,12 +1,13 @@
 """What snapshots do in practice, one case at a time, and properties of the merged tape."""
 
+import re
 from collections import defaultdict
 from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import at, buys, duck, frame, snapshot, tick, values
+from tests.support import at, buys, duck, frame, plan_of, snapshot, tick, values
 from tickloom.operators import retention, snapshots, tape
 from tickloom.plans.tape import retain_covering_snapshots
 from tickloom.schemas import TICK_SNAPSHOTS
@@ -133,3 +134,16 @@ def test_retention_of_a_day_too_large_for_one_task_is_the_same(spark, calendar,
     ticks = stored(spark, {run_ts: [day[n] for n in held] for run_ts, held in holdings.items()})
     picks = retention.covering_snapshots(tape.dated_ticks(ticks, calendar))
     assert values(picks, "pick_no", "run_ts", "n_gained") == cover_by_hand(holdings)
+
+
+def test_growth_groups_trades_only_in_tasks_sized_by_the_input(spark, calendar, request):
+    request.getfixturevalue("settings")({"spark.tickloom.taskRows": "10"})
+    day = buys(50)
+    ticks = stored(spark, {MORNING: day[:20] + day[:5], EVENING: day[5:]})
+    growth = tape.tape_growth_by_run(tape.dated_ticks(ticks, calendar))
+    tasks = re.findall(r"Exchange hashpartitioning\(.*pcp.*, (\d+)\)", plan_of(growth))
+    assert set(tasks) == {"7"}
+    assert values(growth.drop("trade_date")) == [
+        (MORNING, 25, 20, 20, 5, 20),
+        (EVENING, 45, 45, 30, 30, 50),
+    ]

@@ -14,7 +14,7 @@ from tickloom.functions.ticks import is_valid_tick, tape_order
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.skew import Groups
 from tickloom.operators.snapshots import RUNNING_TOTALS, unexplained_volume
-from tickloom.operators.tuning import evaluate_once
+from tickloom.operators.tuning import evaluate_once, tasks_for
 from tickloom.schemas import BUY, DAY_KEY, SELL, SNAPSHOT_KEY, TICK_COLUMNS, TRADE_KEY
 
 
@@ -179,15 +179,17 @@ def tape_completeness(dated: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 def tape_growth_by_run(dated: DataFrame) -> DataFrame:
     """What each run added to the day's tape, and what only it saw."""
+    # Grouping before the shuffle would hold nearly every row of a scan's split in memory.
+    by_trade = dated.select(*TRADE_KEY, "run_ts").repartition(tasks_for(dated), *TRADE_KEY)
     held = (
-        dated.groupBy(*TRADE_KEY, "run_ts")
+        by_trade.groupBy(*TRADE_KEY, "run_ts")
         .count()
         .groupBy("run_ts", "trade_date")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_trades"))
     )
     only_here = F.count_if(F.col("first_seen") == F.col("last_seen"))
     brought = (
-        merge_snapshots(dated)
+        merge_snapshots(by_trade)
         .groupBy(F.col("first_seen").alias("run_ts"))
         .agg(F.count("*").alias("n_new"), only_here.alias("n_only_here"))
     )
