@@ -1,5 +1,6 @@
 """Every sink replaces exactly what it is given and nothing else."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -183,6 +184,19 @@ def test_each_symbol_can_have_its_own_sql_table(spark):
         database.replace_symbol_tables(stored(spark, EARLY, **{"A; DROP": 1}))
 
 
+def test_an_in_process_database_keeps_its_rows_on_disk(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(tempfile, "tempdir", str(tmp_path))
+        database, other = SqlDatabase.of_session(spark), SqlDatabase.of_session(spark)
+    ticks = stored(spark, EARLY, ONDISK=3)
+    database.replace_table(ticks, "ticks")
+    other.replace_table(stored(spark, LATE, AAA=1), "ticks")
+    with database.session(spark) as session:
+        session.execute("CALL SYSCS_UTIL.SYSCS_CHECKPOINT_DATABASE()")
+    assert any(b"ONDISK" in path.read_bytes() for path in tmp_path.rglob("seg0/*.dat"))
+    assert values(database.read_table(spark, "ticks")) == values(ticks)
+
+
 def test_a_connection_error_is_raised(spark):
     with pytest.raises((PySparkException, Py4JJavaError)):
         SqlDatabase("jdbc:derby:memory:absent").replace_table(stored(spark, EARLY, AAA=1), "ticks")
